@@ -1,0 +1,75 @@
+"""The sales history, prepared once for any number of models."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.columns import LABEL, PAIR, Entity
+from shelfcast.config import Preset, Season
+from shelfcast.operators.features import FeatureSpace, panel_features, restate, training_set
+from shelfcast.operators.joins import require_unique_keys
+from shelfcast.operators.panel import weekly_panel
+from shelfcast.sources.inputs import Location, read_registers, read_sale_lines
+from shelfcast.workspace import materialize
+
+
+@dataclass(frozen=True)
+class History:
+    """The stored weekly panel of a season, and the feature space that was fitted to it."""
+
+    season: Season
+    panel: DataFrame
+    space: FeatureSpace
+
+    @classmethod
+    def read(cls, spark: SparkSession, data: Location, season: Season) -> History:
+        return cls.of(read_sale_lines(spark, data), read_registers(spark, data), season)
+
+    @classmethod
+    def of(cls, lines: DataFrame, registers: Mapping[Entity, DataFrame], season: Season) -> History:
+        require_unique_keys(registers)
+        panel = materialize(weekly_panel(lines, season), "panel")
+        return cls(season, panel, FeatureSpace.fit(panel, registers))
+
+    def pairs(self) -> DataFrame:
+        """Every pair in the panel, complete or not, with its mean."""
+        return self.panel.groupBy(*PAIR).agg(F.avg(LABEL).alias("pair_mean"))
+
+    def features(self, preset: Preset) -> DataFrame:
+        return panel_features(self.panel, self.space, preset)
+
+    def training_set(self, preset: Preset) -> DataFrame:
+        return training_set(self.features(preset), preset, self.season)
+
+    def examples(self, preset: Preset, features: DataFrame | None = None) -> Examples:
+        """The preset's training set, stored, because learning reads it several times.
+
+        Pass the preset's ``features`` if they have been computed already.
+        """
+        features = self.features(preset) if features is None else features
+        rows, space = training_set(features, preset, self.season), self.space
+        if preset.statistics_through_week is not None:
+            known = self.panel.where(F.col("week") <= preset.statistics_through_week)
+            space = space.with_statistics_of(known)
+            rows = restate(rows, space)
+        return Examples(materialize(rows, f"{preset.name}-examples"), space)
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Labelled rows, and the feature space that describes further rows in the same way."""
+
+    rows: DataFrame
+    space: FeatureSpace
+
+    def through(self, week: int) -> DataFrame:
+        return self.rows.where(F.col("week") <= week)
+
+    def after(self, week: int, weeks: int | None = None) -> DataFrame:
+        """The rows of the ``weeks`` after ``week``; by default, of all later weeks."""
+        later = self.rows.where(F.col("week") > week)
+        return later if weeks is None else later.where(F.col("week") <= week + weeks)
