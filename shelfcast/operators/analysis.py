@@ -14,6 +14,7 @@ from shelfcast.functions.series import units_in, weekly_map
 from shelfcast.operators.joins import attach, attach_attributes
 from shelfcast.operators.panel import identified, sum_units, with_text_ids
 from shelfcast.operators.ranking import exact_percentiles, running_totals
+from shelfcast.sources.tables import small_table
 from shelfcast.workspace import materialize
 
 # A pair belongs to the first class whose percentage of revenue the pairs above it have not reached.
@@ -22,7 +23,6 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 def roll_up_categories(lines: DataFrame, registers: Mapping[Entity, DataFrame]) -> DataFrame:
     """Sales by premise, store category and product category, with subtotals and a grand total."""
-    measures = ("line_count", LABEL, "revenue")
     categorised = attach_attributes(with_text_ids(lines), registers[PRODUCT], PRODUCT, "categoria")
     # A rollup copies each row once per level, so the lines are first reduced to a few per store.
     per_store = sum_units(
@@ -33,24 +33,20 @@ def roll_up_categories(lines: DataFrame, registers: Mapping[Entity, DataFrame])
     )
     levels = (*STORE.attributes, "categoria")
     described = attach_attributes(per_store, registers[STORE], STORE, *STORE.attributes)
-    rolled = described.select("pdv", *levels, *measures).rollup(*levels).agg(
+    rolled = described.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
         total("line_count").alias("line_count"),
         F.count_distinct("pdv").alias("store_count"),
         total(LABEL).alias("quantity"),
         money_total("revenue").alias("revenue"),
     )
-    report = materialize(rolled, "category-rollup")
-    grand_total = report.where(F.col("level") == 0).select("quantity").scalar()
-    return report.select(
-        "level",
-        *levels,
-        "line_count",
-        "store_count",
-        "quantity",
-        "revenue",
-        F.try_divide(F.col("quantity"), grand_total).alias("quantity_share"),
-    )
+    zeros = dict.fromkeys(("line_count", "store_count", "quantity", "revenue"), 0)
+    report = materialize(rolled.select("level", *levels, *zeros), "category-rollup")
+    grand_total = report.where(F.col("level") == 0).first()
+    if grand_total is None:  # Spark rolls no rows up into nothing, not into a total of zero
+        grand_total = {"level": 0, **zeros}
+        report = small_table(lines.sparkSession, [grand_total], report.schema.toDDL())
+    return report.withColumn("quantity_share", F.try_divide("quantity", F.lit(grand_total["quantity"])))
 
 
 def distribution_by_store_category(panel: DataFrame, stores: DataFrame) -> DataFrame:

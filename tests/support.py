@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from shelfcast.sources.schemas import TABLES
@@ -83,3 +87,28 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in ascending order with nulls first."""
     chosen = frame.select(*columns or frame.columns)
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+@contextmanager
+def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, on_call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped by a failure that is planted in one call of ``owner.name``."""
+    original, calls = getattr(owner, name), count(1)
+
+    def flaky(*args, **kwargs):
+        if next(calls) == on_call:
+            raise RuntimeError("planted failure")
+        return original(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="planted failure"):
+        patch.setattr(owner, name, flaky)
+        yield
+
+
+def spearman(first: pd.Series, second: pd.Series) -> float:
+    return first.rank().corr(second.rank())
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run ``frame``, and return the physical plan that Spark settled on."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
