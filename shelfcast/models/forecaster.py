@@ -59,7 +59,9 @@ class Forecaster:
 
     def predict_weeks(self, rows: DataFrame) -> DataFrame:
         """Add ``known_pair`` and the raw ``prediction`` to any rows with a week and a pair."""
-        matched = attach(rows, self.pairs, PAIR, match_nulls=True)
+        # Picking the pairs concerned first means that a few rows never shuffle all the pairs.
+        concerned = attach(self.pairs, rows.select(*PAIR), PAIR, "left_semi", match_nulls=True)
+        matched = attach(rows, concerned, PAIR, match_nulls=True)
         described = self.space.describe(with_mean_as_history(matched)).withColumns(cyclical_week())
         scored = self.forest.predict(fill_missing(described, self.preset.features))
         return scored.select(*rows.columns, F.isnotnull("pair_mean").alias("known_pair"), "prediction")

@@ -14,12 +14,11 @@ from shelfcast.columns import LABEL
 from shelfcast.config import ForestSettings
 from shelfcast.models.training import VECTOR, feature_vector, tree_input
 from shelfcast.sources.folders import Folder
-from shelfcast.workspace import concurrently
+from shelfcast.workspace import concurrently, heap_per_task_mb
 
 # About 128 MB of feature values.
 ROWS_PER_PARTITION = 1_000_000
 MIN_PARALLEL_TASKS = 8
-_HISTOGRAM_MEMORY_MB = 512
 
 
 @dataclass(frozen=True)
@@ -36,6 +35,9 @@ class Forest:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], settings: ForestSettings) -> Forest:
+        spark = train.sparkSession
+        # More room for histograms means fewer passes over the rows; it never changes the trees.
+        histogram_mb = min(max(heap_per_task_mb(spark) // 8, 8), 512)
         with tree_input(train, features, ROWS_PER_PARTITION) as (vectors, partitions):
             count = min(settings.trees, math.ceil(MIN_PARALLEL_TASKS / partitions))
 
@@ -51,11 +53,11 @@ class Forest:
                     featureSubsetStrategy="all",
                     # MLlib adds the partition's index to the seed; keep the groves' ranges apart.
                     seed=settings.seed + grove * partitions,
-                    maxMemoryInMB=_HISTOGRAM_MEMORY_MB // count,
+                    maxMemoryInMB=histogram_mb,
                     cacheNodeIds=True,
                 ).fit(vectors)
 
-            return cls(tuple(features), tuple(concurrently(train.sparkSession, grow, range(count))))
+            return cls(tuple(features), tuple(concurrently(spark, grow, range(count))))
 
     @property
     def tree_count(self) -> int:

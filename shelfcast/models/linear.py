@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, compress
 
+import numpy as np
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Correlation
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +28,16 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str]) -> Scaling:
-        count, means, deviations = rows.agg(
-            F.count("*"),
-            F.array(*map(F.avg, names)),
-            F.array(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in names]),
-        ).first()
-        varying = {name: spread for name, spread in zip(names, deviations) if spread}
-        return cls(count, dict(zip(names, means)), varying)
+        count = rows.count()
+        if count == 0:
+            return cls(0, {}, {})
+        summary = Summarizer.metrics("mean", "variance").summary(feature_vector(names))
+        means, variances = (vector.toArray() for vector in rows.agg(summary).first()[0])
+        deviations = np.sqrt(variances * (count - 1) / count)
+        # A spread that vanishes next to the mean is rounding in an upstream aggregate.
+        varies = deviations > 1e-12 * np.abs(means)
+        varying = compress(zip(names, deviations.tolist()), varies)
+        return cls(count, dict(zip(names, means.tolist())), dict(varying))
 
     def standardized(self, name: str) -> Column:
         return (F.col(name) - self.means[name]) / self.deviations[name]

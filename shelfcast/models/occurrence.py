@@ -11,7 +11,7 @@ from shelfcast.columns import ENTITIES, LABEL, PAIR, PANEL_KEY
 from shelfcast.config import Season
 from shelfcast.errors import SettingsError
 from shelfcast.functions.dates import each_week
-from shelfcast.functions.numbers import or_zero
+from shelfcast.functions.numbers import total
 from shelfcast.functions.series import bit_range, has_bit, week_set
 from shelfcast.models.training import VECTOR, feature_vector
 from shelfcast.operators.joins import attach
@@ -34,44 +34,53 @@ def predict_occurrence(panel: DataFrame, season: Season) -> DataFrame:
         F.min("week").alias("first_week"),
     )
     pairs = materialize(per_pair, "selling-weeks")
-    wanted = _cases(pairs, season.split_week, lead)
-
-    past = _cases(pairs, season.split_week - lead, lead)
-    with cached(past.select(VECTOR, F.col("sold").cast("double").alias("label"))) as train:
-        cases, sales = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if 0 < sales < cases:
-            model = LogisticRegression(featuresCol=VECTOR, regParam=1e-3, maxIter=30).fit(train)
-            wanted, probability = model.transform(wanted), vector_to_array(F.col("probability"))[1]
-        else:
+    predicted = _with_probability(
+        _describe(pairs, season.split_week), _outcomes(pairs, season.split_week - lead, lead)
+    )
+    weeks = predicted.withColumn("week", each_week(season.split_week + 1, season.last_week))
+    return weeks.select(*PANEL_KEY, has_bit("selling", "week").alias("sold"), "probability")
+
+
+def _with_probability(pairs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    with cached(outcomes) as train:
+        weeks, sales = train.agg(total("weeks"), total(F.col("weeks") * F.col("label"))).first()
+        if sales in (0, weeks):
             # With a single outcome there is nothing to regress on; use its smoothed frequency.
-            probability = F.lit((sales + 1) / (cases + 2))
-    return wanted.select(*PANEL_KEY, "sold", probability.alias("probability"))
+            return pairs.withColumn("probability", F.lit((sales + 1) / (weeks + 2)))
+        learner = LogisticRegression(featuresCol=VECTOR, weightCol="weeks", regParam=1e-3, maxIter=30)
+        scored = learner.fit(train).transform(pairs)
+    return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
 
-def _cases(pairs: DataFrame, origin: int, lead: int) -> DataFrame:
-    """The pairs seen by ``origin`` in each of the ``lead`` weeks after it, described as of then."""
+def _outcomes(pairs: DataFrame, origin: int, lead: int) -> DataFrame:
+    """Per pair, two weighted rows: its ``weeks`` with a sale after ``origin``, and those without."""
+    sold = F.bit_count(_selling_between(origin + 1, origin + lead))
+    counted = _describe(pairs, origin).select(
+        VECTOR, F.posexplode(F.array(lead - sold, sold)).alias("label", "weeks")
+    )
+    return counted.where(F.col("weeks") > 0)
 
-    def recent_sales(weeks: int) -> Column:
-        return F.col("selling").bitwiseAND(bit_range(F.lit(max(origin - weeks + 1, 1)), F.lit(origin)))
 
+def _describe(pairs: DataFrame, origin: int) -> DataFrame:
+    """The pairs seen by ``origin``, with how often and how lately they had sold by then."""
     age = origin - F.col("first_week") + 1
-    last_sale = F.length(F.bin(recent_sales(origin))) - 1
+    last_sale = F.length(F.bin(_selling_between(1, origin))) - 1  # the highest bit that is set
     known = pairs.where(age > 0).withColumn("silence", origin - last_sale)
     # A store or product that has gone quiet altogether says more than any one of its pairs.
     described = known
     for entity in ENTITIES:
         quiet = known.groupBy(entity.key).agg(F.min("silence").alias(f"{entity.name}_silence"))
-        described = attach(described, quiet, [entity.key])
+        described = attach(described, quiet, [entity.key], "inner")
 
-    rates = [F.bit_count(recent_sales(n)) / (F.least(age, F.lit(n)) + 1) for n in _LOOKBACK_WEEKS]
-    spans = [age, F.col("silence"), *[or_zero(f"{entity.name}_silence") for entity in ENTITIES]]
-    # Spans are cut off at the longest lookback, so they mean the same from either origin.
-    features = [
-        *rates,
-        F.sqrt(rates[-1]),
-        *[F.log1p(F.least(span, F.lit(max(_LOOKBACK_WEEKS)))) for span in spans],
-        F.col("week") - origin,
+    rates = [
+        F.bit_count(_selling_between(origin - weeks + 1, origin)) / (F.least(age, F.lit(weeks)) + 1)
+        for weeks in _LOOKBACK_WEEKS
     ]
-    return described.withColumn("week", each_week(origin + 1, origin + lead)).select(
-        *PANEL_KEY, has_bit("selling", "week").alias("sold"), feature_vector(features)
-    )
+    spans = [age, F.col("silence"), *[F.col(f"{entity.name}_silence") for entity in ENTITIES]]
+    # Spans are cut off at the longest lookback, so they mean the same from either origin.
+    logged_spans = [F.log1p(F.least(span, F.lit(max(_LOOKBACK_WEEKS)))) for span in spans]
+    return described.select(*PAIR, "selling", feature_vector([*rates, F.sqrt(rates[-1]), *logged_spans]))
+
+
+def _selling_between(first: int, last: int) -> Column:
+    return F.col("selling").bitwiseAND(bit_range(F.lit(max(first, 1)), F.lit(last)))

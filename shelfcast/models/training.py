@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import LABEL, PANEL_KEY
 from shelfcast.errors import EmptyTrainingSetError
 from shelfcast.functions import metrics
-from shelfcast.workspace import cached
+from shelfcast.workspace import cached, ensure_checkpointing
 
 VECTOR = "features"
 
@@ -51,12 +51,13 @@ def tree_input(
 
     Every partition sends a histogram for every tree node through a shuffle, so partitions are
     sized by the data rather than by the cluster. Rows are placed and ordered by their keys,
-    because bootstrap samples follow the layout: a seed alone would not repeat a model.
+    because bootstrap samples follow the layout: a seed alone would not repeat a model. A pair's
+    rows lie next to each other, as they mostly add to the same histograms.
     """
+    ensure_checkpointing(train.sparkSession)
     partitions = math.ceil(require_rows(train.count()) / rows_per_partition)
-    arranged = train.repartition(partitions, *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)
+    arranged = train.repartition(partitions, *PANEL_KEY).sortWithinPartitions("produto", "pdv", "week")
     with cached(arranged.select(feature_vector(features), LABEL)) as vectors:
-        vectors.count()
         yield vectors, partitions
 
 

@@ -130,13 +130,19 @@ def classify_demand(panel: DataFrame, last_week: int) -> DataFrame:
 def latest_history(weeks: DataFrame) -> DataFrame:
     """Per pair, the lags and moving averages for the week after its latest ``week_start``."""
     newest_first = Window.partitionBy(*PAIR).orderBy(F.col("week_start").desc())
-    depth = max(*LAGS, *MOVING_AVERAGES)
-    recent = weeks.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= depth)
-    age, units = F.col("age"), F.col(LABEL)
-    return recent.groupBy(*PAIR).agg(
-        F.max("week_start").alias("last_week_start"),
-        *[F.max(F.when(age == rows, units)).alias(f"lag_{rows}") for rows in LAGS],
-        *[F.avg(F.when(age <= rows, units)).alias(f"ma_{rows}") for rows in MOVING_AVERAGES],
+    ages = range(max(*LAGS, *MOVING_AVERAGES))
+    latest = weeks.select(
+        *PAIR,
+        "week_start",
+        F.lag("week_start").over(newest_first).alias("newer"),
+        *[F.lead(LABEL, age).over(newest_first).alias(f"_back_{age}") for age in ages],
+    ).where(F.isnull("newer"))
+    back = [F.col(f"_back_{age}") for age in ages]
+    return latest.select(
+        *PAIR,
+        F.col("week_start").alias("last_week_start"),
+        *[back[rows - 1].alias(f"lag_{rows}") for rows in LAGS],
+        *[_mean_of_present(back[:rows]).alias(f"ma_{rows}") for rows in MOVING_AVERAGES],
     )
 
 

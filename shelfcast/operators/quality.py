@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +44,9 @@ def failing_lines(lines: DataFrame, registers: Mapping[Entity, DataFrame], seaso
     flagged = with_text_ids(lines)
     for entity, register in registers.items():
         flagged = attach_register(flagged, register.select(entity.key), entity)
-    names = F.concat_ws(",", *[F.when(fails, name) for name, fails in line_checks(season).items()])
-    return flagged.where(names != "").select(*lines.columns, F.split(names, ",").alias("failed_checks"))
+    checks = line_checks(season)
+    names = F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
+    return flagged.where(reduce(or_, checks.values())).select(*lines.columns, names.alias("failed_checks"))
 
 
 def count_failures(failing: DataFrame, line_count: int, season: Season) -> DataFrame:

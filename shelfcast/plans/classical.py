@@ -39,7 +39,9 @@ def store_trend_forecast(spark: SparkSession, data: Location, season: Season = S
     return damped_store_trend(read_sale_lines(spark, data), season)
 
 
-def trend_season_holiday_forecast(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
+def trend_season_holiday_forecast(
+    spark: SparkSession, data: Location, season: Season = Season()
+) -> DataFrame:
     """Each product's network-wide weekly total, from its trend, season and holiday effect."""
     holidays = read_table(spark, data, "holidays", ["holiday_date"])
     return product_regression(read_sale_lines(spark, data), holidays, season)

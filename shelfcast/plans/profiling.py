@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from pathlib import PurePosixPath
 
@@ -48,6 +48,14 @@ class TableProfile:
         table = {"table_name": self.name, "readable": self.error is None, "error": self.error}
         return [table | column.asDict() for column in self.columns] or [table]
 
+    def overview(self) -> dict:
+        return {
+            "table_name": self.name,
+            "error": self.error,
+            "stored_types": {column.column_name: column.stored_type for column in self.columns},
+            "preview": [[None if value is None else str(value) for value in row] for row in self.preview],
+        }
+
     def __str__(self) -> str:
         if self.error:
             return f"{self.name} is unreadable: {self.error}"
@@ -68,12 +76,12 @@ def profile_file(spark: SparkSession, name: str, path: str) -> TableProfile:
     return profile
 
 
-def profile_files(spark: SparkSession, paths: Sequence[str] | Mapping[str, str]) -> list[TableProfile]:
+def profile_files(spark: SparkSession, paths: Sequence[str | tuple[str, str]]) -> list[TableProfile]:
     """Profile any Parquet inputs; an unreadable one does not stop the others.
 
-    Paths without names of their own are named after their files.
+    An entry is a ``(name, path)``, or just a path, which is then named after its file.
     """
-    named = paths.items() if isinstance(paths, Mapping) else [(PurePosixPath(p).stem, p) for p in paths]
+    named = [(PurePosixPath(path).stem, path) if isinstance(path, str) else path for path in paths]
     return concurrently(spark, lambda entry: profile_file(spark, *entry), named)
 
 
@@ -82,10 +90,18 @@ def tabulate_profiles(spark: SparkSession, profiles: Sequence[TableProfile]) ->
     return small_table(spark, [row for p in profiles for row in p.records()], _PROFILE_SCHEMA)
 
 
-def profile_tables(spark: SparkSession, data: Location, also: Sequence[str] = ()) -> DataFrame:
-    """Shape, schema, missing values and statistics of the forecast's inputs, and of paths in ``also``."""
-    paths = {table: table_path(data, table) for table in FORECAST_INPUTS}
-    return tabulate_profiles(spark, profile_files(spark, paths) + profile_files(spark, also))
+def profile_tables(
+    spark: SparkSession, data: Location, output: str | None = None, also: Sequence[str] = ()
+) -> DataFrame:
+    """Shape, schema, missing values and statistics of the forecast's inputs, and of paths in ``also``.
+
+    Each input's stored types and five-row preview are kept in ``<output>/previews.json``.
+    """
+    named = [(table, table_path(data, table)) for table in FORECAST_INPUTS]
+    profiles = profile_files(spark, [*named, *also])
+    previews = [profile.overview() for profile in profiles]
+    (output_folder(spark, output, "profile") / "previews.json").write_json(previews)
+    return tabulate_profiles(spark, profiles)
 
 
 def profile_text_columns(

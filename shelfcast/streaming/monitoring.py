@@ -19,7 +19,7 @@ from shelfcast.sources.inputs import Location, stream_sale_lines
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.tables import read_stored, write_table
 from shelfcast.streaming.runner import Pace, run_stream
-from shelfcast.workspace import output_folder
+from shelfcast.workspace import cached, output_folder
 
 _KEY_SCHEMA = "week int, pdv string, produto string"
 
@@ -50,7 +50,7 @@ def stream_forecast_monitor(
     def apply_batch(batch: DataFrame) -> None:
         changed = actuals.upsert(batch)
         touched = actuals.read().join(changed, list(monitor.keys), "left_semi")
-        monitor.upsert(excess_demand(touched, forecast))
+        monitor.upsert(excess_demand(touched, forecast.join(changed, "pdv", "left_semi")))
 
     run_stream(_arriving_weeks(spark, data, season, pace), apply_batch, folder, pace)
     return monitor.read()
@@ -79,8 +79,9 @@ def stream_model_scoring(
     scores = KeyedTable(folder / "scores", schema, PANEL_KEY)
 
     def apply_batch(batch: DataFrame) -> None:
-        scored = forecaster.predict_weeks(batch.withColumnRenamed(LABEL, "actual_qty"))
-        scores.upsert(scored.withColumn("forecast_qty", whole_units("prediction")))
+        with cached(batch.withColumnRenamed(LABEL, "actual_qty")) as sold:
+            scored = forecaster.predict_weeks(sold)
+            scores.upsert(scored.withColumn("forecast_qty", whole_units("prediction")))
 
     run_stream(_arriving_weeks(spark, data, season, pace), apply_batch, folder, pace)
     return scores.read()

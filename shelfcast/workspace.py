@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.split("[")[0] == "local":
+    if _is_local(spark):
         return tempfile.gettempdir()
     raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
 
@@ -43,6 +43,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return (_scratch_roots[owner] / f"{name}-{uuid.uuid4().hex[:12]}").path
 
 
+def ensure_checkpointing(spark: SparkSession) -> None:
+    """Give MLlib a reliable place to cut the lineage of long fits, if the session has none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+
+
+def heap_per_task_mb(spark: SparkSession) -> int:
+    """Each running task's share of its JVM's heap."""
+    context = spark.sparkContext
+    if _is_local(spark):
+        return (spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20) // context.defaultParallelism
+    return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "4"))
+
+
 def output_folder(spark: SparkSession, output: str | None, name: str) -> Folder:
     """The folder that the caller chose, or else a scratch folder."""
     return Folder(spark, output or scratch_path(spark, name))
@@ -62,9 +76,13 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the length of a block that reads it repeatedly."""
+    """Keep ``frame`` on the executors for the length of a block that reads it repeatedly.
+
+    It is computed on entry, so plans in the block know its size. A lost part is recomputed.
+    """
     frame.persist()
     try:
+        frame.count()
         yield frame
     finally:
         frame.unpersist()
@@ -74,7 +92,15 @@ def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit the Spark jobs of ``action`` for all items at once; results keep the items' order."""
-    items = list(items)
     with ThreadPoolExecutor(max_workers=16) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """``concurrently`` for a few different actions."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

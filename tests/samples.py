@@ -123,6 +123,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         *[(10, 90, date(2022, 1, 4) + timedelta(weeks=w), None, 2, 1.0) for w in range(52)],  # constant
     ]
     kinds = ["market", "market", "market", *_TEXT_VARIANTS, "market", "airport", None]
+    packs = [6, 12, 0, 1, None]
     towns = ["north", "south", "North", "north", "nowhere", None]
     holidays = ["2021-12-25", "2022-01-02", "2022-02-22", "2022-02-23", "2022-02-23", "2022-06-06", None]
     return {
@@ -132,7 +133,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for i, store in enumerate([*store_ids, 61, 62, 63, 64, 65])
         ],
         "products": [
-            (product, _TEXT_VARIANTS[i % 9], 'a;"b"\nc', "brand" if i != 6 else None, [6, 12, 0, 1, None][i % 5])
+            (product, _TEXT_VARIANTS[i % 9], 'a;"b"\nc', "brand" if i != 6 else None, packs[i % 5])
             for i, product in enumerate([*product_ids, 87, 88, 89, 90, 91])
         ],
         "transaction_feed": with_repeats([feed_line(line_id) for line_id in range(600)]),

@@ -105,9 +105,9 @@ def test_no_sales_give_no_effects(spark, empty):
 @pytest.mark.parametrize("holidays_from", ["awkward", "empty"])
 def test_trend_season_and_holiday_regression(spark, awkward, request, holidays_from):
     calendar = request.getfixturevalue(holidays_from)
-    week_of = "floor(({}::DATE - DATE '2022-01-03') / 7)::INT + 1"
-    holidays = rows_of(f"SELECT DISTINCT holiday_date, {week_of.format('holiday_date')} AS t FROM holidays", calendar)
-    lines = rows_of(f"SELECT produto, quantity, {week_of.format('transaction_date')} AS t FROM lines", awkward)
+    t_of = "floor(({}::DATE - DATE '2022-01-03') / 7)::INT + 1 AS t".format
+    holidays = rows_of(f"SELECT DISTINCT holiday_date, {t_of('holiday_date')} FROM holidays", calendar)
+    lines = rows_of(f"SELECT produto, quantity, {t_of('transaction_date')} FROM lines", awkward)
     t = np.arange(1, 58)
     counts = holidays.t.value_counts().reindex(t, fill_value=0)
     design = np.column_stack([t, counts, t**0, np.sin(2 * np.pi * t / 52), np.cos(2 * np.pi * t / 52)])
@@ -115,8 +115,9 @@ def test_trend_season_and_holiday_regression(spark, awkward, request, holidays_f
     for product, sold in lines[lines.t.between(1, 52)].groupby("produto"):
         series = sold.groupby("t").quantity.sum().reindex(t[:52], fill_value=0)
         fit = np.linalg.lstsq(design[:52], series, rcond=None)[0]
+        effects = {"trend": fit[0], "holiday_effect": fit[1]}
         expected += [
-            {"produto": product, "week": np.int32(week), "trend": fit[0], "holiday_effect": fit[1], "forecast_qty": units}
+            {"produto": product, "week": np.int32(week), **effects, "forecast_qty": units}
             for week, units in enumerate((design[52:] @ fit).clip(0), start=1)
         ]
     data = {name: f"{calendar if name == 'holidays' else awkward}/{name}.parquet" for name in TABLES}
@@ -180,6 +181,7 @@ def test_the_networks_gradient_matches_finite_differences():
     def loss(at: np.ndarray) -> float:
         return (network.forward(at, steps, fixed)[0] * pull).sum()
 
-    numeric = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
+    nudges = 1e-6 * np.eye(len(weights))
+    numeric = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges]
     trace = network.forward(weights, steps, fixed)[1]
     assert network.gradient(weights, steps, fixed, trace, pull) == approx(numeric, abs=1e-6)

@@ -21,7 +21,8 @@ def test_tables_can_be_named_one_by_one_and_results_saved(spark, worked, tmp_pat
     table = ["--table", "store_transactions", f"{worked}/store_transactions.parquet"]
     options = ["--origins", "1", "4", "--horizon", "1", "--save", str(tmp_path / "result")]
     assert main(["baseline_rolling_backtest", *table, *options], spark) == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "result")), "origin_week", "pair_count") == [(1, 4), (4, 5)]
+    saved = spark.read.parquet(str(tmp_path / "result"))
+    assert tuples(saved, "origin_week", "pair_count") == [(1, 4), (4, 5)]
 
 
 def test_a_users_mistake_gives_a_message_and_no_traceback(spark, capsys):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -50,7 +51,9 @@ def test_a_full_size_forecast_is_delivered_and_reported(spark, small, folder, pr
     report = run.report
     sizes = run_sql(TRAINING_SPLIT_SIZES, small).to_pandas().set_index(["preset", "outcome"]).panel_rows
     assert report.train_rows == sizes[preset.name, "train"]
-    assert tuple(report.totals) == approx(tuple(both.quantidade.agg(["size", "sum", "mean", "median"])))
+    totals = (report.forecast_rows, report.total_quantity, report.mean_quantity, report.median_quantity)
+    assert totals == approx(tuple(both.quantidade.agg(["size", "sum", "mean", "median"])))
+    assert json.loads(Path(f"{folder.path}.report.json").read_text())["top_features"] == report.top_features
     assert len(report.top_features) == len(report.first_rows) == 10
     assert f"{report.train_rows} rows" in str(report)
     if preset.validate:
@@ -75,7 +78,7 @@ def planted_examples(spark, planted):
 
 
 @pytest.mark.parametrize(("rows_per_partition", "groves"), [(1_000_000, 8), (1500, 3), (400, 1)])
-def test_a_forest_learns_a_planted_signal_at_any_size(planted_examples, monkeypatch, rows_per_partition, groves):
+def test_a_planted_signal_is_learned_at_any_size(planted_examples, monkeypatch, rows_per_partition, groves):
     monkeypatch.setattr(forest, "ROWS_PER_PARTITION", rows_per_partition)
     fitted = Forest.fit(planted_examples.through(40), QUICK.features, ForestSettings(trees=10, max_depth=6))
     assert (len(fitted.groves), fitted.tree_count) == (groves, 10)
@@ -134,7 +137,8 @@ def test_a_saved_model_predicts_the_same_without_the_sales(spark, awkward, saved
     assert_same(compared.select(KEY), run_sql(BASELINE_FORECAST, awkward).select(KEY))
     assert compared.where("trained_prediction = loaded_prediction").count() == compared.count()
     registers = {name: f"{awkward}/{name}.parquet" for name in ("stores", "products")}
-    assert_same(serving.score_model(spark, registers, path).drop("prediction"), compared.select(*KEY, "quantidade"))
+    rescored = serving.score_model(spark, registers, path)
+    assert_same(rescored.drop("prediction"), compared.select(*KEY, "quantidade"))
 
 
 @pytest.mark.parametrize("lost", ["_sealed.json", "codes", "grove-1", "*.parquet"])

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from shelfcast.config import ForestSettings, Season
+from shelfcast.config import ForestSettings
 from shelfcast.models.boosting import BoostingSettings
 from shelfcast.models.recurrent import NetworkSettings
 from shelfcast.plans import alternatives, validation
@@ -83,7 +83,8 @@ def test_the_search_marks_the_lowest_error(spark, planted):
 
 
 def test_tied_candidates_go_to_the_simplest(spark, planted):
-    found = validation.forest_parameter_search(spark, planted, depths=(3, 2), leaf_sizes=(5000, 6000), trees=1)
+    too_large = (5000, 6000)  # no tree can split, so all candidates predict the same
+    found = validation.forest_parameter_search(spark, planted, depths=(3, 2), leaf_sizes=too_large, trees=1)
     assert tuples(found.where("is_best"), "max_depth", "min_leaf_rows") == [(2, 6000)]
 
 
@@ -92,8 +93,8 @@ def test_boosted_trees(spark, medium):
 
 
 def test_ensemble(spark, medium):
-    blend = alternatives.ensemble_holdout(spark, medium, forest=SMALL_FOREST, boosting=BoostingSettings(trees=4))
-    scored = blend.toPandas()
+    boosting = BoostingSettings(trees=4)
+    scored = alternatives.ensemble_holdout(spark, medium, forest=SMALL_FOREST, boosting=boosting).toPandas()
     assert_beats_the_mean(scored, medium)
     (weights,) = scored.filter(like="_weight").drop_duplicates().to_numpy()
     assert weights.min() >= 0 and weights.sum() == approx(1)
@@ -162,7 +163,8 @@ def test_intervals_are_calibrated_and_sharper_than_a_fixed_one(spark, medium):
 def test_intervals_are_ordered_and_blind_to_the_weeks_they_cover(spark, awkward, tmp_path):
     rows = alternatives.forecast_intervals(spark, awkward)
     ordered = rows.where("0 <= lower_qty AND lower_qty <= prediction AND prediction <= upper_qty")
-    assert_same(ordered.select(*KEY, "quantidade"), run_sql(statement("FROM series WHERE week > 47"), awkward))
+    covered = run_sql(statement("SELECT * FROM series WHERE week > 47"), awkward)
+    assert_same(ordered.select(*KEY, "quantidade"), covered)
     changed = alternatives.forecast_intervals(spark, with_later_sales_changed(awkward, 47, tmp_path))
     assert_same(changed.drop("quantidade"), rows.drop("quantidade"))
 
@@ -184,10 +186,12 @@ def test_sale_probabilities_are_blind_to_later_sales(spark, awkward, tmp_path):
     rows = alternatives.sale_probability(spark, awkward)
     cases = """
         SELECT week, pdv, produto, coalesce(quantidade > 0, false) AS sold
-        FROM (SELECT DISTINCT unnest(range(41, 53))::INT AS week, pdv, produto FROM series s WHERE s.week <= 40)
+        FROM (SELECT DISTINCT unnest(range(41, 53))::INT AS week, pdv, produto
+              FROM series s WHERE s.week <= 40)
         LEFT JOIN series USING (week, pdv, produto)
     """
-    assert_same(rows.where("probability BETWEEN 0 AND 1").drop("probability"), run_sql(statement(cases), awkward))
+    valid = rows.where("probability BETWEEN 0 AND 1")
+    assert_same(valid.drop("probability"), run_sql(statement(cases), awkward))
     changed = alternatives.sale_probability(spark, with_later_sales_changed(awkward, 40, tmp_path))
     assert_same(changed.drop("sold"), rows.drop("sold"))
 

@@ -38,7 +38,7 @@ def test_any_column_type_and_name_can_be_profiled(spark, tmp_path):
         "text": ["", None, "nan", "x"],
     }
     pq.write_table(pa.table(columns), tmp_path / "mixed.parquet")
-    (profile,) = profile_files(spark, {"mixed": str(tmp_path / "mixed.parquet")})
+    (profile,) = profile_files(spark, [("any name", str(tmp_path / "mixed.parquet"))])
     assert [(c.column_name, c.data_kind, c.null_count, c.q1, c.median, c.q3) for c in profile.columns] == [
         ("unit.price", "float", 0, 1.75, 2.5, 4.75),
         ("`day`", "timestamp", 3, 86400, 86400, 86400),
