@@ -18,16 +18,17 @@ from shelfcast.workspace import concurrently, heap_per_task_mb
 
 # About 128 MB of feature values.
 ROWS_PER_PARTITION = 1_000_000
-MIN_PARALLEL_TASKS = 8
+GROVES = 8
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A forest, held as one or more *groves*: MLlib forests that each have some of its trees.
+    """A forest, held as *groves*: MLlib forests that each have some of its trees.
 
-    Deep trees make MLlib's cost grow with the number of partitions, so data that fills only a few
-    is not cut finer to keep the cores busy. Instead the trees, which are independent, are grown
-    in several groves at once, each from all the rows. Large data gets a single grove.
+    Trees are independent and every grove learns from all rows, so together they are one forest.
+    The split helps at both ends. Small data needs no finer partitions to keep the cores busy,
+    which would multiply MLlib's histograms, because its groves grow side by side. Large data grows
+    them in turn, and so holds per-row state for only one grove's trees at a time.
     """
 
     features: tuple[str, ...]
@@ -38,8 +39,8 @@ class Forest:
         spark = train.sparkSession
         # More room for histograms means fewer passes over the rows; it never changes the trees.
         histogram_mb = min(max(heap_per_task_mb(spark) // 8, 8), 512)
+        count = min(settings.trees, GROVES)
         with tree_input(train, features, ROWS_PER_PARTITION) as (vectors, partitions):
-            count = min(settings.trees, math.ceil(MIN_PARALLEL_TASKS / partitions))
 
             def grow(grove: int) -> RandomForestRegressionModel:
                 return RandomForestRegressor(
@@ -57,7 +58,8 @@ class Forest:
                     cacheNodeIds=True,
                 ).fit(vectors)
 
-            return cls(tuple(features), tuple(concurrently(spark, grow, range(count))))
+            groves = concurrently(spark, grow, range(count), at_most=math.ceil(GROVES / partitions))
+        return cls(tuple(features), tuple(groves))
 
     @property
     def tree_count(self) -> int:

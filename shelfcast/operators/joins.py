@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,15 +64,17 @@ def attach_to_stream(stream: DataFrame, lookup: DataFrame, key: str) -> DataFram
         return stream.join(F.broadcast(lookup), key, "left")
     copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
     salted = stream.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    # Spark's size estimate overlooks the copies, so it must be told not to broadcast them.
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def require_unique_keys(registers: Mapping[Entity, DataFrame]) -> None:
     """Fail on an id that a register lists twice, since joining it would multiply sales."""
-    for entity, register in registers.items():
-        counts = register.groupBy(entity.key).agg(F.count(entity.key).alias("rows"))
-        repeated = counts.where(F.col("rows") > 1).first()
-        if repeated:
-            raise InputError(
-                f"{entity.table} lists {entity.key} {repeated[entity.key]} {repeated['rows']} times"
-            )
+    listings = [
+        register.select(F.lit(entity.table).alias("table"), F.col(entity.key).alias("id")).dropna()
+        for entity, register in registers.items()
+    ]
+    counts = reduce(DataFrame.union, listings).groupBy("table", "id").count()
+    repeated = counts.where(F.col("count") > 1).orderBy("table", "id").first()
+    if repeated:
+        raise InputError(f"table {repeated.table} has {repeated['count']} rows for id {repeated.id}")

@@ -17,7 +17,8 @@ from shelfcast.operators.forecasts import (
 )
 from shelfcast.operators.panel import horizon_actuals, identified
 from shelfcast.plans.common import read_panel, read_series
-from shelfcast.sources.forecast_csv import read_numbered_forecast_csv, write_forecast_csv
+from shelfcast.sources.folders import Folder
+from shelfcast.sources.forecast_csv import read_forecast_csv, read_numbered_forecast_csv, write_forecast_csv
 from shelfcast.sources.inputs import Location, read_register, read_sale_lines
 from shelfcast.workspace import output_folder
 
@@ -35,9 +36,14 @@ def baseline_forecast_export(
     return read_numbered_forecast_csv(target)
 
 
-def forecast_summary(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
-    """The baseline forecast's number of rows, and its total, mean and exact median."""
-    return summarize_forecast(pair_mean_forecast(read_sale_lines(spark, data), season))
+def forecast_summary(
+    spark: SparkSession, data: Location, season: Season = Season(), delivery: str | None = None
+) -> DataFrame:
+    """A forecast's number of rows, and its total, mean and exact median.
+
+    The forecast is the CSV at ``delivery``, or else the baseline.
+    """
+    return summarize_forecast(_delivered_or_baseline(spark, data, season, delivery))
 
 
 def baseline_holdout_errors(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
@@ -55,11 +61,23 @@ def baseline_rolling_backtest(
     return backtest_pair_mean(read_series(spark, data, season), origins, season.horizon)
 
 
-def january_forecast_accuracy(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
-    """The baseline forecast against what was then sold, including demand that it never forecast."""
-    lines = identified(read_sale_lines(spark, data))
+def january_forecast_accuracy(
+    spark: SparkSession, data: Location, season: Season = Season(), delivery: str | None = None
+) -> DataFrame:
+    """A forecast against what was then sold, including demand that it never forecast.
+
+    The forecast is the CSV at ``delivery``, or else the baseline.
+    """
     return accuracy_by_category(
-        pair_mean_forecast(lines, season),
-        horizon_actuals(lines, season),
+        identified(_delivered_or_baseline(spark, data, season, delivery)),
+        horizon_actuals(identified(read_sale_lines(spark, data)), season),
         read_register(spark, data, PRODUCT),
     )
+
+
+def _delivered_or_baseline(
+    spark: SparkSession, data: Location, season: Season, delivery: str | None
+) -> DataFrame:
+    if delivery:
+        return read_forecast_csv(Folder(spark, delivery))
+    return pair_mean_forecast(read_sale_lines(spark, data), season)

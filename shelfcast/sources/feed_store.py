@@ -39,7 +39,9 @@ class FeedStore:
         rejected = F.col("raw").isNotNull()
         for table, belongs in (("accepted", ~rejected), ("quarantine", rejected)):
             fresh = validated.where(belongs).join(self._read(table), "line_id", "left_anti")
-            fresh.select(*_SCHEMAS[table]).write.mode("append").parquet((self.folder / table).path)
+            # Rebalancing keeps frequent small loads from leaving a file per shuffle partition.
+            sized = fresh.select(*_SCHEMAS[table]).hint("rebalance")
+            sized.write.mode("append").parquet((self.folder / table).path)
 
     def accepted(self) -> DataFrame:
         return self._read("accepted")

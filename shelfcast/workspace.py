@@ -65,8 +65,8 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> Folder:
 def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once, into a Parquet table in the shared folder.
 
-    The table outlives lost executors and cuts the lineage. It also tells Spark the true size of
-    the data, so a later join broadcasts it exactly when it is small enough.
+    The table outlives lost executors and cuts the lineage. It also gives Spark a measured size,
+    so a later join can broadcast a small table without first shuffling the other side.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, name)
@@ -89,10 +89,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_most: int = 16
 ) -> list[Result]:
-    """Submit the Spark jobs of ``action`` for all items at once; results keep the items' order."""
-    with ThreadPoolExecutor(max_workers=16) as pool:
+    """Submit the Spark jobs of ``action`` for several items at once; results keep the items' order."""
+    with ThreadPoolExecutor(at_most) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
 

@@ -63,7 +63,7 @@ def test_a_full_size_forecast_is_delivered_and_reported(spark, small, folder, pr
 
 def test_a_repeated_store_is_refused(spark, tmp_path):
     tables = WORKED_EXAMPLE | {"stores": [*WORKED_EXAMPLE["stores"], (10, "on", "bar", "west")]}
-    with pytest.raises(InputError, match="stores lists pdv 10 2 times"):
+    with pytest.raises(InputError, match="table stores has 2 rows for id 10"):
         quick_forecast(spark, write_tables(tmp_path, **tables))
 
 
@@ -77,11 +77,11 @@ def planted_examples(spark, planted):
     return History.read(spark, planted, Season()).examples(QUICK)
 
 
-@pytest.mark.parametrize(("rows_per_partition", "groves"), [(1_000_000, 8), (1500, 3), (400, 1)])
-def test_a_planted_signal_is_learned_at_any_size(planted_examples, monkeypatch, rows_per_partition, groves):
+@pytest.mark.parametrize("rows_per_partition", [1_000_000, 1500, 400])
+def test_a_planted_signal_is_learned_at_any_size(planted_examples, monkeypatch, rows_per_partition):
     monkeypatch.setattr(forest, "ROWS_PER_PARTITION", rows_per_partition)
     fitted = Forest.fit(planted_examples.through(40), QUICK.features, ForestSettings(trees=10, max_depth=6))
-    assert (len(fitted.groves), fitted.tree_count) == (groves, 10)
+    assert (len(fitted.groves), fitted.tree_count) == (8, 10)
 
     scored = fitted.predict(planted_examples.after(40)).toPandas()
     assert (scored.prediction - scored.quantidade).abs().mean() < 0.15 * scored.quantidade.std()

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from shelfcast.errors import StoredDataError
-from shelfcast.plans.baselines import baseline_forecast_export
+from shelfcast.plans.baselines import baseline_forecast_export, forecast_summary, january_forecast_accuracy
+from shelfcast.plans.baselines_sql import FORECAST_SUMMARY, JANUARY_FORECAST_ACCURACY
 from shelfcast.sources.forecast_csv import read_forecast_csv, write_forecast_csv
 from tests.support import assert_same, tuples
 
@@ -52,3 +53,10 @@ def test_a_folder_is_not_replaced_by_a_single_file(spark, folder):
     write_forecast_csv(forecast, folder)
     with pytest.raises(StoredDataError, match="is a folder"):
         write_forecast_csv(forecast, folder, single_file=True)
+
+
+def test_a_delivery_can_be_summarised_and_scored(spark, awkward, folder):
+    baseline_forecast_export(spark, awkward, folder.path)
+    assert_same(forecast_summary(spark, {}, delivery=folder.path), run_sql(FORECAST_SUMMARY, awkward))
+    accuracy = january_forecast_accuracy(spark, awkward, delivery=folder.path)
+    assert_same(accuracy, run_sql(JANUARY_FORECAST_ACCURACY, awkward))
