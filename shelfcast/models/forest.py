@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL
 from shelfcast.config import ForestSettings
-from shelfcast.models.training import VECTOR, feature_vector, tree_input
+from shelfcast.models.training import VECTOR, alike_together, feature_vector, tree_input
 from shelfcast.sources.folders import Folder
 from shelfcast.workspace import concurrently, heap_per_task_mb
 
@@ -71,7 +71,7 @@ class Forest:
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the mean of all trees' predictions, neither clamped nor truncated."""
-        scored = rows.withColumn(VECTOR, feature_vector(self.features))
+        scored = alike_together(rows, self.features).withColumn(VECTOR, feature_vector(self.features))
         for grove in self.groves:
             scored = grove.transform(scored)
         votes = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves)
