@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import numpy as np
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ENTITIES, LABEL, PAIR, PRODUCT, STORE, Entity
-from shelfcast.functions.numbers import denoise
-from shelfcast.functions.series import array_sum
+from shelfcast.columns import LABEL
+from shelfcast.functions.numbers import denoise, or_zero
 from shelfcast.operators.history import selling_rows
 from shelfcast.operators.joins import attach
-from shelfcast.sources.tables import small_table
-from shelfcast.workspace import concurrently, materialize
+from shelfcast.operators.panel import identified
+from shelfcast.workspace import materialize
 
-_SCHEMA = "entity string, id string, panel_rows bigint, effect double"
-_WEEK_SLOTS = 54
+_ENTITY_NAMES = {"pdv": "store", "produto": "product", "week": "week"}
 
 
 def fit_effects(panel: DataFrame, sweeps: int = 10, prior_rows: float = 5.0) -> DataFrame:
@@ -24,67 +24,35 @@ def fit_effects(panel: DataFrame, sweeps: int = 10, prior_rows: float = 5.0) ->
     A sweep refits the stores, then the products, then the weeks, each to what the other two leave
     unexplained. ``prior_rows`` shrinks the effects that rest on few rows.
 
-    An effect needs only sums over its rows, so the sweeps read one count per pair instead of the
-    panel. Store and product effects stay distributed; the week effects are a short array.
+    That takes only sums, so the sweeps read the panel's three two-way totals instead of the panel.
+    A key occurs in two of those, which is why its own sums are halved.
     """
-    spark = panel.sparkSession
-    rows = selling_rows(panel).withColumn("log_units", F.ln(LABEL))
-    week_totals = rows.groupBy("week").agg(F.count("*"), F.sum("log_units")).collect()
-    if not week_totals:
-        return small_table(spark, [], _SCHEMA)
-    week_rows, week_logs = _by_week(week_totals)
-    centre = week_logs.sum() / week_rows.sum()
-
-    summaries = [rows.groupBy(*PAIR).count(), *[_summarize(rows, entity) for entity in ENTITIES]]
-    pairs, stores, products = concurrently(spark, lambda s: materialize(s, "summary"), summaries)
-    week_effects = np.zeros(_WEEK_SLOTS)
-
-    def refit(side: DataFrame, entity: Entity, other: DataFrame, other_entity: Entity) -> DataFrame:
-        by_other = (
-            attach(pairs, other.select(other_entity.key, "effect"), [other_entity.key])
-            .groupBy(entity.key)
-            .agg(F.sum(F.col("count") * F.col("effect")).alias("by_other"))
+    rows = selling_rows(identified(panel))
+    two_way = rows.groupingSets(list(combinations(_ENTITY_NAMES, 2)), *_ENTITY_NAMES).agg(
+        F.count("*").alias("rows"), F.sum(F.ln(LABEL)).alias("log_units")
+    )
+    cells = materialize(two_way, "two-way-totals")
+    centre = cells.agg(or_zero(F.sum("log_units") / F.sum("rows"))).first()[0]
+    own_rows = F.sum("rows") / 2
+    own_sum = F.sum(F.col("log_units") - centre * F.col("rows")) / 2
+
+    effects: dict[str, DataFrame] = {}
+    for key in list(_ENTITY_NAMES) * sweeps:
+        known = identified(cells, [key]).withColumn("explained", F.lit(0.0))
+        for other in (name for name in effects if name != key):
+            known = attach(known, effects[other].select(other, "effect"), [other])
+            known = known.withColumn("explained", F.col("explained") + or_zero("effect")).drop("effect")
+        effect = (own_sum - F.sum(F.col("rows") * F.col("explained"))) / (own_rows + prior_rows)
+        refitted = known.groupBy(key).agg(own_rows.cast("bigint").alias("panel_rows"), effect.alias("effect"))
+        effects[key] = materialize(refitted, f"{key}-effects")
+
+    labelled = [
+        effects[key].select(
+            F.lit(name).alias("entity"),
+            F.col(key).cast("string").alias("id"),
+            "panel_rows",
+            denoise(F.col("effect")).alias("effect"),
         )
-        levels = F.lit(centre + week_effects)
-        by_weeks = array_sum(F.transform("weeks", lambda week: week["rows"] * levels[week["week"]]))
-        unexplained = F.col("log_units") - F.col("by_other") - by_weeks
-        effect = unexplained / (F.col("panel_rows") + prior_rows)
-        refitted = side.join(by_other, entity.key).withColumn("effect", effect)
-        return materialize(refitted.select(*side.columns), f"{entity.name}-effects")
-
-    for _ in range(sweeps):
-        stores = refit(stores, STORE, products, PRODUCT)
-        products = refit(products, PRODUCT, stores, STORE)
-        cells = stores.union(products).select("effect", F.inline("weeks"))
-        (by_sides,) = _by_week(cells.groupBy("week").agg(F.expr("sum(rows * effect)")).collect())
-        week_effects = (week_logs - centre * week_rows - by_sides) / (week_rows + prior_rows)
-
-    records = [
-        {"entity": "week", "id": str(w), "panel_rows": int(week_rows[w]), "effect": week_effects[w]}
-        for w in np.flatnonzero(week_rows)
+        for key, name in _ENTITY_NAMES.items()
     ]
-    result = small_table(spark, records, _SCHEMA)
-    for entity, side in zip(ENTITIES, (stores, products)):
-        result = result.union(side.select(F.lit(entity.name), entity.key, "panel_rows", "effect"))
-    return result.withColumn("effect", denoise(F.col("effect")))
-
-
-def _summarize(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Per store or product: what no sweep changes, and an effect of 0 to start from."""
-    weekly = rows.groupBy(entity.key, "week").agg(
-        F.count("*").alias("rows"), F.sum("log_units").alias("log_units")
-    )
-    return weekly.groupBy(entity.key).agg(
-        F.sum("rows").alias("panel_rows"),
-        F.sum("log_units").alias("log_units"),
-        F.collect_list(F.struct("week", "rows")).alias("weeks"),
-        F.lit(0.0).alias("effect"),
-    )
-
-
-def _by_week(collected: list) -> np.ndarray:
-    """Rows of ``(week, value, ...)`` as one array per value, indexed by week number."""
-    values = np.zeros((_WEEK_SLOTS, len(collected[0]) - 1))
-    for week, *row in collected:
-        values[week] = row
-    return values.T
+    return reduce(DataFrame.unionByName, labelled)

@@ -25,8 +25,12 @@ def predict_intervals(
     errors there, on a log scale, are the margins. They are taken per stratum, because a pair with
     little history or small volumes is off by a larger factor than an established one.
     """
-    known = panel.where(F.col("week") <= origin_week)
-    replayed = _estimate_levels(known, origin_week - calibration_weeks)
+    views = panel.groupBy(*PAIR).agg(
+        _view_from(origin_week - calibration_weeks, F.col("week") <= origin_week).alias("replay"),
+        _view_from(origin_week, F.lit(True)).alias("forecast"),
+    )
+    pairs = materialize(views, "pair-levels")
+    replayed = _estimate_levels(pairs.select(*PAIR, "replay.*"))
     tail = (1 - coverage) / 2
     quantiles = F.percentile_approx(_log_units() - F.col("level"), [tail, 0.5, 1 - tail])
     margins = materialize(
@@ -37,7 +41,7 @@ def predict_intervals(
     )
     overall = margins.where(F.isnull("evidence")).select("margins").scalar()
     reliable = margins.where(F.col("rows") >= _MIN_CALIBRATION_ROWS)
-    rows = attach(_estimate_levels(panel, origin_week), reliable, _STRATUM)
+    rows = attach(_estimate_levels(pairs.select(*PAIR, "forecast.*")), reliable, _STRATUM)
     rows = rows.withColumn("margins", F.coalesce(F.col("margins"), overall))
 
     def units(position: int) -> Column:
@@ -48,21 +52,22 @@ def predict_intervals(
     )
 
 
-def _estimate_levels(panel: DataFrame, origin_week: int) -> DataFrame:
-    """The rows after the origin, with their pair's ``level`` of log units and their stratum.
-
-    The level is a mean that favours recent weeks, drawn towards that of the product's pairs.
-    """
+def _view_from(origin_week: int, wanted: Column) -> Column:
+    """Aggregate: a pair's decayed sums through the origin, and its ``wanted`` rows after it."""
     past = F.col("week") <= origin_week
     weight = F.when(past, F.pow(_WEEKLY_DECAY, origin_week - F.col("week")))
-    pairs = materialize(
-        panel.groupBy(*PAIR).agg(
-            F.sum(weight).alias("weight"),
-            F.sum(weight * _log_units()).alias("weighted"),
-            F.collect_list(F.when(~past, F.struct("week", LABEL))).alias("later"),
-        ),
-        "pair-levels",
+    return F.struct(
+        F.sum(weight).alias("weight"),
+        F.sum(weight * _log_units()).alias("weighted"),
+        F.collect_list(F.when(~past & wanted, F.struct("week", LABEL))).alias("later"),
     )
+
+
+def _estimate_levels(pairs: DataFrame) -> DataFrame:
+    """The rows after a view's origin, with their pair's ``level`` of log units and their stratum.
+
+    The level is a mean that favours recent weeks, drawn towards that of the product's pairs.
+    """
     typical = F.avg(F.col("weighted") / F.col("weight")).alias("typical")
     prior = F.coalesce(F.col("typical"), F.lit(pairs.agg(typical).first()[0] or 0.0))
     level = (or_zero("weighted") + _PRIOR_ROWS * prior) / (or_zero("weight") + _PRIOR_ROWS)

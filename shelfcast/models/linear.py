@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL
-from shelfcast.functions.numbers import denoise
+from shelfcast.functions.numbers import denoise, nan_to_null
 from shelfcast.models.training import VECTOR, feature_vector, require_rows
 from shelfcast.sources.tables import small_table
 
@@ -80,17 +80,15 @@ class Ridge:
 
 def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every two of the columns; null where either is constant."""
-    scaling = Scaling.fit(rows, names)
-    varying = sorted(scaling.deviations)
-    found = {}
-    if len(varying) > 1:
-        vectors = rows.select(feature_vector([scaling.standardized(name) for name in varying]))
+    count = rows.count()
+    matrix = np.full((len(names), len(names)), np.nan)
+    if count > 1:
+        vectors = rows.select(feature_vector(sorted(names)))
         matrix = Correlation.corr(vectors, VECTOR).first()[0].toArray().clip(-1, 1)
-        found = {(a, b): matrix[i, j] for (i, a), (j, b) in combinations(enumerate(varying), 2)}
     records = [
-        {"variable_a": a, "variable_b": b, "row_count": scaling.rows, "correlation": found.get((a, b))}
-        for a, b in combinations(sorted(names), 2)
+        {"variable_a": a, "variable_b": b, "row_count": count, "correlation": matrix[i, j]}
+        for (i, a), (j, b) in combinations(enumerate(sorted(names)), 2)
     ]
     schema = "variable_a string, variable_b string, row_count bigint, correlation double"
     table = small_table(rows.sparkSession, records, schema)
-    return table.withColumn("correlation", denoise(F.col("correlation")))
+    return table.withColumn("correlation", denoise(nan_to_null("correlation")))

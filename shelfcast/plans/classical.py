@@ -19,7 +19,7 @@ from shelfcast.operators.smoothing import (
 from shelfcast.plans.common import read_series
 from shelfcast.sources.inputs import Location, read_sale_lines, read_table
 from shelfcast.sources.tables import small_table
-from shelfcast.workspace import materialize
+from shelfcast.workspace import cached
 
 
 def smoothing_forecast(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
@@ -49,20 +49,22 @@ def trend_season_holiday_forecast(
 
 def store_product_week_effects(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
     """Store, product and week effects on demand, which plain means mix up as assortments differ."""
-    return fit_effects(materialize(read_series(spark, data, season), "panel"))
+    return fit_effects(read_series(spark, data, season))
 
 
 def feature_correlations(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
     """The main model's features correlated with each other and with the label."""
-    train = History.read(spark, data, season).examples(SIMPLE).through(season.split_week)
-    return correlations(train, [LABEL, *SIMPLE.features])
+    rows = History.read(spark, data, season).training_set(SIMPLE)
+    with cached(rows.where("split = 'train'").select(LABEL, *SIMPLE.features)) as train:
+        return correlations(train, train.columns)
 
 
 def linear_model_holdout(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
     """The weights and validation errors of a linear model, as a yardstick for the forest."""
-    examples = History.read(spark, data, season).examples(SIMPLE)
-    model = Ridge.fit(examples.through(season.split_week), SIMPLE.features)
-    errors = Errors.of(model.predict(examples.after(season.split_week)), model.intercept)
+    rows = History.read(spark, data, season).training_set(SIMPLE)
+    with cached(rows.where("split = 'train'").select(LABEL, *SIMPLE.features)) as train:
+        model = Ridge.fit(train, SIMPLE.features)
+    errors = Errors.of(model.predict(rows.where("split = 'validation'")), model.intercept)
     records = [
         {"term": term, "weight": weight, "mae": errors.mae, "rmse": errors.rmse}
         for term, weight in {"intercept": model.intercept, **model.weights}.items()

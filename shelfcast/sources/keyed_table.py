@@ -47,7 +47,14 @@ class KeyedTable:
         untouched = snapshot.join(changed, same_key, "left_anti")
         return untouched.unionByName(changed.where(~F.col("_deleted"))).drop("_deleted")
 
-    def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+    def last_batch(self) -> int | None:
+        """The ``batch`` number that the latest upsert was given."""
+        versions = self._live_versions()
+        return versions[-1].record()["batch"] if versions else None
+
+    def upsert(
+        self, rows: DataFrame, withdrawn: DataFrame | None = None, batch: int | None = None
+    ) -> DataFrame:
         """Insert or replace ``rows``, and take out the ``withdrawn`` keys, all or nothing.
 
         A key may occur once across the two. Returns ``rows`` as stored, so that further work can
@@ -58,14 +65,14 @@ class KeyedTable:
         if versions and withdrawn is not None:
             tombstones = withdrawn.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        stored = self._commit(changes, "changes" if versions else "snapshot")
+        stored = self._commit(changes, "changes" if versions else "snapshot", batch)
         if len(versions) >= self.compact_every:
             self.compact()
         return stored.where(~F.col("_deleted")).drop("_deleted")
 
     def compact(self) -> None:
         """Write the current rows as one plain Parquet table."""
-        self._commit(self.read().withColumn("_deleted", F.lit(False)), "snapshot")
+        self._commit(self.read().withColumn("_deleted", F.lit(False)), "snapshot", self.last_batch())
 
     def superseded(self) -> list[str]:
         """Paths that no new read needs. A retention policy may expire them; this class does not."""
@@ -73,12 +80,12 @@ class KeyedTable:
         oldest = live[0].name if live else ""
         return [(self.folder / name).path for name in self._version_names() if name < oldest]
 
-    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, kind: str, batch: int | None) -> DataFrame:
         names = self._version_names()
         number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
         version = self.folder / f"{number:010d}-{kind}"
         rows.select(*self._stored_schema.names).to(self._stored_schema).write.parquet(version.path)
-        version.seal()
+        version.seal({"batch": batch})
         return self._scan(version)
 
     def _latest(self, change_sets: list[DataFrame]) -> DataFrame:

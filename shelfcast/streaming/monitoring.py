@@ -47,7 +47,7 @@ def stream_forecast_monitor(
     )
     monitor = KeyedTable(folder / "monitor", schema, ("week", "pdv"))
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _: int) -> None:
         changed = actuals.upsert(batch)
         touched = actuals.read().join(changed, list(monitor.keys), "left_semi")
         monitor.upsert(excess_demand(touched, forecast.join(changed, "pdv", "left_semi")))
@@ -78,7 +78,7 @@ def stream_model_scoring(
     schema = f"{_KEY_SCHEMA}, actual_qty double, known_pair boolean, forecast_qty bigint"
     scores = KeyedTable(folder / "scores", schema, PANEL_KEY)
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _: int) -> None:
         with cached(batch.withColumnRenamed(LABEL, "actual_qty")) as sold:
             scored = forecaster.predict_weeks(sold)
             scores.upsert(scored.withColumn("forecast_qty", whole_units("prediction")))

@@ -34,10 +34,14 @@ class Pace:
     interval: str | None = None
 
 
+def checkpoint_of(folder: Folder) -> Folder:
+    return folder / "checkpoint"
+
+
 def run_stream(
-    stream: DataFrame, apply_batch: Callable[[DataFrame], object], folder: Folder, pace: Pace
+    stream: DataFrame, apply_batch: Callable[[DataFrame, int], object], folder: Folder, pace: Pace
 ) -> None:
-    """Hand each micro-batch's new or changed rows to ``apply_batch``.
+    """Hand each micro-batch's new or changed rows, and its number, to ``apply_batch``.
 
     After a stop Spark replays the unfinished batch, so ``apply_batch`` must be safe to repeat.
     Upserting running totals is: they are absolute values, not increments.
@@ -45,8 +49,8 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: apply_batch(batch))
-        .option("checkpointLocation", (folder / "checkpoint").path)
+        .foreachBatch(apply_batch)
+        .option("checkpointLocation", checkpoint_of(folder).path)
         .trigger(**trigger)
     )
     with _state_on_disk(stream.sparkSession):

@@ -32,7 +32,7 @@ def stream_weekly_sales(
 
     lines = identified(stream_sale_lines(spark, data, pace.files_per_batch), ["transaction_date"])
     totals = sum_units(with_calendar(lines), keys, F.count("*").alias("line_count"))
-    run_stream(totals, panel.upsert, folder, pace)
+    run_stream(totals, lambda changed, _: panel.upsert(changed), folder, pace)
     return panel.read()
 
 
@@ -59,7 +59,7 @@ def stream_category_sales(
         money_total("revenue").alias("revenue"),
     )
     dated = totals.withColumn("period_start", F.col("window.start").cast("date"))
-    run_stream(dated, periods.upsert, folder, pace)
+    run_stream(dated, lambda changed, _: periods.upsert(changed), folder, pace)
     return periods.read()
 
 
@@ -73,5 +73,5 @@ def stream_feed_ingest(
     folder = output_folder(spark, output, "feed-stream")
     store = FeedStore(folder)
     feed = stream_table(spark, data, "transaction_feed", pace.files_per_batch)
-    run_stream(feed, lambda batch: load_feed(store, batch), folder, pace)
+    run_stream(feed, lambda batch, _: load_feed(store, batch), folder, pace)
     return daily_intake(store.all_lines())

@@ -1,7 +1,8 @@
 """Streams that follow each pair's series of Monday-to-Sunday weeks.
 
-The stream keeps the weekly sums. Whatever depends on a whole series is then worked out again for
-just the pairs that a batch touched, so a late line corrects everything that came after it.
+The weekly sums are kept in a table, which is all the state there is. Whatever depends on a whole
+series is worked out again for just the pairs that a batch touched, so a late line corrects
+everything that came after it.
 """
 
 from __future__ import annotations
@@ -9,16 +10,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR
+from shelfcast.columns import LABEL, PAIR
+from shelfcast.errors import StoredDataError
 from shelfcast.functions.dates import week_start
 from shelfcast.operators.history import find_spikes, latest_history
 from shelfcast.operators.panel import identified, sum_units
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Location, stream_sale_lines
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.streaming.runner import Pace, run_stream
-from shelfcast.workspace import output_folder
+from shelfcast.streaming.runner import Pace, checkpoint_of, run_stream
+from shelfcast.workspace import cached, output_folder
 
 _WEEK_KEY = (*PAIR, "week_start")
 _WEEK_SCHEMA = "pdv string, produto string, week_start date, quantidade double"
@@ -62,12 +65,27 @@ def _follow_series(
 ) -> None:
     """Per batch, call ``revise`` with the touched pairs' whole series and their changed weeks."""
     weeks = KeyedTable(folder / "weeks", _WEEK_SCHEMA, _WEEK_KEY)
-
-    def apply_batch(batch: DataFrame) -> None:
-        changed = weeks.upsert(batch)
-        revise(weeks.read().join(changed, list(PAIR), "left_semi"), changed)
+    if weeks.exists() and not checkpoint_of(folder).exists():
+        raise StoredDataError(f"{folder.path} has lost its checkpoint, so every line would count twice")
+
+    def apply_batch(lines: DataFrame, batch: int) -> None:
+        # Adding to the sums is the one step that must not be repeated, so it comes last and is
+        # committed together with the batch's number.
+        if weeks.last_batch() == batch:
+            return
+        with cached(sum_units(lines, _WEEK_KEY)) as arrived:
+            known = weeks.read().join(arrived, list(PAIR), "left_semi")
+            with cached(_add_up(known, arrived)) as series:
+                revise(series, arrived)
+                weeks.upsert(series.where("changed"), batch=batch)
 
     lines = stream_sale_lines(folder.spark, data, pace.files_per_batch)
     dated = identified(lines, [*PAIR, "transaction_date"])
-    totals = sum_units(dated.withColumn("week_start", week_start("transaction_date")), _WEEK_KEY)
-    run_stream(totals, apply_batch, folder, pace)
+    run_stream(dated.withColumn("week_start", week_start("transaction_date")), apply_batch, folder, pace)
+
+
+def _add_up(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The weekly sums of both, partitioned by pair as the windows over them need it."""
+    both = known.withColumn("changed", F.lit(False)).unionByName(arrived.withColumn("changed", F.lit(True)))
+    by_week = both.repartition(*PAIR).groupBy(*_WEEK_KEY)
+    return by_week.agg(F.sum(LABEL).alias(LABEL), F.bool_or("changed").alias("changed"))

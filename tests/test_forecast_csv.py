@@ -9,7 +9,7 @@ from shelfcast.errors import StoredDataError
 from shelfcast.plans.baselines import baseline_forecast_export, forecast_summary, january_forecast_accuracy
 from shelfcast.plans.baselines_sql import FORECAST_SUMMARY, JANUARY_FORECAST_ACCURACY
 from shelfcast.sources.forecast_csv import read_forecast_csv, write_forecast_csv
-from tests.support import assert_same, tuples
+from tests.support import assert_same, run_sql, tuples
 
 SCHEMA = "week int, pdv string, produto string, quantidade bigint"
 ROWS = [(2, "1", "a;b", 5), (1, None, " x ", 4), (1, "2", None, 3), (1, "2", 'q"é', 2), (1, "10", "7", 1)]

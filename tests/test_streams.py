@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.errors import StoredDataError
 from shelfcast.operators import joins
 from shelfcast.plans import serving
 from shelfcast.plans.common_sql import statement
@@ -58,6 +60,28 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
     assert_same(job(spark, inbox.data, folder.path, pace=ONE_BY_ONE), run_sql(expected, awkward))
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (sales.stream_weekly_sales, sales_sql.STREAM_WEEKLY_SALES),
+        (series.stream_pair_history, series_sql.STREAM_PAIR_HISTORY),
+    ],
+    ids=["weekly_sales", "pair_history"],
+)
+def test_a_batch_that_is_replayed_after_it_was_stored_counts_once(spark, awkward, tmp_path, job, expected):
+    job(spark, awkward, str(tmp_path / "run"))
+    # Without its commit log, the copy looks as if it had stopped right after storing the batch.
+    stopped = shutil.copytree(tmp_path / "run", tmp_path / "copy", ignore=shutil.ignore_patterns("commits"))
+    assert_same(job(spark, awkward, str(stopped)), run_sql(expected, awkward))
+
+
+def test_sums_without_their_checkpoint_are_not_added_to(spark, worked, tmp_path):
+    series.stream_pair_history(spark, worked, str(tmp_path / "run"))
+    copy = shutil.copytree(tmp_path / "run", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(StoredDataError, match="lost its checkpoint"):
+        series.stream_pair_history(spark, worked, str(copy))
+
+
 def test_resends_are_dropped_across_batches_and_restarts(spark, awkward, tmp_path, folder, monkeypatch):
     inbox = Inbox(tmp_path, awkward, "transaction_feed")
     for third in (0, 1, 2, 0):
