@@ -49,7 +49,7 @@ class ModelRegistry:
         """
         if test_after < through_week:
             raise SettingsError("the test weeks must come after the training weeks")
-        known = [row.asDict() for row in self.versions().collect()]
+        known = [row.asDict() for row in self.versions().collect()]  # one row per retraining
         cutoff = {"year": history.season.year, "trained_through": through_week}
         if any(cutoff.items() <= entry.items() for entry in known):
             return

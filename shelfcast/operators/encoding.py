@@ -25,6 +25,7 @@ def fit_codes(active: Mapping[Entity, DataFrame], registers: Mapping[Entity, Dat
         ids = active[entity].select(entity.key)
         described = attach_attributes(ids, registers[entity], entity, *entity.attributes)
         values.append(described.unpivot([], list(entity.attributes), "attribute", "value"))
+    # The window sorts an attribute's distinct values only, never stores, products or sales.
     in_order = Window.partitionBy("attribute").orderBy(F.col("value").asc_nulls_last())
     code = F.when(F.col("value").isNull(), UNKNOWN_CODE).otherwise(F.row_number().over(in_order) - 1)
     return reduce(DataFrame.unionByName, values).distinct().withColumn("code", code)

@@ -77,6 +77,7 @@ def read_pair_table(spark: SparkSession, data: Location, table: str) -> DataFram
 
 def read_feed(spark: SparkSession, data: Location) -> DataFrame:
     """The text feed, strictly in its declared schema."""
+    # With a schema imposed, a missing column would silently read as null, so check first.
     read_table(spark, data, "transaction_feed")
     schema = ddl(TABLES["transaction_feed"])
     return spark.read.schema(schema).parquet(table_path(data, "transaction_feed"))

@@ -67,7 +67,7 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Keep each arriving week's sales next to what the saved forest predicts for it.
 
-    Without the path of a saved ``model``, the first start trains ``preset`` and saves it.
+    Without the path of a saved ``model``, the first start trains ``preset`` on ``season`` and saves it.
     """
     folder = output_folder(spark, output, "model-scoring-stream")
     saved = Folder(spark, model) if model else folder / "model"
@@ -83,7 +83,7 @@ def stream_model_scoring(
             scored = forecaster.predict_weeks(sold)
             scores.upsert(scored.withColumn("forecast_qty", whole_units("prediction")))
 
-    run_stream(_arriving_weeks(spark, data, season, pace), apply_batch, folder, pace)
+    run_stream(_arriving_weeks(spark, data, forecaster.season, pace), apply_batch, folder, pace)
     return scores.read()
 
 

@@ -81,6 +81,11 @@ def test_ridge_regression(spark, request, tables):
     assert result.rmse[0] == approx(np.sqrt((errors**2).mean()))
 
 
+def test_correlations_of_no_rows_are_all_null(spark, empty):
+    found = classical.feature_correlations(spark, empty)
+    assert tuples(found, "row_count", "correlation") == [(0, None)] * 153
+
+
 def test_store_product_and_week_effects(spark, awkward):
     rows = rows_of("SELECT pdv AS store, produto AS product, week, quantidade FROM series", awkward)
     rows = rows[rows.quantidade > 0]

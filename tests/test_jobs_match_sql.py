@@ -56,8 +56,9 @@ SLICED = [
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables(spark, awkward, name):
-    result = JOBS[name](spark, awkward)
-    assert_same(result, run_sql(STATEMENTS[name], awkward))
+    expected = run_sql(STATEMENTS[name], awkward)
+    assert expected.num_rows > 0
+    assert_same(JOBS[name](spark, awkward), expected)
 
 
 @pytest.mark.parametrize("name", REPORT_ON_EMPTY_INPUT)
