@@ -12,8 +12,8 @@ from shelfcast.columns import ENTITIES, PAIR, Entity
 from shelfcast.config import Preset, Season
 from shelfcast.errors import StoredDataError
 from shelfcast.functions.dates import cyclical_week
+from shelfcast.models.dataset import Examples, History
 from shelfcast.models.forest import Forest
-from shelfcast.models.history import Examples, History
 from shelfcast.models.training import Errors, LabelSummary
 from shelfcast.operators.features import (
     FeatureSpace,
@@ -67,9 +67,8 @@ class Forecaster:
         return scored.select(*rows.columns, F.isnotnull("pair_mean").alias("known_pair"), "prediction")
 
     def save(self, folder: Folder) -> None:
-        """Write everything into ``folder`` and seal it. A sealed model is never replaced."""
-        if folder.is_sealed():
-            raise StoredDataError(f"{folder.path} already holds a model")
+        """Write everything into ``folder`` and seal it."""
+        require_no_model(folder)
         tables = {**space_tables(self.space), "pairs": self.pairs}
         concurrently(folder.spark, lambda name: write_table(tables[name], folder / name), tables)
         groves = self.forest.save(folder)
@@ -105,6 +104,12 @@ class Forecaster:
         )
 
 
+def require_no_model(folder: Folder) -> None:
+    """A saved model is never replaced, since other jobs may be scoring with it."""
+    if folder.is_sealed():
+        raise StoredDataError(f"{folder.path} already holds a model")
+
+
 def space_tables(space: FeatureSpace) -> dict[str, DataFrame]:
     """The fitted parts of a feature space, by the folder names that ``read_space`` looks for."""
     statistics = {f"{entity.name}-statistics": space.statistics[entity] for entity in ENTITIES}

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from shelfcast.columns import Entity
 from shelfcast.config import Preset
 from shelfcast.errors import SettingsError, StoredDataError
+from shelfcast.models.dataset import History
 from shelfcast.models.forecaster import Forecaster
-from shelfcast.models.history import History
 from shelfcast.models.training import Errors
 from shelfcast.operators.features import restate
 from shelfcast.sources.folders import Folder

@@ -96,8 +96,8 @@ def describe_text(tables: Mapping[str, DataFrame]) -> DataFrame:
             values.append(plain.select(F.inline(F.array(*tagged))))
 
     # A null per column keeps the columns without any value in the result.
-    cells = reduce(DataFrame.union, values, small_table(spark, placeholders, schema))
-    frequencies = cells.groupBy("table_name", "column_name", "value").agg(F.count("value").alias("n"))
+    stacked = reduce(DataFrame.union, values, small_table(spark, placeholders, schema))
+    frequencies = stacked.groupBy("table_name", "column_name", "value").agg(F.count("value").alias("n"))
     top = F.min(F.when(F.col("n") > 0, F.struct((-F.col("n")).alias("negated"), "value")))
     return frequencies.groupBy("table_name", "column_name").agg(
         total("n").alias("value_count"),

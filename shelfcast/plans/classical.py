@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import LABEL
 from shelfcast.config import SIMPLE, Season
+from shelfcast.models.dataset import History
 from shelfcast.models.effects import fit_effects
-from shelfcast.models.history import History
 from shelfcast.models.linear import Ridge, correlations
 from shelfcast.models.training import Errors
 from shelfcast.operators.smoothing import (

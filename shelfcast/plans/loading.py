@@ -24,10 +24,9 @@ from shelfcast.sources.feed_store import FeedStore
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Location, read_feed, read_sale_lines
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.schemas import PANEL_KEY_SCHEMA
 from shelfcast.workspace import cached, materialize, output_folder
 
-_KEY_SCHEMA = "week int, pdv string, produto string"
-
 
 def load_feed(store: FeedStore, feed: DataFrame) -> None:
     """Validate feed lines, and add those that the store does not have yet."""
@@ -45,7 +44,7 @@ def feed_ingest(spark: SparkSession, data: Location, output: str | None = None)
 def panel_table(folder: Folder) -> KeyedTable:
     """The stored panel. ``booked_qty`` is the part of a row that did not come from the feed."""
     values = "quantidade double, booked_qty double, feed_lines bigint, change string"
-    return KeyedTable(folder, f"{_KEY_SCHEMA}, {values}", PANEL_KEY)
+    return KeyedTable(folder, f"{PANEL_KEY_SCHEMA}, {values}", PANEL_KEY)
 
 
 def merge_delivery(table: KeyedTable, store: FeedStore, delivery: DataFrame, season: Season) -> None:
@@ -85,7 +84,7 @@ def weekly_sales_upsert(
 def forecast_table(folder: Folder) -> KeyedTable:
     """The standing forecast: per week and pair, the newest run's figure and the one before it."""
     values = "quantidade bigint, origin_week int, previous_quantidade bigint"
-    return KeyedTable(folder, f"{_KEY_SCHEMA}, {values}", PANEL_KEY)
+    return KeyedTable(folder, f"{PANEL_KEY_SCHEMA}, {values}", PANEL_KEY)
 
 
 def publish_forecast(table: KeyedTable, forecast: DataFrame, origin_week: int) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import LABEL, PANEL_KEY
 from shelfcast.config import QUICK, Preset, Season
 from shelfcast.functions.numbers import whole_units
-from shelfcast.models.forecaster import Forecaster
-from shelfcast.models.history import History
+from shelfcast.models.dataset import History
+from shelfcast.models.forecaster import Forecaster, require_no_model
 from shelfcast.models.registry import ModelRegistry
 from shelfcast.operators.joins import attach, require_unique_keys
 from shelfcast.sources.folders import Folder
@@ -21,6 +21,7 @@ from shelfcast.workspace import output_folder
 
 def train_and_save(folder: Folder, data: Location, season: Season, preset: Preset) -> Forecaster:
     """Train a preset's forest, and save it with its feature order, statistics, codes and pairs."""
+    require_no_model(folder)
     history = History.read(folder.spark, data, season)
     model = Forecaster.fit(history, history.examples(preset), preset)
     model.save(folder)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import ENTITIES, Entity
 from shelfcast.config import SIMPLE, Preset, Season
 from shelfcast.errors import SettingsError, StoredDataError
+from shelfcast.models.dataset import History
 from shelfcast.models.forecaster import Forecaster, read_space, space_tables
-from shelfcast.models.history import History
 from shelfcast.operators.features import FeatureSpace, panel_features
 from shelfcast.operators.forecasts import as_forecast
 from shelfcast.operators.joins import require_unique_keys

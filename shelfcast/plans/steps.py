@@ -16,8 +16,8 @@ from shelfcast.config import QUICK, SIMPLE, Preset, Season
 from shelfcast.functions import metrics
 from shelfcast.functions.dates import cyclical_week
 from shelfcast.functions.numbers import whole_units
+from shelfcast.models.dataset import History
 from shelfcast.models.forecaster import Forecaster
-from shelfcast.models.history import History
 from shelfcast.operators import features, panel
 from shelfcast.operators.forecasts import combine_forecasts, pair_mean_forecast
 from shelfcast.operators.history import with_history

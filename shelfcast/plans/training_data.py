@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import columns
 from shelfcast.config import ADVANCED, PRESETS, SIMPLE, Season
-from shelfcast.models.history import History
+from shelfcast.models.dataset import History
 from shelfcast.operators.encoding import fit_codes
 from shelfcast.operators.features import account_for_rows, horizon_features
 from shelfcast.operators.history import fill_zero_weeks, with_history

@@ -63,6 +63,8 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+PANEL_KEY_SCHEMA = "week int, pdv string, produto string"
+
 
 def ddl(fields: Mapping[str, str]) -> str:
     """The fields as a schema string."""

@@ -17,12 +17,11 @@ from shelfcast.plans.serving import load_saved, train_and_save
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Location, stream_sale_lines
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.schemas import PANEL_KEY_SCHEMA
 from shelfcast.sources.tables import read_stored, write_table
 from shelfcast.streaming.runner import Pace, run_stream
 from shelfcast.workspace import cached, output_folder
 
-_KEY_SCHEMA = "week int, pdv string, produto string"
-
 
 def stream_forecast_monitor(
     spark: SparkSession,
@@ -40,7 +39,7 @@ def stream_forecast_monitor(
         frozen.seal()
     forecast = read_stored(frozen)
 
-    actuals = KeyedTable(folder / "actuals", f"{_KEY_SCHEMA}, quantidade double", PANEL_KEY)
+    actuals = KeyedTable(folder / "actuals", f"{PANEL_KEY_SCHEMA}, quantidade double", PANEL_KEY)
     schema = (
         "week int, pdv string, forecast_qty bigint, actual_qty double, "
         "pairs_over bigint, excess_qty double"
@@ -75,7 +74,7 @@ def stream_model_scoring(
         train_and_save(saved, data, season, preset)
     forecaster = load_saved(saved, data)
 
-    schema = f"{_KEY_SCHEMA}, actual_qty double, known_pair boolean, forecast_qty bigint"
+    schema = f"{PANEL_KEY_SCHEMA}, actual_qty double, known_pair boolean, forecast_qty bigint"
     scores = KeyedTable(folder / "scores", schema, PANEL_KEY)
 
     def apply_batch(batch: DataFrame, _: int) -> None:

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfcast.plans.common_sql import statement
 from shelfcast.sources.schemas import TABLES
 
 NAN = math.nan
@@ -63,6 +64,11 @@ def run_sql(statement: str, data: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def rows_of(body: str, data: str) -> pd.DataFrame:
+    """The result of a query over the shared relations, such as ``panel``, for use in pandas."""
+    return run_sql(statement(body), data).to_pandas()
+
+
 def assert_same(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:

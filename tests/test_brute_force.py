@@ -17,14 +17,9 @@ from shelfcast.models.ensemble import convex_weights
 from shelfcast.models.gru import Network
 from shelfcast.operators.ranking import exact_percentiles, running_totals
 from shelfcast.plans import classical, profiling
-from shelfcast.plans.common_sql import statement
 from shelfcast.plans.training_data_sql import SIMPLE_TRAINING_SET
 from shelfcast.sources.schemas import TABLES
-from tests.support import assert_same, run_sql
-
-
-def rows_of(body: str, data: str) -> pd.DataFrame:
-    return run_sql(statement(body), data).to_pandas()
+from tests.support import assert_same, rows_of, run_sql, tuples
 
 
 def assert_near_percentile(values: pd.Series, estimate: float, fraction: float, error: float) -> None:

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from shelfcast.catalog import all_jobs
 from shelfcast.cli import build_parser, main
 from tests.support import tuples
@@ -10,6 +13,12 @@ def test_every_job_is_described_in_the_help():
     assert all(name in text and job.__doc__ for name, job in all_jobs().items())
 
 
+def test_the_list_of_jobs_is_complete():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    listed = re.findall(r"^\| `(\w+)`", page, re.MULTILINE)
+    assert sorted(listed) == sorted(all_jobs())
+
+
 def test_options_reach_the_job(spark, worked, tmp_path):
     target = tmp_path / "forecast.csv"
     options = ["--output", str(target), "--single-file", "--year", "2023", "--horizon", "2"]

@@ -13,8 +13,8 @@ from pytest import approx
 from shelfcast.config import ADVANCED, PRESETS, QUICK, SIMPLE, ForestSettings, Season
 from shelfcast.errors import EmptyTrainingSetError, InputError, SettingsError, StoredDataError
 from shelfcast.models import forest
+from shelfcast.models.dataset import History
 from shelfcast.models.forest import Forest
-from shelfcast.models.history import History
 from shelfcast.models.registry import ModelRegistry
 from shelfcast.plans import serving
 from shelfcast.plans.forecast import quick_forecast, run_forecast
@@ -141,6 +141,11 @@ def test_a_saved_model_predicts_the_same_without_the_sales(spark, awkward, saved
     assert_same(rescored.drop("prediction"), compared.select(*KEY, "quantidade"))
 
 
+def test_a_saved_model_is_not_replaced(spark, awkward, saved):
+    with pytest.raises(StoredDataError, match="already holds a model"):
+        serving.train_model(spark, awkward, saved[0])
+
+
 @pytest.mark.parametrize("lost", ["_sealed.json", "codes", "grove-1", "*.parquet"])
 def test_an_incomplete_saved_model_is_refused(spark, awkward, saved, tmp_path, lost):
     copy = shutil.copytree(saved[0], tmp_path / "copy", ignore=shutil.ignore_patterns(lost))

@@ -16,17 +16,13 @@ from shelfcast.plans.common_sql import statement
 from shelfcast.plans.external_sql import HOLIDAY_WEATHER_FEATURES, PROMOTION_FEATURES
 from shelfcast.plans.training_data_sql import SIMPLE_TRAINING_SET
 from shelfcast.sources.schemas import TABLES
-from tests.support import assert_same, run_sql, spearman, tuples, write_tables
+from tests.support import assert_same, rows_of, run_sql, spearman, tuples, write_tables
 
 PAIR = ["pdv", "produto"]
 KEY = ["week", *PAIR]
 SMALL_FOREST = ForestSettings(trees=8, max_depth=8)
 
 
-def rows_of(body: str, data: str) -> pd.DataFrame:
-    return run_sql(statement(body), data).to_pandas()
-
-
 def assert_beats_the_mean(scored: pd.DataFrame, data: str, prediction: str = "prediction") -> None:
     """``scored`` has exactly the validation rows, and less error than the mean training label."""
     rows = run_sql(SIMPLE_TRAINING_SET, data).to_pandas()

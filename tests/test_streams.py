@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -35,7 +37,10 @@ class Inbox:
         self.deliver(self._rows.take(list(range(third, self._rows.num_rows, 3))))
 
     def deliver(self, rows) -> None:
-        pq.write_table(rows, self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+        """Add a file in one step, so that a running stream never sees half of it."""
+        name = f"{len(list(self._folder.iterdir()))}.parquet"
+        pq.write_table(rows, self._folder / f"_{name}")
+        (self._folder / f"_{name}").rename(self._folder / name)
 
 
 @pytest.mark.parametrize(
@@ -102,6 +107,30 @@ def test_a_late_line_withdraws_an_alert(spark, empty, tmp_path, folder):
     assert series.stream_demand_spikes(spark, inbox.data, folder.path).count() == 0
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward, tmp_path, folder):
+    inbox = Inbox(tmp_path, awkward)
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="100 milliseconds")
+        running = pool.submit(sales.stream_weekly_sales, spark, inbox.data, folder.path, pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for third in range(3):
+                inbox.deliver_third(third)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same(running.result(), run_sql(sales_sql.STREAM_WEEKLY_SALES, awkward))
+
+
+def test_state_goes_to_rocksdb_without_changing_the_session(spark, worked, folder):
+    before = spark.conf.getAll
+    sales.stream_weekly_sales(spark, worked, folder.path)
+    assert any(Path(folder.path).glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_a_stream_with_no_files_yet_gives_an_empty_table(spark, empty, tmp_path):
     assert sales.stream_weekly_sales(spark, Inbox(tmp_path, empty).data).count() == 0
 

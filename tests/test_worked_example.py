@@ -12,7 +12,7 @@ from shelfcast.columns import HISTORY
 from shelfcast.config import SIMPLE, Season
 from shelfcast.functions import metrics
 from shelfcast.functions.numbers import sample_deviation, whole_units
-from shelfcast.models.history import History
+from shelfcast.models.dataset import History
 from shelfcast.plans import steps, training_data, weekly
 from tests.support import NAN, tuples
 
