@@ -31,6 +31,18 @@ def denoise(value: Column) -> Column:
     return F.when(F.abs(value) < NOISE, 0.0).otherwise(value)
 
 
+def exact_share(amount: Column, part: Column, whole: Column) -> tuple[Column, Column]:
+    """Quotient and remainder of ``amount * part / whole``, for a bigint and two whole decimals.
+
+    The product may pass Spark's 38 digits, so this is a long division in two steps.
+    """
+    base = F.lit(10**9)
+    upper = F.call_function("div", amount, base) * part
+    lower = upper % whole * base + amount % base * part
+    quotient = F.call_function("div", upper, whole) * base + F.call_function("div", lower, whole)
+    return quotient, lower % whole
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the sum, which is 0 when there is nothing to add."""
     return or_zero(F.sum(value))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import LABEL, PAIR, PRODUCT
 from shelfcast.config import Season
 from shelfcast.functions.dates import midnight
-from shelfcast.functions.numbers import non_negative, total, whole_units
+from shelfcast.functions.numbers import exact_share, non_negative, total, whole_units
 from shelfcast.operators.joins import attach, attach_attributes
 from shelfcast.operators.panel import history_lines, identified, pair_totals, sum_units
 from shelfcast.operators.ranking import running_totals
@@ -67,12 +67,13 @@ def allocate_top_down(lines: DataFrame, season: Season) -> DataFrame:
         whole_units(F.sum("recent_qty") / RECENT_WEEKS).alias("product_total"),
         F.sum(F.when(takes_part, F.col("parts"))).alias("all_parts"),
     )
+    whole, remainder = exact_share(F.col("product_total"), F.col("parts"), F.col("all_parts"))
     quotas = attach(pairs.where(takes_part), products, ["produto"], "inner").select(
         *PAIR,
         F.col(LABEL).alias("weight"),
         "product_total",
-        F.expr("(product_total * parts) div all_parts").alias("whole"),
-        F.expr("(product_total * parts) % all_parts").alias("remainder"),
+        whole.alias("whole"),
+        remainder.alias("remainder"),
     )
     ranked = running_totals(quotas, ["produto"], [F.col("remainder").desc(), "pdv"], "whole")
     left_over = F.col("product_total") - F.col("group_total")

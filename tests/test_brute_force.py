@@ -16,10 +16,10 @@ from shelfcast.config import SIMPLE
 from shelfcast.models.ensemble import convex_weights
 from shelfcast.models.gru import Network
 from shelfcast.operators.ranking import exact_percentiles, running_totals
-from shelfcast.plans import classical, profiling
+from shelfcast.plans import classical, planning, profiling
 from shelfcast.plans.training_data_sql import SIMPLE_TRAINING_SET
 from shelfcast.sources.schemas import TABLES
-from tests.support import assert_same, rows_of, run_sql, tuples
+from tests.support import assert_same, rows_of, run_sql, tuples, write_tables
 
 
 def assert_near_percentile(values: pd.Series, estimate: float, fraction: float, error: float) -> None:
@@ -58,6 +58,19 @@ def test_exact_percentiles_interpolate(spark, lopsided, as_if_large):
         assert (row.value_count, row.mean) == (len(values), approx(values.mean()))
 
 
+def test_allocations_are_exact_where_doubles_are_not(spark, tmp_path):
+    weights = {1: 2**52 + 1, 2: 2**51 + 3, 10: 10**15 + 7, 11: 5, 12: 5, 13: 1}
+    lines = [(store, 7, "2022-12-20", None, float(units)) for store, units in weights.items()]
+    result = planning.top_down_forecast(spark, write_tables(tmp_path, store_transactions=lines))
+
+    everything = sum(weights.values())
+    quotas = {str(store): divmod(everything // 8 * units, everything) for store, units in weights.items()}
+    left_over = everything // 8 - sum(whole for whole, _ in quotas.values())
+    lucky = sorted(quotas, key=lambda store: (-quotas[store][1], store))[:left_over]
+    expected = {store: whole + (store in lucky) for store, (whole, _) in quotas.items()}
+    assert left_over and dict(tuples(result, "pdv", "weekly_qty")) == expected
+
+
 @pytest.mark.parametrize("tables", ["awkward", "planted"])
 def test_ridge_regression(spark, request, tables):
     data = request.getfixturevalue(tables)
