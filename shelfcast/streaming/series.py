@@ -51,9 +51,9 @@ def stream_demand_spikes(
     folder = output_folder(spark, output, "demand-spikes-stream")
     alerts = KeyedTable(folder / "alerts", f"{_WEEK_SCHEMA}, usual_qty double", _WEEK_KEY)
 
-    def revise(series: DataFrame, changed: DataFrame) -> None:
+    def revise(series: DataFrame, arrived: DataFrame) -> None:
         raised = find_spikes(series)
-        standing = alerts.read().join(changed, list(PAIR), "left_semi")
+        standing = alerts.read().join(arrived, list(PAIR), "left_semi")
         alerts.upsert(raised, withdrawn=standing.join(raised, list(_WEEK_KEY), "left_anti"))
 
     _follow_series(folder, data, pace, revise)
@@ -63,7 +63,7 @@ def stream_demand_spikes(
 def _follow_series(
     folder: Folder, data: Location, pace: Pace, revise: Callable[[DataFrame, DataFrame], object]
 ) -> None:
-    """Per batch, call ``revise`` with the touched pairs' whole series and their changed weeks."""
+    """Per batch, call ``revise`` with the touched pairs' whole series and the sums that arrived."""
     weeks = KeyedTable(folder / "weeks", _WEEK_SCHEMA, _WEEK_KEY)
     if weeks.exists() and not checkpoint_of(folder).exists():
         raise StoredDataError(f"{folder.path} has lost its checkpoint, so every line would count twice")
