@@ -60,6 +60,10 @@ class Folder:
         self._file_system.deleteOnExit(child._location)
         return child
 
+    def discard(self) -> None:
+        """Remove this path. Only for what the caller itself has written during this run."""
+        self._file_system.delete(self._location, True)
+
     def seal(self, record: dict | None = None) -> None:
         """Mark the folder as complete in one atomic step, and keep ``record`` with it."""
         draft = self / f"_sealing-{uuid.uuid4().hex}"
@@ -72,18 +76,22 @@ class Folder:
 
     def record(self) -> dict:
         """What the folder was sealed with."""
-        with closing(self._file_system.open((self / _SEAL)._location)) as source:
-            return json.loads(bytes(source.readAllBytes()))
+        return json.loads((self / _SEAL).read_bytes())
+
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        with closing(self._file_system.open(self._location)) as source:
+            return bytes(source.readAllBytes())
 
     def write_json(self, content: dict | list) -> None:
         """Write a small JSON file at this path; values that JSON lacks, such as dates, become text."""
         self.write_file(json.dumps(content, indent=2, ensure_ascii=False, default=str))
 
-    def write_file(self, text: str, followed_by: Iterable[Folder] = ()) -> None:
-        """Write a file at this path: ``text``, then the bytes of other files, streamed."""
+    def write_file(self, content: str | bytes, followed_by: Iterable[Folder] = ()) -> None:
+        """Write a file at this path: ``content``, then the bytes of other files, streamed."""
         copy = self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
         with closing(self._file_system.create(self._location)) as target:
-            target.write(text.encode("utf-8"))
+            target.write(content.encode("utf-8") if isinstance(content, str) else content)
             for part in followed_by:
                 with closing(part._file_system.open(part._location)) as source:
                     copy(source, target, _COPY_BUFFER_BYTES)

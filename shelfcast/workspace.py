@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ Result = TypeVar("Result")
 
 _scratch_roots: dict[tuple[str, str], Folder] = {}
 _scratch_lock = threading.Lock()
+_materialized: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,7 +73,15 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, name)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _materialized[stored] = Folder(spark, path)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _materialized.pop(table).discard()
 
 
 @contextmanager
