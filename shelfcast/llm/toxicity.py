@@ -11,30 +11,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import held_out, label_sample, text_hash, texts_of, valid_text
+from shelfcast.functions.numbers import total
+from shelfcast.llm.corpus import held_out, label_sample, texts_of, valid_text
 from shelfcast.llm.logistic import sigmoid
-from shelfcast.llm.tasks import Columns, map_texts, ship_package, slices
-from shelfcast.llm.words import HashIndex, Words, cut_bytes, distinct
+from shelfcast.llm.tasks import Batches, Columns, map_batches, map_texts, ship_package, slices
+from shelfcast.llm.words import HashIndex, Words, distinct
+from shelfcast.workspace import materialize, release
 
 # How far the other words of a feature lie after its first: words, bigrams, and two kinds of skip-gram.
 _PATTERNS = ((), (1,), (2,), (3,))
-_INTERCEPT = -1
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The model learns from at most ``max_labelled`` documents and keeps at most ``max_weights``.
+    """The model learns from at most ``max_labelled`` documents and ``max_features`` features.
 
-    A feature is 1 if a text has the word, or ``pair_value`` if it has the pair of words. ``alpha``
-    and ``beta`` set the per-coordinate learning rates, and ``l1`` and ``l2`` the penalties.
+    A feature's value in a text that has it is its log odds ratio between toxic and clean documents
+    (Wang and Manning, 2012), moved towards 0 by ``doubt`` standard errors, and for a pair of words
+    scaled by ``pair_scale``. ``alpha`` and ``beta`` set the per-coordinate learning rates, and ``l1``
+    and ``l2`` the penalties.
     """
 
     max_labelled: int = 32_000
-    shard_documents: int = 4_000
-    max_weights: int = 1_000_000
-    pair_value: float = 0.25
-    epochs: int = 5
-    alpha: float = 2.0
+    max_features: int = 1_000_000
+    doubt: float = 3.0
+    pair_scale: float = 0.25
+    epochs: int = 4
+    alpha: float = 0.5
     beta: float = 1.0
     l1: float = 2.0
     l2: float = 0.1
@@ -54,24 +57,34 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn ``labels.toxic`` from documents that are not held out.
 
-        Shards of the sample are learned side by side, and Spark averages their weights. Without any
-        usable label there are no weights, and the model finds nothing toxic.
+        Spark counts the sample's features and cuts each document down to those that have a value. One
+        task then learns from these in turn. Without any usable label the model finds nothing toxic.
         """
-        sample = label_sample(docs, labels, "toxic", settings.max_labelled)
-        shards = max(math.ceil(sample.count() / settings.shard_documents), 1)
-        labelled = texts_of(docs, text_hash()).join(F.broadcast(sample), "doc_id")
-        examples = map_texts(labelled, _examples, "doc_id long, text_hash long, label int, features binary")
-
-        def learn(shard: pa.Table) -> pa.Table:
-            return _learn(shard.sort_by([("turn", "ascending"), ("text_hash", "ascending")]), settings)
-
-        shuffled = examples.withColumn("turn", F.xxhash64("doc_id"))
-        learned = shuffled.groupBy(F.pmod("turn", F.lit(shards))).applyInArrow(learn, "feature long, weight double")
-        averaged = learned.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
-        largest = averaged.orderBy(F.col("feature") != _INTERCEPT, -F.abs("weight"), "feature")
-        stored = largest.limit(settings.max_weights + 1).toArrow().sort_by("feature")
-        features, weights = (column.to_numpy() for column in stored.columns)
-        return cls(features[1:].astype(np.uint32), weights[1:], weights[0] if len(weights) else -math.inf)
+        sample = F.broadcast(label_sample(docs, labels, "toxic", settings.max_labelled))
+        turn = F.xxhash64("doc_id", "text").alias("turn")
+        labelled = materialize(texts_of(docs).join(sample, "doc_id").select(turn, "label", "text"), "labelled")
+        features, values = _feature_values(labelled, settings)
+        shared = docs.sparkSession.sparkContext.broadcast((HashIndex(features), np.append(values, 1.0)))
+
+        def cut_down(batch: pa.RecordBatch) -> Columns:
+            owners, places = _present(batch["text"], shared.value[0])
+            active = pa.ListArray.from_arrays(np.searchsorted(owners, range(len(batch) + 1)), places)
+            return {"turn": batch["turn"], "label": batch["label"], "active": active}
+
+        def learn(batches: Batches) -> Iterator[Columns]:
+            scale, examples, answers = shared.value[1], [], []
+            for batch in batches:
+                examples += [np.append(active.values.to_numpy(), len(scale) - 1) for active in batch["active"]]
+                answers += batch["label"].to_pylist()
+            if examples:
+                yield {"weight": scale * follow_the_leader(examples, scale, answers, settings)}
+
+        rows = map_texts(labelled, cut_down, "turn long, label int, active array<int>")
+        in_turn = rows.orderBy("turn").limit(settings.max_labelled)
+        weights = map_batches(in_turn, learn, "weight double").toArrow()["weight"].to_numpy()
+        release(labelled)
+        used = np.flatnonzero(weights[:-1])
+        return cls(features[used], weights[used], weights[-1] if len(weights) else -math.inf)
 
     def score(self, spark: SparkSession, column: str = "text") -> Column:
         """The probability that the whole text in ``column`` is toxic."""
@@ -88,10 +101,8 @@ class ToxicityModel:
         return F.arrow_udf(score_texts, "double")(valid_text(column))
 
     def _scores(self, texts: pa.Array, index: HashIndex) -> np.ndarray:
-        owners, features = _features(texts)
-        hits, places = index.find(features)
-        present = distinct(owners[hits] << 32 | places)
-        return sigmoid(self.intercept + np.bincount(present >> 32, self.weights[present & 0xFFFFFFFF], len(texts)))
+        owners, places = _present(texts, index)
+        return sigmoid(self.intercept + np.bincount(owners, self.weights[places], len(texts)))
 
 
 def score_toxicity(
@@ -122,26 +133,45 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(features)
 
 
-def _examples(batch: pa.RecordBatch) -> Columns:
-    owners, features = _features(batch["text"])
-    present = distinct(owners << 32 | features)
-    offsets = 4 * np.searchsorted(present, np.arange(len(batch) + 1) << 32)
-    packed = cut_bytes(present.astype("<u4").view(np.uint8), offsets, pa.large_binary())
-    return {name: batch[name] for name in ("doc_id", "text_hash", "label")} | {"features": packed}
-
-
-def _learn(shard: pa.Table, settings: ToxicitySettings) -> pa.Table:
-    """One shard's weights that are not zero, each already multiplied by its feature's value."""
-    examples = [np.frombuffer(packed, "<u4") for packed in shard["features"].to_pylist()]
-    seen = np.sort(np.concatenate(examples))
-    # A feature of a single document says nothing about any other.
-    index = HashIndex(distinct(seen[1:][seen[1:] == seen[:-1]]))
-    coordinates = [np.append(index.find(features)[1], len(index.keys)) for features in examples]
-    values = np.append(np.where(index.keys % len(_PATTERNS), settings.pair_value, 1.0), 1.0)
-    weights = values * follow_the_leader(coordinates, values, shard["label"].to_pylist(), settings)
-    features = np.append(index.keys.astype(np.int64), _INTERCEPT)
-    used = (weights != 0) | (features == _INTERCEPT)
-    return pa.table({"feature": features[used], "weight": weights[used]})
+def _present(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
+    """Each text with the place of each indexed feature that it has, in ascending order."""
+    owners, features = _features(texts)
+    hits, places = index.find(features)
+    return np.divmod(distinct(owners[hits] << 32 | places), 1 << 32)
+
+
+def _feature_values(labelled: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose value is not 0, out of those that several toxic documents share."""
+
+    def once_per_text(batch: pa.RecordBatch) -> Columns:
+        owners, features = _features(batch["text"])
+        return {"feature": distinct(owners << 32 | features) & 0xFFFFFFFF}
+
+    counted = map_texts(labelled.where("label = 1"), once_per_text, "feature long").groupBy("feature").count()
+    recurring = counted.where("count > 1").orderBy(F.desc("count"), "feature").limit(settings.max_features)
+    features, toxic = (column.to_numpy() for column in recurring.toArrow().sort_by("feature").columns)
+    shared = labelled.sparkSession.sparkContext.broadcast(features := features.astype(np.uint32))
+
+    def count_clean(batches: Batches) -> Iterator[Columns]:
+        index, counts = HashIndex(shared.value), np.zeros(len(shared.value), np.int64)
+        for batch in slices(batches):
+            np.add.at(counts, _present(batch["text"], index)[1], 1)
+        yield {"place": np.flatnonzero(counts), "count": counts[counts > 0]}
+
+    tallies = map_batches(labelled.where("label = 0"), count_clean, "place long, count long")
+    places, clean = (column.to_numpy() for column in tallies.groupBy("place").sum("count").toArrow().columns)
+    base_rate = labelled.agg((total("label") + 1) / (F.count("*") + 2)).first()[0]
+    values = _log_odds_ratio(toxic, toxic + np.bincount(places, clean, len(toxic)), base_rate, settings.doubt)
+    values *= np.where(features % len(_PATTERNS), settings.pair_scale, 1.0)
+    return features[values != 0], values[values != 0]
+
+
+def _log_odds_ratio(toxic: np.ndarray, documents: np.ndarray, base_rate: float, doubt: float) -> np.ndarray:
+    """Against the base rate, for the rate in the Wilson interval of ``toxic / documents`` nearest to it."""
+    centre = (toxic + doubt**2 / 2) / (documents + doubt**2)
+    reach = doubt * np.sqrt(toxic * (1 - toxic / documents) + doubt**2 / 4) / (documents + doubt**2)
+    rate = np.clip(base_rate, centre - reach, centre + reach)
+    return np.log(rate * (1 - base_rate) / ((1 - rate) * base_rate))
 
 
 def follow_the_leader(
