@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -53,6 +53,16 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self) -> Iterator[str]:
+        """The URIs of the files at or below this path, except those that Spark takes as hidden."""
+        for entry in self._file_system.listStatus(self._location):
+            if not entry.getPath().getName().startswith(("_", ".")):
+                inside = Folder(self.spark, str(entry.getPath()))
+                yield from inside.data_files() if entry.isDirectory() else [str(entry.getPath().toUri())]
+
+    def has_data_files(self) -> bool:
+        return any(self.data_files())
+
     def temporary_child(self, prefix: str) -> Folder:
         """Make a new, uniquely named folder that is removed when the application exits."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"

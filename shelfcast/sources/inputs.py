@@ -7,13 +7,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType
+from pyspark.sql.types import DataType, FractionalType, StructType
 
 from shelfcast.columns import ENTITIES, PAIR, Entity
 from shelfcast.errors import InputError
 from shelfcast.functions.dates import wall_clock
 from shelfcast.functions.numbers import nan_to_null
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.parquet import from_nanoseconds, read_parquet, stored_schema
 from shelfcast.sources.schemas import TABLES, ddl
 
 # A folder that holds one ``<table>.parquet`` per table, or each table's own path by its name.
@@ -24,6 +25,17 @@ FORECAST_INPUTS = ("store_transactions", "stores", "products")
 _SALE_IDS = {"internal_store_id": "pdv", "internal_product_id": "produto"}
 _SALE_COLUMNS = (*_SALE_IDS, "transaction_date", "quantity")
 
+LACKS_COLUMN = "an arriving file lacks column"
+# Spark ignores a file that is this much older than the newest one, as backfilled files may be.
+_MAX_FILE_AGE = "365000d"
+# What a stream reads, in place of nulls, from a file without the column. No real row has these values.
+_ABSENT = {
+    "bigint": "-9223372036854775807L",
+    "double": "-1.7976931348623157E308D",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1111-11-11 11:11:11.111111'",
+    "string": "'(shelfcast: no such column)'",
+}
+
 
 def table_path(data: Location, table: str) -> str:
     if not isinstance(data, Mapping):
@@ -33,13 +45,21 @@ def table_path(data: Location, table: str) -> str:
     return str(data[table])
 
 
+def input_paths(spark: SparkSession, data: Location) -> list[Folder]:
+    """The tables that lie at ``data``."""
+    if isinstance(data, Mapping):
+        return [folder for path in data.values() if (folder := Folder(spark, str(path))).exists()]
+    home = Folder(spark, str(data))
+    return [home / name for name in home.names() if name.endswith(".parquet")]
+
+
 def read_table(
     spark: SparkSession, data: Location, table: str, required: Iterable[str] | None = None
 ) -> DataFrame:
     """A table in its declared types. ``required`` defaults to all of its declared columns."""
     path = table_path(data, table)
     try:
-        stored = spark.read.parquet(path)
+        stored = read_parquet(spark, path)
     except AnalysisException as error:
         raise InputError(f"cannot read table {table} at {path}: {error.getMessage()}") from error
     missing = [name for name in required or TABLES[table] if name not in stored.columns]
@@ -76,30 +96,49 @@ def read_pair_table(spark: SparkSession, data: Location, table: str) -> DataFram
 
 
 def read_feed(spark: SparkSession, data: Location) -> DataFrame:
-    """The text feed, strictly in its declared schema."""
-    # With a schema imposed, a missing column would silently read as null, so check first.
-    read_table(spark, data, "transaction_feed")
-    schema = ddl(TABLES["transaction_feed"])
-    return spark.read.schema(schema).parquet(table_path(data, "transaction_feed"))
+    """The text feed's declared columns."""
+    return read_table(spark, data, "transaction_feed").select(*TABLES["transaction_feed"])
 
 
 def stream_table(
-    spark: SparkSession, data: Location, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: Location,
+    table: str,
+    files_per_batch: int | None = None,
+    required: Iterable[str] | None = None,
 ) -> DataFrame:
-    """A table as a stream, in its declared schema. It may be one file or a growing folder."""
+    """A table's ``required`` columns as a stream. It may be one file or a growing folder.
+
+    Every file counts, however old it is. One that lacks a column stops the stream.
+    """
     source = Folder(spark, table_path(data, table))
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    declared, in_nanoseconds = {name: TABLES[table][name] for name in required or TABLES[table]}, []
+    if not source.exists() or source.has_data_files():
+        read_table(spark, data, table, declared)
+        in_nanoseconds = [name for name in stored_schema(spark, source.path)[1] if name in declared]
+    stored = declared | dict.fromkeys(in_nanoseconds, "bigint")
+    schema = StructType.fromDDL(ddl(stored))
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": _ABSENT[stored[field.name]]}
+
+    def checked(name: str) -> Column:
+        complaint = F.concat(F.lit(f"{LACKS_COLUMN} {name}: "), F.col("_metadata.file_path"))
+        absent = F.col(name) == F.expr(_ABSENT[stored[name]])
+        return F.when(absent, F.raise_error(complaint)).otherwise(F.col(name))
+
+    reader = spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern for itself.
     path = f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path
-    return _conform(reader.parquet(path), table)
+    arriving = reader.parquet(path).select(*[checked(name).alias(name) for name in stored])
+    return _conform(from_nanoseconds(arriving, in_nanoseconds), table)
 
 
 def stream_sale_lines(
-    spark: SparkSession, data: Location, files_per_batch: int | None = None
+    spark: SparkSession, data: Location, files_per_batch: int | None = None, *extra: str
 ) -> DataFrame:
-    lines = stream_table(spark, data, "store_transactions", files_per_batch)
+    lines = stream_table(spark, data, "store_transactions", files_per_batch, (*_SALE_COLUMNS, *extra))
     return lines.withColumnsRenamed(_SALE_IDS)
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.errors import InputError
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.inputs import LACKS_COLUMN
 
 # Without a watermark, state grows with the history. RocksDB keeps it on disk instead of the heap,
 # and checkpoints only what a batch changed.
@@ -57,6 +61,10 @@ def run_stream(
         query = writer.start()
     try:
         query.awaitTermination()
+    except StreamingQueryException as error:
+        if complaint := re.search(rf"{LACKS_COLUMN} \w+: \w\S*", str(error)):
+            raise InputError(complaint[0]) from error
+        raise
     finally:
         query.stop()
 

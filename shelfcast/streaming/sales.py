@@ -48,7 +48,7 @@ def stream_category_sales(
     )
     periods = KeyedTable(folder / "periods", schema, ("period_start", *categories.values()))
 
-    lines = with_text_ids(stream_sale_lines(spark, data, pace.files_per_batch))
+    lines = with_text_ids(stream_sale_lines(spark, data, pace.files_per_batch, "revenue"))
     for entity, category in categories.items():
         register = read_register(spark, data, entity).select(entity.key, category)
         lines = attach_to_stream(lines, register, entity.key)

@@ -39,6 +39,8 @@ def sales_file(tmp_path, **columns) -> dict[str, str]:
         {"transaction_date": ["2022-01-09T23:59:59.999999", " 2022-01-10T00:30 "]},
         {"transaction_date": pa.array([SUNDAY_NIGHT, MONDAY_MORNING], pa.timestamp("us", "UTC"))},
         {"transaction_date": pa.array([SUNDAY_NIGHT, MONDAY_MORNING], pa.timestamp("ms"))},
+        {"transaction_date": pa.array([SUNDAY_NIGHT, MONDAY_MORNING], pa.timestamp("ns"))},
+        {"transaction_date": pa.array([SUNDAY_NIGHT, MONDAY_MORNING], pa.timestamp("ns", "UTC"))},
     ],
     ids=lambda stored: next(iter(stored)),
 )

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.errors import StoredDataError
+from shelfcast.errors import InputError, StoredDataError
 from shelfcast.operators import joins
 from shelfcast.plans import serving
 from shelfcast.plans.common_sql import statement
@@ -33,13 +35,14 @@ class Inbox:
         self._rows = pq.read_table(f"{source}/{table}.parquet")
         self.data = {name: f"{source}/{name}.parquet" for name in TABLES} | {table: str(self._folder)}
 
-    def deliver_third(self, third: int) -> None:
-        self.deliver(self._rows.take(list(range(third, self._rows.num_rows, 3))))
+    def deliver_third(self, third: int, days_old: int = 0) -> None:
+        self.deliver(self._rows.take(list(range(third, self._rows.num_rows, 3))), days_old)
 
-    def deliver(self, rows) -> None:
+    def deliver(self, rows, days_old: int = 0) -> None:
         """Add a file in one step, so that a running stream never sees half of it."""
         name = f"{len(list(self._folder.iterdir()))}.parquet"
         pq.write_table(rows, self._folder / f"_{name}")
+        os.utime(self._folder / f"_{name}", 2 * (time.time() - 86_400 * days_old,))
         (self._folder / f"_{name}").rename(self._folder / name)
 
 
@@ -97,6 +100,38 @@ def test_resends_are_dropped_across_batches_and_restarts(spark, awkward, tmp_pat
     assert_same(counts, run_sql(sales_sql.STREAM_FEED_INGEST, awkward))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "expected"),
+    [
+        (sales.stream_weekly_sales, "store_transactions", sales_sql.STREAM_WEEKLY_SALES),
+        (sales.stream_feed_ingest, "transaction_feed", sales_sql.STREAM_FEED_INGEST),
+    ],
+    ids=["weekly_sales", "feed"],
+)
+def test_a_backfilled_file_counts_however_old_it_is(spark, awkward, tmp_path, folder, job, table, expected):
+    inbox = Inbox(tmp_path, awkward, table)
+    inbox.deliver_third(0)
+    job(spark, inbox.data, folder.path)
+    inbox.deliver_third(1, days_old=30)
+    inbox.deliver_third(2, days_old=15_000)
+    assert_same(job(spark, inbox.data, folder.path), run_sql(expected, awkward))
+
+
+@pytest.mark.parametrize("intact_files", [0, 1])
+def test_a_file_without_a_required_column_stops_the_stream(spark, empty, tmp_path, intact_files):
+    inbox, sale = Inbox(tmp_path, empty), arrow_table("store_transactions", [(1, 2, "2022-12-06", None, 2)])
+    for rows in [*[sale] * intact_files, sale.rename_columns({"quantity": "qty"})]:
+        inbox.deliver(rows)
+    with pytest.raises(InputError, match="lacks column.* quantity"):
+        sales.stream_weekly_sales(spark, inbox.data)
+
+
+def test_nanosecond_timestamps_can_be_streamed(spark, empty, tmp_path):
+    inbox, sale = Inbox(tmp_path, empty), arrow_table("store_transactions", [(1, 2, "2022-12-06", None, 2)])
+    inbox.deliver(sale.set_column(2, "transaction_date", sale[2].cast(pa.timestamp("ns"))))
+    assert tuples(sales.stream_weekly_sales(spark, inbox.data)) == [(2022, 49, "1", "2", 1, 2)]
+
+
 def test_a_late_line_withdraws_an_alert(spark, empty, tmp_path, folder):
     inbox = Inbox(tmp_path, empty)
     weeks = {"2022-12-05": 1, "2022-12-12": 1, "2022-12-19": 1, "2023-01-01": 1, "2023-01-02": 4}
