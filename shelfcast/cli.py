@@ -16,10 +16,10 @@ from shelfcast.catalog import Job, all_jobs
 from shelfcast.config import PRESETS, Preset
 from shelfcast.errors import ShelfcastError
 from shelfcast.session import build_session
-from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import table_path
 from shelfcast.sources.schemas import TABLES
 from shelfcast.sources.tables import write_table
+from shelfcast.workspace import output_folder
 
 _PRESETS = {preset.name: preset for preset in PRESETS}
 
@@ -31,10 +31,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         arguments = _job_arguments(options)
         paths = {table: table_path(options.data, table) for table in TABLES if options.data}
+        paths |= dict(options.table)
         spark = spark or build_session(f"shelfcast {options.job.__name__}")
-        result = options.job(spark, paths | dict(options.table), **arguments)
-        if options.save:
-            result = write_table(result, Folder(spark, options.save))
+        saved = options.save and output_folder(spark, paths, options.save, "result")
+        result = options.job(spark, paths, **arguments)
+        if saved:
+            result = write_table(result, saved)
         result.show(options.show, truncate=40)
     except ShelfcastError as error:
         print(f"error: {error}", file=sys.stderr)

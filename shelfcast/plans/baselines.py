@@ -31,7 +31,7 @@ def baseline_forecast_export(
     single_file: bool = False,
 ) -> DataFrame:
     """Deliver the baseline forecast as CSV, and read it back with line numbers as proof."""
-    target = output_folder(spark, output, "baseline-forecast")
+    target = output_folder(spark, data, output, "baseline-forecast")
     write_forecast_csv(pair_mean_forecast(read_sale_lines(spark, data), season), target, single_file)
     return read_numbered_forecast_csv(target)
 

@@ -36,7 +36,7 @@ def load_feed(store: FeedStore, feed: DataFrame) -> None:
 
 def feed_ingest(spark: SparkSession, data: Location, output: str | None = None) -> DataFrame:
     """Load the text feed into a typed table and a quarantine, and give every line's status."""
-    store = FeedStore(output_folder(spark, output, "feed"))
+    store = FeedStore(output_folder(spark, data, output, "feed"))
     load_feed(store, read_feed(spark, data))
     return store.all_lines().drop("sent_at")
 
@@ -68,7 +68,7 @@ def weekly_sales_upsert(
     The lines sent until the books close, ``closing_weeks`` into the new year, are one delivery.
     All others follow as a second.
     """
-    folder = output_folder(spark, output, "weekly-sales")
+    folder = output_folder(spark, data, output, "weekly-sales")
     table, store = panel_table(folder / "panel"), FeedStore(folder / "feed")
     if not table.exists():
         table.upsert(booked_panel_rows(read_panel(spark, data, season)))
@@ -100,7 +100,7 @@ def forecast_table_upsert(
     origins: Sequence[int] = (46, 47),
 ) -> DataFrame:
     """Publish the forecast made in each of the ``origins`` into one standing table."""
-    table = forecast_table(output_folder(spark, output, "standing-forecast"))
+    table = forecast_table(output_folder(spark, data, output, "standing-forecast"))
     lines = read_sale_lines(spark, data)
     for origin_week in origins:
         publish_forecast(table, recent_mean_forecast(lines, season, origin_week), origin_week)

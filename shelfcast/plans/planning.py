@@ -35,5 +35,5 @@ def replenishment_suggestions(
         season,
     )
     suggestions = materialize(suggested, "suggestions")
-    write_table(suggestions.where(F.col("order_qty") > 0), output_folder(spark, output, "orders"))
+    write_table(suggestions.where(F.col("order_qty") > 0), output_folder(spark, data, output, "orders"))
     return suggestions

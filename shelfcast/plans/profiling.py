@@ -100,7 +100,7 @@ def profile_tables(
     named = [(table, table_path(data, table)) for table in FORECAST_INPUTS]
     profiles = profile_files(spark, [*named, *also])
     previews = [profile.overview() for profile in profiles]
-    (output_folder(spark, output, "profile") / "previews.json").write_json(previews)
+    (output_folder(spark, data, output, "profile") / "previews.json").write_json(previews)
     return tabulate_profiles(spark, profiles)
 
 
@@ -123,7 +123,7 @@ def approx_active_counts(
 ) -> DataFrame:
     """Estimated active stores and pairs per week and to date, from a small stored sketch per week."""
     sketches = weekly_sketches(identified(read_history_lines(spark, data, season)))
-    stored = write_table(sketches, output_folder(spark, output, "weekly-sketches"))
+    stored = write_table(sketches, output_folder(spark, data, output, "weekly-sketches"))
     return active_counts(stored, season.last_week)
 
 

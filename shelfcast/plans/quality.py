@@ -26,7 +26,7 @@ def transaction_checks(
     """Store the sale lines that fail a check, with the checks' names, and count each defect."""
     lines = read_sale_lines(spark, data, "reference_date", "revenue")
     failing = failing_lines(lines, read_registers(spark, data), season)
-    stored = write_table(failing, output_folder(spark, output, "failing-lines"))
+    stored = write_table(failing, output_folder(spark, data, output, "failing-lines"))
     return count_failures(stored, lines.count(), season)
 
 

@@ -43,7 +43,7 @@ def train_model(
     preset: Preset = QUICK,
 ) -> DataFrame:
     """Train and save a model for later scoring, and describe it in one row."""
-    model = train_and_save(output_folder(spark, output, "model"), data, season, preset)
+    model = train_and_save(output_folder(spark, data, output, "model"), data, season, preset)
     description = {
         "preset": preset.name,
         "feature_count": len(preset.features),
@@ -69,7 +69,7 @@ def saved_model_scoring(
     preset: Preset = QUICK,
 ) -> DataFrame:
     """Train and save a model, then forecast from the saved copy, next to the original's figures."""
-    folder = output_folder(spark, output, "model")
+    folder = output_folder(spark, data, output, "model")
     original = train_and_save(folder, data, season, preset).predict_horizon()
     trained = original.select(*PANEL_KEY, original["prediction"].alias("trained_prediction"))
     loaded = score_model(spark, data, folder.path).withColumnRenamed("prediction", "loaded_prediction")
@@ -88,7 +88,7 @@ def forest_retraining(
 
     Versions are compared on the weeks after the last origin, which none of them has seen.
     """
-    registry = ModelRegistry(output_folder(spark, output, "models"))
+    registry = ModelRegistry(output_folder(spark, data, output, "models"))
     history = History.read(spark, data, season)
     for week in origins:
         registry.retrain(history, preset, through_week=week, test_after=max(origins))

@@ -142,7 +142,7 @@ def staged_forecast(
     through: str = STAGES[-1],
 ) -> DataFrame:
     """Start or continue a staged forecast in ``output``, and list its finished stages."""
-    return StagedRun(output_folder(spark, output, "staged-run"), data, preset, season).run(through)
+    return StagedRun(output_folder(spark, data, output, "staged-run"), data, preset, season).run(through)
 
 
 def staged_forecast_run(
@@ -153,7 +153,7 @@ def staged_forecast_run(
     preset: Preset = SIMPLE,
 ) -> DataFrame:
     """Forecast in two starts: one prepares the features, the next trains and delivers from them."""
-    path = output_folder(spark, output, "staged-run").path
+    path = output_folder(spark, data, output, "staged-run").path
     staged_forecast(spark, data, path, season, preset, through="features")
     return staged_forecast(spark, data, path, season, preset)
 

@@ -206,7 +206,7 @@ def delivered_baseline(
     spark: SparkSession, data: Location, output: str | None = None, season: Season = Season()
 ) -> DataFrame:
     """The baseline forecast as its recipient gets it: written as CSV and read back."""
-    target = output_folder(spark, output, "baseline-forecast")
+    target = output_folder(spark, data, output, "baseline-forecast")
     write_forecast_csv(baseline_forecast(spark, data, season), target)
     return read_forecast_csv(target)
 

@@ -22,7 +22,7 @@ def weekly_sales(
     """Store the units sold per week, store and product. A rerun replaces the table."""
     panel = weekly_panel(read_sale_lines(spark, data), season)
     dated = panel.select(F.lit(season.year).alias("year"), "*")
-    return write_table(dated, output_folder(spark, output, "weekly-sales"))
+    return write_table(dated, output_folder(spark, data, output, "weekly-sales"))
 
 
 def weekly_sales_enriched(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 from shelfcast.errors import StoredDataError
 
 _SEAL = "_sealed.json"
+_MARK = "_written_by_shelfcast"
 _COPY_BUFFER_BYTES = 1 << 20
 
 
@@ -106,11 +108,47 @@ class Folder:
                 with closing(part._file_system.open(part._location)) as source:
                     copy(source, target, _COPY_BUFFER_BYTES)
 
+    def replace_file(self, content: str | bytes, followed_by: Iterable[Folder] = ()) -> None:
+        """``write_file`` beside this path and then onto it, so a stop leaves an earlier file whole."""
+        draft = self._beside(f".{self.name}.{uuid.uuid4().hex}")
+        try:
+            draft.write_file(content, followed_by)
+            self._beside(f".{self.name}{_MARK}").write_file("")
+            if not self._file_system.rename(draft._location, self._location):
+                hadoop = self.spark._jvm.org.apache.hadoop.fs
+                overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+                overwrite[0] = hadoop.Options.Rename.OVERWRITE
+                context = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+                context.rename(draft._location, self._location, overwrite)
+        finally:
+            draft.discard()
+
+    def mark_as_output(self) -> None:
+        """Note that this package wrote the folder, so that a rerun may replace it."""
+        (self / _MARK).write_file("")
+
     def require_replaceable(self) -> None:
-        """Refuse a path that holds anything but earlier output, since writing would replace it."""
-        foreign = [name for name in self.names() if not name.startswith(("part-", "_", "."))]
+        """Refuse a path that holds anything but this package's output, since writing would replace it."""
+        if self.is_file():
+            foreign = [] if self._beside(f".{self.name}{_MARK}").exists() else ["other content"]
+        else:
+            own = ("part-", "_", ".") if (self / _MARK).exists() else ("_temporary",)
+            foreign = [name for name in self.names() if not name.startswith(own)]
         if foreign:
-            raise StoredDataError(f"{self.path} is not an earlier output: it holds {foreign[0]}")
+            raise StoredDataError(f"{self.path} is not an earlier output: it holds {foreign[-1]}")
+
+    def overlaps(self, other: Folder) -> bool:
+        """Whether the two paths are the same, or one lies inside the other."""
+        shorter, longer = sorted((self._address, other._address), key=len)
+        return longer.startswith(shorter)
+
+    def _beside(self, name: str) -> Folder:
+        return Folder(self.spark, str(self._file_system.makeQualified(self._location).getParent())) / name
+
+    @property
+    def _address(self) -> str:
+        uri = self._file_system.makeQualified(self._location).toUri()
+        return (os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else str(uri)).rstrip("/") + "/"
 
     @property
     def _location(self):

@@ -17,6 +17,7 @@ def write_table(frame: DataFrame, folder: Folder) -> DataFrame:
     """Write ``frame`` as Parquet in place of any earlier output, and return the stored table."""
     folder.require_replaceable()
     frame.write.mode("overwrite").parquet(folder.path)
+    folder.mark_as_output()
     return folder.spark.read.schema(frame.schema).parquet(folder.path)
 
 

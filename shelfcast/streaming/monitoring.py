@@ -31,7 +31,7 @@ def stream_forecast_monitor(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep, per store and forecast week, how much demand has exceeded the baseline forecast."""
-    folder = output_folder(spark, output, "forecast-monitor-stream")
+    folder = output_folder(spark, data, output, "forecast-monitor-stream")
     frozen = folder / "forecast"
     if not frozen.is_sealed():
         pairs = pair_totals(identified(read_history_lines(spark, data, season)))
@@ -68,7 +68,7 @@ def stream_model_scoring(
 
     Without the path of a saved ``model``, the first start trains ``preset`` on ``season`` and saves it.
     """
-    folder = output_folder(spark, output, "model-scoring-stream")
+    folder = output_folder(spark, data, output, "model-scoring-stream")
     saved = Folder(spark, model) if model else folder / "model"
     if model is None and not saved.is_sealed():
         train_and_save(saved, data, season, preset)

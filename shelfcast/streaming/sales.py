@@ -25,7 +25,7 @@ def stream_weekly_sales(
     spark: SparkSession, data: Location, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the weekly panel of all years current as sale lines arrive."""
-    folder = output_folder(spark, output, "weekly-sales-stream")
+    folder = output_folder(spark, data, output, "weekly-sales-stream")
     keys = ("year", *PANEL_KEY)
     schema = "year int, week int, pdv string, produto string, line_count bigint, quantidade double"
     panel = KeyedTable(folder / "panel", schema, keys)
@@ -40,7 +40,7 @@ def stream_category_sales(
     spark: SparkSession, data: Location, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep four-week running sales by kind of store and product category, starting every Monday."""
-    folder = output_folder(spark, output, "category-sales-stream")
+    folder = output_folder(spark, data, output, "category-sales-stream")
     categories = {STORE: "categoria_pdv", PRODUCT: "categoria"}
     schema = (
         "period_start date, categoria_pdv string, categoria string, "
@@ -70,7 +70,7 @@ def stream_feed_ingest(
 
     Resends are recognised from the stored tables, so the stream itself holds no state.
     """
-    folder = output_folder(spark, output, "feed-stream")
+    folder = output_folder(spark, data, output, "feed-stream")
     store = FeedStore(folder)
     feed = stream_table(spark, data, "transaction_feed", pace.files_per_batch)
     run_stream(feed, lambda batch, _: load_feed(store, batch), folder, pace)

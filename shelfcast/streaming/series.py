@@ -31,7 +31,7 @@ def stream_pair_history(
     spark: SparkSession, data: Location, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each pair's latest lags and moving averages ready for scoring the next week."""
-    folder = output_folder(spark, output, "pair-history-stream")
+    folder = output_folder(spark, data, output, "pair-history-stream")
     schema = (
         "pdv string, produto string, last_week_start date, lag_1 double, lag_2 double, "
         "lag_3 double, lag_4 double, ma_2 double, ma_4 double, ma_8 double"
@@ -48,7 +48,7 @@ def stream_demand_spikes(
 
     Late lines can raise an alert, and they can withdraw one.
     """
-    folder = output_folder(spark, output, "demand-spikes-stream")
+    folder = output_folder(spark, data, output, "demand-spikes-stream")
     alerts = KeyedTable(folder / "alerts", f"{_WEEK_SCHEMA}, usual_qty double", _WEEK_KEY)
 
     def revise(series: DataFrame, arrived: DataFrame) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import SettingsError
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.inputs import Location, input_paths
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -59,9 +60,19 @@ def heap_per_task_mb(spark: SparkSession) -> int:
     return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "4"))
 
 
-def output_folder(spark: SparkSession, output: str | None, name: str) -> Folder:
-    """The folder that the caller chose, or else a scratch folder."""
-    return Folder(spark, output or scratch_path(spark, name))
+def output_folder(spark: SparkSession, data: Location, output: str | None, name: str) -> Folder:
+    """The folder that the caller chose, which must be clear of the input tables, or else a scratch folder."""
+    if not output:
+        return scratch_folder(spark, name)
+    chosen = Folder(spark, output)
+    for table in input_paths(spark, data):
+        if chosen.overlaps(table):
+            raise SettingsError(f"the output {output} overlaps the input {table.path}")
+    return chosen
+
+
+def scratch_folder(spark: SparkSession, name: str) -> Folder:
+    return Folder(spark, scratch_path(spark, name))
 
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
