@@ -17,7 +17,7 @@ from shelfcast.llm.perfect_hash import PerfectHash
 from shelfcast.llm.tasks import Columns, arrow_schema, ship_package
 from shelfcast.llm.words import raw_bytes
 from shelfcast.sources.folders import Folder
-from shelfcast.workspace import materialize, output_folder
+from shelfcast.workspace import materialize, scratch_path
 
 # A slot takes 48 bytes, so a shard is about 5 MB.
 SLOTS_PER_SHARD = 100_000
@@ -130,7 +130,7 @@ def find_exact_duplicates(
         groups = _group(rows)
 
     shards = max(math.ceil(count / slots_per_shard), partitions)
-    index = DigestIndex.build(groups, shards, output_folder(spark, output, "digest-index"))
+    index = DigestIndex.build(groups, shards, Folder(spark, output or scratch_path(spark, "digest-index")))
     return index.look_up(rows, rows_per_lane).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"), "text_hash"
     )

@@ -30,7 +30,9 @@ _LEVELS = frozenset(
     "header li main nav p pre section summary td th".split()
 )
 _BLOCKS = _LEVELS | set("blockquote body br dl fieldset figure hr ol table tr ul".split())
-_SELF_ENDING = frozenset("dd dt li option td th tr".split())
+# The open elements that a start tag ends.
+_ENDS = {"li": ("li",), "option": ("option",), "tr": ("td", "th", "tr")}
+_ENDS |= {tag: pair for pair in (("td", "th"), ("dd", "dt")) for tag in pair}
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
@@ -110,8 +112,10 @@ class _OpenElements:
     def enter(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.leave("p")
-        if tag == "a" or tag in _SELF_ENDING and self.innermost.tag == tag:
-            self.leave(tag)
+        elif tag == "a":
+            self.leave("a")
+        while self.innermost.tag in _ENDS.get(tag, ()):
+            self.leave(self.innermost.tag)
         outer = self.innermost
         hidden_by = outer.hidden_by
         if tag == "main" or tag == "article" and hidden_by == "form":

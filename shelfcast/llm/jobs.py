@@ -91,5 +91,5 @@ def stored_token_ids(
     spark: SparkSession, data: Location, output: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
     """Write all documents to a token store, and give each one's place and checksum as read back."""
-    folder = output_folder(spark, output, "token-store")
+    folder = output_folder(spark, data, output, "token-store")
     return TokenStore.write(read(spark, data), tokenizer or tokenizer_file(WORD_TOKENIZER), folder).checksums()

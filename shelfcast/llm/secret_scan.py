@@ -20,7 +20,7 @@ from shelfcast.llm.tasks import Columns, map_texts
 from shelfcast.operators.joins import attach
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import small_table
-from shelfcast.workspace import materialize, output_folder, release
+from shelfcast.workspace import materialize, release, scratch_path
 
 _ENTRIES = "blob binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
 _MAX_RULES = 63
@@ -85,7 +85,8 @@ def scan_secrets(
     rules = (*BASE_RULES, *extra_rules)
     if len({rule.kind for rule in rules}) < len(rules) or len(rules) > _MAX_RULES:
         raise SettingsError(f"a scan takes up to {_MAX_RULES} rules, each of a kind of its own")
-    book = BlobLedger(output_folder(docs.sparkSession, ledger, "blob-ledger"))
+    spark = docs.sparkSession
+    book = BlobLedger(Folder(spark, ledger or scratch_path(spark, "blob-ledger")))
     carried = [F.col(name).alias(f"_carried_{place}") for place, name in enumerate(carry)]
     addressed = texts_of(docs, text_hash(), *carried).withColumn("blob", _address())
     versions = materialize(addressed.drop("text"), "versions")
