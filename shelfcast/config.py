@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -52,6 +53,11 @@ class Season:
         """Largest week number in the history; early January may carry it over from December."""
         return max(self.iso_weeks, date(self.year, 1, 1).isocalendar().week)
 
+    def days_of_weeks(self, weeks: Container[int]) -> list[tuple[date, date]]:
+        """Half-open ranges of days that cover the history's sales of some week numbers."""
+        mondays = (self.first_monday + timedelta(weeks=offset) for offset in range(-1, self.iso_weeks + 1))
+        return [(day, day + timedelta(weeks=1)) for day in mondays if day.isocalendar().week in weeks]
+
 
 @dataclass(frozen=True)
 class ForestSettings:

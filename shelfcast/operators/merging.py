@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL, PANEL_KEY
 from shelfcast.config import Season
+from shelfcast.functions.dates import within_days
 from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.feed import as_sale_lines
 from shelfcast.operators.joins import attach
@@ -23,10 +27,14 @@ def booked_panel_rows(panel: DataFrame) -> DataFrame:
 def touched_feed_totals(delivered: DataFrame, accepted: DataFrame, season: Season) -> DataFrame:
     """Units and lines of all ``accepted`` feed lines, for the panel keys that ``delivered`` touches.
 
-    Totals are recomputed rather than incremented, so no line can be counted twice.
+    Totals are recomputed rather than incremented, so no line can be counted twice. Only the lines of
+    the delivery's weeks are read.
     """
     touched = history_lines(as_sale_lines(delivered), season).select(*PANEL_KEY).distinct()
-    lines = attach(history_lines(as_sale_lines(accepted), season), touched, PANEL_KEY, "left_semi")
+    weeks = {row.week for row in touched.select("week").distinct().collect()}
+    ranges = [within_days("transaction_date", days) for days in season.days_of_weeks(weeks)]
+    nearby = as_sale_lines(accepted).where(reduce(or_, ranges, F.lit(False)))
+    lines = attach(history_lines(nearby, season), touched, PANEL_KEY, "left_semi")
     return sum_units(lines, PANEL_KEY, F.count("*").alias("feed_lines"))
 
 

@@ -25,7 +25,7 @@ from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Location, read_feed, read_sale_lines
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.schemas import PANEL_KEY_SCHEMA
-from shelfcast.workspace import cached, materialize, output_folder
+from shelfcast.workspace import cached, materialize, output_folder, release
 
 
 def load_feed(store: FeedStore, feed: DataFrame) -> None:
@@ -44,16 +44,17 @@ def feed_ingest(spark: SparkSession, data: Location, output: str | None = None)
 def panel_table(folder: Folder) -> KeyedTable:
     """The stored panel. ``booked_qty`` is the part of a row that did not come from the feed."""
     values = "quantidade double, booked_qty double, feed_lines bigint, change string"
-    return KeyedTable(folder, f"{PANEL_KEY_SCHEMA}, {values}", PANEL_KEY)
+    return KeyedTable(folder, f"{PANEL_KEY_SCHEMA}, {values}", PANEL_KEY, partition_by="week")
 
 
 def merge_delivery(table: KeyedTable, store: FeedStore, delivery: DataFrame, season: Season) -> None:
-    """Merge a delivery of feed lines into the stored panel, writing only the rows that it touches."""
+    """Merge a delivery of feed lines into the stored panel, reading only the weeks that it touches."""
     with cached(validate_feed(delivery)) as validated:
         store.add(validated)
         delivered = validated.where(F.col("status") == ACCEPTED)
         totals = materialize(touched_feed_totals(delivered, store.accepted(), season), "feed-totals")
-    table.upsert(revised_panel_rows(table.read(), totals))
+    table.upsert(revised_panel_rows(table.read(touched_by=totals), totals))
+    release(totals)
 
 
 def weekly_sales_upsert(
@@ -84,12 +85,13 @@ def weekly_sales_upsert(
 def forecast_table(folder: Folder) -> KeyedTable:
     """The standing forecast: per week and pair, the newest run's figure and the one before it."""
     values = "quantidade bigint, origin_week int, previous_quantidade bigint"
-    return KeyedTable(folder, f"{PANEL_KEY_SCHEMA}, {values}", PANEL_KEY)
+    return KeyedTable(folder, f"{PANEL_KEY_SCHEMA}, {values}", PANEL_KEY, partition_by="week")
 
 
 def publish_forecast(table: KeyedTable, forecast: DataFrame, origin_week: int) -> None:
     """Put a run's forecast in place of older runs'. The same or an older run changes nothing."""
-    table.upsert(newer_forecast_rows(table.read(), forecast, origin_week))
+    with cached(forecast) as run:
+        table.upsert(newer_forecast_rows(table.read(touched_by=run), run, origin_week))
 
 
 def forecast_table_upsert(

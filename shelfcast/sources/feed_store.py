@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.sources.folders import Folder
@@ -26,7 +26,7 @@ _SCHEMAS = {"accepted": _TYPED, "quarantine": {**_TYPED, "raw": f"struct<{ddl(_R
 
 @dataclass(frozen=True)
 class FeedStore:
-    """Two append-only Parquet tables that together hold each ``line_id`` once."""
+    """Two append-only Parquet tables, partitioned by day of sending, that hold each ``line_id`` once."""
 
     folder: Folder
 
@@ -34,16 +34,22 @@ class FeedStore:
         """Append the validated lines that are not stored yet.
 
         Each table is checked against its own ids, so a load can be repeated after stopping at
-        any point, and a resend is recognised however late it comes.
+        any point, and a resend is recognised however late it comes. It repeats the time of first
+        sending, so only the days that occur in the load are read.
         """
+        dated = validated.withColumn("sent_day", F.col("sent_at").cast("date"))
+        days = [row.sent_day for row in dated.select("sent_day").distinct().collect()]
+        same_days = F.col("sent_day").isin(days) | (F.isnull("sent_day") & F.lit(None in days))
         rejected = F.col("raw").isNotNull()
         for table, belongs in (("accepted", ~rejected), ("quarantine", rejected)):
-            fresh = validated.where(belongs).join(self._read(table), "line_id", "left_anti")
+            fresh = dated.where(belongs).join(self._read(table, same_days), "line_id", "left_anti")
             # Rebalancing keeps frequent small loads from leaving a file per shuffle partition.
-            sized = fresh.select(*_SCHEMAS[table]).hint("rebalance")
-            sized.write.mode("append").parquet((self.folder / table).path)
+            sized = fresh.select(*_SCHEMAS[table], "sent_day").hint("rebalance", "sent_day")
+            in_order = sized.sortWithinPartitions("sent_day", "sold_at")
+            in_order.write.mode("append").partitionBy("sent_day").parquet((self.folder / table).path)
 
     def accepted(self) -> DataFrame:
+        """The accepted lines. Files are sorted by ``sold_at``, so a filter on it skips most of them."""
         return self._read("accepted")
 
     def quarantined(self) -> DataFrame:
@@ -52,8 +58,9 @@ class FeedStore:
     def all_lines(self) -> DataFrame:
         return self.accepted().unionByName(self.quarantined().drop("raw"))
 
-    def _read(self, table: str) -> DataFrame:
+    def _read(self, table: str, days: Column | str = "true") -> DataFrame:
         spark, stored, schema = self.folder.spark, self.folder / table, ddl(_SCHEMAS[table])
         if not stored.exists():
             return small_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(stored.path)
+        lines = spark.read.schema(f"{schema}, sent_day date").parquet(stored.path)
+        return lines.where(days).drop("sent_day")

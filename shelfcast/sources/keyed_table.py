@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,44 +12,39 @@ from pyspark.sql.types import StructType
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import small_table
 
-_VERSION_NAME = re.compile(r"(\d{10})-(snapshot|changes)")
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One current row per key; null keys match each other. One job at a time may write.
 
-    An upsert writes only the rows that change, into a new folder that counts once it is sealed.
-    So its cost follows the change and not the table, and a stopped job leaves the table as it
-    was. Every ``compact_every`` upserts the current rows are written out as a new snapshot, which
-    keeps reading cheap.
+    Rows lie in partitions by ``partition_by``, an SQL expression of the keys with few values. An upsert
+    adds a layer to just the partitions that it touches, in a new folder that counts once it is sealed,
+    so a stopped job leaves the table as it was. A partition with more than ``compact_every`` layers is
+    rewritten as one. What that supersedes stays readable for ``keep_versions`` further commits.
     """
 
     folder: Folder
     schema: str
     keys: tuple[str, ...]
+    partition_by: str = "0"
     compact_every: int = 10
+    keep_versions: int = 20
+    _written: set[str] = field(default_factory=set, compare=False)
 
     def exists(self) -> bool:
-        return bool(self._live_versions())
-
-    def read(self) -> DataFrame:
-        """The current rows. Later upserts do not affect the returned frame."""
-        versions = self._live_versions()
-        if not versions:
-            return small_table(self.folder.spark, [], self.schema)
-        snapshot, *change_sets = (self._scan(version) for version in versions)
-        if not change_sets:
-            return snapshot.drop("_deleted")
-        changed = self._latest(change_sets)
-        same_key = [snapshot[key].eqNullSafe(changed[key]) for key in self.keys]
-        untouched = snapshot.join(changed, same_key, "left_anti")
-        return untouched.unionByName(changed.where(~F.col("_deleted"))).drop("_deleted")
+        return self._state()["version"] > 0
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those of the partitions that the rows of ``touched_by`` fall in."""
+        layers = self._state()["layers"]
+        if touched_by is not None and layers:
+            touched = {f"part={row[0]}" for row in touched_by.select(self._part).distinct().collect()}
+            layers = {part: layers[part] for part in touched & layers.keys()}
+        return self._merge(layers)
 
     def last_batch(self) -> int | None:
         """The ``batch`` number that the latest upsert was given."""
-        versions = self._live_versions()
-        return versions[-1].record()["batch"] if versions else None
+        return self._state()["batch"]
 
     def upsert(
         self, rows: DataFrame, withdrawn: DataFrame | None = None, batch: int | None = None
@@ -61,56 +55,77 @@ class KeyedTable:
         start from them without computing them again.
         """
         changes = rows.withColumn("_deleted", F.lit(False))
-        versions = self._live_versions()
-        if versions and withdrawn is not None:
+        if withdrawn is not None:
             tombstones = withdrawn.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        stored = self._commit(changes, "changes" if versions else "snapshot", batch)
-        if len(versions) >= self.compact_every:
-            self.compact()
-        return stored.where(~F.col("_deleted")).drop("_deleted")
-
-    def compact(self) -> None:
-        """Write the current rows as one plain Parquet table."""
-        self._commit(self.read().withColumn("_deleted", F.lit(False)), "snapshot", self.last_batch())
-
-    def superseded(self) -> list[str]:
-        """Paths that no new read needs. A retention policy may expire them; this class does not."""
-        live = self._live_versions()
-        oldest = live[0].name if live else ""
-        return [(self.folder / name).path for name in self._version_names() if name < oldest]
-
-    def _commit(self, rows: DataFrame, kind: str, batch: int | None) -> DataFrame:
-        names = self._version_names()
-        number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
-        version = self.folder / f"{number:010d}-{kind}"
-        rows.select(*self._stored_schema.names).to(self._stored_schema).write.parquet(version.path)
-        version.seal({"batch": batch})
-        return self._scan(version)
-
-    def _latest(self, change_sets: list[DataFrame]) -> DataFrame:
-        if len(change_sets) == 1:
-            return change_sets[0]
-        numbered = [rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(change_sets)]
-        newest = F.min_by(F.struct(*self._stored_schema.names), "_age").alias("row")
-        return reduce(DataFrame.unionByName, numbered).groupBy(*self.keys).agg(newest).select("row.*")
+        stored = self._commit(changes, batch)
+        deep = {part: own for part, own in self._state()["layers"].items() if len(own) > self.compact_every}
+        if deep:
+            self._commit(self._merge(deep).withColumn("_deleted", F.lit(False)), batch, replacing=deep)
+            self.expire(self.keep_versions)
+        return stored
+
+    def superseded(self, keep_versions: int = 0) -> list[str]:
+        """Paths that have been of no use to new reads for at least ``keep_versions`` commits."""
+        state = self._state(keep_versions)
+        live = {layer for own in state["layers"].values() for layer in own}
+        old = (name for name in self._version_names() if int(name) <= state["version"])
+        return [(self.folder / layer).path for name in old for layer in self._layers_in(name) if layer not in live]
+
+    def expire(self, keep_versions: int = 0) -> None:
+        """Remove the superseded paths that this object wrote. Earlier runs' are left to a retention policy."""
+        for path in self._written.intersection(self.superseded(keep_versions)):
+            Folder(self.folder.spark, path).discard()
+            self._written.remove(path)
+
+    def _commit(self, rows: DataFrame, batch: int | None, replacing: Iterable[str] = ()) -> DataFrame:
+        number = max(map(int, self._version_names()), default=0) + 1
+        version, stored = self.folder / f"{number:010d}", self._stored_schema
+        typed = rows.withColumn("_version", F.lit(number)).select(*stored.names).to(stored)
+        typed.withColumn("part", self._part).hint("rebalance", "part").write.parquet(version.path, None, "part")
+        added = self._layers_in(version.name)
+        layers = {part: own for part, own in self._state()["layers"].items() if part not in replacing}
+        for layer in added:
+            layers.setdefault(layer.partition("/")[2], []).append(layer)
+        version.seal({"version": number, "batch": batch, "layers": layers})
+        self._written.update((self.folder / layer).path for layer in added)
+        return _present(self._scan(added))
+
+    def _merge(self, layers: dict[str, list[str]]) -> DataFrame:
+        oldest = self._scan([own[0] for own in layers.values()])
+        if not (later := [layer for own in layers.values() for layer in own[1:]]):
+            return _present(oldest)
+        newest = F.max_by(F.struct(*self._stored_schema.names), "_version").alias("row")
+        changed = self._scan(later).groupBy(*self.keys).agg(newest).select("row.*")
+        same_key = [oldest[key].eqNullSafe(changed[key]) for key in self.keys]
+        return _present(oldest.join(changed, same_key, "left_anti").unionByName(changed))
+
+    def _state(self, commits_ago: int = 0) -> dict:
+        """What a commit was sealed with, above all each partition's layers from old to new."""
+        versions = [self.folder / name for name in reversed(self._version_names())][commits_ago:]
+        sealed = (version.record() for version in versions if version.is_sealed())
+        return next(sealed, {"version": 0, "batch": None, "layers": {}})
 
     def _version_names(self) -> list[str]:
-        return [name for name in self.folder.names() if _VERSION_NAME.fullmatch(name)]
+        return [name for name in self.folder.names() if name.isdigit()]
+
+    def _layers_in(self, version: str) -> list[str]:
+        return [f"{version}/{name}" for name in (self.folder / version).names() if name.startswith("part=")]
 
-    def _live_versions(self) -> list[Folder]:
-        """The newest sealed snapshot, then the sealed change sets after it."""
-        live = []
-        for name in reversed(self._version_names()):
-            if (self.folder / name).is_sealed():
-                live.insert(0, self.folder / name)
-                if name.endswith("snapshot"):
-                    break
-        return live
+    def _scan(self, layers: list[str]) -> DataFrame:
+        spark, stored = self.folder.spark, self._stored_schema
+        if not layers:
+            return small_table(spark, [], stored.toDDL())
+        return spark.read.schema(stored).parquet(*[(self.folder / layer).path for layer in layers])
 
-    def _scan(self, version: Folder) -> DataFrame:
-        return self.folder.spark.read.schema(self._stored_schema).parquet(version.path)
+    @property
+    def _part(self):
+        return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit("null"))
 
     @property
     def _stored_schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.schema}, _deleted boolean")
+        return StructType.fromDDL(f"{self.schema}, _deleted boolean, _version bigint")
+
+
+def _present(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col("_deleted")).drop("_deleted", "_version")

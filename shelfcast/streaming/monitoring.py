@@ -39,16 +39,16 @@ def stream_forecast_monitor(
         frozen.seal()
     forecast = read_stored(frozen)
 
-    actuals = KeyedTable(folder / "actuals", f"{PANEL_KEY_SCHEMA}, quantidade double", PANEL_KEY)
+    actuals = KeyedTable(folder / "actuals", f"{PANEL_KEY_SCHEMA}, quantidade double", PANEL_KEY, "week")
     schema = (
         "week int, pdv string, forecast_qty bigint, actual_qty double, "
         "pairs_over bigint, excess_qty double"
     )
-    monitor = KeyedTable(folder / "monitor", schema, ("week", "pdv"))
+    monitor = KeyedTable(folder / "monitor", schema, ("week", "pdv"), "week")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         changed = actuals.upsert(batch)
-        touched = actuals.read().join(changed, list(monitor.keys), "left_semi")
+        touched = actuals.read(touched_by=changed).join(changed, list(monitor.keys), "left_semi")
         monitor.upsert(excess_demand(touched, forecast.join(changed, "pdv", "left_semi")))
 
     run_stream(_arriving_weeks(spark, data, season, pace), apply_batch, folder, pace)
@@ -75,7 +75,7 @@ def stream_model_scoring(
     forecaster = load_saved(saved, data)
 
     schema = f"{PANEL_KEY_SCHEMA}, actual_qty double, known_pair boolean, forecast_qty bigint"
-    scores = KeyedTable(folder / "scores", schema, PANEL_KEY)
+    scores = KeyedTable(folder / "scores", schema, PANEL_KEY, "week")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         with cached(batch.withColumnRenamed(LABEL, "actual_qty")) as sold:

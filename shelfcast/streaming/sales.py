@@ -28,7 +28,7 @@ def stream_weekly_sales(
     folder = output_folder(spark, data, output, "weekly-sales-stream")
     keys = ("year", *PANEL_KEY)
     schema = "year int, week int, pdv string, produto string, line_count bigint, quantidade double"
-    panel = KeyedTable(folder / "panel", schema, keys)
+    panel = KeyedTable(folder / "panel", schema, keys, partition_by="100 * year + week")
 
     lines = identified(stream_sale_lines(spark, data, pace.files_per_batch), ["transaction_date"])
     totals = sum_units(with_calendar(lines), keys, F.count("*").alias("line_count"))
@@ -46,7 +46,8 @@ def stream_category_sales(
         "period_start date, categoria_pdv string, categoria string, "
         "line_count bigint, quantity double, revenue double"
     )
-    periods = KeyedTable(folder / "periods", schema, ("period_start", *categories.values()))
+    keys = ("period_start", *categories.values())
+    periods = KeyedTable(folder / "periods", schema, keys, partition_by="year(period_start)")
 
     lines = with_text_ids(stream_sale_lines(spark, data, pace.files_per_batch, "revenue"))
     for entity, category in categories.items():

@@ -25,6 +25,8 @@ from shelfcast.workspace import cached, output_folder
 
 _WEEK_KEY = (*PAIR, "week_start")
 _WEEK_SCHEMA = "pdv string, produto string, week_start date, quantidade double"
+# A series spans all weeks, so these tables are partitioned by store, which is how sales arrive.
+_STORE_BUCKET = "pmod(xxhash64(pdv), 32)"
 
 
 def stream_pair_history(
@@ -36,7 +38,7 @@ def stream_pair_history(
         "pdv string, produto string, last_week_start date, lag_1 double, lag_2 double, "
         "lag_3 double, lag_4 double, ma_2 double, ma_4 double, ma_8 double"
     )
-    features = KeyedTable(folder / "features", schema, PAIR)
+    features = KeyedTable(folder / "features", schema, PAIR, _STORE_BUCKET)
     _follow_series(folder, data, pace, lambda series, _: features.upsert(latest_history(series)))
     return features.read()
 
@@ -49,11 +51,11 @@ def stream_demand_spikes(
     Late lines can raise an alert, and they can withdraw one.
     """
     folder = output_folder(spark, data, output, "demand-spikes-stream")
-    alerts = KeyedTable(folder / "alerts", f"{_WEEK_SCHEMA}, usual_qty double", _WEEK_KEY)
+    alerts = KeyedTable(folder / "alerts", f"{_WEEK_SCHEMA}, usual_qty double", _WEEK_KEY, _STORE_BUCKET)
 
     def revise(series: DataFrame, arrived: DataFrame) -> None:
         raised = find_spikes(series)
-        standing = alerts.read().join(arrived, list(PAIR), "left_semi")
+        standing = alerts.read(touched_by=arrived).join(arrived, list(PAIR), "left_semi")
         alerts.upsert(raised, withdrawn=standing.join(raised, list(_WEEK_KEY), "left_anti"))
 
     _follow_series(folder, data, pace, revise)
@@ -64,7 +66,7 @@ def _follow_series(
     folder: Folder, data: Location, pace: Pace, revise: Callable[[DataFrame, DataFrame], object]
 ) -> None:
     """Per batch, call ``revise`` with the touched pairs' whole series and the sums that arrived."""
-    weeks = KeyedTable(folder / "weeks", _WEEK_SCHEMA, _WEEK_KEY)
+    weeks = KeyedTable(folder / "weeks", _WEEK_SCHEMA, _WEEK_KEY, _STORE_BUCKET)
     if weeks.exists() and not checkpoint_of(folder).exists():
         raise StoredDataError(f"{folder.path} has lost its checkpoint, so every line would count twice")
 
@@ -74,7 +76,7 @@ def _follow_series(
         if weeks.last_batch() == batch:
             return
         with cached(sum_units(lines, _WEEK_KEY)) as arrived:
-            known = weeks.read().join(arrived, list(PAIR), "left_semi")
+            known = weeks.read(touched_by=arrived).join(arrived, list(PAIR), "left_semi")
             with cached(_add_up(known, arrived)) as series:
                 revise(series, arrived)
                 weeks.upsert(series.where("changed"), batch=batch)

@@ -20,7 +20,7 @@ def rows(spark, values: dict):
 
 def test_behaves_like_a_dictionary_through_compactions(spark, folder):
     rng = random.Random(1)
-    table, expected = KeyedTable(folder, SCHEMA, ("key",), compact_every=3), {}
+    table, expected = KeyedTable(folder, SCHEMA, ("key",), "length(key)", compact_every=2, keep_versions=2), {}
     assert not table.exists() and table.read().count() == 0
     for step in range(8):
         *changed, gone = rng.sample([None, "", "a", "b", "c"], 3)
@@ -28,7 +28,16 @@ def test_behaves_like_a_dictionary_through_compactions(spark, folder):
         expected |= dict.fromkeys(changed, step)
         expected.pop(gone, None)
         assert tuples(table.read()) == tuples(rows(spark, expected))
-    assert len(table.superseded()) == 8
+    assert table.superseded()
+    table.expire()
+    assert not table.superseded() and tuples(table.read()) == tuples(rows(spark, expected))
+
+
+def test_versions_of_an_earlier_run_are_listed_but_not_removed(spark, folder):
+    for value in range(2):
+        table = KeyedTable(folder, SCHEMA, ("key",), compact_every=1, keep_versions=0)
+        table.upsert(rows(spark, {"a": value}))
+    assert table.superseded() == [f"{folder.path}/0000000001/part=0"]
 
 
 def test_an_upsert_writes_only_its_own_rows(spark, folder):

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import re
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.config import Season
@@ -58,6 +61,25 @@ def test_deliveries_may_overlap_and_come_in_any_order(spark, awkward, folder):
     assert_same(table.read().drop("booked_qty"), run_sql(loading_sql.WEEKLY_SALES_UPSERT, awkward))
 
 
+def test_a_one_week_delivery_reads_and_compacts_only_that_week(spark, awkward, tmp_path, folder, monkeypatch):
+    before = loading.weekly_sales_upsert(spark, awkward, folder.path).groupBy().sum("quantidade").first()[0]
+    table = replace(loading.panel_table(folder / "panel"), compact_every=1)
+    other_weeks = {file for file in table.read().inputFiles() if "/part=10/" not in file}
+    line = (9_999, "2023-01-05 10:00:00", "2", "100", "2022-03-08", "7", "1.00")
+    delivery = read_feed(spark, write_tables(tmp_path / "late", transaction_feed=[line]))
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *a: plans.append(w._df) or write(w, *a))
+    loading.merge_delivery(table, FeedStore(folder / "feed"), delivery, Season())
+
+    read = {file for frame in plans for file in frame.inputFiles() if "/panel/" in file}
+    assert read and all("/part=10/" in file for file in read)
+    assert len(set(table.read().inputFiles()) ^ other_weeks) == 1
+    feed_check, _, totals = (frame._jdf.queryExecution().executedPlan().toString() for frame in plans[:3])
+    assert re.search(r"PartitionFilters: \[[^]]*2023-01-05", feed_check) and "2022-03-07" in totals
+    assert table.read().groupBy().sum("quantidade").first()[0] == before + 7
+
+
 def test_a_merge_that_stopped_before_its_commit_is_completed_by_a_rerun(spark, awkward, folder, monkeypatch):
     with fail_once(monkeypatch, Folder, "seal", on_call=2):
         loading.weekly_sales_upsert(spark, awkward, folder.path)
