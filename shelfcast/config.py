@@ -63,7 +63,8 @@ class Season:
 class ForestSettings:
     """Size of a random forest. Every split considers every feature.
 
-    ``max_bins`` is the number of candidate thresholds per feature; 64 tells all weeks apart.
+    ``max_bins`` is the number of candidate thresholds per feature; 64 tells all weeks apart. The
+    trees are dealt into ``groves``, which can grow at the same time.
     """
 
     trees: int
@@ -71,6 +72,7 @@ class ForestSettings:
     min_leaf_rows: int = 1
     max_bins: int = 64
     seed: int = 42
+    groves: int = 8
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,7 @@ class BoostedTrees:
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
-        with tree_input(train, features, _ROWS_PER_PARTITION) as (vectors, _):
+        with tree_input(train, features, 1, _ROWS_PER_PARTITION) as (vectors, _):
             return cls(tuple(features), learner.fit(vectors))
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:

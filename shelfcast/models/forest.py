@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +17,8 @@ from shelfcast.workspace import concurrently, heap_per_task_mb
 
 # About 128 MB of feature values.
 ROWS_PER_PARTITION = 1_000_000
-GROVES = 8
+# MLlib adds the partition's index to the seed; this keeps the groves' ranges apart.
+_SEED_STRIDE = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -26,9 +26,8 @@ class Forest:
     """A forest, held as *groves*: MLlib forests that each have some of its trees.
 
     Trees are independent and every grove learns from all rows, so together they are one forest.
-    The split helps at both ends. Small data needs no finer partitions to keep the cores busy,
-    which would multiply MLlib's histograms, because its groves grow side by side. Large data grows
-    them in turn, and so holds per-row state for only one grove's trees at a time.
+    Growing groves side by side keeps the cores busy without finer partitions, which would multiply
+    MLlib's histograms; ``training.Layout`` decides how many.
     """
 
     features: tuple[str, ...]
@@ -39,8 +38,8 @@ class Forest:
         spark = train.sparkSession
         # More room for histograms means fewer passes over the rows; it never changes the trees.
         histogram_mb = min(max(heap_per_task_mb(spark) // 8, 8), 512)
-        count = min(settings.trees, GROVES)
-        with tree_input(train, features, ROWS_PER_PARTITION) as (vectors, partitions):
+        count = min(settings.trees, settings.groves)
+        with tree_input(train, features, count, ROWS_PER_PARTITION) as (vectors, layout):
 
             def grow(grove: int) -> RandomForestRegressionModel:
                 return RandomForestRegressor(
@@ -52,13 +51,12 @@ class Forest:
                     minInstancesPerNode=settings.min_leaf_rows,
                     maxBins=settings.max_bins,
                     featureSubsetStrategy="all",
-                    # MLlib adds the partition's index to the seed; keep the groves' ranges apart.
-                    seed=settings.seed + grove * partitions,
+                    seed=settings.seed + grove * _SEED_STRIDE,
                     maxMemoryInMB=histogram_mb,
                     cacheNodeIds=True,
                 ).fit(vectors)
 
-            groves = concurrently(spark, grow, range(count), at_most=math.ceil(GROVES / partitions))
+            groves = concurrently(spark, grow, range(count), at_most=layout.models_at_once)
         return cls(tuple(features), tuple(groves))
 
     @property

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import INTERACTION, LABEL, MOVING_AVERAGES, PAIR
 from shelfcast.errors import EmptyTrainingSetError
 from shelfcast.functions import metrics
-from shelfcast.workspace import cached, ensure_checkpointing
+from shelfcast.workspace import cached, core_count, ensure_checkpointing
 
 VECTOR = "features"
 
@@ -53,21 +53,40 @@ def alike_together(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(*levels, *PAIR, "week")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How training is spread: the partitions of the rows, and the models that learn at the same time."""
+
+    partitions: int
+    models_at_once: int
+
+    @classmethod
+    def of(cls, rows: int, cores: int, models: int, rows_per_partition: int) -> Layout:
+        """Give every core a task, and no task more than about ``rows_per_partition`` rows.
+
+        Every partition sends a histogram for every tree node through a shuffle, so more models at once
+        come before finer partitions. But each model holds state per row, so there are only as many as
+        give a core two tasks: one runs while the other's model is between passes.
+        """
+        partitions = max(math.ceil(rows / rows_per_partition), math.ceil(cores / models))
+        return cls(partitions, min(math.ceil(2 * cores / partitions), models))
+
+
 @contextmanager
 def tree_input(
-    train: DataFrame, features: Sequence[str], rows_per_partition: int
-) -> Iterator[tuple[DataFrame, int]]:
-    """The cached vectors and labels of ``train``, and their number of partitions.
+    train: DataFrame, features: Sequence[str], models: int, rows_per_partition: int
+) -> Iterator[tuple[DataFrame, Layout]]:
+    """The cached vectors and labels of ``train``, laid out for so many independent ``models``.
 
-    Every partition sends a histogram for every tree node through a shuffle, so partitions are
-    sized by the data rather than by the cluster. Rows are placed and ordered by their keys,
-    because bootstrap samples follow the layout: a seed alone would not repeat a model.
+    Rows are placed and ordered by their keys, because MLlib's bootstrap samples follow the layout: a
+    seed alone would not repeat a model.
     """
-    ensure_checkpointing(train.sparkSession)
-    partitions = math.ceil(require_rows(train.count()) / rows_per_partition)
-    arranged = alike_together(train.repartition(partitions, *PAIR), features)
+    spark = train.sparkSession
+    ensure_checkpointing(spark)
+    layout = Layout.of(require_rows(train.count()), core_count(spark), models, rows_per_partition)
+    arranged = alike_together(train.repartition(layout.partitions, *PAIR), features)
     with cached(arranged.select(feature_vector(features), LABEL)) as vectors:
-        yield vectors, partitions
+        yield vectors, layout
 
 
 @dataclass(frozen=True)

@@ -52,6 +52,11 @@ def ensure_checkpointing(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
 
 
+def core_count(spark: SparkSession) -> int:
+    """The cores that the executors have now, or ``spark.default.parallelism`` where that is set."""
+    return spark.sparkContext.defaultParallelism
+
+
 def heap_per_task_mb(spark: SparkSession) -> int:
     """Each running task's share of its JVM's heap."""
     context = spark.sparkContext

@@ -12,10 +12,11 @@ from pytest import approx
 
 from shelfcast.config import ADVANCED, PRESETS, QUICK, SIMPLE, ForestSettings, Season
 from shelfcast.errors import EmptyTrainingSetError, InputError, SettingsError, StoredDataError
-from shelfcast.models import forest
+from shelfcast.models import forest, training
 from shelfcast.models.dataset import History
 from shelfcast.models.forest import Forest
 from shelfcast.models.registry import ModelRegistry
+from shelfcast.models.training import Layout
 from shelfcast.plans import serving
 from shelfcast.plans.forecast import quick_forecast, run_forecast
 from shelfcast.plans.staged import STAGES, StagedRun
@@ -82,6 +83,7 @@ def test_a_planted_signal_is_learned_at_any_size(planted_examples, monkeypatch,
     monkeypatch.setattr(forest, "ROWS_PER_PARTITION", rows_per_partition)
     fitted = Forest.fit(planted_examples.through(40), QUICK.features, ForestSettings(trees=10, max_depth=6))
     assert (len(fitted.groves), fitted.tree_count) == (8, 10)
+    assert [grove.getSeed() for grove in fitted.groves] == [42 + (number << 32) for number in range(8)]
 
     scored = fitted.predict(planted_examples.after(40)).toPandas()
     assert (scored.prediction - scored.quantidade).abs().mean() < 0.15 * scored.quantidade.std()
@@ -90,6 +92,20 @@ def test_a_planted_signal_is_learned_at_any_size(planted_examples, monkeypatch,
     assert importances["premise_encoded"] == 0 and sum(importances.values()) == approx(1)
 
 
+@pytest.mark.parametrize("models", [1, 8])
+@pytest.mark.parametrize("rows", [1_000, 4_300_000, 10**9])
+def test_training_tasks_fill_any_number_of_cores(rows, models):
+    for cores in (2, 8, 100, 4_000):
+        layout = Layout.of(rows, cores, models, 1_000_000)
+        assert layout.partitions * layout.models_at_once >= cores and layout.partitions >= rows / 1_000_000
+
+
+def test_the_training_rows_are_partitioned_for_the_cores(planted_examples, monkeypatch):
+    monkeypatch.setattr(training, "core_count", lambda spark: 96)
+    with training.tree_input(planted_examples.through(40), QUICK.features, 8, 10**6) as (vectors, layout):
+        assert vectors.rdd.getNumPartitions() * layout.models_at_once >= 96 and vectors.count() == 4_000
+
+
 def test_a_forest_does_not_depend_on_how_its_input_is_partitioned(planted_examples, tiny_preset):
     train, test = planted_examples.through(40), planted_examples.after(40)
     first, second = (
