@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOISE = 1e-9
+# The size of whole numbers that ``exact_share`` can work with.
+EXACT_BITS = 92
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -31,6 +33,13 @@ def denoise(value: Column) -> Column:
     return F.when(F.abs(value) < NOISE, 0.0).otherwise(value)
 
 
+def exact_integer(value: Column) -> Column:
+    """A whole double of up to ``EXACT_BITS`` as a decimal. A plain cast would keep only 17 digits."""
+    half = 1 << EXACT_BITS // 2
+    upper, lower = F.floor(value / half), (value % half).cast("bigint")
+    return (upper.cast("decimal(14,0)") * half + lower).cast("decimal(28,0)")
+
+
 def exact_share(amount: Column, part: Column, whole: Column) -> tuple[Column, Column]:
     """Quotient and remainder of ``amount * part / whole``, for a bigint and two whole decimals.
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL, PAIR, PRODUCT
 from shelfcast.config import Season
+from shelfcast.errors import InputError
 from shelfcast.functions.dates import midnight
-from shelfcast.functions.numbers import exact_share, non_negative, total, whole_units
+from shelfcast.functions.numbers import EXACT_BITS, exact_integer, exact_share, non_negative, total, whole_units
 from shelfcast.operators.joins import attach, attach_attributes
 from shelfcast.operators.panel import history_lines, identified, pair_totals, sum_units
 from shelfcast.operators.ranking import running_totals
 from shelfcast.workspace import materialize
 
 RECENT_WEEKS = 8
-_PARTS_PER_UNIT = 10**9
 
 
 def starter_assortments(lines: DataFrame, stores: DataFrame, season: Season, size: int = 10) -> DataFrame:
@@ -54,21 +54,28 @@ def allocate_top_down(lines: DataFrame, season: Season) -> DataFrame:
     """Share each product's recent weekly total among its stores, by their units over the year.
 
     Each store gets the whole part of its quota, and the units left over go to the largest
-    remainders. Quotas are worked out in integers (billionths of a unit), so equal remainders
-    really tie. One product may be sold by every store, so remainders are ranked in slices.
+    remainders. A product's weights are scaled by a power of two into whole numbers, so remainders
+    are compared exactly. One product may be sold by every store, so they are ranked in slices.
     """
     recent = total(F.when(_is_recent(season), F.col("quantity"))).alias("recent_qty")
-    summed = sum_units(identified(history_lines(lines, season)), PAIR, recent)
-    parts = (F.col(LABEL).cast("decimal(27,9)") * _PARTS_PER_UNIT).cast("decimal(28,0)")
-    pairs = materialize(summed.withColumn("parts", parts), "pair-weights")
+    pairs = materialize(sum_units(identified(history_lines(lines, season)), PAIR, recent), "pair-weights")
 
-    takes_part = F.col("parts") > 0
+    takes_part = F.col(LABEL) > 0
+    magnitude = F.ceil(F.log2(F.sum(F.when(takes_part, F.col(LABEL)))))
     products = pairs.groupBy("produto").agg(
-        whole_units(F.sum("recent_qty") / RECENT_WEEKS).alias("product_total"),
-        F.sum(F.when(takes_part, F.col("parts"))).alias("all_parts"),
+        (F.sum("recent_qty") / RECENT_WEEKS).alias("weekly_units"),
+        F.pow(2, F.least(EXACT_BITS - 1 - magnitude, F.lit(1023))).alias("scale"),
     )
+    weighted = attach(pairs.where(takes_part), materialize(products, "product-totals"), ["produto"], "inner")
+    scaled = F.col(LABEL) * F.col("scale")
+    if beyond := weighted.where((scaled < 1) | (scaled % 1 != 0) | (F.col("weekly_units") >= 2.0**63)).first():
+        raise InputError(
+            f"the quantities of product {beyond.produto} are too large or too far apart to share exactly"
+        )
+    shares = weighted.withColumns({"parts": exact_integer(scaled), "product_total": whole_units("weekly_units")})
+    sums = shares.groupBy("produto").agg(F.sum("parts").alias("all_parts"))
     whole, remainder = exact_share(F.col("product_total"), F.col("parts"), F.col("all_parts"))
-    quotas = attach(pairs.where(takes_part), products, ["produto"], "inner").select(
+    quotas = attach(shares, sums, ["produto"], "inner").select(
         *PAIR,
         F.col(LABEL).alias("weight"),
         "product_total",

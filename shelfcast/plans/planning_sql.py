@@ -23,8 +23,8 @@ TOP_DOWN_FORECAST = statement("""
         FROM series GROUP BY ALL
     ),
     weights AS (
-        SELECT pdv, produto, sum(quantidade) AS weight, round(weight * 1e9)::HUGEINT AS parts
-        FROM series GROUP BY pdv, produto HAVING parts > 0
+        SELECT pdv, produto, sum(quantidade) AS weight, (weight * 2 ** 60)::HUGEINT AS parts
+        FROM series GROUP BY pdv, produto HAVING weight > 0
     ),
     quotas AS (
         SELECT *, product_total * parts // sum(parts) OVER (PARTITION BY produto) AS whole,

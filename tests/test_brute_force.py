@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from shelfcast.config import SIMPLE
+from shelfcast.errors import InputError
 from shelfcast.models.ensemble import convex_weights
 from shelfcast.models.gru import Network
 from shelfcast.operators.ranking import exact_percentiles, running_totals
@@ -58,11 +61,21 @@ def test_exact_percentiles_interpolate(spark, lopsided, as_if_large):
         assert (row.value_count, row.mean) == (len(values), approx(values.mean()))
 
 
-def test_allocations_are_exact_where_doubles_are_not(spark, tmp_path):
-    weights = {1: 2**52 + 1, 2: 2**51 + 3, 10: 10**15 + 7, 11: 5, 12: 5, 13: 1}
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {1: 2**52 + 1, 2: 2**51 + 3, 10: 10**15 + 7, 11: 5, 12: 5, 13: 1},
+        {1: 4, 2: 4 + 2**-32, 3: 2**-32},
+        {1: 1e18, 2: 3 * 2**20, 3: 2**-10},
+        {1: 0.1, 2: 0.7, 3: 99.9},
+    ],
+    ids=["large", "tiny", "huge", "decimal"],
+)
+def test_allocations_are_exact_where_doubles_are_not(spark, tmp_path, weights):
     lines = [(store, 7, "2022-12-20", None, float(units)) for store, units in weights.items()]
     result = planning.top_down_forecast(spark, write_tables(tmp_path, store_transactions=lines))
 
+    weights = {store: Fraction(units) for store, units in weights.items()}
     everything = sum(weights.values())
     quotas = {str(store): divmod(everything // 8 * units, everything) for store, units in weights.items()}
     left_over = everything // 8 - sum(whole for whole, _ in quotas.values())
@@ -71,6 +84,13 @@ def test_allocations_are_exact_where_doubles_are_not(spark, tmp_path):
     assert left_over and dict(tuples(result, "pdv", "weekly_qty")) == expected
 
 
+@pytest.mark.parametrize("weights", [(1e18, 0.1), (1e300, 1e300)])
+def test_allocations_that_cannot_be_exact_are_refused(spark, tmp_path, weights):
+    lines = [(store, 7, "2022-12-20", None, units) for store, units in enumerate(weights)]
+    with pytest.raises(InputError, match="product 7"):
+        planning.top_down_forecast(spark, write_tables(tmp_path, store_transactions=lines))
+
+
 @pytest.mark.parametrize("tables", ["awkward", "planted"])
 def test_ridge_regression(spark, request, tables):
     data = request.getfixturevalue(tables)
