@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL
-from shelfcast.functions.numbers import denoise, or_zero
+from shelfcast.functions.numbers import denoise, or_zero, total
 from shelfcast.operators.history import selling_rows
 from shelfcast.operators.joins import attach
 from shelfcast.operators.panel import identified
-from shelfcast.workspace import materialize
+from shelfcast.workspace import materialize, release
 
 _ENTITY_NAMES = {"pdv": "store", "produto": "product", "week": "week"}
 
@@ -24,27 +24,34 @@ def fit_effects(panel: DataFrame, sweeps: int = 10, prior_rows: float = 5.0) ->
     A sweep refits the stores, then the products, then the weeks, each to what the other two leave
     unexplained. ``prior_rows`` shrinks the effects that rest on few rows.
 
-    That takes only sums, so the sweeps read the panel's three two-way totals instead of the panel.
-    A key occurs in two of those, which is why its own sums are halved.
+    That takes only sums, so a step reads the two two-way totals that its key is in instead of the
+    panel. Each row is in both of those, which is why the key's own sums are halved.
     """
-    rows = selling_rows(identified(panel))
-    two_way = rows.groupingSets(list(combinations(_ENTITY_NAMES, 2)), *_ENTITY_NAMES).agg(
-        F.count("*").alias("rows"), F.sum(F.ln(LABEL)).alias("log_units")
-    )
-    cells = materialize(two_way, "two-way-totals")
-    centre = cells.agg(or_zero(F.sum("log_units") / F.sum("rows"))).first()[0]
+    rows = materialize(selling_rows(identified(panel)), "selling-rows")
+    sums = (F.count("*").alias("rows"), F.sum(F.ln(LABEL)).alias("log_units"))
+    totals = {
+        frozenset(keys): materialize(rows.groupBy(*keys).agg(*sums), "two-way-totals")
+        for keys in combinations(_ENTITY_NAMES, 2)
+    }
+    centre = rows.agg(or_zero(F.avg(F.ln(LABEL)))).first()[0]
+    release(rows)
     own_rows = F.sum("rows") / 2
-    own_sum = F.sum(F.col("log_units") - centre * F.col("rows")) / 2
-
+    unexplained = F.sum(F.col("log_units") - centre * F.col("rows")) / 2 - total(F.col("rows") * F.col("effect"))
+    fitted = (own_rows.cast("bigint").alias("panel_rows"), (unexplained / (own_rows + prior_rows)).alias("effect"))
     effects: dict[str, DataFrame] = {}
+
+    def with_effect_of(other: str, cells: DataFrame) -> DataFrame:
+        if other not in effects:
+            return cells.withColumn("effect", F.lit(0.0)).drop(other)
+        return attach(cells, effects[other].select(other, "effect"), [other]).drop(other)
+
     for key in list(_ENTITY_NAMES) * sweeps:
-        known = identified(cells, [key]).withColumn("explained", F.lit(0.0))
-        for other in (name for name in effects if name != key):
-            known = attach(known, effects[other].select(other, "effect"), [other])
-            known = known.withColumn("explained", F.col("explained") + or_zero("effect")).drop("effect")
-        effect = (own_sum - F.sum(F.col("rows") * F.col("explained"))) / (own_rows + prior_rows)
-        refitted = known.groupBy(key).agg(own_rows.cast("bigint").alias("panel_rows"), effect.alias("effect"))
-        effects[key] = materialize(refitted, f"{key}-effects")
+        known = [with_effect_of(other, totals[frozenset((key, other))]) for other in _ENTITY_NAMES if other != key]
+        refitted = materialize(reduce(DataFrame.unionByName, known).groupBy(key).agg(*fitted), f"{key}-effects")
+        if key in effects:
+            release(effects[key])
+        effects[key] = refitted
+    release(*totals.values())
 
     labelled = [
         effects[key].select(

@@ -47,12 +47,12 @@ def recent_mean_forecast(
     return as_forecast(grid.withColumn("week", F.col("week") + origin_week), "pair_mean")
 
 
-def summarize_forecast(forecast: DataFrame) -> DataFrame:
-    """One row: the number of forecasts, and their total, mean and exact median."""
+def summarize_forecast(forecast: DataFrame, repeats: int = 1) -> DataFrame:
+    """One row: the number, total, mean and exact median of the forecasts, each counted ``repeats`` times."""
     summary = exact_percentiles(forecast, [], LABEL, {"median": 0.5})
     return summary.select(
-        F.col("value_count").alias("forecast_rows"),
-        F.col("value_total").alias("total_quantity"),
+        (repeats * F.col("value_count")).alias("forecast_rows"),
+        (repeats * F.col("value_total")).alias("total_quantity"),
         F.col("mean").alias("mean_quantity"),
         F.col("median").alias("median_quantity"),
     )

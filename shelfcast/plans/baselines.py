@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,10 @@ def forecast_summary(
 
     The forecast is the CSV at ``delivery``, or else the baseline.
     """
-    return summarize_forecast(_delivered_or_baseline(spark, data, season, delivery))
+    if delivery:
+        return summarize_forecast(read_forecast_csv(Folder(spark, delivery)))
+    first_week = pair_mean_forecast(read_sale_lines(spark, data), replace(season, horizon=1))
+    return summarize_forecast(first_week, repeats=season.horizon)
 
 
 def baseline_holdout_errors(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:

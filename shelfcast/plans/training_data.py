@@ -20,7 +20,11 @@ from shelfcast.workspace import materialize
 def category_codes(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
     """The dictionaries that turn premise, store category and product category into numbers."""
     lines = read_history_lines(spark, data, season)
-    active = {e: with_text_ids(lines.select(e.key).distinct()) for e in columns.ENTITIES}
+    ids = lines.groupingSets([[key] for key in columns.PAIR], *columns.PAIR).agg(
+        F.when(F.grouping("pdv") == 0, "pdv").otherwise("produto").alias("side")
+    )
+    sides = materialize(with_text_ids(ids), "active-ids")
+    active = {entity: sides.where(F.col("side") == entity.key) for entity in columns.ENTITIES}
     return fit_codes(active, read_registers(spark, data))
 
 
