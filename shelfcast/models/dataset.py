@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import LABEL, PAIR, Entity
-from shelfcast.config import Preset, Season
-from shelfcast.operators.features import FeatureSpace, panel_features, restate, training_set
+from shelfcast.columns import ALL_FEATURES, LABEL, PAIR, Entity
+from shelfcast.config import ADVANCED, Preset, Season
+from shelfcast.operators.features import (
+    FeatureSpace,
+    panel_features,
+    restate,
+    restate_from_the_past,
+    training_set,
+)
 from shelfcast.operators.joins import require_unique_keys
 from shelfcast.operators.panel import weekly_panel
 from shelfcast.sources.inputs import Location, read_registers, read_sale_lines
-from shelfcast.workspace import materialize
+from shelfcast.workspace import materialize, release
 
 
 @dataclass(frozen=True)
@@ -58,6 +64,17 @@ class History:
             rows = restate(rows, space)
         return Examples(materialize(rows, f"{preset.name}-examples"), space)
 
+    def leak_free_examples(self) -> Examples:
+        """The rows that are complete for every preset, with features that only earlier weeks went into."""
+        everything = replace(ADVANCED, features=ALL_FEATURES, averages_include_label=False)
+        rows = restate_from_the_past(self.training_set(everything), self.panel)
+        return Examples(materialize(rows, "leak-free-examples"), self.space)
+
+    def release(self) -> None:
+        """Free the scratch tables. Models that were fitted to this history can then no longer forecast."""
+        release(self.panel)
+        self.space.release()
+
 
 @dataclass(frozen=True)
 class Examples:

@@ -12,18 +12,18 @@ from shelfcast.workspace import materialize
 
 _WEEKLY_DECAY = 0.95
 _PRIOR_ROWS = 0.5
-_MIN_CALIBRATION_ROWS = 50
 _STRATUM = ("evidence", "volume")
 
 
 def predict_intervals(
-    panel: DataFrame, origin_week: int, calibration_weeks: int = 5, coverage: float = 0.8
+    panel: DataFrame, origin_week: int, calibration_weeks: int = 5, coverage: float = 0.8, shrinkage: float = 50
 ) -> DataFrame:
     """A point forecast and a central interval for each panel row after ``origin_week``.
 
     The point forecast is first replayed on the last weeks before the origin. The quantiles of its
     errors there, on a log scale, are the margins. They are taken per stratum, because a pair with
-    little history or small volumes is off by a larger factor than an established one.
+    little history or small volumes is off by a larger factor than an established one. Each
+    stratum's margins are drawn towards the overall ones, which count as ``shrinkage`` more rows.
     """
     views = panel.groupBy(*PAIR).agg(
         _view_from(origin_week - calibration_weeks, F.col("week") <= origin_week).alias("replay"),
@@ -40,12 +40,13 @@ def predict_intervals(
         "margins",
     )
     overall = margins.where(F.isnull("evidence")).select("margins").scalar()
-    reliable = margins.where(F.col("rows") >= _MIN_CALIBRATION_ROWS)
-    rows = attach(_estimate_levels(pairs.select(*PAIR, "forecast.*")), reliable, _STRATUM)
-    rows = rows.withColumn("margins", F.coalesce(F.col("margins"), overall))
+    rows = attach(_estimate_levels(pairs.select(*PAIR, "forecast.*")), margins, _STRATUM)
+    rows = rows.withColumn("overall", overall)
+    own_share = or_zero(F.col("rows") / (F.col("rows") + shrinkage))
 
     def units(position: int) -> Column:
-        return non_negative(F.expm1(F.col("level") + or_zero(F.col("margins")[position])))
+        own, shared = (or_zero(F.col(name)[position]) for name in ("margins", "overall"))
+        return non_negative(F.expm1(F.col("level") + own_share * own + (1 - own_share) * shared))
 
     return rows.select(
         *PANEL, units(1).alias("prediction"), units(0).alias("lower_qty"), units(2).alias("upper_qty")

@@ -18,8 +18,8 @@ from shelfcast.functions.numbers import nan_to_null, total
 from shelfcast.operators.encoding import UNKNOWN_CODE, apply_codes, fit_codes
 from shelfcast.operators.history import with_history
 from shelfcast.operators.joins import attach
-from shelfcast.operators.statistics import entity_statistics
-from shelfcast.workspace import concurrently, materialize
+from shelfcast.operators.statistics import attach_past_statistics, entity_statistics
+from shelfcast.workspace import concurrently, materialize, release
 
 DROP_REASONS = ("unknown_store", "unknown_product", "null_attribute", "single_row", "short_history")
 SPLITS = ("train", "validation")
@@ -46,10 +46,13 @@ class FeatureSpace:
         """Add every feature that depends only on the pair. Unknown statistics stay null."""
         for entity, lookup in self._lookups.items():
             rows = attach(rows, lookup, [entity.key], match_nulls=True)
-        interaction = F.col(STORE.statistic("mean")) * F.col(PRODUCT.statistic("mean"))
         defaults = {name: UNKNOWN_CODE for name in columns.CODES}
         defaults |= {flag: False for e in ENTITIES for flag in (e.listed, e.described)}
-        return rows.fillna(defaults).withColumn(columns.INTERACTION, interaction)
+        return rows.fillna(defaults).withColumn(columns.INTERACTION, _interaction())
+
+    def release(self) -> None:
+        """Free the scratch tables of a space that was fitted in this run."""
+        release(*self.statistics.values(), self.codes, *self._lookups.values())
 
     @cached_property
     def _lookups(self) -> dict[Entity, DataFrame]:
@@ -110,6 +113,12 @@ def restate(rows: DataFrame, space: FeatureSpace) -> DataFrame:
     return fill_missing(described, columns.FITTED).select(*rows.columns)
 
 
+def restate_from_the_past(rows: DataFrame, panel: DataFrame) -> DataFrame:
+    """The same rows and columns, each with the statistics of the weeks before its own; 0 if undefined."""
+    past = attach_past_statistics(rows.drop(*set(columns.FITTED) - set(columns.CODES)), panel)
+    return fill_missing(past.withColumn(columns.INTERACTION, _interaction()), columns.FITTED).select(*rows.columns)
+
+
 def account_for_rows(features: DataFrame, presets: Sequence[Preset], season: Season) -> DataFrame:
     """Rows and units per preset and outcome: used for training, for validation, or dropped."""
     outcomes = [F.coalesce(drop_reason(p), split_name(season)).alias(p.name) for p in presets]
@@ -154,6 +163,10 @@ def horizon_features(
     return complete.select("year", *columns.PANEL_KEY, *[f for f in features if f != "week"])
 
 
+def _interaction() -> Column:
+    return F.col(STORE.statistic("mean")) * F.col(PRODUCT.statistic("mean"))
+
+
 def _fit_statistics(panel: DataFrame) -> dict[Entity, DataFrame]:
     def fit(entity: Entity) -> DataFrame:
         return materialize(entity_statistics(panel, entity), f"{entity.name}-statistics")

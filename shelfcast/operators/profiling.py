@@ -14,6 +14,10 @@ from shelfcast.functions.numbers import nan_to_null, sample_deviation, total
 from shelfcast.operators.ranking import exact_percentiles
 from shelfcast.sources.tables import small_table
 
+CELLS = (
+    "row_no int, column_name string, position int, "
+    "integer_value bigint, float_value double, text_value string, timestamp_value timestamp_ntz"
+)
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _KINDS = {
@@ -52,13 +56,12 @@ def column_moments(table: DataFrame) -> DataFrame:
 
     def moments(entry: dict, field: T.StructField) -> Column:
         number = _as_number(field)
-        present = number if entry["data_kind"] == "float" else F.col(field.name)
         spread = F.lit(None) if entry["data_kind"] == "timestamp" else sample_deviation(number)
         return F.struct(
             *[F.lit(value).alias(name) for name, value in entry.items()],
             F.count("*").alias("row_count"),
             F.lit(len(table.columns)).alias("column_count"),
-            F.count_if(present.isNull()).alias("null_count"),
+            _count_missing(field).alias("null_count"),
             F.avg(number).alias("mean"),
             spread.cast("double").alias("std"),
             F.min(number).alias("min_value"),
@@ -69,13 +72,21 @@ def column_moments(table: DataFrame) -> DataFrame:
     return plain.agg(described.alias("columns")).select(F.inline("columns"))
 
 
-def describe_columns(table: DataFrame) -> DataFrame:
-    """``column_moments`` with exact quartiles, which all columns get from one further scan."""
+def null_counts(table: DataFrame) -> DataFrame:
+    """Per column, just its number of missing values."""
+    plain = _with_plain_names(table)
+    counts = F.array(*map(_count_missing, plain.schema))
+    by_name = plain.agg(F.map_from_arrays(F.lit(table.columns), counts).alias("counts"))
+    return by_name.select(F.explode("counts").alias("column_name", "null_count"))
+
+
+def with_quartiles(moments: DataFrame, table: DataFrame) -> DataFrame:
+    """The table's ``column_moments`` with exact quartiles, which all columns get from one further scan."""
     plain = _with_plain_names(table)
     numbers = plain.select(F.posexplode(F.array(*map(_as_number, plain.schema))))
     values = numbers.select((F.col("pos") + 1).alias("position"), F.col("col").alias("value"))
     quartiles = exact_percentiles(values, ["position"], "value", QUARTILES)
-    return column_moments(table).join(quartiles.select("position", *QUARTILES), "position", "left")
+    return moments.join(quartiles.select("position", *QUARTILES), "position", "left")
 
 
 def describe_text(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -107,13 +118,40 @@ def describe_text(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def first_rows(table: DataFrame, limit: int = 5) -> DataFrame:
-    """A repeatable preview: the ``limit`` rows that sort first. Files promise no order of their own."""
-    plain = _with_plain_names(table)
-    sortable = [field.name for field in plain.schema if data_kind(field.dataType) != "other"]
-    if sortable:
-        plain = plain.orderBy(*[F.col(name).asc_nulls_last() for name in sortable])
-    return plain.limit(limit).toDF(*table.columns)
+def first_stored_rows(table: DataFrame, limit: int = 5) -> DataFrame:
+    """The first rows of a table that was read from files: by file name, then as they lie in the file."""
+    return _numbered_head(table, limit).select("row.*").toDF(*table.columns)
+
+
+def typed_cells(table: DataFrame, limit: int = 5) -> DataFrame:
+    """The same rows as ``CELLS``, with each value in the column for its kind. Other kinds become text."""
+
+    def cell(entry: dict, field: T.StructField) -> Column:
+        kind, name = entry["data_kind"], f"row.{field.name}"
+        values = dict.fromkeys(("integer", "float", "text", "timestamp"), F.lit(None))
+        if kind == "timestamp":
+            values[kind] = wall_clock(name, field.dataType)
+        elif kind == "float":
+            values[kind] = nan_to_null(F.col(name).cast("double"))
+        else:
+            values[kind if kind in values else "text"] = F.col(name)
+        parts = (F.col("pos") + 1, F.lit(entry["column_name"]), F.lit(entry["position"]), *values.values())
+        return F.struct(*parts).cast(f"struct<{CELLS}>")
+
+    cells = map(cell, describe_schema(table), _with_plain_names(table).schema)
+    return _numbered_head(table, limit).select(F.inline(F.array(*cells)))
+
+
+def _numbered_head(table: DataFrame, limit: int) -> DataFrame:
+    plain, source = _with_plain_names(table), table.metadataColumn("_metadata")
+    placed = plain.select(source["file_path"], source["row_index"], F.struct("*")).toDF("file", "index", "row")
+    first = placed.where(F.col("index") < limit).orderBy("file", "index").limit(limit)
+
+    def earlier(left: Column, right: Column) -> Column:
+        return F.when(left.dropFields("row") < right.dropFields("row"), -1).otherwise(1)
+
+    in_order = first.agg(F.array_sort(F.collect_list(F.struct("*")), earlier).alias("rows"))
+    return in_order.select(F.posexplode("rows.row").alias("pos", "row"))
 
 
 def _with_plain_names(table: DataFrame) -> DataFrame:
@@ -121,6 +159,10 @@ def _with_plain_names(table: DataFrame) -> DataFrame:
     return table.toDF(*[f"column_{position}" for position in range(len(table.columns))])
 
 
+def _count_missing(field: T.StructField) -> Column:
+    return F.count_if(F.isnull(_as_number(field) if data_kind(field.dataType) == "float" else field.name))
+
+
 def _as_number(field: T.StructField) -> Column:
     kind = data_kind(field.dataType)
     if kind == "timestamp":

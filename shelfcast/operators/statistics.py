@@ -24,7 +24,7 @@ def entity_statistics(panel: DataFrame, entity: Entity) -> DataFrame:
 
 
 def statistics_before_each_week(panel: DataFrame, entity: Entity) -> DataFrame:
-    """Count, mean and sample deviation of an entity's rows in all strictly earlier weeks.
+    """Count, mean, sample deviation and extremes of an entity's rows in all strictly earlier weeks.
 
     The window runs over one summary per week, never over the rows. Squared deviations are merged
     week by week (Chan, Golub and LeVeque, 1979), which avoids subtracting large sums of squares.
@@ -33,6 +33,8 @@ def statistics_before_each_week(panel: DataFrame, entity: Entity) -> DataFrame:
         F.count("*").alias("rows"),
         F.sum(LABEL).alias("units"),
         (F.var_pop(LABEL) * F.count("*")).alias("squares"),
+        F.min(LABEL).alias("least"),
+        F.max(LABEL).alias("most"),
     )
     before = Window.partitionBy(entity.key).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
     count, mean, rows = F.col("count"), F.col("mean"), F.col("rows")
@@ -51,9 +53,18 @@ def statistics_before_each_week(panel: DataFrame, entity: Entity) -> DataFrame:
         count.alias(entity.statistic("count")),
         denoise(mean).alias(entity.statistic("mean")),
         deviation.alias(entity.statistic("std")),
+        F.min("least").over(before).alias(entity.statistic("min")),
+        F.max("most").over(before).alias(entity.statistic("max")),
     ).withColumn(entity.statistic("std"), denoise(F.col(entity.statistic("std"))))
 
 
+def attach_past_statistics(rows: DataFrame, panel: DataFrame) -> DataFrame:
+    """Add the store and product statistics of the panel's weeks before each row's own."""
+    for entity in ENTITIES:
+        rows = attach(rows, statistics_before_each_week(panel, entity), [entity.key, "week"], match_nulls=True)
+    return rows
+
+
 def with_past_statistics(panel: DataFrame) -> DataFrame:
     """Give each panel row store, product and pair statistics that only earlier weeks went into."""
     series = Window.partitionBy(*PAIR).orderBy("week")
@@ -61,11 +72,7 @@ def with_past_statistics(panel: DataFrame) -> DataFrame:
         "pair_mean": F.avg(LABEL).over(series.rowsBetween(Window.unboundedPreceding, -1)),
         "pair_ma_4": F.avg(LABEL).over(series.rowsBetween(-4, -1)),
     }
-    rows = panel.withColumns(pair_means)
-    for entity in ENTITIES:
-        past = statistics_before_each_week(panel, entity)
-        rows = attach(rows, past, [entity.key, "week"], match_nulls=True)
-    return rows.select(
+    return attach_past_statistics(panel.withColumns(pair_means), panel).select(
         *PANEL,
         *statistics("count", "mean", "std"),
         *[denoise(F.col(name)).alias(name) for name in pair_means],

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from pathlib import PurePosixPath
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.config import Season
 from shelfcast.operators.panel import identified
-from shelfcast.operators.profiling import describe_columns, describe_text, first_rows
+from shelfcast.operators.profiling import (
+    CELLS,
+    column_moments,
+    describe_text,
+    first_stored_rows,
+    typed_cells,
+    with_quartiles,
+)
 from shelfcast.operators.sketches import (
     active_counts,
     approximate_profile,
@@ -21,12 +31,18 @@ from shelfcast.operators.sketches import (
     weekly_sketches,
 )
 from shelfcast.plans.common import read_history_lines, read_series
-from shelfcast.sources.inputs import FORECAST_INPUTS, Location, read_sale_lines, table_path
+from shelfcast.plans.reports import store_report
+from shelfcast.sources.inputs import FORECAST_INPUTS, Location, read_as_stored, read_sale_lines, table_path
+from shelfcast.sources.parquet import read_parquet
 from shelfcast.sources.tables import small_table, write_table
 from shelfcast.workspace import concurrently, output_folder
 
 log = logging.getLogger(__name__)
 
+# Spark's error conditions for an input that is missing, damaged or of an unknown type.
+_UNREADABLE = re.compile(
+    r"\[(PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|PARQUET_TYPE_).*"
+)
 _PROFILE_SCHEMA = (
     "table_name string, column_name string, position int, data_kind string, stored_type string, "
     "row_count bigint, column_count int, null_count bigint, mean double, std double, "
@@ -64,14 +80,16 @@ class TableProfile:
 
 
 def profile_file(spark: SparkSession, name: str, path: str) -> TableProfile:
-    """Profile one Parquet input. It is read in full here, since damage may lie anywhere in it."""
+    """Profile one Parquet input. Its first scan reads it in full, since damage may lie anywhere in it."""
     try:
-        table = spark.read.parquet(path)
-        columns = sorted(describe_columns(table).collect(), key=lambda column: column.position)
-        profile = TableProfile(name, columns, first_rows(table).collect())
+        table = read_parquet(spark, path)
+        moments = column_moments(table)
+        measured = small_table(spark, map(Row.asDict, moments.collect()), moments.schema.toDDL())
     except (PySparkException, Py4JJavaError) as error:
-        reason = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
-        profile = TableProfile(name, error=reason or type(error).__name__)
+        profile = TableProfile(name, error=_why_unreadable(error))
+    else:
+        columns = sorted(with_quartiles(measured, table).collect(), key=lambda column: column.position)
+        profile = TableProfile(name, columns, first_stored_rows(table).collect())
     log.log(logging.WARNING if profile.error else logging.INFO, "%s", profile)
     return profile
 
@@ -81,8 +99,22 @@ def profile_files(spark: SparkSession, paths: Sequence[str | tuple[str, str]]) -
 
     An entry is a ``(name, path)``, or just a path, which is then named after its file.
     """
-    named = [(PurePosixPath(path).stem, path) if isinstance(path, str) else path for path in paths]
-    return concurrently(spark, lambda entry: profile_file(spark, *entry), named)
+    return concurrently(spark, lambda entry: profile_file(spark, *entry), _named(paths))
+
+
+def preview_files(
+    spark: SparkSession, paths: Sequence[str | tuple[str, str]]
+) -> tuple[DataFrame, dict[str, str]]:
+    """The first rows of any Parquet inputs as typed cells, and why each unreadable input is left out."""
+    previews, unreadable = [small_table(spark, [], f"table_name string, {CELLS}")], {}
+    for name, path in _named(paths):
+        try:
+            cells = typed_cells(read_parquet(spark, path)).select(F.lit(name).alias("table_name"), "*")
+            previews.append(spark.createDataFrame(cells.toArrow(), cells.schema))
+        except (PySparkException, Py4JJavaError) as error:
+            unreadable[name] = _why_unreadable(error)
+            log.warning("%s is unreadable: %s", name, unreadable[name])
+    return reduce(DataFrame.union, previews), unreadable
 
 
 def tabulate_profiles(spark: SparkSession, profiles: Sequence[TableProfile]) -> DataFrame:
@@ -100,17 +132,30 @@ def profile_tables(
     named = [(table, table_path(data, table)) for table in FORECAST_INPUTS]
     profiles = profile_files(spark, [*named, *also])
     previews = [profile.overview() for profile in profiles]
-    (output_folder(spark, data, output, "profile") / "previews.json").write_json(previews)
+    (output_folder(spark, data, output, "profile") / "previews.json").replace_json(previews)
     return tabulate_profiles(spark, profiles)
 
 
+def input_previews(
+    spark: SparkSession, data: Location, output: str | None = None, also: Sequence[str] = ()
+) -> DataFrame:
+    """The first five stored rows of the forecast's inputs, and of paths in ``also``, as typed cells.
+
+    Inputs that cannot be read are listed in ``<output>/report.json``.
+    """
+    folder = output_folder(spark, data, output, "previews")
+    cells, unreadable = preview_files(spark, [*((t, table_path(data, t)) for t in FORECAST_INPUTS), *also])
+    store_report(folder, unreadable=unreadable)
+    return cells
+
+
 def profile_text_columns(
     spark: SparkSession,
     data: Location,
     tables: Sequence[str] = ("stores", "products", "transaction_feed"),
 ) -> DataFrame:
     """Each text column's number of values, of distinct values, and its most frequent value."""
-    return describe_text({table: spark.read.parquet(table_path(data, table)) for table in tables})
+    return describe_text({table: read_as_stored(spark, data, table) for table in tables})
 
 
 def approx_input_profile(spark: SparkSession, data: Location) -> DataFrame:
@@ -130,3 +175,14 @@ def approx_active_counts(
 def approx_product_quantiles(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
     """Each product's estimated typical and high weekly demand per store, as stock targets."""
     return product_quantiles(read_series(spark, data, season))
+
+
+def _named(paths: Sequence[str | tuple[str, str]]) -> list[tuple[str, str]]:
+    return [(PurePosixPath(path).stem, path) if isinstance(path, str) else path for path in paths]
+
+
+def _why_unreadable(error: Exception) -> str:
+    """What is wrong with an input. A failure of anything else, such as the cluster, is raised again."""
+    if reason := _UNREADABLE.search(str(error)):
+        return reason[0]
+    raise error

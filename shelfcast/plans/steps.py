@@ -5,6 +5,7 @@ Each job stops after one operator that the forecasts use, and shows what it made
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +23,19 @@ from shelfcast.operators import features, panel
 from shelfcast.operators.forecasts import combine_forecasts, pair_mean_forecast
 from shelfcast.operators.history import with_history
 from shelfcast.operators.joins import attach_register
-from shelfcast.operators.profiling import column_moments
+from shelfcast.operators.profiling import column_moments, describe_schema, null_counts, with_quartiles
 from shelfcast.plans.common import read_history_lines, read_panel
 from shelfcast.plans.forecast import PREVIEW_ROWS
 from shelfcast.plans.planning import cold_start_forecast
-from shelfcast.plans.profiling import profile_tables
 from shelfcast.plans.validation import feature_importance
 from shelfcast.sources.forecast_csv import delivery_order, read_forecast_csv, write_forecast_csv
 from shelfcast.sources.inputs import (
     FORECAST_INPUTS,
     Location,
+    read_as_stored,
     read_register,
     read_sale_lines,
     read_table,
-    table_path,
 )
 from shelfcast.workspace import output_folder
 
@@ -225,25 +225,37 @@ def weekly_rmse(spark: SparkSession, data: Location, season: Season = Season())
 
 def input_shapes(spark: SparkSession, data: Location) -> DataFrame:
     """Each input's number of rows and columns."""
-    return _input_columns(spark, data).select("table_name", "row_count", "column_count").distinct()
+
+    def shape(table: DataFrame) -> DataFrame:
+        return table.agg(F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count"))
+
+    return _per_input(spark, data, shape)
 
 
 def input_schemas(spark: SparkSession, data: Location) -> DataFrame:
-    """Each input column's position and stored type, and whether it really has missing values."""
-    has_nulls = (F.col("null_count") > 0).alias("has_nulls")
-    described = _input_columns(spark, data)
-    return described.select("table_name", "column_name", "position", "stored_type", has_nulls)
+    """Each input column's position and stored type, and the number of rows that are stored so."""
+
+    def schema(table: DataFrame) -> DataFrame:
+        names = ("column_name", "position", "stored_type")
+        entries = [F.struct(*[F.lit(entry[n]).alias(n) for n in names]) for entry in describe_schema(table)]
+        return table.agg(F.count("*").alias("row_count")).select(F.inline(F.array(*entries)), "row_count")
+
+    return _per_input(spark, data, schema)
 
 
 def input_nulls(spark: SparkSession, data: Location) -> DataFrame:
     """Each input column's number of missing values."""
-    return _input_columns(spark, data).select("table_name", "column_name", "null_count")
+    return _per_input(spark, data, null_counts)
 
 
 def input_statistics(spark: SparkSession, data: Location) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the inputs' measurable columns."""
-    measured = profile_tables(spark, data).where(F.col("data_kind").isin("integer", "float", "timestamp"))
-    return measured.select(
+
+    def statistics(table: DataFrame) -> DataFrame:
+        measurable = F.col("data_kind").isin("integer", "float", "timestamp")
+        return with_quartiles(column_moments(table).where(measurable), table)
+
+    return _per_input(spark, data, statistics).select(
         "table_name",
         "column_name",
         (F.col("row_count") - F.col("null_count")).alias("value_count"),
@@ -256,9 +268,10 @@ def _means_against_actuals(spark: SparkSession, data: Location, season: Season)
     return actuals.join(pair_means(spark, data, season), list(PAIR))
 
 
-def _input_columns(spark: SparkSession, data: Location) -> DataFrame:
+def _per_input(spark: SparkSession, data: Location, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The descriptions of all inputs under their ``table_name``. An unreadable one fails the job."""
     described = [
-        column_moments(spark.read.parquet(table_path(data, table))).withColumn("table_name", F.lit(table))
+        describe(read_as_stored(spark, data, table)).select(F.lit(table).alias("table_name"), "*")
         for table in FORECAST_INPUTS
     ]
     return reduce(DataFrame.unionByName, described)

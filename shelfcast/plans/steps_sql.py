@@ -103,10 +103,7 @@ WEEKLY_RMSE = statement("""
 
 INPUT_SHAPES = f"SELECT DISTINCT table_name, row_count, column_count FROM ({PROFILE_TABLES})"
 
-INPUT_SCHEMAS = f"""
-    SELECT table_name, column_name, position, stored_type, null_count > 0 AS has_nulls
-    FROM ({PROFILE_TABLES})
-"""
+INPUT_SCHEMAS = f"SELECT table_name, column_name, position, stored_type, row_count FROM ({PROFILE_TABLES})"
 
 INPUT_NULLS = f"SELECT table_name, column_name, null_count FROM ({PROFILE_TABLES})"
 

@@ -79,7 +79,7 @@ class Folder:
     def seal(self, record: dict | None = None) -> None:
         """Mark the folder as complete in one atomic step, and keep ``record`` with it."""
         draft = self / f"_sealing-{uuid.uuid4().hex}"
-        draft.write_json(record or {})
+        draft.write_file(json.dumps(record or {}))
         if not self._file_system.rename(draft._location, (self / _SEAL)._location):
             raise StoredDataError(f"could not seal {self.path}; is another job writing to it?")
 
@@ -95,9 +95,10 @@ class Folder:
         with closing(self._file_system.open(self._location)) as source:
             return bytes(source.readAllBytes())
 
-    def write_json(self, content: dict | list) -> None:
-        """Write a small JSON file at this path; values that JSON lacks, such as dates, become text."""
-        self.write_file(json.dumps(content, indent=2, ensure_ascii=False, default=str))
+    def replace_json(self, content: dict | list) -> None:
+        """Write a small JSON file in place of an earlier one; values such as dates become text."""
+        self.require_replaceable()
+        self.replace_file(json.dumps(content, indent=2, ensure_ascii=False, default=str))
 
     def write_file(self, content: str | bytes, followed_by: Iterable[Folder] = ()) -> None:
         """Write a file at this path: ``content``, then the bytes of other files, streamed."""

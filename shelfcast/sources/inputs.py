@@ -53,21 +53,31 @@ def input_paths(spark: SparkSession, data: Location) -> list[Folder]:
     return [home / name for name in home.names() if name.endswith(".parquet")]
 
 
-def read_table(
-    spark: SparkSession, data: Location, table: str, required: Iterable[str] | None = None
-) -> DataFrame:
-    """A table in its declared types. ``required`` defaults to all of its declared columns."""
+def read_as_stored(spark: SparkSession, data: Location, table: str) -> DataFrame:
     path = table_path(data, table)
     try:
-        stored = read_parquet(spark, path)
+        return read_parquet(spark, path)
     except AnalysisException as error:
         raise InputError(f"cannot read table {table} at {path}: {error.getMessage()}") from error
+
+
+def read_table(
+    spark: SparkSession, data: Location, table: str, required: Iterable[str] | None = None
+) -> DataFrame:
+    """A table in its declared types. ``required`` defaults to all of its declared columns."""
+    stored, path = read_as_stored(spark, data, table), table_path(data, table)
     missing = [name for name in required or TABLES[table] if name not in stored.columns]
     if missing:
         raise InputError(f"table {table} at {path} lacks column(s) {', '.join(missing)}")
     return _conform(stored, table)
 
 
+def input_sizes(spark: SparkSession, data: Location) -> dict[str, dict[str, int]]:
+    """The numbers of ``rows`` and of stored ``columns`` of the forecast's inputs. No column is read."""
+    tables = {name: read_as_stored(spark, data, name) for name in FORECAST_INPUTS}
+    return {name: {"rows": table.count(), "columns": len(table.columns)} for name, table in tables.items()}
+
+
 def read_sale_lines(spark: SparkSession, data: Location, *extra: str) -> DataFrame:
     """Sale lines as ``pdv, produto, transaction_date, quantity`` and any ``extra`` columns.
 

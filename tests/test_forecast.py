@@ -18,17 +18,19 @@ from shelfcast.models.forest import Forest
 from shelfcast.models.registry import ModelRegistry
 from shelfcast.models.training import Layout
 from shelfcast.plans import serving
-from shelfcast.plans.forecast import quick_forecast, run_forecast
+from shelfcast.plans.forecast import forecast_run_report, quick_forecast, run_forecast
 from shelfcast.plans.staged import STAGES, StagedRun
 from shelfcast.plans.steps_sql import BASELINE_FORECAST
 from shelfcast.plans.training_data_sql import TRAINING_SPLIT_SIZES
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.forecast_csv import read_forecast_csv
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.workspace import scratch_path
 from tests.samples import WORKED_EXAMPLE
-from tests.support import assert_same, fail_once, run_sql, spearman, tuples, write_tables
+from tests.support import assert_same, fail_once, rows_of, run_sql, spearman, tuples, write_tables
 
 KEY = ["week", "pdv", "produto"]
+LARGEST_LABEL = "SELECT max(quantidade) FROM features WHERE split = 'train' AND drop_reason IS NULL"
 
 
 def test_presets():
@@ -46,7 +48,7 @@ def test_a_full_size_forecast_is_delivered_and_reported(spark, small, folder, pr
     assert run.model.forest.tree_count == preset.forest.trees
 
     both = run.forecast.toPandas().merge(baseline.to_pandas(), on=KEY, suffixes=("", "_mean"))
-    assert both.quantidade.min() >= 0
+    assert 0 <= both.quantidade.min() and both.quantidade.max() <= rows_of(LARGEST_LABEL, small).iat[0, 0]
     assert spearman(both.quantidade, both.quantidade_mean) > 0.5
 
     report = run.report
@@ -62,6 +64,23 @@ def test_a_full_size_forecast_is_delivered_and_reported(spark, small, folder, pr
         assert report.validation.mae < report.validation.baseline_mae
 
 
+def test_the_stored_report_runs_from_input_sizes_to_delivered_totals(spark, planted, folder, tiny_preset):
+    forecast_run_report(spark, planted, folder.path, Season(horizon=1), tiny_preset, "week")
+    (report,) = tuples(forecast_run_report(spark, planted, folder.path, preset=tiny_preset))
+    delivered = read_forecast_csv(folder, ("semana", *KEY[1:], "quantidade")).toPandas()
+    assert report[:12] == (5200, 6, 10, 4, 10, 5, 5200, 1, 52, 4000, 1200, 11) and 0 < report[12] <= report[13]
+    assert report[14:] == ("semana;pdv;produto;quantidade", 500, delivered.quantidade.sum())
+
+
+def test_a_forecast_job_takes_either_header_and_frees_its_scratch_tables(spark, worked, folder):
+    scratch = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    forecast = quick_forecast(spark, worked, folder.path, single_file=True, week_name="semana")
+    header, *lines = Path(folder.path).read_text().splitlines()
+    assert header == "semana;pdv;produto;quantidade" and len(lines) == forecast.count()
+    assert {new.name[:-13] for new in set(scratch.iterdir()) - before} == {"forecast", "slices"}
+
+
 def test_a_repeated_store_is_refused(spark, tmp_path):
     tables = WORKED_EXAMPLE | {"stores": [*WORKED_EXAMPLE["stores"], (10, "on", "bar", "west")]}
     with pytest.raises(InputError, match="table stores has 2 rows for id 10"):
@@ -157,6 +176,18 @@ def test_a_saved_model_predicts_the_same_without_the_sales(spark, awkward, saved
     assert_same(rescored.drop("prediction"), compared.select(*KEY, "quantidade"))
 
 
+def test_a_trained_model_is_described(spark, planted, tiny_preset):
+    ((*sizes, nodes),) = tuples(serving.train_model(spark, planted, preset=tiny_preset))
+    assert sizes == ["quick", 11, 4000, 3] and 3 < nodes <= 3 * 63
+
+
+def test_retraining_gives_two_versions_of_which_the_better_is_current(spark, planted, tiny_preset):
+    first, second = sorted(serving.forest_retraining(spark, planted, preset=tiny_preset).collect())
+    assert (first[:4], second[:4]) == ((1, 40, 4000, 600), (2, 46, 4600, 600))
+    assert second.is_current == (second.mae < first.mae) != first.is_current
+    assert first.mae < first.baseline_mae and second.mae < second.baseline_mae
+
+
 def test_a_saved_model_is_not_replaced(spark, awkward, saved):
     with pytest.raises(StoredDataError, match="already holds a model"):
         serving.train_model(spark, awkward, saved[0])

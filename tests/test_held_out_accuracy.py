@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import replace
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from shelfcast.config import ForestSettings
+from shelfcast.config import PRESETS, SIMPLE, ForestSettings, Season
 from shelfcast.models.boosting import BoostingSettings
+from shelfcast.models.dataset import History
 from shelfcast.models.recurrent import NetworkSettings
-from shelfcast.plans import alternatives, validation
+from shelfcast.plans import alternatives, steps, validation
 from shelfcast.plans.common_sql import statement
 from shelfcast.plans.external_sql import HOLIDAY_WEATHER_FEATURES, PROMOTION_FEATURES
-from shelfcast.plans.training_data_sql import SIMPLE_TRAINING_SET
+from shelfcast.plans.training_data_sql import ADVANCED_TRAINING_SET, SIMPLE_TRAINING_SET
 from shelfcast.sources.schemas import TABLES
 from tests.support import assert_same, rows_of, run_sql, spearman, tuples, write_tables
 
@@ -43,25 +48,76 @@ def with_later_sales_changed(data: str, after_week: int, tmp_path) -> dict[str,
     return paths | {"store_transactions": str(tmp_path / "changed.parquet")}
 
 
-def test_forest_predictions(spark, medium, tiny_preset):
-    scored = validation.forest_holdout_predictions(spark, medium, preset=tiny_preset)
-    assert_beats_the_mean(scored.toPandas(), medium)
+def assert_reported(scored: pd.DataFrame, folder, prefix: str = "") -> None:
+    errors, report = scored[f"{prefix}prediction"] - scored.quantidade, report_in(folder)
+    stored = report[f"{prefix}errors"]
+    assert (stored["mae"], stored["rmse"]) == approx((errors.abs().mean(), np.sqrt((errors**2).mean())))
+    assert stored["rows"] == len(scored) and report["settings"]["trees"] > 0
+
+
+def report_in(folder) -> dict:
+    return json.loads((folder / "report.json").read_bytes())
 
 
-def test_features_are_ranked_by_importance_then_name(spark, planted, tiny_preset):
-    ranked = validation.feature_importance(spark, planted, preset=tiny_preset).toPandas()
+def test_forest_predictions(spark, medium, folder, tiny_preset):
+    scored = validation.forest_holdout_predictions(spark, medium, folder.path, preset=tiny_preset).toPandas()
+    assert_beats_the_mean(scored, medium)
+    assert_reported(scored, folder)
+
+
+def test_the_main_forests_features_are_ranked_by_importance_then_name(spark, small):
+    ranked = validation.feature_importance(spark, small).toPandas()
     ordered = ranked.sort_values(["importance", "feature"], ascending=[False, True])
-    assert list(ordered.importance_rank) == list(range(1, 12))
-    assert list(ordered.in_top_ten) == [True] * 10 + [False]
+    assert sorted(ordered.feature) == sorted(SIMPLE.features)
+    assert list(ordered.importance_rank) == list(range(1, 18))
+    assert list(ordered.in_top_ten) == [True] * 10 + [False] * 7
+    assert ordered.importance.min() >= 0 and ordered.importance.sum() == approx(1)
+    assert ordered.importance[ordered.feature.str.match("pdv_|prod_")].sum() > 0.5
+
+
+def test_the_leading_features(spark, planted):
+    leading = tuples(steps.leading_features(spark, planted), "importance_rank", "feature", "importance")
+    assert [rank for rank, _, _ in leading] == list(range(1, 11)) and leading[0][1] == "pdv_prod_interaction"
+
 
+def test_raw_predictions_cover_the_grid_and_stay_within_the_training_labels(spark, awkward):
+    scored = steps.horizon_predictions(spark, awkward)
+    assert scored.columns == [*KEY, "prediction"]
+    learned = run_sql(SIMPLE_TRAINING_SET, awkward).to_pandas().query("split == 'train'").quantidade
+    within = scored.where(scored.prediction.between(float(learned.min()), float(learned.max())))
+    assert_same(within.select(KEY), run_sql(statement("SELECT week, pdv, produto FROM baseline"), awkward))
 
-def test_presets_compared_without_leaks(spark, planted):
-    report = validation.leak_free_comparison(spark, planted, forest=ForestSettings(trees=2, max_depth=5))
+
+def test_presets_are_compared_on_their_own_training_sets(spark, small, monkeypatch):
+    monkeypatch.setattr(validation, "PRESETS", [replace(preset, forest=SMALL_FOREST) for preset in PRESETS])
+    report = validation.preset_comparison(spark, small).where("mae <= rmse AND mae < baseline_mae")
+    sets = [("advanced", 21, ADVANCED_TRAINING_SET), ("quick", 11, SIMPLE_TRAINING_SET), ("simple", 17, SIMPLE_TRAINING_SET)]
+    for found, (name, features, training_set) in zip(tuples(report), sets, strict=True):
+        (_, train), (_, later) = run_sql(training_set, small).to_pandas().groupby("split").quantidade
+        misses = later - train.mean()
+        assert found[:4] == (name, features, len(train), len(later))
+        assert found[4:6] == approx((misses.abs().mean(), np.sqrt((misses**2).mean())))
+
+
+def test_presets_compared_without_leaks_share_their_rows_on_sparse_series(spark, small):
+    report = validation.leak_free_comparison(spark, small, forest=ForestSettings(trees=2, max_depth=4))
+    sizes = tuple(run_sql(ADVANCED_TRAINING_SET, small).to_pandas().groupby("split").size())
     assert tuples(report.where("mae <= rmse AND mae < baseline_mae"), *report.columns[:4]) == [
-        ("advanced", 21, 3600, 1200),
-        ("quick", 11, 4000, 1200),
-        ("simple", 17, 4000, 1200),
+        ("advanced", 21, *sizes),
+        ("quick", 11, *sizes),
+        ("simple", 17, *sizes),
     ]
+    assert sum(sizes) < run_sql(SIMPLE_TRAINING_SET, small).num_rows
+
+
+@pytest.mark.parametrize("week", [30, 45])
+def test_leak_free_features_do_not_follow_their_rows_label(spark, small, tmp_path, week):
+    before, after = (
+        History.read(spark, data, Season()).leak_free_examples().after(week - 1, weeks=1)
+        for data in (small, with_later_sales_changed(small, week - 1, tmp_path))
+    )
+    assert_same(after.drop("quantidade"), before.drop("quantidade"))
+    assert tuples(after, "quantidade") != tuples(before, "quantidade")
 
 
 def test_rolling_folds(spark, planted, tiny_preset):
@@ -84,8 +140,10 @@ def test_tied_candidates_go_to_the_simplest(spark, planted):
     assert tuples(found.where("is_best"), "max_depth", "min_leaf_rows") == [(2, 6000)]
 
 
-def test_boosted_trees(spark, medium):
-    assert_beats_the_mean(alternatives.boosted_trees_holdout(spark, medium).toPandas(), medium)
+def test_boosted_trees(spark, medium, folder):
+    scored = alternatives.boosted_trees_holdout(spark, medium, folder.path).toPandas()
+    assert_beats_the_mean(scored, medium)
+    assert_reported(scored, folder)
 
 
 def test_ensemble(spark, medium):
@@ -97,10 +155,11 @@ def test_ensemble(spark, medium):
     assert scored.prediction.to_numpy() == approx(scored.filter(like="_prediction").to_numpy() @ weights)
 
 
-def test_promotions_raise_the_extended_models_prediction(spark, medium):
-    scored = alternatives.external_features_holdout(spark, medium).toPandas()
-    for prediction in ("base_prediction", "extended_prediction"):
-        assert_beats_the_mean(scored, medium, prediction)
+def test_promotions_raise_the_extended_models_prediction(spark, medium, folder):
+    scored = alternatives.external_features_holdout(spark, medium, folder.path).toPandas()
+    for model in ("base_", "extended_"):
+        assert_beats_the_mean(scored, medium, f"{model}prediction")
+        assert_reported(scored, folder, model)
     for features in (PROMOTION_FEATURES, HOLIDAY_WEATHER_FEATURES):
         assert len(scored.merge(run_sql(features, medium).to_pandas())) == len(scored)
     promoted = scored[scored.promo_days == 7]
@@ -144,6 +203,22 @@ def test_the_network_copes_with_awkward_series(spark, awkward):
     assert np.isfinite(predictions).all() and predictions.min() >= 0
 
 
+def test_the_network_tells_all_categories_apart_and_learns_from_the_last_weeks(spark, tmp_path, folder):
+    def forecast(last_quantity: float) -> pd.DataFrame:
+        # Forty-one stores that differ only in their kind, the last one's being unknown, and a late starter.
+        lines = [(store, 1, date.fromisocalendar(2022, week, 3), None, 5) for store in range(41) for week in (30, 46)]
+        lines += [(99, 2, "2022-12-07", None, 1), (99, 2, "2022-12-28", None, last_quantity)]
+        stores = [(store, "on", f"kind {store}" if store < 40 else None) for store in range(41)]
+        data = write_tables(tmp_path / str(last_quantity), store_transactions=lines, stores=stores)
+        network = NetworkSettings(epochs=1, passes=2)
+        return alternatives.recurrent_network_forecast(spark, data, folder.path, network=network).toPandas()
+
+    usual, extreme = (forecast(last).query("week == 1 and produto == '1'").sort_values("pdv") for last in (1, 1e30))
+    assert usual.prediction.nunique() == 41 and np.isfinite(extreme.prediction).all()
+    assert (usual.prediction.to_numpy() != extreme.prediction.to_numpy()).all()
+    assert report_in(folder)["errors"]["rows"] == 5 * 41
+
+
 def test_intervals_are_calibrated_and_sharper_than_a_fixed_one(spark, medium):
     rows = alternatives.forecast_intervals(spark, medium).toPandas()
     actual = rows.quantidade

@@ -1,18 +1,21 @@
-"""Jobs replace their own earlier output, and nothing else."""
+"""What jobs store, and that they replace their own earlier output and nothing else."""
 
 from __future__ import annotations
 
 import shutil
-from pathlib import Path
 
 import pytest
 
 from shelfcast.errors import SettingsError, StoredDataError
 from shelfcast.plans.baselines import baseline_forecast_export
 from shelfcast.plans.forecast import quick_forecast
+from shelfcast.plans.planning import replenishment_suggestions
+from shelfcast.plans.quality import transaction_checks
 from shelfcast.plans.weekly import weekly_sales
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import FORECAST_INPUTS
+from tests.samples import WORKED_EXAMPLE
+from tests.support import assert_same, tuples, write_tables
 
 
 @pytest.fixture
@@ -53,3 +56,19 @@ def test_a_stopped_single_file_write_leaves_the_earlier_delivery_whole(spark, wo
     with pytest.raises(Exception, match="lost-part"):
         folder.replace_file("header", followed_by=[Folder(spark, str(tmp_path / "lost-part"))])
     assert {file: file.read_bytes() for file in tmp_path.iterdir()} == before
+
+
+def test_just_the_real_orders_are_stored(spark, awkward, folder):
+    suggestions = replenishment_suggestions(spark, awkward, folder.path)
+    assert_same(spark.read.parquet(folder.path), suggestions.where("order_qty > 0"))
+    assert 0 < spark.read.parquet(folder.path).count() < suggestions.count()
+
+
+def test_just_the_failing_lines_are_stored_with_their_checks(spark, tmp_path, folder):
+    sound = (2, 100, "2022-05-02", "2022-05-02", 3, 1.0)
+    lines = [sound, (99, *sound[1:4], -0.5, 1.0), (*sound[:5], None)]
+    transaction_checks(spark, write_tables(tmp_path / "data", **WORKED_EXAMPLE | {"store_transactions": lines}), folder.path)
+    assert tuples(spark.read.parquet(folder.path), "pdv", "quantity", "failed_checks") == [
+        ("2", 3, ["missing_revenue"]),
+        ("99", -0.5, ["unlisted_store", "negative_quantity", "fractional_quantity"]),
+    ]

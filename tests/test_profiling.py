@@ -1,13 +1,19 @@
 from __future__ import annotations
 
-from datetime import date
+import json
+import re
+from datetime import date, datetime
 from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from shelfcast.plans.profiling import profile_files, tabulate_profiles
-from tests.support import NAN, tuples
+from shelfcast import workspace
+from shelfcast.errors import InputError
+from shelfcast.plans import steps
+from shelfcast.plans.profiling import input_previews, profile_files, profile_tables, tabulate_profiles
+from tests.support import NAN, final_plan, tuples
 
 
 def test_unreadable_inputs_are_reported_and_the_rest_profiled(spark, worked, tmp_path):
@@ -47,3 +53,47 @@ def test_any_column_type_and_name_can_be_profiled(spark, tmp_path):
         ("tags", "other", 1, None, None, None),
         ("text", "text", 1, None, None, None),
     ]
+
+
+def test_nanoseconds_are_profiled_as_timestamps_and_rounded_down(spark, tmp_path):
+    pq.write_table(pa.table({"at": pa.array([-1, 1_999, None], pa.timestamp("ns"))}), tmp_path / "a b%.parquet")
+    (profile,) = profile_files(spark, [str(tmp_path / "a b%.parquet")])
+    assert [(c.data_kind, c.min_value, c.max_value) for c in profile.columns] == [("timestamp", -1e-6, 1e-6)]
+
+
+def test_a_failure_of_the_scratch_folder_is_not_blamed_on_the_inputs(spark, worked, tmp_path, monkeypatch):
+    (tmp_path / "file").touch()
+    monkeypatch.setattr(workspace, "scratch_path", lambda *_: str(tmp_path / "file" / "scratch"))
+    with pytest.raises(Exception, match="scratch|not a directory"):
+        profile_tables(spark, worked, str(tmp_path / "output"))
+
+
+def test_statistics_fail_rather_than_leave_a_table_out(spark, worked, tmp_path):
+    data = {name: f"{worked}/{name}.parquet" for name in ("stores", "products")}
+    with pytest.raises(InputError, match="store_transactions"):
+        steps.input_statistics(spark, data | {"store_transactions": str(tmp_path / "absent")})
+
+
+@pytest.mark.parametrize("job", [steps.input_shapes, steps.input_schemas])
+def test_shapes_and_schemas_read_no_column(spark, worked, job):
+    assert set(re.findall(r"ReadSchema: (\S+)", final_plan(job(spark, worked)))) == {"struct<>"}
+
+
+def test_previews_follow_the_stored_order(spark, empty, tmp_path, folder, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 512})
+    (tmp_path / "odd").mkdir()
+    moment = datetime(2022, 3, 13, 2, 30, 0, 1)
+    for name, ids in (("b", range(2**53 + 1, 2**53 + 50)), ("a", [9, 9, None])):
+        columns = {"the.id": list(ids), "x": [NAN] * len(ids), "text": [""] * len(ids), "at": [moment] * len(ids)}
+        pq.write_table(pa.table(columns), tmp_path / "odd" / name, row_group_size=1)
+    cells = input_previews(spark, empty, folder.path, [str(tmp_path / "odd"), str(tmp_path / "absent")])
+    assert tuples(cells.where("position = 1"), "row_no", "integer_value") == list(
+        enumerate([9, 9, None, 2**53 + 1, 2**53 + 2], start=1)
+    )
+    assert [tuple(row.values()) for row in cells.where("row_no = 3").orderBy("position").toArrow().to_pylist()] == [
+        ("odd", 3, "the.id", 1, None, None, None, None),
+        ("odd", 3, "x", 2, None, None, None, None),
+        ("odd", 3, "text", 3, None, None, "", None),
+        ("odd", 3, "at", 4, None, None, None, moment),
+    ]
+    assert cells.count() == 20 and list(json.loads((folder / "report.json").read_bytes())["unreadable"]) == ["absent"]

@@ -212,3 +212,12 @@ def test_streamed_scores_equal_the_saved_models_forecast(spark, small, tmp_path,
     frame = scores.toPandas()
     assert frame.forecast_qty.notna().all() and not frame.known_pair.all()
     assert spearman(frame.forecast_qty, frame.actual_qty) > 0.4
+
+
+def test_the_scoring_stream_trains_its_model_once(spark, awkward, folder, monkeypatch):
+    scores = monitoring.stream_model_scoring(spark, awkward, folder.path).toArrow()
+    sold = "SELECT week, pdv, produto, quantidade AS actual_qty FROM actuals"
+    assert_same(scores.select(range(4)), run_sql(statement(sold), awkward))
+    assert min(scores["forecast_qty"].to_pylist()) >= 0
+    monkeypatch.delattr(monitoring, "train_and_save")
+    assert_same(monitoring.stream_model_scoring(spark, awkward, folder.path), scores)
