@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -24,11 +23,6 @@ from tests.support import assert_same, tuples
 CLASSIFIERS = pytest.mark.parametrize(("score", "column"), [(score_toxicity, "toxic"), (score_quality, "quality")])
 
 
-@pytest.fixture(scope="module")
-def large(medium):
-    return str(Path(medium).with_name("sf0.1"))
-
-
 def held_out_rows(scored, data: str):
     return scored.where("held_out").join(jobs.read(scored.sparkSession, data, "labels"), "doc_id").toPandas()
 
@@ -63,7 +57,7 @@ def test_word_order_can_decide_and_whole_texts_count(spark):
     rows = [(i, f"{prose(i, 20)} {'you x{} clod' if i % 2 else 'clod x{} you'}".format(i)) for i in range(400)]
     model = ToxicityModel.fit(documents(spark, rows), labels(spark, "toxic", [(i, i % 2) for i in range(400)]))
     unseen = documents(spark, [(1, f"{prose(999, 150_000)} You utter clod"), (2, "clod near you")])
-    assert tuples(unseen.select("doc_id", model.score(spark) >= 0.5)) == [(1, True), (2, False)]
+    assert tuples(unseen.select("doc_id", (model.score(spark) >= 0.5).alias("toxic"))) == [(1, True), (2, False)]
     assert 0 < len(model.weights) < 10
 
 
@@ -78,7 +72,9 @@ def test_quality_is_accurate_and_calibrated(spark, large):
 def test_the_views_teach_each_other(spark, large):
     described, known = materialize(describe(jobs.read(spark, large)), "views"), jobs.read(spark, large, "labels")
     alone, taught = (QualityModel.fit(described, known, CoTrainingSettings(120, rounds)) for rounds in (0, 3))
-    assert set(alone.received.values()) == {0} and min(taught.received.values()) > 1_000
+    assert set(alone.received.values()) == {0} and taught.received["metadata"] > 1_000
+    # The weaker view needs more labels before it is sure enough to teach.
+    assert min(QualityModel.fit(described, known, CoTrainingSettings(rounds=1)).received.values()) > 1_000
     before, after = (held_out_rows(model.score(described), large) for model in (alone, taught))
     errors = [((rows.metadata_score >= 0.5) != rows.quality).sum() for rows in (before, after)]
     assert errors[1] < errors[0] and (after.predicted == after.quality).mean() > 0.95

@@ -38,14 +38,14 @@ def test_each_planted_document_goes_and_all_others_are_encoded(spark, tables):
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [
-        ("toxicity", [(None, "clod"), (4, "clod!")]),
+        ("toxicity", [(None, "clod"), (4, "clod!"), *TOXIC]),
         ("exact_dedup", [(0, None), (1, ""), (None, None), (3, "a"), (None, ITEM)]),
         ("simhash_near_dedup", [(1, ""), ODD_ROWS[2], (None, None), (3, "a"), (None, ITEM)]),
         ("benchmark_decontamination", [(None, ITEM), (4, ITEM)]),
     ],
 )
 def test_a_filter_judges_odd_rows_one_by_one_and_keeps_all_columns(spark, tables, name, dropped):
-    rows = [*ODD_ROWS, (None, "clod"), (4, "clod!"), (None, ITEM), (4, ITEM)]
+    rows = [*ODD_ROWS, *TOXIC, *CLEAN, (None, "clod"), (4, "clod!"), (None, ITEM), (4, ITEM)]
     docs = documents(spark, rows)
     kept = dict(corpus_pipeline.STAGES)[name](spark, docs, tables)
     for row in dropped:
