@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
 from typing import get_args, get_origin, get_type_hints
 
@@ -24,13 +24,18 @@ from shelfcast.workspace import output_folder
 _PRESETS = {preset.name: preset for preset in PRESETS}
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    options = build_parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] | None = None,
+    tables: Iterable[str] = tuple(TABLES),
+) -> int:
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
         arguments = _job_arguments(options)
-        paths = {table: table_path(options.data, table) for table in TABLES if options.data}
+        paths = {table: table_path(options.data, table) for table in tables if options.data}
         paths |= dict(options.table)
         spark = spark or build_session(f"shelfcast {options.job.__name__}")
         saved = options.save and output_folder(spark, paths, options.save, "result")
@@ -44,10 +49,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfcast", description="Weekly retail demand forecasting.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfcast", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -61,6 +61,16 @@ MOVING_AVERAGES = {rows: f"{LABEL}_ma_{rows}" for rows in (2, 4, 8)}
 HISTORY = (*LAGS.values(), *MOVING_AVERAGES.values())
 CODES = tuple(encoded(attribute) for entity in ENTITIES for attribute in entity.attributes)
 INTERACTION = "pdv_prod_interaction"
+_STATISTICS = ("mean", "std", "min", "max", "count")
 # The features that depend only on the pair, and are fitted to a whole panel.
-FITTED = (*statistics("mean", "std", "min", "max", "count"), *CODES, INTERACTION)
+FITTED = (*statistics(*_STATISTICS), *CODES, INTERACTION)
 ALL_FEATURES = (*CALENDAR, *HISTORY, *FITTED)
+FEATURE_GROUPS = {
+    "calendar": CALENDAR,
+    "history": HISTORY,
+    **{
+        entity.name: (*map(entity.statistic, _STATISTICS), *map(encoded, entity.attributes))
+        for entity in ENTITIES
+    },
+    "interaction": (INTERACTION,),
+}

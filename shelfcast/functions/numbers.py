@@ -28,9 +28,9 @@ def whole_units(value: Column | str) -> Column:
     return F.floor(non_negative(value))
 
 
-def denoise(value: Column) -> Column:
+def denoise(value: Column, noise: float = NOISE) -> Column:
     """Replace floating-point residue around zero with an exact 0."""
-    return F.when(F.abs(value) < NOISE, 0.0).otherwise(value)
+    return F.when(F.abs(value) < noise, 0.0).otherwise(value)
 
 
 def exact_integer(value: Column) -> Column:

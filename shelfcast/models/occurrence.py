@@ -34,14 +34,15 @@ def predict_occurrence(panel: DataFrame, season: Season) -> DataFrame:
         F.min("week").alias("first_week"),
     )
     pairs = materialize(per_pair, "selling-weeks")
-    predicted = _with_probability(
+    predicted = with_probability(
         _describe(pairs, season.split_week), _outcomes(pairs, season.split_week - lead, lead)
     )
     weeks = predicted.withColumn("week", each_week(season.split_week + 1, season.last_week))
     return weeks.select(*PANEL_KEY, has_bit("selling", "week").alias("sold"), "probability")
 
 
-def _with_probability(pairs: DataFrame, outcomes: DataFrame) -> DataFrame:
+def with_probability(pairs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add the ``probability`` that is learned from features with a ``label`` and its number of ``weeks``."""
     with cached(outcomes) as train:
         weeks, sales = train.agg(total("weeks"), total(F.col("weeks") * F.col("label"))).first()
         if sales in (0, weeks):

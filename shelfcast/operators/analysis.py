@@ -156,3 +156,26 @@ def _every_week(weekly: DataFrame, key: str, last_week: int) -> DataFrame:
             F.try_element_at("sold", "week").isNotNull().alias("active"),
         )
     )
+
+
+def price_elasticities(lines: DataFrame, least_movement: float = 0.001) -> DataFrame:
+    """Per product, the slope of log weekly units on the log price paid, with a fixed effect per store.
+
+    The slope is null where the price has hardly moved, and its standard error where no degree of
+    freedom is left.
+    """
+    paid = identified(lines).where((F.col("quantity") > 0) & (F.col("revenue") > 0))
+    points = sum_units(paid, ["week", *PAIR], F.sum("revenue").alias("revenue"))
+    x, y = F.ln(F.col("revenue") / F.col(LABEL)), F.ln(LABEL)
+    moments = {"xx": F.var_pop(x), "xy": F.covar_pop(x, y), "yy": F.var_pop(y)}
+    pairs = points.groupBy(*PAIR).agg(
+        F.count("*").alias("point_count"), *[(F.count("*") * mean).alias(name) for name, mean in moments.items()]
+    )
+    products = pairs.groupBy("produto").agg(
+        F.count("*").alias("store_count"), *[F.sum(name).alias(name) for name in ("point_count", *moments)]
+    )
+    slope = F.when(F.col("xx") >= least_movement, F.try_divide("xy", "xx"))
+    freedom = F.col("point_count") - F.col("store_count") - 1
+    error = F.sqrt(F.try_divide(F.abs(F.col("yy") - slope * F.col("xy")), freedom * F.col("xx")))
+    estimates = [denoise(slope, 1e-5).alias("elasticity"), denoise(error, 1e-5).alias("std_error")]
+    return products.select("produto", "store_count", "point_count", *estimates)

@@ -10,6 +10,7 @@ from shelfcast.config import Season
 from shelfcast.errors import InputError
 from shelfcast.functions.dates import midnight
 from shelfcast.functions.numbers import EXACT_BITS, exact_integer, exact_share, non_negative, total, whole_units
+from shelfcast.functions.series import array_sum, units_in, weekly_map
 from shelfcast.operators.joins import attach, attach_attributes
 from shelfcast.operators.panel import history_lines, identified, pair_totals, sum_units
 from shelfcast.operators.ranking import running_totals
@@ -114,5 +115,41 @@ def suggest_orders(lines: DataFrame, counts: DataFrame, products: DataFrame, sea
     return needs.withColumn("order_qty", packs * F.col("pack_size"))
 
 
+def replay_orders(panel: DataFrame, products: DataFrame, season: Season) -> DataFrame:
+    """Order as ``suggest_orders`` would in each week after the split, from an empty shelf, and sell from it.
+
+    Orders arrive at once, demand that the stock cannot serve is lost, and stock carries over.
+    """
+    series = attach_attributes(panel.groupBy(*PAIR).agg(weekly_map().alias("sold")), products, PRODUCT, "pack_size")
+    weeks, pack = list(range(season.split_week + 1, season.last_week + 1)), F.greatest("pack_size", F.lit(1))
+
+    def outlook(week: Column) -> Column:
+        recent = array_sum(F.transform(F.sequence(week - RECENT_WEEKS, week - 1), lambda w: units_in("sold", w)))
+        target, demand = recent * season.horizon / RECENT_WEEKS, non_negative(units_in("sold", week))
+        return F.struct(target.alias("target"), demand.alias("demand"))
+
+    def advance(shelf: Column, week: Column) -> Column:
+        order = F.ceil(non_negative(week["target"] - shelf["stock"]) / pack) * pack
+        served = F.least(week["demand"], shelf["stock"] + order)
+        closing = shelf["stock"] + order - served
+        added = {
+            "demand_qty": week["demand"],
+            "ordered_qty": order,
+            "served_qty": served,
+            "stockout_weeks": (served < week["demand"]).cast("int"),
+            "held": closing,
+        }
+        return F.struct(*[(shelf[name] + more).alias(name) for name, more in added.items()], closing.alias("stock"))
+
+    totals = "demand_qty double, ordered_qty bigint, served_qty double, stockout_weeks int"
+    empty = F.struct(*[F.lit(0)] * 6).cast(f"struct<{totals}, held double, stock double>")
+    final = F.aggregate(F.transform(F.lit(weeks).cast("array<int>"), outlook), empty, advance)
+    ratios = {
+        "mean_stock": F.try_divide("held", F.lit(len(weeks))),
+        "fill_rate": F.try_divide("served_qty", "demand_qty"),
+    }
+    return series.select(*PAIR, F.inline(F.array(final))).withColumns(ratios).drop("held", "stock")
+
+
 def _is_recent(season: Season) -> Column:
     return F.col("week").between(season.iso_weeks - RECENT_WEEKS + 1, season.iso_weeks)

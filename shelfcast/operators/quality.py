@@ -57,6 +57,21 @@ def count_failures(failing: DataFrame, line_count: int, season: Season) -> DataF
     return per_check.withColumn("failed_share", F.try_divide("failed_lines", F.lit(line_count)))
 
 
+def account_by_day(lines: DataFrame, registers: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Per day of sale, an unknown one included: the lines, their units and times, and how many are listed."""
+    flagged = with_text_ids(lines)
+    for entity, register in registers.items():
+        flagged = attach_register(flagged, register.select(entity.key).distinct(), entity)
+    return flagged.groupBy(F.col("transaction_date").cast("date").alias("sale_day")).agg(
+        F.count("*").alias("line_count"),
+        total("quantity").alias("quantity"),
+        F.min("transaction_date").alias("first_sale"),
+        F.max("transaction_date").alias("last_sale"),
+        F.max("reference_date").alias("last_booked"),
+        F.count_if(F.col(STORE.listed) & F.col(PRODUCT.listed)).alias("listed_lines"),
+    )
+
+
 def find_repeats(lines: DataFrame) -> DataFrame:
     """One row per set of identical lines, with the units that the extra copies add."""
     sets = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

@@ -11,6 +11,7 @@ from shelfcast.operators.analysis import (
     classify_by_revenue,
     distribution_by_store_category,
     fit_product_trends,
+    price_elasticities,
     roll_up_categories,
     seasonal_pattern,
 )
@@ -61,3 +62,8 @@ def top_products_per_store(spark: SparkSession, data: Location, season: Season =
 def sales_gaps(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
     """Runs of four or more weeks without sales, which may be stock-outs or dropped products."""
     return find_gaps(read_series(spark, data, season), season.last_week)
+
+
+def price_elasticity(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
+    """How strongly each product's weekly units follow the price paid, each store compared with itself."""
+    return price_elasticities(read_history_lines(spark, data, season, "revenue"))

@@ -102,3 +102,28 @@ SALES_GAPS = statement("""
     FROM series WHERE quantidade > 0
     WINDOW pair AS (PARTITION BY pdv, produto ORDER BY week) QUALIFY gap_weeks >= 4
 """)
+
+PRICE_ELASTICITY = statement("""
+    WITH points AS (
+        SELECT pdv, produto, ln(sum(quantity)) AS y, ln(sum(revenue) / sum(quantity)) AS x
+        FROM history_lines WHERE pdv IS NOT NULL AND produto IS NOT NULL AND quantity > 0 AND revenue > 0
+        GROUP BY pdv, produto, week
+    ),
+    centred AS (
+        SELECT pdv, produto, x - avg(x) OVER pair AS dx, y - avg(y) OVER pair AS dy
+        FROM points WINDOW pair AS (PARTITION BY pdv, produto)
+    ),
+    slopes AS (
+        SELECT produto, count(DISTINCT pdv) AS store_count, count(*) AS point_count,
+               CASE WHEN sum(dx * dx) >= 0.001 THEN sum(dx * dy) / sum(dx * dx) END AS slope
+        FROM centred GROUP BY produto
+    ),
+    errors AS (
+        SELECT produto, store_count, point_count, slope,
+               sqrt(sum((dy - slope * dx) ** 2) / nullif(point_count - store_count - 1, 0) / sum(dx * dx)) AS error
+        FROM centred JOIN slopes USING (produto) GROUP BY produto, store_count, point_count, slope
+    )
+    SELECT produto, store_count, point_count, if(abs(slope) < 1e-5, 0, slope) AS elasticity,
+           if(error < 1e-5, 0, error) AS std_error
+    FROM errors
+""")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +19,35 @@ from shelfcast.operators.merging import (
     revised_panel_rows,
     touched_feed_totals,
 )
+from shelfcast.operators.quality import account_by_day
 from shelfcast.plans.common import read_panel
 from shelfcast.sources.feed_store import FeedStore
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.inputs import Location, read_feed, read_sale_lines
+from shelfcast.sources.inputs import Location, read_feed, read_registers, read_sale_lines, table_path
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.raw_export import read_export
 from shelfcast.sources.schemas import PANEL_KEY_SCHEMA
+from shelfcast.sources.tables import write_table
 from shelfcast.workspace import cached, materialize, output_folder, release
 
 
+def raw_export_ingest(spark: SparkSession, data: Location, output: str | None = None) -> DataFrame:
+    """Sort a raw export's files into the three input tables, and account for the sale lines by day.
+
+    ``data`` is the export's folder, or names it as table ``export``. ``output`` can then serve as the
+    data of other jobs.
+    """
+    export = {"export": table_path(data, "export") if isinstance(data, Mapping) else data}
+    folder = output_folder(spark, export, output, "inputs")
+    tables = read_export(Folder(spark, export["export"]))
+    for name in tables:
+        (folder / f"{name}.parquet").require_replaceable()
+    for name, table in tables.items():
+        write_table(table, folder / f"{name}.parquet")
+    lines = read_sale_lines(spark, folder.path, "reference_date")
+    return account_by_day(lines, read_registers(spark, folder.path))
+
+
 def load_feed(store: FeedStore, feed: DataFrame) -> None:
     """Validate feed lines, and add those that the store does not have yet."""
     with cached(validate_feed(feed)) as validated:

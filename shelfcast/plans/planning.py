@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PRODUCT, STORE
+from shelfcast.columns import PAIR, PRODUCT, STORE
 from shelfcast.config import Season
-from shelfcast.operators.planning import allocate_top_down, starter_assortments, suggest_orders
+from shelfcast.models.assortment import recommend_products
+from shelfcast.operators.panel import horizon_actuals
+from shelfcast.operators.planning import allocate_top_down, replay_orders, starter_assortments, suggest_orders
+from shelfcast.plans.common import read_series
 from shelfcast.sources.inputs import Location, read_pair_table, read_register, read_sale_lines
 from shelfcast.sources.tables import write_table
 from shelfcast.workspace import materialize, output_folder
@@ -37,3 +40,20 @@ def replenishment_suggestions(
     suggestions = materialize(suggested, "suggestions")
     write_table(suggestions.where(F.col("order_qty") > 0), output_folder(spark, data, output, "orders"))
     return suggestions
+
+
+def replenishment_backtest(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
+    """The suggested orders replayed over the validation weeks: demand served, stock-outs and stock held."""
+    products = read_register(spark, data, PRODUCT, "pack_size")
+    return replay_orders(read_series(spark, data, season), products, season)
+
+
+def assortment_recommendations(
+    spark: SparkSession, data: Location, season: Season = Season(), size: int = 10, prior_stores: float = 100
+) -> DataFrame:
+    """Products that each store does not carry yet, and whether it then sold them in the forecast weeks."""
+    stores = read_register(spark, data, STORE)
+    suggested = recommend_products(read_series(spark, data, season), stores, season.last_week, size, prior_stores)
+    later = horizon_actuals(read_sale_lines(spark, data), season).select(*PAIR, F.lit(True).alias("sold_later"))
+    checked = suggested.join(later.distinct(), list(PAIR), "left").fillna(False)
+    return checked.select("pdv", "suggestion_rank", "produto", "score", "sold_later", "carried_products")

@@ -56,3 +56,25 @@ REPLENISHMENT_SUGGESTIONS = statement("""
     SELECT *, (ceil(greatest(demand_qty - on_hand, 0) / pack_size) * pack_size)::BIGINT AS order_qty
     FROM needs
 """)
+
+REPLENISHMENT_BACKTEST = statement("""
+    WITH RECURSIVE outlook AS (
+        SELECT pdv, produto, w.week, greatest(any_value(pack_size), 1) AS pack,
+               coalesce(sum(quantidade) FILTER (s.week BETWEEN w.week - 8 AND w.week - 1), 0) * 5 / 8 AS target,
+               greatest(sum(quantidade) FILTER (s.week = w.week), 0) AS demand
+        FROM series s LEFT JOIN product_register USING (produto), year_weeks w
+        WHERE w.week > 40 GROUP BY pdv, produto, w.week
+    ),
+    shelf AS (
+        SELECT DISTINCT pdv, produto, 40 AS week, 0::DOUBLE AS demand, 0::DOUBLE AS ordered, 0::DOUBLE AS shelved
+        FROM series
+        UNION ALL
+        SELECT pdv, produto, week, demand, packs * pack, stock + packs * pack
+        FROM (SELECT o.*, greatest(s.shelved - s.demand, 0) AS stock, ceil(greatest(target - stock, 0) / pack) AS packs
+              FROM shelf s JOIN outlook o ON (o.pdv, o.produto, o.week) = (s.pdv, s.produto, s.week + 1))
+    )
+    SELECT pdv, produto, sum(demand) AS demand_qty, sum(ordered)::BIGINT AS ordered_qty,
+           sum(least(demand, shelved)) AS served_qty, count(*) FILTER (shelved < demand)::INT AS stockout_weeks,
+           avg(greatest(shelved - demand, 0)) AS mean_stock, served_qty / nullif(demand_qty, 0) AS fill_rate
+    FROM shelf WHERE week > 40 GROUP BY pdv, produto
+""")

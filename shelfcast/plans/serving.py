@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import LABEL, PANEL_KEY
-from shelfcast.config import QUICK, Preset, Season
+from shelfcast.columns import FEATURE_GROUPS, INTERACTION, LABEL, PANEL_KEY
+from shelfcast.config import QUICK, SIMPLE, Preset, Season
 from shelfcast.functions.numbers import whole_units
 from shelfcast.models.dataset import History
+from shelfcast.models.explanations import explain
 from shelfcast.models.forecaster import Forecaster, require_no_model
 from shelfcast.models.registry import ModelRegistry
 from shelfcast.operators.joins import attach, require_unique_keys
@@ -93,3 +94,16 @@ def forest_retraining(
     for week in origins:
         registry.retrain(history, preset, through_week=week, test_after=max(origins))
     return registry.versions().drop("year", "model_folder")
+
+
+def forecast_explanations(
+    spark: SparkSession, data: Location, season: Season = Season(), preset: Preset = SIMPLE
+) -> DataFrame:
+    """Every raw forecast as a base value plus what calendar, store, product and their interaction add."""
+    history = History.read(spark, data, season)
+    model = Forecaster.fit(history, history.examples(preset), preset)
+    parts = {
+        name: f"{group}_part" for group, names in FEATURE_GROUPS.items() for name in names if name in preset.features
+    }
+    keys = [*PANEL_KEY, *{INTERACTION} & parts.keys()]
+    return explain(model.forest, model.horizon_features(), keys, parts)

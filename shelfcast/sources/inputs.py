@@ -20,11 +20,12 @@ from shelfcast.sources.schemas import TABLES, ddl
 # A folder that holds one ``<table>.parquet`` per table, or each table's own path by its name.
 Location = str | Mapping[str, str]
 
-FORECAST_INPUTS = ("store_transactions", "stores", "products")
-
 _SALE_IDS = {"internal_store_id": "pdv", "internal_product_id": "produto"}
 _SALE_COLUMNS = (*_SALE_IDS, "transaction_date", "quantity")
 
+FORECAST_COLUMNS = {"store_transactions": _SALE_COLUMNS} | {e.table: (e.key, *e.attributes) for e in ENTITIES}
+FORECAST_INPUTS = tuple(FORECAST_COLUMNS)
+
 LACKS_COLUMN = "an arriving file lacks column"
 # Spark ignores a file that is this much older than the newest one, as backfilled files may be.
 _MAX_FILE_AGE = "365000d"

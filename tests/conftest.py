@@ -66,14 +66,25 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "output"))
 
 
+def sample_folder(name: str) -> str:
+    if not (home := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(home) / name)
+
+
 @pytest.fixture(scope="session")
 def small():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large():
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

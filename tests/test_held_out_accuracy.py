@@ -16,7 +16,7 @@ from shelfcast.config import PRESETS, SIMPLE, ForestSettings, Season
 from shelfcast.models.boosting import BoostingSettings
 from shelfcast.models.dataset import History
 from shelfcast.models.recurrent import NetworkSettings
-from shelfcast.plans import alternatives, steps, validation
+from shelfcast.plans import alternatives, planning, serving, steps, validation
 from shelfcast.plans.common_sql import statement
 from shelfcast.plans.external_sql import HOLIDAY_WEATHER_FEATURES, PROMOTION_FEATURES
 from shelfcast.plans.training_data_sql import ADVANCED_TRAINING_SET, SIMPLE_TRAINING_SET
@@ -43,6 +43,14 @@ def with_later_sales_changed(data: str, after_week: int, tmp_path) -> dict[str,
         SELECT * REPLACE (if(weekofyear(transaction_date) > {after_week}, 5 - quantity, quantity) AS quantity)
         FROM store_transactions
     """
+    return with_sales(changed, data, tmp_path)
+
+
+def without_later_sales(data: str, tmp_path) -> dict[str, str]:
+    return with_sales("SELECT * FROM store_transactions WHERE year(transaction_date) < 2023", data, tmp_path)
+
+
+def with_sales(changed: str, data: str, tmp_path) -> dict[str, str]:
     pq.write_table(run_sql(changed, data), tmp_path / "changed.parquet")
     paths = {name: f"{data}/{name}.parquet" for name in TABLES}
     return paths | {"store_transactions": str(tmp_path / "changed.parquet")}
@@ -91,7 +99,7 @@ def test_raw_predictions_cover_the_grid_and_stay_within_the_training_labels(spar
 def test_presets_are_compared_on_their_own_training_sets(spark, small, monkeypatch):
     monkeypatch.setattr(validation, "PRESETS", [replace(preset, forest=SMALL_FOREST) for preset in PRESETS])
     report = validation.preset_comparison(spark, small).where("mae <= rmse AND mae < baseline_mae")
-    sets = [("advanced", 21, ADVANCED_TRAINING_SET), ("quick", 11, SIMPLE_TRAINING_SET), ("simple", 17, SIMPLE_TRAINING_SET)]
+    sets = zip(("advanced", "quick", "simple"), (21, 11, 17), (ADVANCED_TRAINING_SET, *2 * [SIMPLE_TRAINING_SET]))
     for found, (name, features, training_set) in zip(tuples(report), sets, strict=True):
         (_, train), (_, later) = run_sql(training_set, small).to_pandas().groupby("split").quantidade
         misses = later - train.mean()
@@ -295,3 +303,68 @@ def test_store_segments(spark, request, folder, tables):
 
 def test_no_sales_give_no_segments(spark, empty):
     assert alternatives.store_segments(spark, empty).count() == 0
+
+
+def test_expected_demand_beats_the_baseline_on_january(spark, medium, folder):
+    rows = alternatives.expected_demand_forecast(spark, medium, folder.path)
+    known = """
+        SELECT week, pdv, produto, b.quantidade AS baseline_qty, coalesce(a.quantidade, 0) AS actual_qty
+        FROM baseline b LEFT JOIN actuals a USING (week, pdv, produto) WHERE pdv || produto IS NOT NULL
+    """
+    assert_same(rows.where("expected_qty >= 0").drop("expected_qty"), run_sql(statement(known), medium))
+    rows, report = rows.toPandas(), report_in(folder)
+    forecasts = (rows.expected_qty, rows.baseline_qty, 0)
+    ours, baseline, zero = (np.sqrt(((units - rows.actual_qty) ** 2).mean()) for units in forecasts)
+    assert ours < min(baseline, 0.95 * zero) and rows.expected_qty.sum() == approx(rows.actual_qty.sum(), rel=0.2)
+    assert (report["forecast"]["rmse"], report["baseline"]["rmse"]) == approx((ours, baseline))
+
+
+def test_expected_demand_is_finite_and_blind_to_the_forecast_weeks(spark, awkward, tmp_path, folder):
+    before = alternatives.expected_demand_forecast(spark, awkward, folder.path).drop("actual_qty").toArrow()
+    after = alternatives.expected_demand_forecast(spark, without_later_sales(awkward, tmp_path), folder.path)
+    assert_same(after.drop("actual_qty"), before, 1e-6)
+    assert np.isfinite(before["expected_qty"]).all()
+
+
+def test_expected_demand_without_an_earlier_period(spark, tmp_path, empty):
+    data = write_tables(tmp_path, store_transactions=[(1, 2, "2022-12-28", None, 3)])
+    assert tuples(alternatives.expected_demand_forecast(spark, data), "expected_qty") == [approx((3,))] * 5
+    assert alternatives.expected_demand_forecast(spark, empty).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["awkward", "medium"])
+def test_recommendations_are_the_best_of_all_candidates(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    all_candidates = """
+        WITH carried AS (
+            SELECT pdv, produto, coalesce(lower(trim(categoria_pdv, ' ')), '') AS kind,
+                   sum(0.5 ** ((52 - week) / 6)) AS weeks
+            FROM series LEFT JOIN store_register USING (pdv) GROUP BY ALL
+        ),
+        shelves AS (SELECT pdv, kind, count(*) AS carried_products FROM carried GROUP BY ALL)
+        SELECT pdv, produto,
+               (coalesce(own, 0) + 100 * everywhere / (SELECT count(*) FROM shelves)) / (peers + 100) AS score,
+               (pdv, produto) IN (SELECT (pdv, produto) FROM actuals) AS sold_later, carried_products
+        FROM shelves CROSS JOIN (SELECT produto, sum(weeks) AS everywhere FROM carried GROUP BY ALL)
+        JOIN (SELECT kind, count(*) AS peers FROM shelves GROUP BY ALL) USING (kind)
+        LEFT JOIN (SELECT kind, produto, sum(weeks) AS own FROM carried GROUP BY ALL) USING (kind, produto)
+        ANTI JOIN carried USING (pdv, produto)
+    """
+    candidates = rows_of(all_candidates, data).sort_values(["pdv", "score"], ascending=[True, False])
+    found = planning.assortment_recommendations(spark, data).toPandas().sort_values(["pdv", "suggestion_rank"])
+    assert found.score.to_numpy() == approx(candidates.groupby("pdv").head(10).score.to_numpy())
+    assert list(found.suggestion_rank) == list(found.groupby("pdv").cumcount() + 1)
+    both = found.drop_duplicates(PAIR).merge(candidates, on=[*PAIR, "sold_later", "carried_products"])
+    assert len(both) == len(found) and both.score_x.to_numpy() == approx(both.score_y.to_numpy())
+
+
+def test_explanations_add_up_to_the_forests_predictions(spark, medium):
+    preset = replace(SIMPLE, forest=ForestSettings(trees=10, max_depth=7, groves=3))
+    explained = serving.forecast_explanations(spark, medium, preset=preset).toArrow()
+    assert_same(explained.select([*KEY, "prediction"]), steps.horizon_predictions(spark, medium, preset=preset))
+    rows = explained.to_pandas()
+    assert list(rows.columns[6:]) == ["calendar_part", "store_part", "product_part", "interaction_part"]
+    assert rows.iloc[:, 5:].sum(axis=1).to_numpy() == approx(rows.prediction.to_numpy(), abs=1e-6)
+    learned = run_sql(SIMPLE_TRAINING_SET, medium).to_pandas().query("split == 'train'").quantidade
+    assert rows.base_value.to_numpy() == approx(learned.mean(), rel=0.05)
+    assert spearman(rows.interaction_part, rows.pdv_prod_interaction) > 0.5

@@ -62,8 +62,10 @@ def test_deliveries_may_overlap_and_come_in_any_order(spark, awkward, folder):
 
 
 def test_a_one_week_delivery_reads_and_compacts_only_that_week(spark, awkward, tmp_path, folder, monkeypatch):
-    before = loading.weekly_sales_upsert(spark, awkward, folder.path).groupBy().sum("quantidade").first()[0]
     table = replace(loading.panel_table(folder / "panel"), compact_every=1)
+    booked = table.upsert(booked_panel_rows(read_panel(spark, awkward, Season())))
+    before = booked.groupBy().sum("quantidade").first()[0]
+    loading.load_feed(FeedStore(folder / "feed"), read_feed(spark, awkward).where("transaction_date LIKE '2022-1%'"))
     other_weeks = {file for file in table.read().inputFiles() if "/part=10/" not in file}
     line = (9_999, "2023-01-05 10:00:00", "2", "100", "2022-03-08", "7", "1.00")
     delivery = read_feed(spark, write_tables(tmp_path / "late", transaction_feed=[line]))

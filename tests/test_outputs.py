@@ -67,7 +67,8 @@ def test_just_the_real_orders_are_stored(spark, awkward, folder):
 def test_just_the_failing_lines_are_stored_with_their_checks(spark, tmp_path, folder):
     sound = (2, 100, "2022-05-02", "2022-05-02", 3, 1.0)
     lines = [sound, (99, *sound[1:4], -0.5, 1.0), (*sound[:5], None)]
-    transaction_checks(spark, write_tables(tmp_path / "data", **WORKED_EXAMPLE | {"store_transactions": lines}), folder.path)
+    data = write_tables(tmp_path / "data", **WORKED_EXAMPLE | {"store_transactions": lines})
+    transaction_checks(spark, data, folder.path)
     assert tuples(spark.read.parquet(folder.path), "pdv", "quantity", "failed_checks") == [
         ("2", 3, ["missing_revenue"]),
         ("99", -0.5, ["unlisted_store", "negative_quantity", "fractional_quantity"]),
