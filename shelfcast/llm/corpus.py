@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import attach
+from shelfcast.sources.inputs import Location, read_as_stored
 from shelfcast.workspace import materialize
 
 # Tells rows apart even where a doc_id is null or given to different texts.
 ROW_KEY = ("doc_id", "text_hash")
-# At most three numbers per row are ever broadcast, so this bounds a broadcast to about 64 MB.
+# At most three numbers per row are ever broadcast, so this bounds a broadcast to about 120 MB.
 BROADCAST_ROWS = 1_000_000
 FOLDS = 5
 
 
+def read(spark: SparkSession, data: Location, table: str = "documents") -> DataFrame:
+    return read_as_stored(spark, data, table)
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
@@ -86,7 +91,7 @@ def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         return untouched
     copies = join_rows(docs, repeated, "left_semi")
     one_each = copies.groupBy("doc_id", text_hash()).agg(F.first(F.struct("*")).alias("row"))
-    return untouched.unionByName(one_each.select("row.*"))
+    return untouched.union(one_each.select("row.*"))
 
 
 def split_into_lanes(

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import SettingsError
+from shelfcast.llm.corpus import read
 from shelfcast.llm.decontamination import flag_contamination
 from shelfcast.llm.exact_dedup import find_exact_duplicates
 from shelfcast.llm.html_text import extract_main_text
@@ -22,17 +23,13 @@ from shelfcast.llm.simhash import find_near_duplicates
 from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.token_store import TokenStore
 from shelfcast.llm.toxicity import score_toxicity
-from shelfcast.sources.inputs import Location, table_path
+from shelfcast.sources.inputs import Location
 from shelfcast.workspace import output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
-def read(spark: SparkSession, data: Location, table: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data, table))
-
-
 def tokenizer_file(name: str) -> str:
     """The path of a file in ``TOKENIZER_DIR``, which is on this machine unless it is a URL."""
     if not (folder := os.environ.get("TOKENIZER_DIR")):
