@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm.corpus import only_kept, without
+from shelfcast.llm.corpus import only_kept, read, without
 from shelfcast.llm.decontamination import find_leaks
 from shelfcast.llm.exact_dedup import find_exact_duplicates
-from shelfcast.llm.jobs import PIECE_MODEL, read, tokenizer_file
+from shelfcast.llm.jobs import PIECE_MODEL, tokenizer_file
 from shelfcast.llm.piece_coding import encode_pieces
 from shelfcast.llm.simhash import find_near_duplicates
 from shelfcast.llm.toxicity import drop_toxic
