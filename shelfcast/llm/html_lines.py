@@ -43,8 +43,8 @@ _FURNITURE_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
     "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-# A name such as "has-sidebar" or "tag-cookies" describes the article instead.
-_QUALIFIERS = frozenset("category has no tag with without".split())
+# A name such as "has-sidebar", "comments-open" or "tag-cookies" describes the article or its layout instead.
+_QUALIFIED = re.compile(r"\b(category|has|layout|no|tag|with|without|comments.(open|closed)|content.sidebar)\b")
 
 ELSEWHERE, IN_MAIN, IN_ARTICLE = range(3)
 _STANDINGS = {"main": IN_MAIN, "article": IN_ARTICLE}
@@ -144,6 +144,9 @@ class _OpenElements:
 def _is_furniture(tag: str, attributes: str, standing: int) -> bool:
     if tag in ("html", "body"):
         return False
+    if tag == "article" and standing == IN_ARTICLE:
+        # By the HTML standard, an article inside an article is a comment on it.
+        return True
     signs = _signs_in(attributes) | {tag} & _FURNITURE
     # The article's own header holds its title.
     return bool(signs - {"header"} if standing else signs)
@@ -155,9 +158,9 @@ def _signs_in(attributes: str) -> frozenset[str]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name in ("class", "id", "role"):
-            for label in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower().split():
-                if not (words := set(re.split(r"[-_]", label))) & _QUALIFIERS:
-                    signs |= {word.rstrip("0123456789") for word in words} & _FURNITURE_NAMES
+            for label in re.sub(r"_|(?<=[a-z])(?=[A-Z])", "-", value).lower().split():
+                if not _QUALIFIED.search(label):
+                    signs |= {word.rstrip("0123456789") for word in label.split("-")} & _FURNITURE_NAMES
         elif name == "hidden" or (name, value) == ("aria-hidden", "true"):
             signs.add("hidden")
         elif name == "style" and _INVISIBLE.search(value.lower()):

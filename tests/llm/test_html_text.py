@@ -33,6 +33,7 @@ LAYOUTS = {
     "interrupted": f"<article><header><h1>Title</h1></header><p>{FIRST}<div class='ad ad-1'>{NOISE}</div>"
     f"<section><div><p>Short.</div></section><form><p>{NOISE}</form><p>{SECOND}<footer>x</footer></article>",
     "wrapped in a form": f"<form><div>{NOISE}</div><article>{BODY}</article></form>",
+    "discussed": f'<div class="content-sidebar-wrap"><article class="comments-open">{BODY}<article>{NOISE}</article>',
     "outweighed": f"<article>{BODY}</article><div><p>{prose(5, 5_000)}</p></div>",
 }
 
@@ -79,7 +80,8 @@ def test_odd_rows(spark):
     long = [prose(number, 50) for number in range(4_000)]
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>🍺"), (3, "u", "<p>a"), (3, "u", "<p>a")]
     rows.append((4, "u", "<p>".join(long)))
-    pages = spark.createDataFrame([(*row, 0, 0) for row in rows], "page_id long, url string, html string, text int, n_chars int")
+    schema = "page_id long, url string, html string, text int, n_chars int"
+    pages = spark.createDataFrame([(*row, 0, 0) for row in rows], schema)
     texts = [(None, "u", "🍺"), (1, "u", ""), (2, None, ""), (3, "u", "a"), (3, "u", "a"), (4, "u", "\n".join(long))]
     assert tuples(extract_main_text(pages)) == [(*row, len(row[2])) for row in texts]
     assert extract_main_text(pages.limit(0)).count() == 0
