@@ -328,7 +328,7 @@ def test_expected_demand_is_finite_and_blind_to_the_forecast_weeks(spark, awkwar
 
 def test_expected_demand_without_an_earlier_period(spark, tmp_path, empty):
     data = write_tables(tmp_path, store_transactions=[(1, 2, "2022-12-28", None, 3)])
-    assert tuples(alternatives.expected_demand_forecast(spark, data), "expected_qty") == [approx((3,))] * 5
+    assert tuples(alternatives.expected_demand_forecast(spark, data), "expected_qty") == [approx((0.5 * 3,))] * 5
     assert alternatives.expected_demand_forecast(spark, empty).count() == 0
 
 
