@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfcast.errors import SettingsError
+from shelfcast.functions.numbers import total
 from shelfcast.llm.bk_tree import BKTree
 from shelfcast.llm.components import LINKS, connected_components, local_stars
 from shelfcast.llm.corpus import shuffle_partitions, split_into_lanes, text_hash, texts_of
@@ -25,6 +27,9 @@ from shelfcast.workspace import materialize, release
 _SEED = 42
 _SHINGLES_PER_COUNT = 1 << 15
 _PROBES_PER_SEARCH = 256
+_CROWDED_TREES = 4
+# At distance 2, the fourth level's masks leave 13 bits free, so at most 8,192 fingerprints share a key.
+_ROUTING_LEVELS = 4
 
 
 @dataclass(frozen=True)
@@ -37,8 +42,8 @@ class SimHashSettings:
     broadcast_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 <= self.max_distance < 32:
-            raise SettingsError("shingles need a word at least, and the distance must be from 0 to 31")
+        if self.shingle_words < 1 or not 0 <= self.max_distance < 16:
+            raise SettingsError("shingles need a word at least, and the distance must be from 0 to 15")
 
 
 def find_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -78,18 +83,14 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 def near_links(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Links that connect the distinct fingerprints ``nodes`` just as all their near pairs would.
 
-    Near fingerprints agree on one of a few bit masks, so the masked bits route each fingerprint to
-    the few shards where all its partners are. A shard has one tree, or several if it is crowded.
-    Its fingerprints search those trees in blocks, and each search passes on only a spanning forest
-    of what it finds. The trees are broadcast if their measured size allows, and else shuffled.
+    Each fingerprint is routed to the few shards where all its partners are. A shard has one tree, or a
+    few if it is large. Its fingerprints search those trees in blocks, and each search passes on only a
+    spanning forest of what it finds. The trees are broadcast if their measured size allows, and else
+    shuffled.
     """
-    count, partitions = nodes.count(), shuffle_partitions(nodes)
-    masks = _routing_masks(settings.max_distance, 4 * count // settings.tree_size)
-    shards = max(4 * count * len(masks) // settings.tree_size, partitions)
-    keys = [F.xxhash64(F.col("node").bitwiseAND(mask), F.lit(mask)) for mask in masks]
-    homes = F.array_distinct(F.array(*[F.pmod(key, F.lit(shards)) for key in keys]))
-    dealt, _ = split_into_lanes(nodes.withColumn("shard", F.explode(homes)), settings.tree_size, ["node"])
-    members = dealt.groupBy("shard", "lane").agg(F.collect_list("node").alias("nodes"))
+    partitions = shuffle_partitions(nodes)
+    dealt, _ = split_into_lanes(_route(nodes, settings), settings.tree_size, ["node"])
+    members = dealt.groupBy("shard", "lane").agg(F.collect_set("node").alias("nodes"))
     trees = materialize(map_batches(members, _grow, "shard long, lane int, tree binary"), "trees")
 
     size = trees.agg(F.sum(F.length("tree"))).first()[0] or 0
@@ -112,17 +113,43 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes), bitorder="little").tobytes()
 
 
-def _routing_masks(radius: int, keys_needed: int) -> list[int]:
-    """Masks of which two fingerprints within ``radius`` agree on one (Manku et al., 2007).
+def _route(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """``node, shard``, such that near fingerprints share a shard.
 
-    The bits are dealt into blocks, and a mask leaves out ``radius`` of them. More blocks give more
-    masks, but with enough bits for a larger corpus.
+    They agree on one of a few bit masks, so the masked bits choose the shard. The fingerprints of a
+    crowded shard are routed again by wider masks, rather than all being searched for among each other.
     """
-    key_bits = math.log2(keys_needed + 1)
-    count = next(n for n in range(radius + 1, 65) if 64 * (n - radius) / n >= key_bits)
-    blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
-    masks = np.array([sum(chosen) for chosen in combinations(blocks, count - radius)], np.uint64)
-    return masks.view(np.int64).tolist()
+    count, radius = nodes.count(), settings.max_distance
+    waiting, masks, settled = nodes.withColumn("mask", F.lit(0).cast("long")), [0], []
+    for level in range(_ROUTING_LEVELS):
+        keys_needed = 4 * count // settings.tree_size
+        wider = {mask: _wider_masks(mask, radius, 0 if level else keys_needed) for mask in masks}
+        masks = sorted({mask for options in wider.values() for mask in options})
+        shards = max(keys_needed * max(map(len, wider.values())), shuffle_partitions(nodes))
+        options = F.from_json(F.lit(json.dumps(wider)), "map<string, array<long>>")[F.col("mask").cast("string")]
+        key = F.xxhash64(F.col("node").bitwiseAND(F.col("mask")), "mask")
+        shard = F.pmod(key, F.lit(shards)) * _ROUTING_LEVELS + level
+        routed = waiting.select("node", F.explode(options).alias("mask")).withColumn("shard", shard)
+        sizes = routed.groupBy("shard").count()
+        crowded = materialize(sizes.where(F.col("count") > _CROWDED_TREES * settings.tree_size), "crowded")
+        count = crowded.agg(total("count")).first()[0]
+        if not count or level == _ROUTING_LEVELS - 1:
+            return reduce(DataFrame.union, settled, routed).drop("mask")
+        settled.append(attach(routed, crowded, ["shard"], "left_anti"))
+        waiting = attach(routed, crowded, ["shard"], "left_semi")
+
+
+def _wider_masks(mask: int, radius: int, keys_needed: int) -> list[int]:
+    """Masks of which two near fingerprints agree on one, if they agree on ``mask`` (Manku et al., 2007).
+
+    The other bits are dealt into blocks, and each mask leaves out ``radius`` of those. More blocks give
+    more masks, but with enough bits for a larger corpus.
+    """
+    free, key_bits = [1 << bit for bit in range(64) if not mask >> bit & 1], math.log2(keys_needed + 1)
+    count = next(n for n in range(radius + 1, 65) if len(free) * (n - radius) / n >= key_bits)
+    blocks = [sum(free[first::count]) for first in range(count)]
+    masks = [mask % 2**64 + sum(chosen) for chosen in combinations(blocks, count - radius)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def _grow(batches: Batches) -> Iterator[Columns]:

@@ -7,11 +7,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
 from shelfcast.llm.bk_tree import BKTree
 from shelfcast.llm.components import LINKS, connected_components
-from shelfcast.llm.simhash import SimHashSettings, _routing_masks, find_near_duplicates, near_links
+from shelfcast.llm.simhash import SimHashSettings, _route, _wider_masks, find_near_duplicates, near_links
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import final_plan, tuples
 
@@ -66,7 +67,7 @@ def test_the_tree_finds_exactly_the_near_pairs(radius):
 
 @pytest.mark.parametrize("keys_needed", [0, 10**9])
 def test_any_two_flipped_bits_spare_a_mask(keys_needed):
-    masks = [mask % 2**64 for mask in _routing_masks(2, keys_needed)]
+    masks = [mask % 2**64 for mask in _wider_masks(0, 2, keys_needed)]
     assert all(2 ** mask.bit_count() > keys_needed for mask in masks)
     assert all(any(not mask & (1 << a | 1 << b) for mask in masks) for a, b in combinations(range(64), 2))
 
@@ -80,6 +81,14 @@ def test_crowded_shards_lose_no_link(spark, as_if_large, radius, broadcast_bytes
     assert ("BroadcastHashJoin" in final_plan(links)) == bool(broadcast_bytes)
 
 
+def test_a_bucket_with_a_third_of_all_fingerprints_is_split(spark):
+    shared_bits = F.when(F.col("id") % 3 == 0, _wider_masks(0, 2, 0)[0]).otherwise(0)
+    nodes = spark.range(30_000).select(F.xxhash64("id").bitwiseOR(shared_bits).alias("node"))
+    sizes = _route(nodes, SimHashSettings(tree_size=100)).groupBy("shard").count()
+    largest, entries = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert largest < 100 and entries < 4 * 30_000
+
+
 def test_components_that_no_task_holds_whole(spark):
     chain = random.Random(1).sample(range(-100, 100), 40)
     links = [*zip(chain, chain[1:]), *((500, 400 + i) for i in range(30)), (7_000, 7_000), (401, 500)]
