@@ -13,16 +13,13 @@ folder of:
 from __future__ import annotations
 
 import hashlib
-import os
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -31,8 +28,9 @@ from tokenizers import Tokenizer
 
 from shelfcast.errors import StoredDataError
 from shelfcast.llm.corpus import text_hash, texts_of
+from shelfcast.llm.id_encoder import IdEncoder, id_type
 from shelfcast.llm.tasks import Batches, Columns, PerWorker, map_batches, map_texts, offsets_of, runs_within, slices
-from shelfcast.llm.words import MEMO_SLICE_BYTES, WordMemo, cut_bytes, raw_bytes
+from shelfcast.llm.words import MEMO_SLICE_BYTES
 from shelfcast.sources.folders import Folder
 
 _BLOCKS = (
@@ -47,7 +45,6 @@ _FILE_OPTIONS = {
     "parquet.page.size.row.check.min": 4,
     "parquet.enable.dictionary": False,
 }
-_SPACING_PROBE = " It's  one,\ttwo .\n3 \r\x0b\x0c four ́five! "
 
 
 @dataclass(frozen=True)
@@ -91,7 +88,7 @@ class TokenStore:
         totals = dict(store._blocks().groupBy("shard").agg(F.max(F.element_at("starts", -1))).collect())
         shard_tokens = [totals.get(shard, 0) for shard in range(max(totals, default=-1) + 1)]
         record = {
-            "id_type": _id_type(Tokenizer.from_buffer(definition), settings.end_id).str,
+            "id_type": id_type(Tokenizer.from_buffer(definition), settings.end_id).str,
             "end_id": settings.end_id,
             "tokenizer_sha256": hashlib.sha256(definition).hexdigest(),
             "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
@@ -145,44 +142,6 @@ class TokenStore:
         return self.folder.spark.read.schema(_BLOCKS).parquet((self.folder / "blocks").path)
 
 
-class IdEncoder:
-    """Serializes texts as their token ids followed by the end id.
-
-    A tokenizer that drops white space encodes each word independently, so it is asked only about
-    distinct words. Any other tokenizer is given the whole texts.
-    """
-
-    def __init__(self, definition: bytes, end_id: int) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.id_type = _id_type(self._tokenizer, end_id)
-        self._end = np.array([end_id], self.id_type).tobytes()
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
-        self._memo = WordMemo(self._encode) if whole == b"".join(words) else None
-
-    def serialize(self, texts: pa.Array) -> list[bytes]:
-        if self._memo:
-            words = pc.ascii_split_whitespace(texts)
-            data, offsets = raw_bytes(self._memo.look_up(words.flatten()))
-            encoded = cut_bytes(data, offsets[words.offsets.to_numpy()], pa.large_binary())
-        else:
-            encoded = self._encode(texts.to_pylist())
-        return [ids + self._end for ids in encoded.to_pylist()]
-
-    def _encode(self, texts: list[str]) -> pa.Array:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [each.ids for first in range(0, len(texts), 512) for each in encode(texts[first : first + 512])]
-        flat = np.fromiter(chain.from_iterable(ids), self.id_type)
-        offsets = offsets_of(list(map(len, ids))) * self.id_type.itemsize
-        return cut_bytes(flat.view(np.uint8), offsets, pa.large_binary())
-
-
-def _id_type(tokenizer: Tokenizer, end_id: int) -> np.dtype:
-    return np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-
-
 def _train_dictionary(docs: DataFrame, encoder: PerWorker[IdEncoder], settings: StoreSettings) -> bytes:
     """A dictionary for short documents; empty if there are too few of them to train on."""
     stride = docs.count() // settings.sample_documents + 1
