@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -61,6 +62,33 @@ def as_if_large(settings):
     )
 
 
+@pytest.fixture
+def lose_executors_before(spark, monkeypatch):
+    """Wipe all cached blocks and shuffle output before each call of a method, and count the losses."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    one_at_a_time = threading.Lock()
+
+    def wipe(rdd: int) -> bool:
+        blocks, first = environment.blockManager(), spark._jvm.org.apache.spark.storage.RDDBlockId(rdd, 0)
+        was_held = blocks.getStatus(first).isDefined()
+        blocks.removeRdd(rdd)
+        return was_held
+
+    def plant(owner: type, name: str) -> list[int]:
+        original, lost = getattr(owner, name), []
+
+        def after_loss(*args, **kwargs):
+            with one_at_a_time:
+                lost.append(sum(map(wipe, spark.sparkContext._jsc.getPersistentRDDs())))
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                return original(*args, **kwargs)
+
+        monkeypatch.setattr(owner, name, after_loss)
+        return lost
+
+    return plant
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "output"))
