@@ -48,10 +48,8 @@ def table_path(data: Location, table: str) -> str:
 
 def input_paths(spark: SparkSession, data: Location) -> list[Folder]:
     """The tables that lie at ``data``."""
-    if isinstance(data, Mapping):
-        return [folder for path in data.values() if (folder := Folder(spark, str(path))).exists()]
-    home = Folder(spark, str(data))
-    return [home / name for name in home.names() if name.endswith(".parquet")]
+    tables = (Folder(spark, table_path(data, name)) for name in (data if isinstance(data, Mapping) else TABLES))
+    return [table for table in tables if table.exists()]
 
 
 def read_as_stored(spark: SparkSession, data: Location, table: str) -> DataFrame:
@@ -120,7 +118,8 @@ def stream_table(
 ) -> DataFrame:
     """A table's ``required`` columns as a stream. It may be one file or a growing folder.
 
-    Every file counts, however old it is. One that lacks a column stops the stream.
+    Every file counts, however old it is. One that lacks a column stops the stream. Timestamps may be in
+    nanoseconds if those of all files are, and one is there at the start.
     """
     source = Folder(spark, table_path(data, table))
     declared, in_nanoseconds = {name: TABLES[table][name] for name in required or TABLES[table]}, []

@@ -66,17 +66,20 @@ class KeyedTable:
         return stored
 
     def superseded(self, keep_versions: int = 0) -> list[str]:
-        """Paths that have been of no use to new reads for at least ``keep_versions`` commits."""
-        state = self._state(keep_versions)
+        """Versions, or layers of versions, that no read has needed for at least ``keep_versions`` commits."""
+        state, paths = self._state(keep_versions), []
         live = {layer for own in state["layers"].values() for layer in own}
-        old = (name for name in self._version_names() if int(name) <= state["version"])
-        return [(self.folder / layer).path for name in old for layer in self._layers_in(name) if layer not in live]
+        for name in self._version_names():
+            if int(name) < state["version"]:
+                layers = set(self._layers_in(name))
+                paths += sorted(layers - live) if layers & live else [name]
+        return [(self.folder / path).path for path in paths]
 
     def expire(self, keep_versions: int = 0) -> None:
         """Remove the superseded paths that this object wrote. Earlier runs' are left to a retention policy."""
         for path in self._written.intersection(self.superseded(keep_versions)):
             Folder(self.folder.spark, path).discard()
-            self._written.remove(path)
+            self._written.difference_update([own for own in self._written if own == path or f"{path}/" in own])
 
     def _commit(self, rows: DataFrame, batch: int | None, replacing: Iterable[str] = ()) -> DataFrame:
         number = max(map(int, self._version_names()), default=0) + 1
@@ -88,7 +91,7 @@ class KeyedTable:
         for layer in added:
             layers.setdefault(layer.partition("/")[2], []).append(layer)
         version.seal({"version": number, "batch": batch, "layers": layers})
-        self._written.update((self.folder / layer).path for layer in added)
+        self._written.update((self.folder / layer).path for layer in (version.name, *added))
         return _present(self._scan(added))
 
     def _merge(self, layers: dict[str, list[str]]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -16,22 +16,22 @@ from shelfcast.functions.dates import midnight
 
 def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     """Like Spark's reader, which refuses nanoseconds; here they are rounded down to microseconds."""
-    try:
+    with suppress(AnalysisException):
         return spark.read.parquet(*paths)
-    except AnalysisException as error:
-        if "NANOS" not in str(error):
-            raise
     schema, in_nanoseconds = stored_schema(spark, *paths)
     return from_nanoseconds(spark.read.schema(schema).parquet(*paths), in_nanoseconds)
 
 
 def stored_schema(spark: SparkSession, *paths: str) -> tuple[StructType, list[str]]:
-    """The files' schema with nanoseconds as plain integers, and the columns that hold them.
-
-    All footers are merged, so files that disagree on a column's unit fail instead of being misread.
-    """
+    """The files' schema with nanoseconds as plain integers, and the columns that hold them."""
+    try:
+        return spark.read.parquet(*paths).schema, []
+    except AnalysisException as error:
+        if "NANOS" not in str(error):
+            raise
     apart = spark.newSession()
     apart.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    # With all footers merged, files that disagree on a column's unit fail instead of being misread.
     merged = apart.read.parquet(*paths, mergeSchema=True)
     types = footer_types(spark, min(merged.inputFiles()))
     return merged.schema, [name for name, kind in types.items() if "TIMESTAMP(NANOS" in kind]

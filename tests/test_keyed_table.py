@@ -37,7 +37,7 @@ def test_versions_of_an_earlier_run_are_listed_but_not_removed(spark, folder):
     for value in range(2):
         table = KeyedTable(folder, SCHEMA, ("key",), compact_every=1, keep_versions=0)
         table.upsert(rows(spark, {"a": value}))
-    assert table.superseded() == [f"{folder.path}/0000000001/part=0"]
+    assert table.superseded() == [f"{folder.path}/0000000001"]
 
 
 def test_an_upsert_writes_only_its_own_rows(spark, folder):
