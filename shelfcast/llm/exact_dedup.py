@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import StoredDataError
 from shelfcast.llm.corpus import shuffle_partitions, split_into_lanes, text_hash, texts_of
 from shelfcast.llm.perfect_hash import PerfectHash
-from shelfcast.llm.tasks import Columns, arrow_schema, ship_package
+from shelfcast.llm.tasks import Columns, arrow_schema, prepare_session
 from shelfcast.llm.words import raw_bytes
 from shelfcast.sources.folders import Folder
 from shelfcast.workspace import materialize, scratch_path
@@ -111,7 +111,7 @@ def find_exact_duplicates(
     digests are shuffled, never texts.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     digest = F.unhex(F.sha2(F.regexp_replace("text", r"[\x20\x09-\x0D]+", ""), 256))
     digested = texts_of(docs, text_hash()).select("doc_id", "text_hash", digest, F.length("text"))
     rows = materialize(digested.toDF(*_DIGESTED), "digests")

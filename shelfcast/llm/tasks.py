@@ -25,15 +25,22 @@ Helper = TypeVar("Helper")
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, object]
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
+BATCH_BYTES = 5 << 19
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 _current_helper: dict[str, object] = {}
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the package's source to the executors, once per application."""
+def prepare_session(spark: SparkSession) -> None:
+    """Send the package to the executors, and ask for small Arrow batches unless the session sets their size.
+
+    Spark's default batches hold 64 MB of text, which an executor and its Python worker both keep twice.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:
@@ -54,12 +61,13 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, which are given ``schema``'s types."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def task(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, fields)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(task, schema)
 

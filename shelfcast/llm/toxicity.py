@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import total
 from shelfcast.llm.corpus import held_out, label_sample, texts_of, valid_text
 from shelfcast.llm.logistic import sigmoid
-from shelfcast.llm.tasks import Batches, Columns, map_batches, map_texts, ship_package, slices
+from shelfcast.llm.tasks import Batches, Columns, map_batches, map_texts, prepare_session, slices
 from shelfcast.llm.words import HashIndex, Words, distinct
 from shelfcast.workspace import materialize, release
 
@@ -88,7 +88,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, column: str = "text") -> Column:
         """The probability that the whole text in ``column`` is toxic."""
-        ship_package(spark)
+        prepare_session(spark)
         shared = spark.sparkContext.broadcast(self)
 
         def score_texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -12,14 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.tasks import SLICE_BYTES, offsets_of
+from shelfcast.llm.tasks import BATCH_BYTES, SLICE_BYTES, offsets_of
 
 # Unicode blocks of scripts written without spaces: Thai and Lao, kana, and Han.
 _UNSPACED = ((0x0E00, 0x0F00), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x323B0))
 _LAST_LETTER = 0x323B0
 _BASE = 0x9E3779B97F4A7C15
 # A lookup scans all remembered words, so it pays to ask about many texts at once.
-MEMO_SLICE_BYTES = 3 << 20
+MEMO_SLICE_BYTES = BATCH_BYTES + 2 * SLICE_BYTES
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -147,7 +147,7 @@ class WordMemo:
     that have gone unused for longest are forgotten. That affects the speed and never the result.
     """
 
-    def __init__(self, translate: Callable[[list[str]], pa.Array], budget_bytes: int = 64 << 20) -> None:
+    def __init__(self, translate: Callable[[list[str]], pa.Array], budget_bytes: int = 40 << 20) -> None:
         self._translate, self._budget_bytes = translate, budget_bytes
         self._words = pa.array([], pa.large_string())
         self._codes = pa.array([], pa.large_binary())
