@@ -7,7 +7,6 @@ prefix share its search states, which is what the tries in ``token_counts`` and
 from __future__ import annotations
 
 import math
-import re
 from functools import lru_cache
 from itertools import pairwise
 
@@ -15,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from shelfcast.errors import SettingsError
 from shelfcast.llm.words import cut_bytes, raw_bytes
 
 # The best segmentation of a prefix: its forward score, its last piece, and its number of tokens.
@@ -45,8 +43,11 @@ class Lattice:
             for number in range(len(processor))
             if not any(test(number) for test in special)
         }
-        if any(re.search(r"[^ ] |.\n|\n.", piece, re.DOTALL) for piece in numbers):
-            raise SettingsError("the model has pieces that span words or lines")
+        # Whether a text can be cut between two bytes: no piece has them in a row, and no character does.
+        self._can_cut = np.ones((256, 256), bool)
+        self._can_cut[:, 0x80:0xC0] = False
+        for neighbours in {pair for piece in numbers for pair in pairwise(piece.encode())}:
+            self._can_cut[neighbours] = False
         self._ids = {piece: _packed([number]) for piece, number in numbers.items()}
         self._scores = stored = {piece: processor.get_score(number) for piece, number in numbers.items()}
         self._ranks = stored if all(score.is_integer() for score in stored.values()) else None
@@ -62,13 +63,12 @@ class Lattice:
     def marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts cut where no piece can reach across, and each text's first word.
 
-        A word takes the spaces before it along, and a line break is a word of its own.
+        With the usual models a word takes the spaces before it along, and punctuation and digits stand apart.
         """
         marked = [self.model.normalize(text).replace(MARK, " ") for text in texts.to_pylist()]
         data, offsets = raw_bytes(pa.array(marked, pa.large_string()))
-        space, line_break = data == ord(" "), data == ord("\n")
         is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = (space[1:] & ~space[:-1]) | line_break[1:] | line_break[:-1]
+        is_start[1:-1] = self._can_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         return cut_bytes(data, starts), np.searchsorted(starts, offsets)

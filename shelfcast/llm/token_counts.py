@@ -22,8 +22,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Per row: ``doc_id, n_tokens, n_pretokens`` and the tokens' summed unigram ``log_prob``.
 
     ``n_tokens`` is the length of the text's encoding by the SentencePiece model at ``model_path``.
-    A pre-token is a word with the spaces before it, or a line break. Null and empty texts give
-    zeros. Each worker scores a distinct pre-token once, and nothing is shuffled.
+    Pre-tokens, mostly words, are what is left by cutting where no piece can reach across. Null and
+    empty texts give zeros. Each worker scores a distinct pre-token once, and nothing is shuffled.
     """
     model = Folder(docs.sparkSession, model_path).read_bytes()
 

@@ -7,13 +7,11 @@ from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 from sentencepiece import SentencePieceProcessor
 
-from shelfcast.errors import SettingsError
 from shelfcast.llm import jobs
 from shelfcast.llm.lattice import Lattice
 from shelfcast.llm.piece_coding import PieceCodec, decode_pieces, encode_pieces
@@ -69,16 +67,16 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations(words):
 def test_a_shared_prefix_is_scored_once(monkeypatch):
     scored, advance = [], Lattice.advance
     monkeypatch.setattr(Lattice, "advance", lambda *step: scored.append(step[1][: len(step[2])]) or advance(*step))
-    PieceCodec(unigram_model(UNIGRAM)).encode(pa.array(["abb ab aba", "abb b"]))
+    PieceCodec(unigram_model(UNIGRAM)).encode(pa.array(["abab ab aba", "abab b"]))
     trie = ScoredTrie(Lattice(unigram_model(UNIGRAM)))
-    for word in (" abb", " ab", " aba", " abb", " b"):
+    for word in (" abab", " ab", " aba", " abab", "b"):
         trie.insert(word)
-    assert sorted(scored) == sorted(2 * [" ", " a", " ab", " aba", " abb", " b"])
+    assert sorted(scored) == sorted(2 * [" ", " a", " ab", " aba", " abab", "b"])
 
 
-def test_pieces_across_words_are_refused():
-    with pytest.raises(SettingsError, match="span words"):
-        Lattice(unigram_model({"a▁b": -1.5}))
+def test_a_piece_may_reach_across_words():
+    codec = PieceCodec(unigram_model(UNIGRAM | {"▁a▁b": -1.5}))
+    assert codec.encode(pa.array(["a b"])).to_pylist() == [[len(UNIGRAM) + 1]]
 
 
 def test_odd_rows_are_counted_encoded_and_decoded(spark):
