@@ -22,7 +22,8 @@ from shelfcast.workspace import materialize, scratch_path
 # A slot takes 48 bytes, so a shard is about 5 MB.
 SLOTS_PER_SHARD = 100_000
 
-_SHARDS = "shard int, levels array<binary>, digests binary, winners array<long>, sizes array<long>"
+_SHARDS = "shard int, levels array<binary>, digests array<binary>, winners array<long>, sizes array<long>"
+_SLOT = ("digest", "keep_id", "group_size")
 _DIGESTED = ("doc_id", "text_hash", "digest", "length")
 _PROBED = "doc_id long, text_hash long, digest binary, length int, keep_id long, group_size long, kept boolean"
 
@@ -50,15 +51,17 @@ class DigestIndex:
         fields = arrow_schema(_SHARDS)
 
         def build_shard(group: pa.Table) -> pa.Table:
-            digests = _as_words(group["digest"])
+            digests = _as_words(group["digest"].combine_chunks())
             function = PerfectHash.build(digests)
             order = np.argsort(function.slots(digests))
-            winners, sizes = (group[name].take(order).to_pylist() for name in ("keep_id", "group_size"))
-            values = (group["shard"][0].as_py(), function.levels, digests[order].tobytes(), winners, sizes)
+            slots = (group[name].take(order).to_pylist() for name in _SLOT)
+            values = (group["shard"][0].as_py(), function.levels, *slots)
             return pa.Table.from_pylist([dict(zip(fields.names, values))], fields)
 
         sharded = groups.withColumn("shard", _shard_of(shards)).groupBy("shard")
-        sharded.applyInArrow(build_shard, _SHARDS).write.parquet(folder.path)
+        # Rows are large, so the writer must weigh its pages after each one.
+        writer = sharded.applyInArrow(build_shard, _SHARDS).write.option("parquet.page.size.row.check.min", 1)
+        writer.parquet(folder.path)
         folder.seal({"shards": shards})
         return cls(folder, shards)
 
@@ -67,10 +70,7 @@ class DigestIndex:
 
     def groups(self) -> DataFrame:
         """The slots as rows of ``digest, keep_id, group_size``."""
-        starts = F.sequence(F.lit(1), F.length("digests"), F.lit(32))
-        digests = F.transform(starts, lambda start: F.substring("digests", start, 32))
-        slots = self._read().select(F.inline(F.arrays_zip(digests, "winners", "sizes")))
-        return slots.toDF("digest", "keep_id", "group_size")
+        return self._read().select(F.inline(F.arrays_zip("digests", "winners", "sizes"))).toDF(*_SLOT)
 
     def look_up(self, rows: DataFrame, rows_per_lane: int) -> DataFrame:
         """Give digested rows their slot's ``keep_id`` and ``group_size``, both null for nonmembers.
@@ -146,8 +146,8 @@ def _shard_of(shards: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int")
 
 
-def _as_words(digests: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(raw_bytes(digests.combine_chunks())[0].tobytes(), "<u8").reshape(-1, 4)
+def _as_words(digests: pa.Array) -> np.ndarray:
+    return np.frombuffer(raw_bytes(digests)[0].tobytes(), "<u8").reshape(-1, 4)
 
 
 def _probe(asking: pa.Table, shard: pa.Table) -> Columns:
@@ -156,10 +156,10 @@ def _probe(asking: pa.Table, shard: pa.Table) -> Columns:
     kept = np.zeros(len(asking), bool)
     if not len(shard) or not len(asking):
         return answer | dict.fromkeys(("keep_id", "group_size"), pa.nulls(len(asking))) | {"kept": kept}
-    digests = _as_words(asking["digest"])
+    digests = _as_words(asking["digest"].combine_chunks())
     slots = PerfectHash(shard["levels"][0].as_py()).slots(digests)
     # The hash sends strangers to some slot too, so only the full digest proves membership.
-    member = (slots >= 0) & (_as_words(shard["digests"])[slots] == digests).all(axis=1)
+    member = (slots >= 0) & (_as_words(shard["digests"][0].values)[slots] == digests).all(axis=1)
     found = pa.array(slots, mask=~member)
     winners, sizes = (shard[name][0].values.take(found) for name in ("winners", "sizes"))
     ids = asking["doc_id"].combine_chunks()

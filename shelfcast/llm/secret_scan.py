@@ -46,7 +46,7 @@ class BlobLedger:
 
     def per_blob(self, column: str) -> DataFrame:
         """Each blob's ``rules`` or ``findings`` over all scans, for the blobs that have any."""
-        merged = F.array_distinct(F.flatten(F.collect_list(column))).alias(column)
+        merged = F.array_distinct(F.flatten(F.collect_set(column))).alias(column)
         return self.entries().where(F.size(column) > 0).groupBy("blob").agg(merged)
 
     def catch_up(self, docs: DataFrame, versions: DataFrame, rules: Sequence[Rule]) -> None:
