@@ -145,7 +145,9 @@ def typed_cells(table: DataFrame, limit: int = 5) -> DataFrame:
 def _numbered_head(table: DataFrame, limit: int) -> DataFrame:
     plain, source = _with_plain_names(table), table.metadataColumn("_metadata")
     placed = plain.select(source["file_path"], source["row_index"], F.struct("*")).toDF("file", "index", "row")
-    first = placed.where(F.col("index") < limit).orderBy("file", "index").limit(limit)
+    # Finding the first files that have rows reads no column, and then only those are scanned.
+    files = [row.file for row in placed.select("file").distinct().orderBy("file").take(limit)]
+    first = placed.where(F.col("file").isin(files) & (F.col("index") < limit)).orderBy("file", "index").limit(limit)
 
     def earlier(left: Column, right: Column) -> Column:
         return F.when(left.dropFields("row") < right.dropFields("row"), -1).otherwise(1)
