@@ -7,6 +7,8 @@ prefix share its search states, which is what the tries in ``token_counts`` and
 from __future__ import annotations
 
 import math
+import sys
+from collections import defaultdict
 from functools import lru_cache
 from itertools import pairwise
 
@@ -24,6 +26,7 @@ ID_TYPE = np.dtype("<i4")
 MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _NEVER = -math.inf
+_REMEMBERED_PAIRS = 500_000
 
 
 class Lattice:
@@ -57,8 +60,9 @@ class Lattice:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         endings = (piece[start:] for piece in numbers for start in range(1, len(piece)))
         self._endings = dict.fromkeys(endings, _NEVER) | self._scores
-        self._stay_apart = lru_cache(1 << 18)(self._stay_apart)
-        self._merges = lru_cache(1 << 16)(self._merges)
+        self._merges = lru_cache(1 << 14)(self._merges)
+        self._followers: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_judged = 0
 
     def marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts cut where no piece can reach across, and each text's first word.
@@ -88,7 +92,10 @@ class Lattice:
         options.sort()
         forward, _, piece, before = options.pop()
         if self._ranks:
-            while options and not self._stay_apart(before[1], piece):
+            while options:
+                follows = self._followers[before[1]].get(piece)
+                if follows or follows is None and self._judge(before[1], piece):
+                    break
                 forward, _, piece, before = options.pop()
         tokens = 1 if piece in self._ids else len(self._spell(piece)) // ID_TYPE.itemsize
         return forward, piece, before[2] + tokens
@@ -107,6 +114,14 @@ class Lattice:
         numbers = [self.model.piece_to_id(f"<0x{byte:02X}>") for byte in char.encode()]
         return _packed(numbers[:1] if self.model.is_unknown(numbers[0]) else numbers)
 
+    def _judge(self, left: str, right: str) -> bool:
+        """Decide and remember whether ``right`` may follow ``left``."""
+        self._pairs_judged += 1
+        if self._pairs_judged % _REMEMBERED_PAIRS == 0:
+            self._followers.clear()
+        follows = self._followers[left][sys.intern(right)] = self._stay_apart(left, right)
+        return follows
+
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces ends in just those two."""
         left_merges, right_merges = self._merges(left), self._merges(right)
@@ -135,7 +150,7 @@ class Lattice:
             if best == _NEVER:
                 return steps
             place = ranks.index(best)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+            parts[place : place + 2] = [sys.intern(parts[place] + parts[place + 1])]
 
 
 def _packed(numbers: list[int]) -> bytes:

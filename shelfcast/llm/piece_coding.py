@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,7 +17,7 @@ from shelfcast.llm.tasks import Batches, Columns, PerWorker, map_batches, map_te
 from shelfcast.llm.words import MEMO_SLICE_BYTES, WordMemo, cut_bytes, raw_bytes
 from shelfcast.sources.folders import Folder
 
-_IDS_PER_SLICE = 1 << 20
+_IDS_PER_SLICE = 1 << 16
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -45,10 +46,9 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """
     codec = PerWorker(partial(PieceCodec, Folder(encoded.sparkSession, model_path).read_bytes()))
 
-    def decode(batches: Batches):
+    def decode(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            for start, end in runs_within(batch["ids"].value_lengths().to_numpy(), _IDS_PER_SLICE):
-                yield {"doc_id": batch["doc_id"][start:end], "text": codec.get().decode(batch["ids"][start:end])}
+            yield {"doc_id": batch["doc_id"], "text": codec.get().decode(batch["ids"])}
 
     ids = F.coalesce(F.col("ids").cast("array<long>"), F.array()).alias("ids")
     return map_batches(encoded.select(F.col("doc_id").cast("long"), ids), decode, "doc_id long, text string")
@@ -60,7 +60,7 @@ class PieceCodec:
     def __init__(self, model: bytes) -> None:
         self._lattice = Lattice(model)
         self._model = self._lattice.model
-        self._memo = WordMemo(self._walk)
+        self._memo = WordMemo(self._walk, budget_bytes=24 << 20)
         self._surfaces = pa.array(map(self._surface, range(len(self._model))), pa.large_binary())
         self._prefix = b" " if self._model.normalize("a").startswith(MARK) else b""
 
@@ -70,12 +70,15 @@ class PieceCodec:
         return pa.ListArray.from_arrays(offsets[first_words] // ID_TYPE.itemsize, packed.view(ID_TYPE))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
+        runs = runs_within(ids.value_lengths().to_numpy(), _IDS_PER_SLICE)
+        return pa.array([text for start, end in runs for text in self._spell_out(ids[start:end])], pa.string())
+
+    def _spell_out(self, ids: pa.ListArray) -> list[str]:
         numbers = ids.flatten().fill_null(-1).to_numpy()
         numbers = np.where((numbers >= 0) & (numbers < len(self._model)), numbers, self._model.unk_id())
         data, offsets = raw_bytes(self._surfaces.take(numbers))
         joined = cut_bytes(data, offsets[offsets_of(ids.value_lengths().to_numpy())], pa.large_binary())
-        texts = [text.removeprefix(self._prefix).decode(errors="replace") for text in joined.to_pylist()]
-        return pa.array(texts, pa.string())
+        return [text.removeprefix(self._prefix).decode(errors="replace") for text in joined.to_pylist()]
 
     def _walk(self, words: list[str]) -> pa.Array:
         """Encode distinct words by walking their trie depth first.
