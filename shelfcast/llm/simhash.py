@@ -84,20 +84,23 @@ def near_links(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Links that connect the distinct fingerprints ``nodes`` just as all their near pairs would.
 
     Each fingerprint is routed to the few shards where all its partners are. A shard has one tree, or a
-    few if it is large. Its fingerprints search those trees in blocks, and each search passes on only a
-    spanning forest of what it finds. The trees are broadcast if their measured size allows, and else
-    shuffled.
+    few if it is large. A tree's own fingerprints search it where it lies. For the shard's others it is
+    broadcast, if the measured size of all such trees allows, and else shuffled. Each search passes on
+    only a spanning forest of what it finds.
     """
-    partitions = shuffle_partitions(nodes)
-    dealt, _ = split_into_lanes(_route(nodes, settings), settings.tree_size, ["node"])
+    dealt, lanes = split_into_lanes(_route(nodes, settings), settings.tree_size, ["node"])
     members = dealt.groupBy("shard", "lane").agg(F.collect_set("node").alias("nodes"))
     trees = materialize(map_batches(members, _grow, "shard long, lane int, tree binary"), "trees")
 
-    size = trees.agg(F.sum(F.length("tree"))).first()[0] or 0
-    lanes_so_far = F.explode(F.sequence(F.lit(0), F.col("lane"))).alias("lane")
-    blocks = trees.select("shard", lanes_so_far, F.col("tree").alias("probes"))
-    sent = trees.hint("broadcast" if size <= settings.broadcast_bytes else "merge")
-    searches = blocks.repartition(partitions, "shard", "lane").join(sent, ["shard", "lane"])
+    visited = trees.join(lanes.where("lanes > 1"), "shard").where("lane < lanes - 1")
+    size = visited.agg(total(F.length("tree"))).first()[0]
+    searches = trees.select("tree", F.col("tree").alias("probes"))
+    if size:
+        earlier_lanes = F.explode(F.sequence(F.lit(0), F.col("lane") - 1)).alias("lane")
+        visitors = trees.where("lane > 0").select("shard", earlier_lanes, F.col("tree").alias("probes"))
+        sent = visited.hint("broadcast" if size <= settings.broadcast_bytes else "merge")
+        visits = visitors.repartition(shuffle_partitions(nodes), "shard", "lane").join(sent, ["shard", "lane"])
+        searches = searches.union(visits.select("tree", "probes"))
     return map_batches(searches, partial(_search, radius=settings.max_distance), LINKS)
 
 
