@@ -21,21 +21,22 @@ class Logistic:
     intercept: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, targets: np.ndarray, trust: np.ndarray, ridge: float) -> Logistic:
-        """Newton's method on standardised features, with rows weighted by ``trust``."""
+    def fit(
+        cls, features: np.ndarray, targets: np.ndarray, trust: np.ndarray, ridge: float, given: np.ndarray | float = 0
+    ) -> Logistic:
+        """Newton's method on standardised features: rows weigh ``trust``, and start from ``given`` log odds."""
         centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-2
         design = np.column_stack([(features - centre) / spread, np.ones(len(features))])
-        penalties = np.append(np.full(features.shape[1], ridge), 1e-2)
 
         def loss(weights: np.ndarray) -> float:
-            margins = design @ weights
-            return trust @ (np.logaddexp(0, margins) - targets * margins) + penalties @ weights**2 / 2
+            margins = given + design @ weights
+            return trust @ (np.logaddexp(0, margins) - targets * margins) + ridge * weights @ weights / 2
 
         weights = np.zeros(design.shape[1])
         for _ in range(50):
-            chances = sigmoid(design @ weights)
-            slope = design.T @ (trust * (chances - targets)) + penalties * weights
-            curvature = (design.T * (trust * chances * (1 - chances))) @ design + np.diag(penalties)
+            chances = sigmoid(given + design @ weights)
+            slope = design.T @ (trust * (chances - targets)) + ridge * weights
+            curvature = (design.T * (trust * chances * (1 - chances))) @ design + ridge * np.eye(len(weights))
             step, before = np.linalg.solve(curvature, slope), loss(weights)
             while loss(weights - step) > before:
                 step /= 2
@@ -48,13 +49,16 @@ class Logistic:
         return features @ self.weights + self.intercept
 
     def calibrated(self, features: np.ndarray, labels: np.ndarray) -> Logistic:
-        """Rescaled to fit rows that it has not learned from (Platt, 1999), if they have both labels."""
-        ones, zeros = labels.sum(), (1 - labels).sum()
-        if not ones or not zeros:
+        """Rescaled to fit rows that it has not learned from (Platt, 1999).
+
+        Only the correction is fitted and penalised, so a handful of rows cannot undo the model.
+        """
+        if not len(labels):
             return self
-        targets = np.where(labels, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-        scale = Logistic.fit(self.margins(features)[:, None], targets, np.ones(len(labels)), 1e-2)
-        return Logistic(self.weights * scale.weights[0], scale.margins(np.array([self.intercept])))
+        margins = self.margins(features)
+        change = Logistic.fit(margins[:, None], labels, np.ones(len(labels)), 1.0, margins)
+        slope = 1 + change.weights[0]
+        return Logistic(slope * self.weights, slope * self.intercept + change.intercept)
 
     def margin_of(self, column: str) -> Column:
         """The log odds of an array column, as one generated expression."""
