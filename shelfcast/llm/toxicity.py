@@ -1,10 +1,15 @@
-"""A toxicity classifier: logistic regression by FTRL-proximal (McMahan et al., 2013)."""
+"""A toxicity classifier: logistic regression by FTRL-proximal (McMahan et al., 2013).
+
+A text is as toxic as the worst of its overlapping passages. So a long text can neither dilute an insult,
+nor add up harmless words that lie far apart.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,27 +19,32 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import total
 from shelfcast.llm.corpus import held_out, label_sample, texts_of, valid_text
 from shelfcast.llm.logistic import sigmoid
-from shelfcast.llm.tasks import Batches, Columns, map_batches, map_texts, prepare_session, slices
+from shelfcast.llm.tasks import Batches, Columns, map_batches, map_texts, offsets_of, prepare_session, slices
 from shelfcast.llm.words import HashIndex, Words, distinct
 from shelfcast.workspace import materialize, release
 
 # How far the other words of a feature lie after its first: words, bigrams, and two kinds of skip-gram.
 _PATTERNS = ((), (1,), (2,), (3,))
+_EXAMPLES = "turn long, label int, active array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The model learns from at most ``max_labelled`` documents and ``max_features`` features.
 
-    A feature's value in a text that has it is its log odds ratio between toxic and clean documents
-    (Wang and Manning, 2012), moved towards 0 by ``doubt`` standard errors, and for a pair of words
-    scaled by ``pair_scale``. ``alpha`` and ``beta`` set the per-coordinate learning rates, and ``l1``
-    and ``l2`` the penalties.
+    Passages have ``passage_words`` words and overlap by half. A word also counts as its stems, which are
+    its first ``stem_lengths`` letters, so that inflections and compounds share what is learned.
+
+    A feature's value is its log odds ratio between toxic and clean documents (Wang and Manning, 2012),
+    moved towards 0 by ``doubt`` standard errors, and for a pair of words scaled by ``pair_scale``.
+    ``alpha`` and ``beta`` set the per-coordinate learning rates, and ``l1`` and ``l2`` the penalties.
     """
 
     max_labelled: int = 32_000
     max_features: int = 1_000_000
-    doubt: float = 3.0
+    passage_words: int = 256
+    stem_lengths: tuple[int, ...] = (4, 5, 6, 7)
+    doubt: float = 1.5
     pair_scale: float = 0.25
     epochs: int = 4
     alpha: float = 0.5
@@ -45,11 +55,16 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features that have a weight, in ascending order. All others have none."""
+    """The features that have a weight, in ascending order. All others have none.
+
+    The worst of many passages looks bad by chance, so the log of their number has ``length_weight``.
+    """
 
     features: np.ndarray
     weights: np.ndarray
+    length_weight: float
     intercept: float
+    settings: ToxicitySettings
 
     @classmethod
     def fit(
@@ -57,34 +72,35 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn ``labels.toxic`` from documents that are not held out.
 
-        Spark counts the sample's features and cuts each document down to those that have a value. One
+        Spark counts the sample's features, and finds each document's worst passage by their values. One
         task then learns from these in turn. Without any usable label the model finds nothing toxic.
         """
         sample = F.broadcast(label_sample(docs, labels, "toxic", settings.max_labelled))
         turn = F.xxhash64("doc_id", "text").alias("turn")
         labelled = materialize(texts_of(docs).join(sample, "doc_id").select(turn, "label", "text"), "labelled")
         features, values = _feature_values(labelled, settings)
-        shared = docs.sparkSession.sparkContext.broadcast((HashIndex(features), np.append(values, 1.0)))
+        shared = docs.sparkSession.sparkContext.broadcast((HashIndex(features), values))
 
         def cut_down(batch: pa.RecordBatch) -> Columns:
-            owners, places = _present(batch["text"], shared.value[0])
-            active = pa.ListArray.from_arrays(np.searchsorted(owners, range(len(batch) + 1)), places)
-            return {"turn": batch["turn"], "label": batch["label"], "active": active}
+            index, scale = shared.value
+            examples = _Passages.of(batch["text"], index, settings).worst(scale)
+            return {"turn": batch["turn"], "label": batch["label"], **examples}
 
         def learn(batches: Batches) -> Iterator[Columns]:
-            scale, examples, answers = shared.value[1], [], []
+            scale, examples = np.append(shared.value[1], [1, 1]), []
             for batch in batches:
-                examples += [np.append(active.values.to_numpy(), len(scale) - 1) for active in batch["active"]]
-                answers += batch["label"].to_pylist()
+                lists = ([row.values.to_numpy() for row in batch[name]] for name in ("active", "values"))
+                examples += map(Example, *lists, batch["label"].to_pylist())
             if examples:
-                yield {"weight": scale * follow_the_leader(examples, scale, answers, settings)}
+                yield {"weight": scale * follow_the_leader(examples, len(scale), settings)}
 
-        rows = map_texts(labelled, cut_down, "turn long, label int, active array<int>")
-        in_turn = rows.orderBy("turn").limit(settings.max_labelled)
+        in_turn = map_texts(labelled, cut_down, _EXAMPLES).orderBy("turn").limit(settings.max_labelled)
         weights = map_batches(in_turn, learn, "weight double").toArrow()["weight"].to_numpy()
         release(labelled)
-        used = np.flatnonzero(weights[:-1])
-        return cls(features[used], weights[used], weights[-1] if len(weights) else -math.inf)
+        used = np.flatnonzero(weights[:-2])
+        length_weight, intercept = weights[-2:] if len(weights) else (0.0, -math.inf)
+        # Length alone must never make a text toxic, however far it is beyond those that were learned from.
+        return cls(features[used], weights[used], min(length_weight, 0.0), intercept, settings)
 
     def score(self, spark: SparkSession, column: str = "text") -> Column:
         """The probability that the whole text in ``column`` is toxic."""
@@ -101,8 +117,9 @@ class ToxicityModel:
         return F.arrow_udf(score_texts, "double")(valid_text(column))
 
     def _scores(self, texts: pa.Array, index: HashIndex) -> np.ndarray:
-        owners, places = _present(texts, index)
-        return sigmoid(self.intercept + np.bincount(owners, self.weights[places], len(texts)))
+        passages = _Passages.of(texts, index, self.settings)
+        worst = np.maximum.reduceat(passages.totals(self.weights), passages.offsets[:-1])
+        return sigmoid(self.intercept + worst + self.length_weight * passages.log_counts)
 
 
 def score_toxicity(
@@ -123,29 +140,81 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings =
     return docs.where(ToxicityModel.fit(docs, labels, settings).score(docs.sparkSession) < 0.5)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a feature, as its text and a 32-bit hash that ends in its pattern's number."""
-    words, owners, features = Words.of(texts), [], []
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Kind by kind, each occurrence's first word and a 32-bit hash that ends in its pattern's number."""
+
+    def tagged(hashes: np.ndarray, pattern: int) -> np.ndarray:
+        return (hashes >> 34).astype(np.uint32) << 2 | pattern
+
+    for starts, hashes in words.stems:
+        yield starts, tagged(hashes, 0)
     for number, steps in enumerate(_PATTERNS):
         starts, hashes = words.grams(*steps)
-        owners.append(words.owners[starts])
-        features.append((hashes >> 34).astype(np.uint32) << 2 | number)
-    return np.concatenate(owners), np.concatenate(features)
+        yield starts, tagged(hashes, number)
+
 
+def _indexed(words: Words, index: HashIndex) -> np.ndarray:
+    """Every occurrence of an indexed feature, as its first word and its place in the index."""
+    found = []
+    for starts, features in _features(words):
+        hits, places = index.find(features)
+        found.append([starts[hits], places])
+    return np.hstack(found)
 
-def _present(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-    """Each text with the place of each indexed feature that it has, in ascending order."""
-    owners, features = _features(texts)
-    hits, places = index.find(features)
-    return np.divmod(distinct(owners[hits] << 32 | places), 1 << 32)
+
+@dataclass(frozen=True)
+class _Passages:
+    """Text i has the passages ``offsets[i]:offsets[i + 1]``, one at least.
+
+    Passage ``numbers[j]`` has the indexed feature ``places[j]``. Repeating a word adds nothing to a
+    passage, but a stem is listed once for each different word that has it.
+    """
+
+    offsets: np.ndarray
+    numbers: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, index: HashIndex, settings: ToxicitySettings) -> _Passages:
+        words, step = Words.of(texts, settings.stem_lengths), max(settings.passage_words // 2, 1)
+        counts = np.maximum((np.diff(words.offsets) - 1) // step, 1)
+        offsets, (starts, places) = offsets_of(counts), _indexed(words, index)
+        owners = words.owners[starts]
+        halves = (starts - words.offsets[owners]) // step
+        numbers = offsets[owners] + np.stack([halves - 1, halves]).clip(0, counts[owners] - 1)
+        uses = words.hashes[starts] + (numbers << 32 | places).view(np.uint64)
+        side, hit = np.unravel_index(np.unique(uses, return_index=True)[1], uses.shape)
+        return cls(offsets, numbers[side, hit], places[hit])
+
+    @property
+    def log_counts(self) -> np.ndarray:
+        return np.log(np.diff(self.offsets))
+
+    def totals(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.numbers, weights[self.places], self.offsets[-1])
+
+    def worst(self, values: np.ndarray) -> Columns:
+        """Each text's passage of the highest value as an example, ending in its length and the intercept."""
+        texts = np.arange(len(self.offsets) - 1)
+        owners = np.repeat(texts, np.diff(self.offsets))
+        chosen = np.isin(self.numbers, np.lexsort((-self.totals(values), owners))[self.offsets[:-1]])
+        keys, counts = np.unique(owners[self.numbers[chosen]] << 32 | self.places[chosen], return_counts=True)
+        amounts = np.concatenate([counts * values[keys & 0xFFFFFFFF], self.log_counts, np.ones(len(texts))])
+        keys = np.concatenate([keys, texts << 32 | len(values), texts << 32 | len(values) + 1])
+        order, bounds = np.argsort(keys), offsets_of(np.bincount(keys >> 32))
+        return {
+            "active": pa.ListArray.from_arrays(bounds, (keys[order] & 0xFFFFFFFF).astype(np.int32)),
+            "values": pa.ListArray.from_arrays(bounds, amounts[order].astype(np.float32)),
+        }
 
 
 def _feature_values(labelled: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
     """The features whose value is not 0, out of those that several toxic documents share."""
 
     def once_per_text(batch: pa.RecordBatch) -> Columns:
-        owners, features = _features(batch["text"])
-        return {"feature": distinct(owners << 32 | features) & 0xFFFFFFFF}
+        words = Words.of(batch["text"], settings.stem_lengths)
+        owned = [distinct(words.owners[starts] << 32 | features) for starts, features in _features(words)]
+        return {"feature": distinct(np.concatenate(owned)) & 0xFFFFFFFF}
 
     counted = map_texts(labelled.where("label = 1"), once_per_text, "feature long").groupBy("feature").count()
     recurring = counted.where("count > 1").orderBy(F.desc("count"), "feature").limit(settings.max_features)
@@ -155,7 +224,8 @@ def _feature_values(labelled: DataFrame, settings: ToxicitySettings) -> tuple[np
     def count_clean(batches: Batches) -> Iterator[Columns]:
         index, counts = HashIndex(shared.value), np.zeros(len(shared.value), np.int64)
         for batch in slices(batches):
-            np.add.at(counts, _present(batch["text"], index)[1], 1)
+            starts, places = _indexed(words := Words.of(batch["text"], settings.stem_lengths), index)
+            np.add.at(counts, distinct(words.owners[starts] << 32 | places) & 0xFFFFFFFF, 1)
         yield {"place": np.flatnonzero(counts), "count": counts[counts > 0]}
 
     tallies = map_batches(labelled.where("label = 0"), count_clean, "place long, count long")
@@ -174,11 +244,17 @@ def _log_odds_ratio(toxic: np.ndarray, documents: np.ndarray, base_rate: float,
     return np.log(rate * (1 - base_rate) / ((1 - rate) * base_rate))
 
 
-def follow_the_leader(
-    examples: Sequence[np.ndarray], values: np.ndarray, labels: Sequence[int], settings: ToxicitySettings
-) -> np.ndarray:
-    """FTRL-proximal weights. An example lists its coordinates, of which the last is the intercept."""
-    pulls, squares = np.zeros((2, len(values)))
+class Example(NamedTuple):
+    """The ``values`` of a document's ``active`` coordinates, of which the last is the intercept."""
+
+    active: np.ndarray
+    values: np.ndarray
+    label: int
+
+
+def follow_the_leader(examples: Sequence[Example], coordinates: int, settings: ToxicitySettings) -> np.ndarray:
+    """The FTRL-proximal weight of every coordinate."""
+    pulls, squares = np.zeros((2, coordinates))
 
     def leader(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         beyond_l1 = pull - pull.clip(-settings.l1, settings.l1)
@@ -186,10 +262,10 @@ def follow_the_leader(
         return -beyond_l1 / ((settings.beta + root) / settings.alpha + settings.l2)
 
     for _ in range(settings.epochs):
-        for active, label in zip(examples, labels):
-            pull, square, value = pulls[active], squares[active], values[active]
+        for active, values, label in examples:
+            pull, square = pulls[active], squares[active]
             weights = leader(pull, root := np.sqrt(square))
-            gradient = (sigmoid((weights * value).sum()) - label) * value
+            gradient = (sigmoid((weights * values).sum()) - label) * values
             squares[active] = square = square + gradient**2
             pulls[active] = pull + gradient - (np.sqrt(square) - root) / settings.alpha * weights
     return leader(pulls, np.sqrt(squares))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -53,14 +53,16 @@ class Words:
     """The words of several texts as 64-bit hashes; text i has ``hashes[offsets[i]:offsets[i + 1]]``.
 
     A word is a run of letters, marks and digits, whatever their case. In scripts without spaces,
-    each character is a word.
+    each character is a word. For each of the ``stem_lengths`` asked for, ``stems`` has the places of the
+    longer words, and the hashes that they would have if they ended after so many letters.
     """
 
     hashes: np.ndarray
     offsets: np.ndarray
+    stems: Sequence[tuple[np.ndarray, np.ndarray]] = ()
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
+    def of(cls, texts: pa.Array, stem_lengths: Sequence[int] = ()) -> Words:
         strings = texts.to_pylist()
         points = np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), np.uint32)
         letters = _letter_table().take(points)
@@ -71,8 +73,16 @@ class Words:
         # A polynomial hash of every prefix gives each word's hash as a difference.
         powers, inverses = _powers(len(points))
         prefixes = np.cumsum(letters.view(np.uint32) * powers)
-        hashes = mix((prefixes[ends] - prefixes[starts]) * inverses[starts])
-        return cls(hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in strings])))
+
+        def hashes(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+            return mix((prefixes[end] - prefixes[first]) * inverses[first])
+
+        def stems(length: int) -> tuple[np.ndarray, np.ndarray]:
+            first = starts[longer := np.flatnonzero(ends - starts > length)]
+            return longer, hashes(first, first + length)
+
+        offsets = np.searchsorted(starts, offsets_of([len(text) + 1 for text in strings]))
+        return cls(hashes(starts, ends), offsets, list(map(stems, stem_lengths)))
 
     @cached_property
     def owners(self) -> np.ndarray:

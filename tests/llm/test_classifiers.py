@@ -15,7 +15,7 @@ from shelfcast.llm.corpus import held_out, label_sample
 from shelfcast.llm.logistic import Logistic, sigmoid
 from shelfcast.llm.quality import CoTrainingSettings, QualityModel, score_quality
 from shelfcast.llm.quality_views import describe
-from shelfcast.llm.toxicity import ToxicityModel, ToxicitySettings, follow_the_leader, score_toxicity
+from shelfcast.llm.toxicity import Example, ToxicityModel, ToxicitySettings, follow_the_leader, score_toxicity
 from shelfcast.workspace import materialize
 from tests.llm.support import ODD_ROWS, documents, in_order, labels, prose
 from tests.support import assert_same, tuples
@@ -43,13 +43,14 @@ def test_ftrl_matches_the_published_update():
             gradient = error * values[i]
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / settings.alpha * weight(i)
             n[i] += gradient**2
-    weights = follow_the_leader(examples, values, answers, settings)
+    rows = [Example(active, values[active], answer) for active, answer in zip(examples, answers)]
+    weights = follow_the_leader(rows, 13, settings)
     assert weights == approx([weight(i) for i in range(13)]) and (weights == 0).any()
 
 
 def test_toxic_documents_are_caught_and_clean_ones_left(spark, large):
     rows = held_out_rows(jobs.toxicity_scores(spark, large), large)
-    assert rows.predicted[rows.toxic == 1].mean() > 0.8 and rows.predicted[rows.toxic == 0].mean() < 0.01
+    assert rows.predicted[rows.toxic == 1].mean() > 0.9 and rows.predicted[rows.toxic == 0].mean() < 0.01
 
 
 def test_word_order_can_decide_and_whole_texts_count(spark):
@@ -61,6 +62,21 @@ def test_word_order_can_decide_and_whole_texts_count(spark):
     assert 0 < len(model.weights) < 10
 
 
+def test_unseen_forms_of_an_insult_count_together_but_not_far_apart(spark):
+    # Made-up insults: no form occurs twice, and a clean text may quote one of them.
+    def insults(seed: int, count: int) -> list[str]:
+        return [f"clod{seed}x{form}" for form in range(count)]
+
+    rows = [(i, " ".join([prose(i, 40), *insults(i, (0, 1, 3)[i % 3])])) for i in range(900)]
+    known = labels(spark, "toxic", [(i, int(i % 3 == 2)) for i in range(900)])
+    model = ToxicityModel.fit(documents(spark, rows), known)
+    forms = insults(999, 3)
+    together = [" ".join([prose(1_000, before), *forms, prose(1_001, 700)]) for before in (0, 127, 255, 510)]
+    apart, repeated = f" {prose(1_002, 300)} ".join(forms), " ".join(forms[:1] * 3)
+    unseen = documents(spark, enumerate([*together, apart, repeated]))
+    assert tuples(unseen.where(model.score(spark) >= 0.5), "doc_id") == [(0,), (1,), (2,), (3,)]
+
+
 def test_quality_is_accurate_and_calibrated(spark, large):
     rows = held_out_rows(jobs.quality_scores(spark, large), large)
     assert rows.predicted[rows.quality == 1].mean() > 0.98 and rows.predicted[rows.quality == 0].mean() < 0.05

@@ -28,6 +28,11 @@ def test_each_character_of_an_unspaced_script_is_a_word():
     assert hashes("abc日本語def") == hashes("abc 日 本 語 def")
 
 
+def test_a_stem_has_the_hash_of_the_shorter_word():
+    ((places, stems),) = Words.of(pa.array(["a Cloddish", "", "clod ÉTÉS-étésiens"]), [4]).stems
+    assert places.tolist() == [1, 4] and [stems.tolist()] == hashes("clod étés")
+
+
 def test_grams_stay_within_a_text():
     starts, grams = Words.of(pa.array(["a b c", "", "d", "a x c d"])).grams(2)
     assert starts.tolist() == [0, 4, 5] and grams[0] == grams[1] != grams[2]
