@@ -73,11 +73,13 @@ class ToxicityModel:
         """Learn ``labels.toxic`` from documents that are not held out.
 
         Spark counts the sample's features, and finds each document's worst passage by their values. One
-        task then learns from these in turn. Without any usable label the model finds nothing toxic.
+        task then learns from these in turn. Copies with the same label count once, or a much repeated
+        toxic text would taint its harmless words. Without any usable label the model finds nothing toxic.
         """
         sample = F.broadcast(label_sample(docs, labels, "toxic", settings.max_labelled))
-        turn = F.xxhash64("doc_id", "text").alias("turn")
-        labelled = materialize(texts_of(docs).join(sample, "doc_id").select(turn, "label", "text"), "labelled")
+        turn = F.xxhash64("text", "label").alias("turn")
+        sampled = texts_of(docs).join(sample, "doc_id").select(turn, "label", "text")
+        labelled = materialize(sampled.dropDuplicates(["turn"]), "labelled")
         features, values = _feature_values(labelled, settings)
         shared = docs.sparkSession.sparkContext.broadcast((HashIndex(features), values))
 

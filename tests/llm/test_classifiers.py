@@ -77,6 +77,17 @@ def test_unseen_forms_of_an_insult_count_together_but_not_far_apart(spark):
     assert tuples(unseen.where(model.score(spark) >= 0.5), "doc_id") == [(0,), (1,), (2,), (3,)]
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_harmless_words(spark):
+    # "Clod" is a made-up insult.
+    harmless = prose(5_000)
+    rows = [(i, prose(i) + " clod" * (i % 4 == 0)) for i in range(400)]
+    rows += [(i, f"{harmless} clod") for i in range(400, 600)]
+    known = labels(spark, "toxic", [(i, int(text.endswith("clod"))) for i, text in rows])
+    model = ToxicityModel.fit(documents(spark, rows), known)
+    unseen = documents(spark, [(1, harmless), (2, f"{prose(5_001)} clod")])
+    assert tuples(unseen.where(model.score(spark) >= 0.5), "doc_id") == [(2,)]
+
+
 def test_quality_is_accurate_and_calibrated(spark, large):
     rows = held_out_rows(jobs.quality_scores(spark, large), large)
     assert rows.predicted[rows.quality == 1].mean() > 0.98 and rows.predicted[rows.quality == 0].mean() < 0.05
