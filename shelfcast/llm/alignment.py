@@ -40,6 +40,14 @@ def align(items: Spans, passages: Spans) -> tuple[np.ndarray, np.ndarray]:
     return scores, ends
 
 
+def best_runs(gains: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The greatest sum of consecutive ``gains`` for each of the ascending ``owners``."""
+    # Every owner's totals lie below all earlier ones, so one running minimum serves them all.
+    totals = np.cumsum(gains) - owners * np.abs(gains).sum()
+    sums = totals - np.minimum.accumulate(totals - gains)
+    return np.maximum.reduceat(sums, np.flatnonzero(np.diff(owners, prepend=-1)))
+
+
 def _best_per_end(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     row = np.zeros((len(passages), passages.shape[1] + 1), np.int32)
     best, slope = row.copy(), EDIT * np.arange(row.shape[1], dtype=np.int32)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,24 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.alignment import MATCH, Spans, align
+from shelfcast.llm.alignment import EDIT, MATCH, Spans, align, best_runs
 from shelfcast.llm.corpus import ROW_KEY, text_hash, texts_of, valid_text
-from shelfcast.llm.tasks import (
-    Batches,
-    Columns,
-    map_batches,
-    map_texts,
-    offsets_of,
-    ranges,
-    runs_within,
-    slices,
-)
+from shelfcast.llm.tasks import Columns, map_texts, offsets_of, ranges, runs_within
 from shelfcast.llm.words import HashIndex, Words
 from shelfcast.operators.joins import attach
 from shelfcast.workspace import materialize
 
 _LEAKS = "doc_id long, text_hash long, item_id long, copies long, similarity double, end_word long"
 _PAIRS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -40,16 +31,15 @@ class LeakSettings:
     leak if it reaches ``min_similarity`` of the item's length. It never needs more than
     ``enough_words``, nor does less than ``min_words`` do, unless that is the whole item.
 
-    Seeds are an item's runs of ``seed_words`` words. One is rare if the corpus has it at most
-    ``rarity`` times as often as the item's median seed. The rarest in every ``sure_run`` words counts
-    too, so a copy that keeps such a run intact is aligned however often it is repeated.
+    Seeds are an item's runs of ``seed_words`` words. One is rare if at most ``rarity`` times as many
+    items share it as share the item's median seed. A leak that keeps one rare seed intact is found,
+    however often the corpus repeats it and whatever else the corpus holds.
     """
 
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 50
     seed_words: int = 3
-    sure_run: int = 5
     rarity: int = 8
     block_words: int = 1_000_000
 
@@ -79,7 +69,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     nothing, nor do items that are shorter than a seed.
 
     The benchmark is broadcast in blocks of about ``block_words``. For each, the corpus is read once to
-    count the seeds, and once to join the rare ones and align around them. No text is shuffled.
+    join the seeds and align around them. No text is shuffled.
     """
     items = materialize(_distinct_items(benchmark, settings), "items")
     words = items.agg(F.sum(F.size("words"))).first()[0] or 0
@@ -106,41 +96,16 @@ def _distinct_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     return merged.withColumn("item", F.xxhash64("words"))
 
 
-def _count_seeds(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    """How often the corpus has each of a block's seeds. Every task adds up its own hits first."""
-    distinct = np.unique(seeds.select("seed").toArrow()["seed"].to_numpy().view(np.uint64))
-    shared = texts.sparkSession.sparkContext.broadcast(distinct)
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        index, hits = HashIndex(shared.value), np.zeros(len(shared.value), np.int64)
-        for batch in slices(batches):
-            np.add.at(hits, index.find(Words.of(batch["text"]).grams(*range(1, seed_words))[1])[1], 1)
-        yield {"seed": index.keys[hits > 0].view(np.int64), "hits": hits[hits > 0]}
-
-    counted = map_batches(texts.select("text"), count, "seed long, hits long")
-    return counted.groupBy("seed").agg(F.sum("hits").alias("hits"))
-
-
-def _rare_seeds(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+def _rare_seeds(items: DataFrame, settings: LeakSettings) -> DataFrame:
     """``item, position, seed``. Wording that far more items share than the rest is a template, and no seed."""
     seeds = items.select("item", F.posexplode("seeds").alias("position", "seed"))
     sharing = seeds.groupBy("seed").agg(F.count_distinct("item").alias("sharers"))
-    counts = sharing.join(_count_seeds(texts, seeds, settings.seed_words), "seed", "left").fillna(0)
-    in_item = Window.partitionBy("item")
-    along, reach = in_item.orderBy("position"), max(settings.sure_run - settings.seed_words, 0)
-
-    def usual(column: str):
-        return F.col(column) <= settings.rarity * (F.median(column).over(in_item) + 1)
-
-    own = attach(seeds, counts, ["seed"]).withColumn("own", usual("sharers")).where("own")
-    ranked = own.withColumns({"rare": usual("hits"), "least": F.min("hits").over(along.rowsBetween(0, reach))})
-    rarest_of_a_run = F.col("hits") == F.max("least").over(along.rowsBetween(-reach, 0))
-    chosen = ranked.withColumn("chosen", F.col("rare") | rarest_of_a_run).where("chosen")
-    return chosen.select("item", "position", "seed")
+    own = F.col("sharers") <= settings.rarity * (F.median("sharers").over(Window.partitionBy("item")) + 1)
+    return attach(seeds, sharing, ["seed"]).withColumn("own", own).where("own").select("item", "position", "seed")
 
 
 def _leaks_of_block(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    block = _Block(items.drop("seeds").toArrow(), _rare_seeds(texts, items, settings).toArrow(), settings)
+    block = _Block(items.drop("seeds").toArrow(), _rare_seeds(items, settings).toArrow(), settings)
     shared = texts.sparkSession.sparkContext.broadcast(block)
     leaks = materialize(map_texts(texts, lambda batch: shared.value.leaks_in(batch), _LEAKS), "leaks")
     shared.destroy()
@@ -157,6 +122,10 @@ class _Block:
         self._words = words.flatten().to_numpy().view(np.uint64)
         self._lengths = words.value_lengths().to_numpy()
         self._offsets = offsets_of(self._lengths)
+        needed = np.clip(settings.min_similarity * self._lengths, settings.min_words, settings.enough_words)
+        self._needed = MATCH * np.minimum(needed, self._lengths)
+        self._salts = items["item"].to_numpy().view(np.uint64)
+        self._vocabulary = HashIndex(np.unique(self._words ^ np.repeat(self._salts, self._lengths)))
         keys = seeds["seed"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         self._seeds = HashIndex(keys[order])
@@ -164,16 +133,13 @@ class _Block:
         self._seed_positions = seeds["position"].to_numpy()[order]
 
     def leaks_in(self, batch: pa.RecordBatch) -> Columns:
-        words, settings = Words.of(batch["text"]), self._settings
-        rows, items, origins = self._candidates(words)
-        lengths, first, last = self._lengths[items], words.offsets[rows], words.offsets[rows + 1]
-        # The margins leave room for as many inserted words as the item has.
-        starts, ends = ((first + origins + lengths * reach).clip(first, last) for reach in (-1, 3))
+        words = Words.of(batch["text"])
+        rows, items, starts, ends = self._candidates(words)
+        lengths, first = self._lengths[items], words.offsets[rows]
         wanted = Spans(self._words, self._offsets[items], self._offsets[items + 1])
         scores, after = align(wanted, Spans(words.hashes, starts, ends))
 
-        needed = np.clip(settings.min_similarity * lengths, settings.min_words, settings.enough_words)
-        leaks = np.flatnonzero(scores >= MATCH * np.minimum(needed, lengths))
+        leaks = np.flatnonzero(scores >= self._needed[items])
         leaks = leaks[np.argsort(-scores[leaks], kind="stable")]
         best = leaks[np.unique(rows[leaks] * len(self._lengths) + items[leaks], return_index=True)[1]]
         names = self._names.take(items[best])
@@ -185,16 +151,38 @@ class _Block:
         }
 
     def _candidates(self, words: Words) -> np.ndarray:
-        """Text, item, and the word at which the item would begin, rounded down to the item's length."""
+        """Text, item, and the start and end of each passage around a seed that could hold a leak."""
         starts, grams = words.grams(*range(1, self._settings.seed_words))
         hits, first = self._seeds.find(grams)
         last = np.searchsorted(self._seeds.keys, grams[hits], "right")
-        found = np.zeros((3, 0), np.int64)
+        found = np.zeros((4, 0), np.int64)
         for begin, end in runs_within(last - first, _PAIRS_AT_ONCE):
             hit, seed = ranges(first[begin:end], last[begin:end])
             places, items = starts[hits[begin + hit]], self._seed_items[seed]
             rows = words.owners[places]
             origins = places - words.offsets[rows] - self._seed_positions[seed]
-            joined = [rows, items, origins - origins % self._lengths[items]]
-            found = np.unique(np.hstack([found, joined]), axis=1)
+            passages = self._passages(words, rows, items, origins)
+            promising = self._could_leak(words, *passages[1:])
+            found = np.unique(np.hstack([found, passages[:, promising]]), axis=1)
         return found
+
+    def _passages(self, words: Words, rows: np.ndarray, items: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """Text, item, start and end. The word at which an item would begin is rounded, so its seeds agree."""
+        lengths, first, last = self._lengths[items], words.offsets[rows], words.offsets[rows + 1]
+        rounded = first + origins - origins % lengths
+        # The margins leave room for as many inserted words as the item has.
+        starts, ends = ((rounded + lengths * reach).clip(first, last) for reach in (-1, 3))
+        return np.unique([rows, items, starts, ends], axis=1)
+
+    def _could_leak(self, words: Words, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether a passage would score enough if every word of it that its item has were a match.
+
+        No alignment scores more, so this turns away chance hits of everyday seeds without losing a leak.
+        """
+        ceilings = np.zeros(len(items), np.int64)
+        for begin, end in runs_within(ends - starts, _WORDS_AT_ONCE):
+            passage, places = ranges(starts[begin:end], ends[begin:end])
+            gains = np.full(len(places), -EDIT)
+            gains[self._vocabulary.find(words.hashes[places] ^ self._salts[items[begin + passage]])[0]] = MATCH
+            ceilings[begin:end] = best_runs(gains, passage)
+        return ceilings >= self._needed[items]

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.llm import jobs
-from shelfcast.llm.alignment import Spans, align
+from shelfcast.llm.alignment import Spans, align, best_runs
 from shelfcast.llm.decontamination import LeakSettings, find_leaks, flag_contamination
 from shelfcast.llm.tasks import offsets_of
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
@@ -85,6 +85,28 @@ def test_a_much_repeated_leak_is_found_and_a_shared_template_is_none(spark):
     assert tuples(flagged, "doc_id", "n_items", "item_id") == [(i, 1, 0) for i in range(0, 300, 3)]
 
 
+@pytest.mark.parametrize(("carriers", "verbatim"), [(9, False), (1_000, False), (1_000, True)])
+def test_edited_copies_are_found_however_often_they_are_repeated(spark, carriers, verbatim):
+    def edited(item: int, step: int) -> list[str]:
+        return ["other" if place % step == step - 1 else word for place, word in enumerate(ITEMS[item])]
+
+    rows = [(i, embedded(edited(i % 2, 4 + i % 2), i + 2_000)) for i in range(2 * carriers)]
+    # Beside one whole copy, the seeds that the edits break are the rarest that occur.
+    whole = [(item - 2, embedded(ITEMS[item])) for item in (0, 1) if verbatim]
+    items = benchmark(spark, [(item, " ".join(ITEMS[item])) for item in (0, 1)])
+    found = tuples(find_leaks(documents(spark, whole + rows), items), "doc_id", "item_id")
+    assert len(found) == len(whole + rows)
+    assert found == [(i, i % 2) for i, _ in whole + rows]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(-13, 2), min_size=1, max_size=12), min_size=1, max_size=6))
+def test_best_runs_match_trying_every_run(parts):
+    owners = np.repeat(np.arange(len(parts)), list(map(len, parts)))
+    expected = [max(sum(part[i:j]) for j in range(len(part) + 1) for i in range(j)) for part in parts]
+    assert best_runs(np.concatenate(parts), owners).tolist() == expected
+
+
 def test_a_long_passage_of_a_longer_item_is_a_leak(spark):
     item = prose(800, 600)
     docs = documents(spark, [(1, embedded(item.split()[300:360]))])
