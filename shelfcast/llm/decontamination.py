@@ -33,7 +33,8 @@ class LeakSettings:
 
     Seeds are an item's runs of ``seed_words`` words. One is rare if at most ``rarity`` times as many
     items share it as share the item's median seed. A leak that keeps one rare seed intact is found,
-    however often the corpus repeats it and whatever else the corpus holds.
+    however often the corpus repeats it and whatever else the corpus holds. The other seeds are the item's
+    template. They count too if the template has enough words to be a leak by itself.
     """
 
     min_similarity: float = 0.5
@@ -96,16 +97,16 @@ def _distinct_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     return merged.withColumn("item", F.xxhash64("words"))
 
 
-def _rare_seeds(items: DataFrame, settings: LeakSettings) -> DataFrame:
-    """``item, position, seed``. Wording that far more items share than the rest is a template, and no seed."""
+def _seeds_of(items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """``item, position, seed, rare``. Wording that far more items share than the rest is not rare."""
     seeds = items.select("item", F.posexplode("seeds").alias("position", "seed"))
     sharing = seeds.groupBy("seed").agg(F.count_distinct("item").alias("sharers"))
-    own = F.col("sharers") <= settings.rarity * (F.median("sharers").over(Window.partitionBy("item")) + 1)
-    return attach(seeds, sharing, ["seed"]).withColumn("own", own).where("own").select("item", "position", "seed")
+    rare = F.col("sharers") <= settings.rarity * (F.median("sharers").over(Window.partitionBy("item")) + 1)
+    return attach(seeds, sharing, ["seed"]).select("item", "position", "seed", rare.alias("rare"))
 
 
 def _leaks_of_block(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    block = _Block(items.drop("seeds").toArrow(), _rare_seeds(items, settings).toArrow(), settings)
+    block = _Block(items.drop("seeds").toArrow(), _seeds_of(items, settings).toArrow(), settings)
     shared = texts.sparkSession.sparkContext.broadcast(block)
     leaks = materialize(map_texts(texts, lambda batch: shared.value.leaks_in(batch), _LEAKS), "leaks")
     shared.destroy()
@@ -113,7 +114,7 @@ def _leaks_of_block(texts: DataFrame, items: DataFrame, settings: LeakSettings)
 
 
 class _Block:
-    """Some items and their rare seeds, as the build side of the join with the corpus's passages."""
+    """Some items and their seeds, as the build side of the join with the corpus's passages."""
 
     def __init__(self, items: pa.Table, seeds: pa.Table, settings: LeakSettings) -> None:
         items = items.sort_by("item")
@@ -126,11 +127,15 @@ class _Block:
         self._needed = MATCH * np.minimum(needed, self._lengths)
         self._salts = items["item"].to_numpy().view(np.uint64)
         self._vocabulary = HashIndex(np.unique(self._words ^ np.repeat(self._salts, self._lengths)))
-        keys = seeds["seed"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        self._seeds = HashIndex(keys[order])
-        self._seed_items = np.searchsorted(items["item"].to_numpy(), seeds["item"].to_numpy()[order])
-        self._seed_positions = seeds["position"].to_numpy()[order]
+
+        keys, positions, rare = (seeds[name].to_numpy() for name in ("seed", "position", "rare"))
+        keys, owners = keys.view(np.uint64), np.searchsorted(items["item"].to_numpy(), seeds["item"].to_numpy())
+        self._in_template = np.zeros(len(self._words), bool)
+        self._in_template[(self._offsets[owners] + positions)[~rare, None] + np.arange(settings.seed_words)] = True
+        long_template = MATCH * np.diff(offsets_of(self._in_template)[self._offsets]) >= self._needed
+        used = np.flatnonzero(rare | long_template[owners])
+        used = used[np.argsort(keys[used])]
+        self._seeds, self._seed_items, self._seed_positions = HashIndex(keys[used]), owners[used], positions[used]
 
     def leaks_in(self, batch: pa.RecordBatch) -> Columns:
         words = Words.of(batch["text"])

@@ -107,6 +107,16 @@ def test_best_runs_match_trying_every_run(parts):
     assert best_runs(np.concatenate(parts), owners).tolist() == expected
 
 
+@pytest.mark.parametrize("sharers", [16, 17, 200])
+def test_a_long_shared_context_is_a_leak_of_every_item_that_has_it(spark, sharers):
+    context = prose(600, 60).split()
+    items = [(number, f"{' '.join(context)} own{number} {prose(700 + number, 79)}") for number in range(sharers)]
+    edited = ["other" if place % 20 == 9 else word for place, word in enumerate(context)]
+    docs = documents(spark, enumerate(map(" ".join, [context, edited, context[:49]])))
+    flagged = tuples(flag_contamination(docs, benchmark(spark, items)), "doc_id", "n_items", "similarity")
+    assert flagged == [(0, sharers, 60 / 140), (1, sharers, 55.5 / 140), (2, 0, 0.0)]
+
+
 def test_a_long_passage_of_a_longer_item_is_a_leak(spark):
     item = prose(800, 600)
     docs = documents(spark, [(1, embedded(item.split()[300:360]))])
