@@ -30,6 +30,7 @@ class LeakSettings:
     An alignment gains a word for each word in common, and loses half a word for each edit. It is a
     leak if it reaches ``min_similarity`` of the item's length. It never needs more than
     ``enough_words``, nor does less than ``min_words`` do, unless that is the whole item.
+    An unbroken quote of ``quote_words`` is a leak of any item, not counting the words of a short template.
 
     Seeds are an item's runs of ``seed_words`` words. One is rare if at most ``rarity`` times as many
     items share it as share the item's median seed. A leak that keeps one rare seed intact is found,
@@ -40,6 +41,7 @@ class LeakSettings:
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 50
+    quote_words: int = 13
     seed_words: int = 3
     rarity: int = 8
     block_words: int = 1_000_000
@@ -75,9 +77,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     items = materialize(_distinct_items(benchmark, settings), "items")
     words = items.agg(F.sum(F.size("words"))).first()[0] or 0
     count = max(math.ceil(words / settings.block_words), 1)
-    blocks = [items.where(F.pmod("item", F.lit(count)) == number) for number in range(count)]
-    texts = texts_of(docs, text_hash())
-    return reduce(DataFrame.union, (_leaks_of_block(texts, block, settings) for block in blocks))
+    blocks = [F.pmod("item", F.lit(count)) == number for number in range(count)]
+    texts, seeds = texts_of(docs, text_hash()), materialize(_seeds_of(items, settings), "seeds")
+    leaks = (_leaks_of_block(texts, items.where(block), seeds.where(block), settings) for block in blocks)
+    return reduce(DataFrame.union, leaks)
 
 
 def _distinct_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -105,8 +108,8 @@ def _seeds_of(items: DataFrame, settings: LeakSettings) -> DataFrame:
     return attach(seeds, sharing, ["seed"]).select("item", "position", "seed", rare.alias("rare"))
 
 
-def _leaks_of_block(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    block = _Block(items.drop("seeds").toArrow(), _seeds_of(items, settings).toArrow(), settings)
+def _leaks_of_block(texts: DataFrame, items: DataFrame, seeds: DataFrame, settings: LeakSettings) -> DataFrame:
+    block = _Block(items.drop("seeds").toArrow(), seeds.toArrow(), settings)
     shared = texts.sparkSession.sparkContext.broadcast(block)
     leaks = materialize(map_texts(texts, lambda batch: shared.value.leaks_in(batch), _LEAKS), "leaks")
     shared.destroy()
@@ -130,21 +133,22 @@ class _Block:
 
         keys, positions, rare = (seeds[name].to_numpy() for name in ("seed", "position", "rare"))
         keys, owners = keys.view(np.uint64), np.searchsorted(items["item"].to_numpy(), seeds["item"].to_numpy())
-        self._in_template = np.zeros(len(self._words), bool)
-        self._in_template[(self._offsets[owners] + positions)[~rare, None] + np.arange(settings.seed_words)] = True
-        long_template = MATCH * np.diff(offsets_of(self._in_template)[self._offsets]) >= self._needed
+        in_template = np.zeros(len(self._words), bool)
+        in_template[(self._offsets[owners] + positions)[~rare, None] + np.arange(settings.seed_words)] = True
+        self._quotable = ~in_template | self._in_long_run(in_template)
+        long_template = MATCH * np.diff(offsets_of(in_template)[self._offsets]) >= self._needed
         used = np.flatnonzero(rare | long_template[owners])
         used = used[np.argsort(keys[used])]
         self._seeds, self._seed_items, self._seed_positions = HashIndex(keys[used]), owners[used], positions[used]
 
     def leaks_in(self, batch: pa.RecordBatch) -> Columns:
         words = Words.of(batch["text"])
-        rows, items, starts, ends = self._candidates(words)
+        rows, items, starts, ends, quoted = self._candidates(words)
         lengths, first = self._lengths[items], words.offsets[rows]
         wanted = Spans(self._words, self._offsets[items], self._offsets[items + 1])
         scores, after = align(wanted, Spans(words.hashes, starts, ends))
 
-        leaks = np.flatnonzero(scores >= self._needed[items])
+        leaks = np.flatnonzero(quoted | (scores >= self._needed[items]))
         leaks = leaks[np.argsort(-scores[leaks], kind="stable")]
         best = leaks[np.unique(rows[leaks] * len(self._lengths) + items[leaks], return_index=True)[1]]
         names = self._names.take(items[best])
@@ -155,29 +159,50 @@ class _Block:
             "end_word": (after - first)[best],
         }
 
+    def _in_long_run(self, marked: np.ndarray) -> np.ndarray:
+        """Which of the items' ``marked`` words lie in a run of them that is long enough to be a leak."""
+        begins = ~marked
+        begins[self._offsets[:-1]] = True
+        runs = np.cumsum(begins)
+        return marked & (MATCH * np.bincount(runs, marked)[runs] >= np.repeat(self._needed, self._lengths))
+
     def _candidates(self, words: Words) -> np.ndarray:
-        """Text, item, and the start and end of each passage around a seed that could hold a leak."""
+        """Per passage around a seed that could hold a leak: text, item, start, end, and whether it is a quote."""
         starts, grams = words.grams(*range(1, self._settings.seed_words))
         hits, first = self._seeds.find(grams)
         last = np.searchsorted(self._seeds.keys, grams[hits], "right")
-        found = np.zeros((4, 0), np.int64)
+        found = np.zeros((5, 0), np.int64)
         for begin, end in runs_within(last - first, _PAIRS_AT_ONCE):
             hit, seed = ranges(first[begin:end], last[begin:end])
             places, items = starts[hits[begin + hit]], self._seed_items[seed]
             rows = words.owners[places]
             origins = places - words.offsets[rows] - self._seed_positions[seed]
             passages = self._passages(words, rows, items, origins)
-            promising = self._could_leak(words, *passages[1:])
+            promising = (passages[4] > 0) | self._could_leak(words, *passages[1:4])
             found = np.unique(np.hstack([found, passages[:, promising]]), axis=1)
         return found
 
     def _passages(self, words: Words, rows: np.ndarray, items: np.ndarray, origins: np.ndarray) -> np.ndarray:
-        """Text, item, start and end. The word at which an item would begin is rounded, so its seeds agree."""
+        """The distinct passages. The word at which an item would begin is rounded, so that its seeds agree."""
+        rows, items, origins = np.unique([rows, items, origins], axis=1)
         lengths, first, last = self._lengths[items], words.offsets[rows], words.offsets[rows + 1]
         rounded = first + origins - origins % lengths
         # The margins leave room for as many inserted words as the item has.
         starts, ends = ((rounded + lengths * reach).clip(first, last) for reach in (-1, 3))
-        return np.unique([rows, items, starts, ends], axis=1)
+        return np.unique([rows, items, starts, ends, self._quoted(words, rows, items, first + origins)], axis=1)
+
+    def _quoted(self, words: Words, rows: np.ndarray, items: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """Whether an item, laid over its text from ``origins`` on, has enough quotable words in an unbroken match."""
+        starts = np.maximum(origins, words.offsets[rows])
+        ends = np.minimum(origins + self._lengths[items], words.offsets[rows + 1])
+        shifts, enough = self._offsets[items] - origins, self._settings.quote_words
+        longest = np.zeros(len(items), np.int64)
+        for begin, end in runs_within(ends - starts, _WORDS_AT_ONCE):
+            passage, places = ranges(starts[begin:end], ends[begin:end])
+            in_item = places + shifts[begin + passage]
+            gains = np.where(words.hashes[places] == self._words[in_item], self._quotable[in_item], -enough)
+            longest[begin:end] = best_runs(gains, passage)
+        return longest >= enough
 
     def _could_leak(self, words: Words, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Whether a passage would score enough if every word of it that its item has were a match.

@@ -112,9 +112,9 @@ def test_a_long_shared_context_is_a_leak_of_every_item_that_has_it(spark, sharer
     context = prose(600, 60).split()
     items = [(number, f"{' '.join(context)} own{number} {prose(700 + number, 79)}") for number in range(sharers)]
     edited = ["other" if place % 20 == 9 else word for place, word in enumerate(context)]
-    docs = documents(spark, enumerate(map(" ".join, [context, edited, context[:49]])))
+    docs = documents(spark, enumerate(map(" ".join, [context, edited, context[:49], context[:12]])))
     flagged = tuples(flag_contamination(docs, benchmark(spark, items)), "doc_id", "n_items", "similarity")
-    assert flagged == [(0, sharers, 60 / 140), (1, sharers, 55.5 / 140), (2, 0, 0.0)]
+    assert flagged == [(0, sharers, 60 / 140), (1, sharers, 55.5 / 140), (2, sharers, 49 / 140), (3, 0, 0.0)]
 
 
 def test_a_long_passage_of_a_longer_item_is_a_leak(spark):
@@ -123,6 +123,25 @@ def test_a_long_passage_of_a_longer_item_is_a_leak(spark):
     assert tuples(find_leaks(docs, benchmark(spark, [(1, item)])), "similarity") == [(0.1,)]
 
 
+def test_an_unbroken_quote_is_a_leak_of_an_item_of_any_length(spark):
+    short, long = prose(810, 59).split(), prose(811, 120).split()
+    quotes = [short[:29], long[30:79], long[-13:], long[:12], [*long[:12], "other", *long[13:25]]]
+    docs = documents(spark, enumerate(map(" ".join, quotes)))
+    leaks = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, [short, long]))))
+    assert tuples(leaks, "doc_id", "item_id", "similarity") == [(0, 0, 29 / 59), (1, 1, 49 / 120), (2, 1, 13 / 120)]
+
+
+@pytest.mark.parametrize("block_words", [1_000_000, 800])
+def test_template_words_neither_count_in_a_quote_nor_break_it(spark, block_words):
+    def item(number: int) -> list[str]:
+        own = [f"own{number}x{place}" for place in range(60)]
+        return [*prose(820, 15).split(), *own[:7], *"which of the following".split(), *own[7:]]
+
+    items = benchmark(spark, [(number, " ".join(item(number))) for number in range(20)])
+    docs = documents(spark, [(length, embedded(item(3)[:length])) for length in (15, 31, 32)])
+    assert tuples(find_leaks(docs, items, LeakSettings(block_words=block_words)), "doc_id", "item_id") == [(32, 3)]
+
+
 def test_no_documents_or_no_items(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark, [(1, prose(1))])).count() == 0
     assert tuples(flag_contamination(documents(spark, [(1, prose(1))]), benchmark(spark, [])), "n_items") == [(0,)]
