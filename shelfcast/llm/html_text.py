@@ -23,10 +23,14 @@ _WEIGHT_OUTSIDE_ARTICLE = 0.1
 
 @dataclass(frozen=True)
 class LineBlockSettings:
-    """A rise of the sums over ``window`` lines is a surge if it reaches ``surge`` of the page's peak."""
+    """A rise of the sums over ``window`` lines is a surge if it reaches ``surge`` of the page's peak.
+
+    It never needs more than ``enough_chars``, so a very long block does not raise the bar for the rest.
+    """
 
     window: int = 3
     surge: float = 0.4
+    enough_chars: int = 200
 
 
 def extract_main_text(pages: DataFrame, settings: LineBlockSettings = LineBlockSettings()) -> DataFrame:
@@ -53,7 +57,7 @@ def main_text(html: str, settings: LineBlockSettings = LineBlockSettings()) -> s
     rises = [list(places) for rising, places in groupby(range(len(sums)), lambda i: sums[i] > 0) if rising]
     if not rises:
         return ""
-    height = settings.surge * max(sums)
+    height = min(settings.surge * max(sums), settings.enough_chars)
     surges = [number for number, rise in enumerate(rises) if max(sums[i] for i in rise) >= height]
     first = surges[0]
     if first and any(lines[i] and lines[i].is_title for i in rises[first - 1]):

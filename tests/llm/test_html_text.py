@@ -43,6 +43,14 @@ def test_the_article_is_found(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("wrapper", ["main", "div"])
+@pytest.mark.parametrize("longest", [600, 20_000])
+def test_a_long_section_does_not_cut_off_the_others(wrapper, longest):
+    sections = [prose(10, 50), prose(11, longest), prose(12, 200)]
+    page = "".join(f"<section><p>{text}</p></section>" for text in sections)
+    assert main_text(f"<div><p>{NOISE}</p></div><{wrapper}>{page}</{wrapper}>").split("\n") == sections
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
