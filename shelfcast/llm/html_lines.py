@@ -124,7 +124,9 @@ class _OpenElements:
         elif hidden_by in ("", "form") and _is_furniture(tag, attributes, outer.standing):
             hidden_by = tag
         standing = max(outer.standing, _STANDINGS.get(tag, ELSEWHERE))
-        self._stack.append(_Element(tag, outer.depth + (tag in _LEVELS), standing, hidden_by))
+        # An article's own sections and header do not set their text apart from it.
+        is_level = tag in _LEVELS and not (standing == IN_ARTICLE and tag in ("section", "header"))
+        self._stack.append(_Element(tag, outer.depth + is_level, standing, hidden_by))
         self._open[tag] += 1
 
     def leave(self, tag: str) -> None:

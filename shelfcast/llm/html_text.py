@@ -6,6 +6,7 @@ over a sliding window, the lines' lengths surge where the article begins and div
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
@@ -19,6 +20,8 @@ from shelfcast.llm.tasks import Columns, map_texts
 
 _SIBLING_DISTANCE = 2
 _WEIGHT_OUTSIDE_ARTICLE = 0.1
+# The share of ``enough_chars`` that one block outside the article can count for.
+_MOST_PER_BLOCK_OUTSIDE = 0.75
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ def extract_main_text(pages: DataFrame, settings: LineBlockSettings = LineBlockS
 
 def main_text(html: str, settings: LineBlockSettings = LineBlockSettings()) -> str:
     """The lines from the first surge to the dive after the last one."""
-    lines, lengths = _lay_out(list(text_lines(html)), settings.window)
+    lines, lengths = _lay_out(list(text_lines(html)), settings)
     totals = [0, *accumulate(lengths)]
     sums = [totals[end] - totals[max(end - settings.window, 0)] for end in range(1, len(totals))]
     rises = [list(places) for rising, places in groupby(range(len(sums)), lambda i: sums[i] > 0) if rising]
@@ -59,34 +62,41 @@ def main_text(html: str, settings: LineBlockSettings = LineBlockSettings()) -> s
         return ""
     height = min(settings.surge * max(sums), settings.enough_chars)
     surges = [number for number, rise in enumerate(rises) if max(sums[i] for i in rise) >= height]
-    first = surges[0]
-    if first and any(lines[i] and lines[i].is_title for i in rises[first - 1]):
-        first -= 1
+    titles = [(number, lines[i]) for number, rise in enumerate(rises) for i in rise if lines[i] and lines[i].is_title]
+    openings = [number for number, title in titles if number == surges[0] - 1 or title.standing == IN_ARTICLE]
+    first = min([surges[0], *openings])
     surge, dive = rises[first][0], rises[surges[-1]][-1] + 1
     return "\n".join(lines[i].text for i in range(surge, dive) if lengths[i])
 
 
-def _lay_out(lines: list[Line], window: int) -> tuple[list[Line | None], list[int]]:
+def _lay_out(lines: list[Line], settings: LineBlockSettings) -> tuple[list[Line | None], list[int]]:
     """The lines with the blank ones that the markup between them leaves, and the length each counts for.
 
-    Link text does not count outside an article. If the page marks its article or main part, other text
-    counts a tenth, and not at all if that part also has the title.
+    Tags only weigh. In an article, markup leaves half as many blank lines, a list of links leaves one, and
+    a lone link is kept. If the page marks its article or main part, other text counts a tenth, and it
+    takes more than one block of it to make a surge beside a full article.
     """
     top = max((line.standing for line in lines), default=0)
-    titled = any(line.is_title and line.standing == top for line in lines)
-    column, lengths, standing = [], [], None
-    for line in lines:
-        if line.standing != standing:
-            blanks = window
-        else:
-            blanks = 0 if standing == IN_ARTICLE else 2 * max(line.distance - _SIBLING_DISTANCE, 0)
-        standing, length = line.standing, len(line.text) - line.linked_chars
-        if standing == IN_ARTICLE:
-            length = max(length, 1)
-        elif length <= line.linked_chars / 2:
-            length = 0
-        elif standing < top:
-            length = 0 if titled else round(_WEIGHT_OUTSIDE_ARTICLE * length + 0.5)
-        column += [None] * blanks + [line]
-        lengths += [0] * blanks + [length]
+    most_outside = _MOST_PER_BLOCK_OUTSIDE * settings.enough_chars
+    column, lengths, before = [], [], None
+    for (standing, linked), run in groupby(lines, lambda line: (line.standing, _is_link(line))):
+        run = list(run)
+        listed = linked and standing == IN_ARTICLE and len(run) >= settings.window
+        for line in run[:1] if listed else run:
+            gap = max(line.distance - _SIBLING_DISTANCE, 0) * (1 if standing == IN_ARTICLE else 2)
+            blanks, before = gap if standing == before else settings.window, standing
+            length = len(line.text) - line.linked_chars
+            if standing == IN_ARTICLE and not listed:
+                length = max(length, 1)
+            elif linked:
+                length = 0
+            elif standing < top:
+                length = math.ceil(min(_WEIGHT_OUTSIDE_ARTICLE * length, most_outside))
+            column += [None] * blanks + [line]
+            lengths += [0] * blanks + [length]
     return column, lengths
+
+
+def _is_link(line: Line) -> bool:
+    """Whether two thirds of a line are link text. An article's title is text even where it is linked."""
+    return 3 * line.linked_chars >= 2 * len(line.text) and not (line.is_title and line.standing == IN_ARTICLE)

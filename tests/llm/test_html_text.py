@@ -35,6 +35,9 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div>{NOISE}</div><article>{BODY}</article></form>",
     "discussed": f'<div class="content-sidebar-wrap"><article class="comments-open">{BODY}<article>{NOISE}</article>',
     "outweighed": f"<article>{BODY}</article><div><p>{prose(5, 5_000)}</p></div>",
+    "links inside": f"<article>{BODY}<ul>{LINKS}</ul></article>",
+    "remarks inside": f"<article>{BODY}<div><ul><li><div><p>{NOISE}</div></ul></div></article>",
+    "links and remarks inside": f"<article>{BODY}<ul>{LINKS}</ul><div><div><p>{NOISE}</div></div></article>",
 }
 
 
@@ -43,6 +46,21 @@ def test_the_article_is_found(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize(("lead_words", "body_words"), [(15, 80), (200, 200)])
+def test_a_body_outside_the_marked_part_is_kept(tag, lead_words, body_words):
+    lead, body = prose(20, lead_words), [prose(21 + number, body_words) for number in range(3)]
+    page = f"<{tag}><h1>Title</h1><p>{lead}</{tag}><div><p>{'<p>'.join(body)}</div><div><p>{NOISE}</div>"
+    assert main_text(page).split("\n") == ["Title", lead, *body]
+
+
+@pytest.mark.parametrize("ending", [f"<ul>{LINKS}</ul><p>End.", "</section><section><div><p>End."], ids=range(2))
+def test_an_articles_short_opening_and_ending_are_kept(ending):
+    opening = "<div><div><h1><a>Title</a></h1></div></div><div><div><p>Lead.</div></div>"
+    page = f"<article>{opening}<section><div><p>{FIRST}{ending}</article>"
+    assert main_text(page) == f"Title\nLead.\n{FIRST}\nEnd."
+
+
 @pytest.mark.parametrize("wrapper", ["main", "div"])
 @pytest.mark.parametrize("longest", [600, 20_000])
 def test_a_long_section_does_not_cut_off_the_others(wrapper, longest):
