@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A loss, with its slope and curvature in the weights followed by the intercept.
+Loss = tuple[float, np.ndarray, np.ndarray]
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
@@ -24,26 +28,48 @@ class Logistic:
     def fit(
         cls, features: np.ndarray, targets: np.ndarray, trust: np.ndarray, ridge: float, given: np.ndarray | float = 0
     ) -> Logistic:
-        """Newton's method on standardised features: rows weigh ``trust``, and start from ``given`` log odds."""
+        """Rows weigh ``trust``, and start from ``given`` log odds."""
+        start = cls(np.zeros(features.shape[1]), 0.0)
+        return start.minimising(lambda model: model.loss(features, targets, trust, given), features, ridge)
+
+    def minimising(self, loss: Callable[[Logistic], Loss], features: np.ndarray, ridge: float) -> Logistic:
+        """Newton's method from this model on. Weights are penalised on the scale of standardised ``features``."""
         centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-2
-        design = np.column_stack([(features - centre) / spread, np.ones(len(features))])
+        unscale = np.diag(np.append(1 / spread, 1))
+        unscale[-1, :-1] = -centre / spread
 
-        def loss(weights: np.ndarray) -> float:
-            margins = given + design @ weights
-            return trust @ (np.logaddexp(0, margins) - targets * margins) + ridge * weights @ weights / 2
+        def model(weights: np.ndarray) -> Logistic:
+            return Logistic(unscale[:-1] @ weights, unscale[-1] @ weights)
 
-        weights = np.zeros(design.shape[1])
+        def penalised(weights: np.ndarray) -> Loss:
+            value, slope, curvature = loss(model(weights))
+            return (
+                value + ridge * weights @ weights / 2,
+                unscale.T @ slope + ridge * weights,
+                unscale.T @ curvature @ unscale + ridge * np.eye(len(weights)),
+            )
+
+        weights = np.linalg.solve(unscale, np.append(self.weights, self.intercept))
+        value, slope, curvature = penalised(weights)
         for _ in range(50):
-            chances = sigmoid(given + design @ weights)
-            slope = design.T @ (trust * (chances - targets)) + ridge * weights
-            curvature = (design.T * (trust * chances * (1 - chances))) @ design + ridge * np.eye(len(weights))
-            step, before = np.linalg.solve(curvature, slope), loss(weights)
-            while loss(weights - step) > before:
+            step = np.linalg.solve(curvature, slope)
+            while (moving := np.abs(step).max() >= 1e-4) and (after := penalised(weights - step))[0] > value:
                 step /= 2
             weights -= step
-            if np.abs(step).max() < 1e-4:
+            if not moving:
                 break
-        return cls(weights[:-1] / spread, weights[-1] - weights[:-1] @ (centre / spread))
+            value, slope, curvature = after
+        return model(weights)
+
+    def loss(self, features: np.ndarray, targets: np.ndarray, trust: np.ndarray, given: np.ndarray | float = 0) -> Loss:
+        """The log loss of some rows. All its parts add up over rows."""
+        margins, design = given + self.margins(features), np.column_stack([features, np.ones(len(features))])
+        chances = sigmoid(margins)
+        return (
+            trust @ (np.logaddexp(0, margins) - targets * margins),
+            design.T @ (trust * (chances - targets)),
+            (design.T * (trust * chances * (1 - chances))) @ design,
+        )
 
     def margins(self, features: np.ndarray) -> np.ndarray:
         return features @ self.weights + self.intercept

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import fold, held_out, label_sample
-from shelfcast.llm.logistic import Logistic
+from shelfcast.llm.logistic import Logistic, Loss, sigmoid
 from shelfcast.llm.quality_views import VIEWS, describe
-from shelfcast.workspace import materialize
+from shelfcast.llm.tasks import Batches, Columns, map_batches
+from shelfcast.workspace import concurrently, core_count, materialize, release
 
 _CALIBRATION_FOLD = 1
 
@@ -23,13 +25,13 @@ _CALIBRATION_FOLD = 1
 class CoTrainingSettings:
     """The classifiers are fitted on at most ``max_labelled`` labelled documents.
 
-    In each of the ``rounds``, each view scores all other documents and hands about ``per_round`` of
-    those whose label it is ``confidence`` sure of to the other view, where they weigh ``trust``.
+    In each of the ``rounds``, each view scores all other documents and hands every one whose label it
+    is ``confidence`` sure of to the other view, in place of those that it handed over before. There they
+    weigh ``trust``, except that a class which exceeds its known proportion is weighted down to it.
     """
 
     max_labelled: int = 40_000
     rounds: int = 3
-    per_round: int = 2_000
     confidence: float = 0.95
     trust: float = 0.1
     ridge: float = 1.0
@@ -58,20 +60,30 @@ class QualityModel:
         if not len(training):
             return cls({}, prior, {})
 
-        lessons = {view: [training] for view in VIEWS}
+        unlabelled = described.where(~held_out()).join(sample, "doc_id", "left_anti")
+        targets, trust = training["label"].to_numpy(), training["trust"].to_numpy()
+        features = {view: _matrix(training[view], len(training[view][0])) for view in VIEWS}
+        fitted = {view: Logistic.fit(features[view], targets, trust, settings.ridge) for view in VIEWS}
+        received = dict.fromkeys(VIEWS, 0)
 
-        def refit() -> QualityModel:
-            views = {view: _fit_view(view, lessons[view], calibration, settings.ridge) for view in VIEWS}
-            return cls(views, prior, {view: sum(map(len, lessons[view][1:])) for view in VIEWS})
+        def calibrated(view: str) -> Logistic:
+            unseen = _matrix(calibration[view], features[view].shape[1])
+            return fitted[view].calibrated(unseen, calibration["label"].to_numpy())
 
-        unlabelled = described.where(~held_out()).join(sample, "doc_id", "left_anti")
-        model = refit()
-        for turn in range(settings.rounds):
-            offered = model._pseudo_labels(unlabelled, turn, settings)
-            for view in VIEWS:
-                lessons[view].append(offered.filter(pc.field("teacher") != view))
-            model = refit()
-        return model
+        def taught(view: str) -> Logistic:
+            (teacher,) = set(VIEWS) - {view}
+            lessons = _Lessons.of(unlabelled, view, calibrated(teacher).margin_of(teacher), prior, settings)
+
+            def loss(model: Logistic) -> Loss:
+                return tuple(map(np.add, model.loss(features[view], targets, trust), lessons.loss(model)))
+
+            model, received[view] = fitted[view].minimising(loss, features[view], settings.ridge), lessons.count
+            release(lessons.rows)
+            return model
+
+        for _ in range(settings.rounds):
+            fitted = dict(zip(VIEWS, concurrently(described.sparkSession, taught, VIEWS)))
+        return cls({view: calibrated(view) for view in VIEWS}, prior, received)
 
     def score(self, described: DataFrame) -> DataFrame:
         """Combine the views as independent evidence: each adds its log odds beyond the prior's."""
@@ -87,20 +99,41 @@ class QualityModel:
             *[_probability(F.col(view)).alias(f"{view}_score") for view in VIEWS],
         )
 
-    def _pseudo_labels(self, unlabelled: DataFrame, turn: int, settings: CoTrainingSettings) -> pa.Table:
-        """An even draw from all confident opinions, with the classes in their known proportion."""
-        margins = F.create_map(*[part for view in VIEWS for part in (F.lit(view), self.views[view].margin_of(view))])
-        opinions = unlabelled.select("*", F.explode(margins).alias("teacher", "margin"))
-        sure = F.abs("margin") >= math.log(settings.confidence / (1 - settings.confidence))
-        confident = opinions.where(sure).withColumn("label", (F.col("margin") > 0).cast("int"))
 
-        good, rate = 1 / (1 + math.exp(-self.prior)), F.lit(0.0)
-        for teacher, label, count in confident.groupBy("teacher", "label").count().collect():
-            share = settings.per_round * (good if label else 1 - good) / count
-            rate = F.when((F.col("teacher") == teacher) & (F.col("label") == label), share).otherwise(rate)
-        lot = F.xxhash64("doc_id", "text_hash", "teacher", F.lit(turn)) / 2.0**64 + 0.5
-        drawn = confident.withColumns({"lot": lot / rate, "trust": F.lit(settings.trust)}).where("lot < 1")
-        return drawn.orderBy("lot").limit(2 * len(VIEWS) * settings.per_round).toArrow()
+@dataclass(frozen=True)
+class _Lessons:
+    """One view's ``features`` with every ``label`` that the other is sure of, and what each class weighs."""
+
+    rows: DataFrame
+    count: int
+    trust: np.ndarray
+
+    @classmethod
+    def of(
+        cls, unlabelled: DataFrame, view: str, opinion: Column, prior: float, settings: CoTrainingSettings
+    ) -> _Lessons:
+        opinions = unlabelled.select(F.col(view).alias("features"), opinion.alias("margin"))
+        confident = opinions.where(F.abs("margin") >= math.log(settings.confidence / (1 - settings.confidence)))
+        rows = materialize(confident.select("features", (F.col("margin") > 0).cast("int").alias("label")), "lessons")
+        counts = np.array(rows.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first())
+        balance = np.where(counts > 0, sigmoid(np.array([-prior, prior])) / counts.clip(1), 0)
+        return cls(rows, int(counts.sum()), settings.trust * balance / (balance.max() or 1))
+
+    def loss(self, model: Logistic) -> Loss:
+        """Every task adds up its own rows, so only one sum per core is collected."""
+        trust, size = self.trust, len(model.weights) + 1
+
+        def add_up(batches: Batches) -> Iterator[Columns]:
+            sums = np.zeros(1 + size + size**2)
+            for batch in batches:
+                labels = batch["label"].to_numpy()
+                parts = model.loss(_matrix(batch["features"], size - 1), labels, trust[labels])
+                sums += np.concatenate(parts, axis=None)
+            yield {"sums": [sums]}
+
+        tasks = map_batches(self.rows.coalesce(core_count(self.rows.sparkSession)), add_up, "sums array<double>")
+        total = sum((np.array(row.sums) for row in tasks.collect()), np.zeros(1 + size + size**2))
+        return total[0], total[1 : size + 1], total[size + 1 :].reshape(size, size)
 
 
 def score_quality(
@@ -116,15 +149,8 @@ def score_quality(
     return QualityModel.fit(described, labels, settings).score(described)
 
 
-def _fit_view(view: str, lessons: list[pa.Table], calibration: pa.Table, ridge: float) -> Logistic:
-    width = len(lessons[0][view][0])
-
-    def features(rows: pa.Table) -> np.ndarray:
-        return pc.list_flatten(rows[view]).to_numpy().reshape(-1, width).astype(np.float64)
-
-    labels, trust = (np.concatenate([rows[name].to_numpy() for rows in lessons]) for name in ("label", "trust"))
-    model = Logistic.fit(np.vstack([features(rows) for rows in lessons]), labels, trust, ridge)
-    return model.calibrated(features(calibration), calibration["label"].to_numpy())
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width).astype(np.float64)
 
 
 def _probability(margin: Column) -> Column:

@@ -107,6 +107,14 @@ def test_the_views_teach_each_other(spark, large):
     assert errors[1] < errors[0] and (after.predicted == after.quality).mean() > 0.95
 
 
+def test_every_confident_document_teaches(spark, large):
+    described, known = materialize(describe(jobs.read(spark, large)), "views"), jobs.read(spark, large, "labels")
+    alone, taught = (QualityModel.fit(described, known, CoTrainingSettings(rounds=rounds)) for rounds in (0, 1))
+    opinions = alone.score(described).where("not held_out").join(known, "doc_id", "left_anti").toPandas()
+    for view, teacher in (("content", "metadata"), ("metadata", "content")):
+        assert taught.received[view] == (~opinions[f"{teacher}_score"].between(0.05, 0.95)).sum() > 3_000
+
+
 def test_calibration_undoes_overconfidence():
     rng = np.random.default_rng(1)
     features = rng.normal(size=(20_000, 1))
