@@ -79,8 +79,8 @@ def scan_secrets(
     ``ledger`` folder knows from earlier runs is scanned only with new or changed rules.
 
     ``spans`` lists ``kind:start:end`` of every secret in code points from 0, the end excluded, ordered by
-    start and then by rule. For an assignment that is its value. ``base_sha256`` is the digest of the same
-    list for the base rules alone. Null and empty texts have no spans.
+    start and then by rule. An assignment runs from its keyword to the end of its value. ``base_sha256`` is
+    the digest of the same list for the base rules alone. Null and empty texts have no spans.
     """
     rules = (*BASE_RULES, *extra_rules)
     if len({rule.kind for rule in rules}) < len(rules) or len(rules) > _MAX_RULES:

@@ -25,7 +25,7 @@ PARTS += ["x1", "EXAMPLE1", "EXAMPLE1234", "0123456789abcdef", "0123456789abcde"
 
 def brute_force(doc_id: int | None, text: str | None) -> tuple:
     found = sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -50,6 +50,12 @@ def test_odd_rows_and_near_misses(spark, as_if_large):
     assert all(sum(row[kind] for row in expected) > 20 for kind in (1, 2, 3))
 
 
+def test_an_assignment_spans_keyword_and_value_but_only_the_value_is_measured(spark):
+    spans = "assign:2:43,hex:11:43"
+    found = tuples(scan_secrets(documents(spark, [(1, f"🍺 Token = '{'0f' * 16}' password=EXAMPLE")])))
+    assert found == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+
+
 def test_other_formats_add_spans_and_leave_the_base_alone(spark):
     secrets = {
         "private_key": "-----BEGIN RSA PRIVATE KEY-----\nMADEUP\n-----END RSA PRIVATE KEY-----",
@@ -69,7 +75,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, folder):
         versions = documents(spark, enumerate(texts)).withColumn("path", F.concat(F.lit("v"), "doc_id"))
         return tuples(scan_secrets(versions, folder.path, rules, carry=["path"]), "path", "spans")
 
-    leaky, base = "token=EXAMPLE1 pin 1234", "assign:6:14"
+    leaky, base = "token=EXAMPLE1 pin 1234", "assign:0:14"
     assert scan([leaky, "clean", leaky]) == [("v0", base), ("v1", ""), ("v2", base)]
     assert scans(folder) == [("access", 2), ("assign", 2), ("hex", 2)]
     assert scan(["new", leaky], Rule("pin", r"\d{4}")) == [("v0", ""), ("v1", f"{base},pin:19:23")]
