@@ -40,11 +40,13 @@ def recommend_products(
     wanted = shelves.withColumn("group_rank", F.explode(F.sequence(F.lit(1), F.col("carried_products") + size)))
     of_kind = running_totals(kinds, ["kind"], [evidence.desc(), "produto"], "prior")
     of_network = running_totals(network, [], [F.desc("prior"), "produto"], "prior")
+    # Spark sizes these tables by their few stored bytes and overlooks the explode, so it must be told not to
+    # broadcast them: they have a row per pair.
     first, second = (
-        attach(wanted, ranked, keys, "inner").select(*shelves.columns, "produto", "prior")
+        attach(wanted, ranked.hint("merge"), keys, "inner").select(*shelves.columns, "produto", "prior")
         for ranked, keys in ((of_kind, ["kind", "group_rank"]), (of_network, ["group_rank"]))
     )
-    candidates = first.union(second).distinct().join(carried, list(PAIR), "left_anti")
+    candidates = first.union(second).distinct().join(carried.hint("merge"), list(PAIR), "left_anti")
     described = attach(candidates, kinds.drop("prior"), ["kind", "produto"])
     peers = attach(described, shelves.groupBy("kind").count(), ["kind"])
     scored = peers.withColumn("score", evidence / (F.col("count") + prior_stores))
