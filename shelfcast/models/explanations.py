@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.models.binned_forest import BinnedForest
 from shelfcast.models.forest import Forest
 from shelfcast.models.training import alike_together, feature_vector
 from shelfcast.operators.joins import attach
@@ -19,13 +20,15 @@ from shelfcast.workspace import materialize, scratch_folder
 _NODE = [f"nodeData.{field}" for field in ("id", "prediction", "leftChild", "rightChild", "split.featureIndex")]
 
 
-def explain(forest: Forest, rows: DataFrame, keys: Sequence[str], parts: Mapping[str, str]) -> DataFrame:
+def explain(forest: Forest | BinnedForest, rows: DataFrame, keys: Sequence[str], parts: Mapping[str, str]) -> DataFrame:
     """Per row, told apart by ``keys``: ``prediction``, ``base_value`` and the parts that make up the rest.
 
     ``parts`` names the column that each feature's credits go to. A split credits its feature with the
     child's mean label minus the parent's. The credits on a path depend only on its leaf, so they are
     summed once per leaf, joined to the leaves that a row falls in, and averaged over the trees.
     """
+    if isinstance(forest, BinnedForest):
+        return forest.explain(rows, keys, parts)
     placed = alike_together(rows, forest.features).select(*keys, feature_vector(forest.features))
     names = [f"_leaves_{number}" for number in range(len(forest.groves))]
     for name, grove in zip(names, forest.groves):
