@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ENTITIES, LABEL, PAIR, encoded
@@ -18,6 +18,8 @@ from shelfcast.workspace import concurrently, materialize, release
 
 _HALF_LIVES = (3, 13, 52)
 _PAST_ORIGINS = 3
+_ORIGINS = [f"origin_{back}" for back in range(_PAST_ORIGINS + 1)]
+_GROUPS = [key for entity in ENTITIES for key in (entity.key, encoded(entity.attributes[-1]))]
 _FLOOR = 1e-3
 
 
@@ -32,9 +34,12 @@ def expected_units(panel: DataFrame, space: FeatureSpace, season: Season) -> Dat
     index = _seasonal_index(panel, season)
     adjusted = panel.withColumn("units", non_negative(LABEL) / F.element_at(F.lit(index), F.col("week")))
     origins = [season.last_week - back * season.horizon for back in range(_PAST_ORIGINS + 1)]
-    now, *earlier = concurrently(
-        panel.sparkSession, lambda origin: _view_from(adjusted, space, origin, season.horizon), origins
-    )
+    # A pair's weeks lie scattered, so summing before the shuffle would only widen each row by all the sums.
+    series = adjusted.select(*PAIR, "week", "units").repartition(*PAIR).groupBy(*PAIR)
+    measures = [_measures(origin, season.horizon).alias(name) for name, origin in zip(_ORIGINS, origins)]
+    pairs = materialize(space.describe(series.agg(*measures)).select(*_GROUPS, *_ORIGINS), "pair-rates")
+    now, *earlier = concurrently(panel.sparkSession, lambda origin: _view_from(pairs, origin), _ORIGINS)
+    release(pairs)
     past = reduce(DataFrame.union, earlier)
     outcomes = F.posexplode(F.array(season.horizon - F.col("later_weeks"), "later_weeks")).alias("label", "weeks")
     scored = with_probability(now, past.select(VECTOR, outcomes).where("weeks > 0"))
@@ -52,8 +57,8 @@ def _seasonal_index(panel: DataFrame, season: Season) -> list[float]:
     return [weekly.get(week, mean) / mean for week in range(1, season.last_week + 1)]
 
 
-def _view_from(adjusted: DataFrame, space: FeatureSpace, origin: int, horizon: int) -> DataFrame:
-    """The pairs seen by ``origin``, with their features then and their sales in the weeks after."""
+def _measures(origin: int, horizon: int) -> Column:
+    """Aggregate: a pair's rates, age and size at ``origin``, and its sales in the weeks after."""
     ago = origin - F.col("week")
     age, sums = F.max(ago) + 1, {}
     for half_life in _HALF_LIVES:
@@ -64,15 +69,16 @@ def _view_from(adjusted: DataFrame, space: FeatureSpace, origin: int, horizon: i
     sums |= {"age": age, "size": F.avg(F.when(ago >= 0, F.sqrt("units"))) ** 2}
     later = F.when(ago.between(-horizon, -1), F.col("units"))
     measures = {**sums, "later_weeks": F.count(later), "later_units": total(later)}
-    pairs = adjusted.groupBy(*PAIR).agg(*[value.alias(name) for name, value in measures.items()])
-    known = described = materialize(space.describe(pairs.where("age > 0")), "pair-rates")
+    return F.struct(*[value.alias(name) for name, value in measures.items()])
 
+
+def _view_from(pairs: DataFrame, origin: str) -> DataFrame:
+    """The pairs seen by an origin, with their features then and their sales in the weeks after."""
+    known = described = pairs.select(*_GROUPS, f"{origin}.*").where("age > 0")
+    own = [*(f"visits_{half_life}" for half_life in _HALF_LIVES), "age", "size"]
     lately, usually = (F.sum(f"visits_{half_life}") for half_life in _HALF_LIVES[:2])
-    groups = [key for entity in ENTITIES for key in (entity.key, encoded(entity.attributes[-1]))]
-    for key in groups:
+    for key in _GROUPS:
         described = attach(described, known.groupBy(key).agg((lately / usually).alias(f"{key}_momentum")), [key])
-    features = [F.ln(F.col(name) + _FLOOR) for name in (*sums, *(f"{key}_momentum" for key in groups))]
+    features = [F.ln(F.col(name) + _FLOOR) for name in (*own, *(f"{key}_momentum" for key in _GROUPS))]
     columns = (*PAIR, feature_vector(features), "size", "later_weeks", "later_units")
-    view = materialize(described.select(*columns), "demand-view")
-    release(known)
-    return view
+    return materialize(described.select(*columns), "demand-view")
