@@ -11,6 +11,7 @@ from shelfcast.columns import LABEL, PAIR, PRODUCT, STORE, Entity
 from shelfcast.functions.dates import each_week
 from shelfcast.functions.numbers import denoise, money_total, total
 from shelfcast.functions.series import units_in, weekly_map
+from shelfcast.operators.grouping import sum_small_groups
 from shelfcast.operators.joins import attach, attach_attributes
 from shelfcast.operators.panel import identified, sum_units, with_text_ids
 from shelfcast.operators.ranking import exact_percentiles, running_totals
@@ -165,7 +166,7 @@ def price_elasticities(lines: DataFrame, least_movement: float = 0.001) -> DataF
     freedom is left.
     """
     paid = identified(lines).where((F.col("quantity") > 0) & (F.col("revenue") > 0))
-    points = sum_units(paid, ["week", *PAIR], F.sum("revenue").alias("revenue"))
+    points = sum_small_groups(paid, ["week", *PAIR], {LABEL: "quantity", "revenue": "revenue"}, PAIR)
     x, y = F.ln(F.col("revenue") / F.col(LABEL)), F.ln(LABEL)
     moments = {"xx": F.var_pop(x), "xy": F.covar_pop(x, y), "yy": F.var_pop(y)}
     pairs = points.groupBy(*PAIR).agg(
@@ -178,4 +179,4 @@ def price_elasticities(lines: DataFrame, least_movement: float = 0.001) -> DataF
     freedom = F.col("point_count") - F.col("store_count") - 1
     error = F.sqrt(F.try_divide(F.abs(F.col("yy") - slope * F.col("xy")), freedom * F.col("xx")))
     estimates = [denoise(slope, 1e-5).alias("elasticity"), denoise(error, 1e-5).alias("std_error")]
-    return products.select("produto", "store_count", "point_count", *estimates)
+    return with_text_ids(products).select("produto", "store_count", "point_count", *estimates)
