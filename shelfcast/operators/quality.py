@@ -14,6 +14,7 @@ from shelfcast.columns import LABEL, PAIR, PRODUCT, STORE, Entity
 from shelfcast.config import Season
 from shelfcast.functions.dates import within_days
 from shelfcast.functions.numbers import denoise, or_zero, total
+from shelfcast.operators.grouping import sum_small_groups
 from shelfcast.operators.joins import attach_attributes, attach_register
 from shelfcast.operators.panel import identified, sum_units, with_text_ids
 
@@ -74,7 +75,7 @@ def account_by_day(lines: DataFrame, registers: Mapping[Entity, DataFrame]) -> D
 
 def find_repeats(lines: DataFrame) -> DataFrame:
     """One row per set of identical lines, with the units that the extra copies add."""
-    sets = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    sets = sum_small_groups(lines, lines.columns, {"copies": F.lit(1)}).where(F.col("copies") > 1)
     surplus = or_zero("quantity") * (F.col("copies") - 1)
     return with_text_ids(sets).withColumn("surplus_quantity", surplus)
 
