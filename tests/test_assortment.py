@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from shelfcast.models.assortment import recommend_products
@@ -13,5 +15,5 @@ def test_the_ranks_that_stores_ask_for_are_never_broadcast(spark):
     pair = [(F.col("id") % count).cast("string").alias(key) for key, count in (("pdv", 7), ("produto", 20))]
     stores = ids.where("id < 7").select(pair[0], F.lit("bar").alias("categoria_pdv"))
     plan = final_plan(recommend_products(ids.select(*pair, F.lit(50).alias("week")), stores, 52, 3, 10))
-    joins = [line for line in plan.splitlines() if "Join" in line and ("group_rank" in line or "LeftAnti" in line)]
+    joins = [line for line in plan.splitlines() if re.search("Join.*(_lookup_group_rank|LeftAnti)", line)]
     assert len(joins) >= 3 and not any("Broadcast" in line for line in joins)
