@@ -19,7 +19,7 @@ from shelfcast.operators.smoothing import (
 from shelfcast.plans.common import read_series
 from shelfcast.sources.inputs import Location, read_sale_lines, read_table
 from shelfcast.sources.tables import small_table
-from shelfcast.workspace import cached
+from shelfcast.workspace import materialize, release
 
 
 def smoothing_forecast(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
@@ -54,19 +54,26 @@ def store_product_week_effects(spark: SparkSession, data: Location, season: Seas
 
 def feature_correlations(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
     """The main model's features correlated with each other and with the label."""
-    rows = History.read(spark, data, season).training_set(SIMPLE)
-    with cached(rows.where("split = 'train'").select(LABEL, *SIMPLE.features)) as train:
-        return correlations(train, train.columns)
+    train = _stored_training_rows(History.read(spark, data, season).training_set(SIMPLE))
+    table = correlations(train, train.columns)
+    release(train)
+    return table
 
 
 def linear_model_holdout(spark: SparkSession, data: Location, season: Season = Season()) -> DataFrame:
     """The weights and validation errors of a linear model, as a yardstick for the forest."""
     rows = History.read(spark, data, season).training_set(SIMPLE)
-    with cached(rows.where("split = 'train'").select(LABEL, *SIMPLE.features)) as train:
-        model = Ridge.fit(train, SIMPLE.features)
+    train = _stored_training_rows(rows)
+    model = Ridge.fit(train, SIMPLE.features)
+    release(train)
     errors = Errors.of(model.predict(rows.where("split = 'validation'")), model.intercept)
     records = [
         {"term": term, "weight": weight, "mae": errors.mae, "rmse": errors.rmse}
         for term, weight in {"intercept": model.intercept, **model.weights}.items()
     ]
     return small_table(spark, records, "term string, weight double, mae double, rmse double")
+
+
+def _stored_training_rows(rows: DataFrame) -> DataFrame:
+    """Stored and not cached: under a cache, Spark leaves a join's hot key in one task, and the rows lie wide."""
+    return materialize(rows.where("split = 'train'").select(LABEL, *SIMPLE.features), "training-rows")
