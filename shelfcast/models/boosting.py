@@ -1,16 +1,29 @@
-"""Gradient-boosted trees, trained by MLlib."""
+"""Gradient-boosted trees, trained by MLlib unless the rows are too many for that."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
 from shelfcast.columns import LABEL
+from shelfcast.models import boosting_tasks
+from shelfcast.models.binned_forest import PARCELS, BinnedForest, binned_input, for_scoring
 from shelfcast.models.training import VECTOR, feature_vector, tree_input
+from shelfcast.models.tree_paths import CROWN_LEVELS
+from shelfcast.models.tree_tasks import MAX_BINS, NODE, OPEN, Growth, links, updated
 
+# Tasks receive this code along with their closure, so executors need not have the package.
+cloudpickle.register_pickle_by_value(boosting_tasks)
+
+# Beyond this, MLlib's cached objects per row cost more than a pass over binned rows does.
+MLLIB_ROWS = 2_000_000
 # Shallow trees have small histograms, so their input can be cut much finer than a forest's.
 _ROWS_PER_PARTITION = 100_000
 
@@ -29,10 +42,14 @@ class BoostingSettings:
 @dataclass(frozen=True)
 class BoostedTrees:
     features: tuple[str, ...]
-    model: GBTRegressionModel
+    model: GBTRegressionModel | BinnedForest
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], settings: BoostingSettings) -> BoostedTrees:
+        """Learn from all rows; from binned ones if they are many, the loss is squared and the trees are shallow."""
+        rows, shallow = train.count(), 0 < settings.max_depth <= CROWN_LEVELS
+        if rows > MLLIB_ROWS and shallow and settings.loss == "squared" and settings.max_bins <= MAX_BINS:
+            return cls(tuple(features), _boost_binned(train, features, settings, rows))
         learner = GBTRegressor(
             featuresCol=VECTOR,
             labelCol=LABEL,
@@ -49,5 +66,46 @@ class BoostedTrees:
             return cls(tuple(features), learner.fit(vectors))
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+        if isinstance(self.model, BinnedForest):
+            return self.model.predict(rows, output)
         scored = self.model.transform(rows.withColumn(VECTOR, feature_vector(self.features)))
         return scored.drop(VECTOR).withColumnRenamed("_boosted", output)
+
+
+def _boost_binned(train: DataFrame, features: Sequence[str], settings: BoostingSettings, rows: int) -> BinnedForest:
+    """As in MLlib, the first tree learns the labels, and each later one a step along twice the residuals.
+
+    The values are scaled so that the mean of the trees, which a forest predicts, is their weighted sum.
+    """
+    earlier, trees = [], []
+    with binned_input(train, features, settings.max_bins, rows) as binned:
+        root = Growth(
+            settings.max_depth,
+            settings.min_leaf_rows,
+            settings.seed,
+            (len(features), settings.max_bins),
+            branch_rows=0,
+            trees=[np.array([(1, OPEN, 0, 0)], NODE)],
+            wanted=[[1]],
+            kinds=binned.kinds,
+        )
+        for weight in [1.0] + [2 * settings.step_size] * (settings.trees - 1):
+            nodes = _next_tree(binned.blocks, root, earlier)
+            tree = for_scoring(nodes, binned.thresholds, -np.inf, np.inf)
+            earlier.append((links(nodes), weight * tree["value"]))
+            trees.append(tree | {"value": settings.trees * weight * tree["value"]})
+    return BinnedForest(tuple(features), train.sparkSession.sparkContext.broadcast(trees))
+
+
+def _next_tree(blocks: DataFrame, growth: Growth, earlier: Sequence[tuple]) -> np.ndarray:
+    """Grow a level per pass. A block has at most 32 histograms of a shallow tree, so they need no shuffle."""
+    parents = []
+    while growth.wanted[0]:
+        task = partial(boosting_tasks.sum_residuals, growth=growth, earlier=earlier)
+        parcels = blocks.mapInArrow(task, PARCELS).toArrow()
+        *handed_on, last = growth.choose_splits(pa.concat_tables([parcels, *parents])).to_pylist()
+        kept = [{"tree": 0, "block": 0, "part": row["wanted"] // 2, "content": row["content"]} for row in handed_on]
+        parents = [pa.Table.from_pylist(kept, parcels.schema)]
+        nodes = updated(growth.trees[0], np.frombuffer(last["nodes"], NODE))
+        growth = replace(growth, trees=[nodes], wanted=[[row["wanted"] for row in handed_on]], depth=growth.depth + 1)
+    return growth.trees[0]
