@@ -85,3 +85,20 @@ def test_a_deep_tree_over_series_equals_an_exhaustive_search(spark, branch_rows)
     matrix, labels = sample[list(FEATURES)].to_numpy(), sample.quantidade.to_numpy()
     expected = exhaustive_tree(matrix, labels, copies * 1.0, settings.max_depth, np.zeros(len(FEATURES)))
     assert sample.prediction.to_numpy() == approx(expected)
+
+
+def test_small_nodes_are_searched_over_their_filled_cells_only(block, root, monkeypatch):
+    searched, best_cuts = [], Growth._best_cuts
+    monkeypatch.setattr(Growth, "_best_cuts", lambda self, cells: searched.append(cells) or best_cuts(self, cells))
+    deep = replace(root, max_depth=15)
+    deep.finish_branches(pa.Table.from_batches(deep.deal_rows([block])))
+    assert all((cells.totals.real > 0).all() for cells in searched)
+    assert sum(len(cells.totals) for cells in searched) < sum(len(cells.ids) for cells in searched) * np.prod(SHAPE) / 2
+
+
+def test_a_huge_label_leaves_no_rounding_in_the_next_node():
+    sums = 1 + 1j * np.random.default_rng(5).random((2, 3, 40))
+    sums[0, :, 7] += 1e17j
+    left, total = tree_tasks.FilledCells.of(np.array([2, 3]), sums).left_totals(40)
+    assert (left.reshape(sums.shape)[..., :-1] == sums.cumsum(axis=2)[..., :-1]).all()
+    assert (total == sums.cumsum(axis=2)[:, 0, -1]).all()
