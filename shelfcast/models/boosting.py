@@ -91,10 +91,10 @@ def _boost_binned(train: DataFrame, features: Sequence[str], settings: BoostingS
         )
         for weight in [1.0] + [2 * settings.step_size] * (settings.trees - 1):
             nodes = _next_tree(binned.blocks, root, earlier)
-            tree = for_scoring(nodes, binned.thresholds, -np.inf, np.inf)
+            tree = for_scoring(nodes, len(features), -np.inf, np.inf)
             earlier.append((links(nodes), weight * tree["value"]))
             trees.append(tree | {"value": settings.trees * weight * tree["value"]})
-    return BinnedForest(tuple(features), train.sparkSession.sparkContext.broadcast(trees))
+    return BinnedForest(tuple(features), binned.thresholds, train.sparkSession.sparkContext.broadcast(trees))
 
 
 def _next_tree(blocks: DataFrame, growth: Growth, earlier: Sequence[tuple]) -> np.ndarray:

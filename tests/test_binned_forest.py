@@ -95,3 +95,23 @@ def test_thresholds_cut_even_shares_and_set_a_frequent_value_apart():
     assert list(binned_forest._thresholds(np.arange(100.0), 4)) == [24.5, 49.5, 74.5]
     assert list(binned_forest._thresholds(np.r_[np.zeros(1000), 1:9], 4)) == [0.5, 1.5, 2.5]
     assert list(binned_forest._thresholds(np.r_[0:9, np.full(1000, 9.0)], 4)) == [8.5]
+
+
+def test_scoring_by_bins_equals_a_walk_over_the_saved_thresholds(spark, fitted, folder, settings):
+    loaded = Forest.load(folder, fitted.save(folder), FEATURES)
+    trees = spark.read.parquet((folder / BinnedForest.TABLE).path).collect()
+    cuts = np.concatenate([tree.threshold for tree in trees])
+    edges = np.r_[cuts, np.nextafter(cuts, np.inf), [np.nan, -np.inf] * 20]
+    values = np.random.default_rng(6).choice(edges, (500, len(FEATURES))).tolist()
+
+    def walk(tree, row, node=0):
+        while tree.left[node] != node:
+            node = tree.left[node] + (row[tree.feature[node]] > tree.threshold[node])
+        return tree.value[node]
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    for model in (fitted, loaded):
+        assert sum(part.nbytes for tree in model.trees.value for part in tree.values()) < 16 * model.node_count
+        scored = model.predict(spark.createDataFrame(values, list(FEATURES))).collect()
+        assert len(scored) == len(values)
+        assert [row.prediction for row in scored] == approx([np.mean([walk(t, row) for t in trees]) for row in scored])
