@@ -58,3 +58,17 @@ def test_the_quick_and_simple_presets_are_compared_on_one_binning(spark, planted
     report = validation.preset_comparison(spark, planted).collect()
     assert {row.preset: row.feature_count for row in report} == {"quick": 11, "simple": 17, "advanced": 21}
     assert [len(features) for _, features, *_ in binnings] == [17, 21]
+
+
+def test_a_shallower_forest_is_the_top_of_the_deepest(rows, calls_of):
+    grown = calls_of("_finish_branches")
+    designs = [(("week", "level", "lag"), ForestSettings(2, depth, leaf)) for depth, leaf in [(7, 2), (2, 2), (6, 90)]]
+    fitted = Forest.fit_each(rows, designs, lambda model: model)
+    assert len(grown) == 2
+    assert_fitted_as_alone(rows, designs, fitted)
+
+
+def test_a_search_grows_one_forest_per_leaf_size(spark, planted, calls_of):
+    grown = calls_of("_finish_branches")
+    report = validation.forest_parameter_search(spark, planted, depths=(1, 8), leaf_sizes=(2,), trees=1).collect()
+    assert len(grown) == 1 and len({row.mae for row in report}) == 2
