@@ -72,3 +72,9 @@ def test_a_search_grows_one_forest_per_leaf_size(spark, planted, calls_of):
     grown = calls_of("_finish_branches")
     report = validation.forest_parameter_search(spark, planted, depths=(1, 8), leaf_sizes=(2,), trees=1).collect()
     assert len(grown) == 1 and len({row.mae for row in report}) == 2
+
+
+def test_the_fair_comparison_bins_its_rows_once(spark, planted, calls_of):
+    binnings = calls_of("binned_input")
+    report = validation.leak_free_comparison(spark, planted, forest=STUMP).collect()
+    assert len(binnings) == 1 and [row.mae > 0 for row in report] == [True] * len(PRESETS)
