@@ -10,7 +10,7 @@ import pytest
 from shelfcast.config import PRESETS, ForestSettings
 from shelfcast.models import binned_forest, forest
 from shelfcast.models.forest import Forest
-from shelfcast.plans import validation
+from shelfcast.plans import alternatives, validation
 
 STUMP = ForestSettings(trees=1, max_depth=1)
 
@@ -78,3 +78,9 @@ def test_the_fair_comparison_bins_its_rows_once(spark, planted, calls_of):
     binnings = calls_of("binned_input")
     report = validation.leak_free_comparison(spark, planted, forest=STUMP).collect()
     assert len(binnings) == 1 and [row.mae > 0 for row in report] == [True] * len(PRESETS)
+
+
+def test_forests_with_and_without_external_features_bin_their_rows_once(spark, small, calls_of):
+    binnings = calls_of("binned_input")
+    scored = alternatives.external_features_holdout(spark, small, forest=STUMP)
+    assert len(binnings) == 1 and scored.dropna().count() == scored.count() > 0
