@@ -84,3 +84,11 @@ def test_forests_with_and_without_external_features_bin_their_rows_once(spark, s
     binnings = calls_of("binned_input")
     scored = alternatives.external_features_holdout(spark, small, forest=STUMP)
     assert len(binnings) == 1 and scored.dropna().count() == scored.count() > 0
+
+
+def test_a_fold_stores_the_weeks_that_it_trains_and_tests_on_and_no_later_ones(spark, planted, monkeypatch):
+    stored, release = [], validation.release
+    monkeypatch.setattr(validation, "release", lambda rows: stored.extend(rows.collect()) or release(rows))
+    preset = replace(PRESETS[0], forest=STUMP)
+    (fold,) = validation.forest_rolling_validation(spark, planted, preset=preset, origins=[28]).collect()
+    assert max(row.week for row in stored) == 34 and len(stored) == fold.train_rows + fold.test_rows
