@@ -18,6 +18,7 @@ from shelfcast.operators.features import restate
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.tables import small_table
+from shelfcast.workspace import release
 
 _SCHEMA = (
     "version int, trained_through int, train_rows bigint, test_rows bigint, baseline_mae double, "
@@ -76,6 +77,7 @@ class ModelRegistry:
             holder |= _scores(in_use.errors_on(restate(test, in_use.space)))
             wins = challenger["mae"] is not None and challenger["mae"] < holder["mae"]
             entries = [challenger | {"is_current": wins}, holder | {"is_current": not wins}]
+        release(examples.rows)
         self._table.upsert(small_table(self.folder.spark, entries, _SCHEMA))
 
     @property

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import FEATURE_GROUPS, INTERACTION, LABEL, PANEL_KEY
 from shelfcast.config import QUICK, SIMPLE, Preset, Season
 from shelfcast.functions.numbers import whole_units
-from shelfcast.models.dataset import History
+from shelfcast.models.dataset import History, SeriesHistory
 from shelfcast.models.explanations import explain
 from shelfcast.models.forecaster import Forecaster, require_no_model
 from shelfcast.models.registry import ModelRegistry
@@ -90,7 +90,7 @@ def forest_retraining(
     Versions are compared on the weeks after the last origin, which none of them has seen.
     """
     registry = ModelRegistry(output_folder(spark, data, output, "models"))
-    history = History.read(spark, data, season)
+    history = SeriesHistory.read(spark, data, season)
     for week in origins:
         registry.retrain(history, preset, through_week=week, test_after=max(origins))
     return registry.versions().drop("year", "model_folder")
