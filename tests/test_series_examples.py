@@ -9,7 +9,7 @@ import pytest
 from shelfcast.config import ADVANCED, QUICK, SIMPLE, ForestSettings, Season
 from shelfcast.models import dataset
 from shelfcast.models.dataset import History, SeriesHistory
-from shelfcast.plans import serving
+from shelfcast.plans import serving, validation
 from tests.support import assert_same, final_plan
 
 STUMP = ForestSettings(trees=1, max_depth=1)
@@ -65,3 +65,14 @@ def test_all_pairs_are_listed_without_another_shuffle(by_pair):
 def test_each_retrained_version_stores_a_row_per_pair(spark, planted, stored, pair_count):
     assert serving.forest_retraining(spark, planted, preset=TINY).count() == 2
     assert_stored_by_pair(stored, pair_count, tables=2)
+
+
+def test_the_fair_comparison_needs_no_window_for_its_lags(spark, planted, stored):
+    assert validation.leak_free_comparison(spark, planted, forest=STUMP).count() == 3
+    ((_, plan),) = stored
+    assert "lag(" not in plan
+
+
+def test_leak_free_examples_are_the_same_from_series(by_pair):
+    by_week = History(by_pair.season, by_pair.panel, by_pair.space)
+    assert_same(by_pair.leak_free_examples().rows, by_week.leak_free_examples().rows)
