@@ -9,7 +9,7 @@ import pytest
 from shelfcast.config import ADVANCED, QUICK, SIMPLE, ForestSettings, Season
 from shelfcast.models import dataset
 from shelfcast.models.dataset import History, SeriesHistory
-from shelfcast.plans import serving, validation
+from shelfcast.plans import forecast, serving, validation
 from tests.support import assert_same, final_plan
 
 STUMP = ForestSettings(trees=1, max_depth=1)
@@ -76,3 +76,9 @@ def test_the_fair_comparison_needs_no_window_for_its_lags(spark, planted, stored
 def test_leak_free_examples_are_the_same_from_series(by_pair):
     by_week = History(by_pair.season, by_pair.panel, by_pair.space)
     assert_same(by_pair.leak_free_examples().rows, by_week.leak_free_examples().rows)
+
+
+def test_a_forecast_with_lags_stores_a_row_per_pair(spark, planted, stored, pair_count):
+    run = forecast.run_forecast(spark, planted, None, replace(ADVANCED, forest=STUMP))
+    assert run.report.train_rows > pair_count
+    assert_stored_by_pair(stored, pair_count)
