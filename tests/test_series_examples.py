@@ -82,3 +82,9 @@ def test_a_forecast_with_lags_stores_a_row_per_pair(spark, planted, stored, pair
     run = forecast.run_forecast(spark, planted, None, replace(ADVANCED, forest=STUMP))
     assert run.report.train_rows > pair_count
     assert_stored_by_pair(stored, pair_count)
+
+
+def test_a_reported_run_stores_a_row_per_pair_and_counts_weeks(spark, planted, stored, pair_count):
+    report = forecast.forecast_run_report(spark, planted, preset=replace(SIMPLE, forest=STUMP)).first()
+    assert report.train_rows + report.validation_rows == report.panel_rows
+    assert_stored_by_pair(stored, pair_count)
