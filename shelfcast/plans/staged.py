@@ -97,7 +97,7 @@ class StagedRun:
     def _train(self, home: Folder) -> int:
         space = read_space(self._home("features"), self._registers())
         history = History(self.season, self._stored("preprocess", "panel"), space)
-        examples = history.examples(self.preset, self._stored("features", "rows"))
+        examples = history.examples_among(self._stored("features", "rows"), self.preset)
         model = Forecaster.fit(history, examples, self.preset)
         if self.preset.validate:
             log.info("validation: %s", model.errors_on(examples.after(self.season.split_week)))

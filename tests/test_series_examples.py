@@ -9,7 +9,7 @@ import pytest
 from shelfcast.config import ADVANCED, QUICK, SIMPLE, ForestSettings, Season
 from shelfcast.models import dataset
 from shelfcast.models.dataset import History, SeriesHistory
-from shelfcast.plans import forecast, serving, validation
+from shelfcast.plans import forecast, serving, staged, validation
 from tests.support import assert_same, final_plan
 
 STUMP = ForestSettings(trees=1, max_depth=1)
@@ -88,3 +88,9 @@ def test_a_reported_run_stores_a_row_per_pair_and_counts_weeks(spark, planted, s
     report = forecast.forecast_run_report(spark, planted, preset=replace(SIMPLE, forest=STUMP)).first()
     assert report.train_rows + report.validation_rows == report.panel_rows
     assert_stored_by_pair(stored, pair_count)
+
+
+def test_the_training_stage_makes_no_copy_of_the_stored_features(spark, planted, stored):
+    stages = staged.staged_forecast(spark, planted, preset=TINY, through="train").collect()
+    rows = {row.stage: row.rows_out for row in stages}
+    assert rows["train"] == rows["features"] and not stored
