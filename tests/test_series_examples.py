@@ -9,7 +9,7 @@ import pytest
 from shelfcast.config import ADVANCED, QUICK, SIMPLE, ForestSettings, Season
 from shelfcast.models import dataset
 from shelfcast.models.dataset import History, SeriesHistory
-from shelfcast.plans import forecast, serving, staged, validation
+from shelfcast.plans import forecast, serving, staged, steps, validation
 from tests.support import assert_same, final_plan
 
 STUMP = ForestSettings(trees=1, max_depth=1)
@@ -94,3 +94,9 @@ def test_the_training_stage_makes_no_copy_of_the_stored_features(spark, planted,
     stages = staged.staged_forecast(spark, planted, preset=TINY, through="train").collect()
     rows = {row.stage: row.rows_out for row in stages}
     assert rows["train"] == rows["features"] and not stored
+
+
+def test_ranking_features_stores_the_training_weeks_only(spark, planted, stored):
+    assert steps.leading_features(spark, planted, preset=TINY).count() == 10
+    train = History.read(spark, planted, Season()).training_set(TINY).where("split = 'train'")
+    assert [rows for rows, _ in stored] == [train.count()]
