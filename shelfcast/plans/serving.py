@@ -23,7 +23,7 @@ from shelfcast.workspace import output_folder
 def train_and_save(folder: Folder, data: Location, season: Season, preset: Preset) -> Forecaster:
     """Train a preset's forest, and save it with its feature order, statistics, codes and pairs."""
     require_no_model(folder)
-    history = History.read(folder.spark, data, season)
+    history = SeriesHistory.read(folder.spark, data, season)
     model = Forecaster.fit(history, history.examples(preset), preset)
     model.save(folder)
     return model

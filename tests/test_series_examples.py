@@ -10,6 +10,7 @@ from shelfcast.config import ADVANCED, QUICK, SIMPLE, ForestSettings, Season
 from shelfcast.models import dataset
 from shelfcast.models.dataset import History, SeriesHistory
 from shelfcast.plans import forecast, serving, staged, steps, validation
+from shelfcast.streaming import monitoring
 from tests.support import assert_same, final_plan
 
 STUMP = ForestSettings(trees=1, max_depth=1)
@@ -100,3 +101,8 @@ def test_ranking_features_stores_the_training_weeks_only(spark, planted, stored)
     assert steps.leading_features(spark, planted, preset=TINY).count() == 10
     train = History.read(spark, planted, Season()).training_set(TINY).where("split = 'train'")
     assert [rows for rows, _ in stored] == [train.count()]
+
+
+def test_the_model_of_a_stream_learns_from_a_row_per_pair(spark, planted, stored, pair_count):
+    monitoring.stream_model_scoring(spark, planted, preset=TINY)
+    assert_stored_by_pair(stored, pair_count)
