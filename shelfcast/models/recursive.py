@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from shelfcast.columns import LABEL, LAGS, MOVING_AVERAGES, PAIR, PANEL_KEY
 from shelfcast.functions.dates import cyclical_week
 from shelfcast.functions.numbers import whole_units
-from shelfcast.functions.series import tail, tail_mean, weekly_points
+from shelfcast.functions.series import tail, tail_mean
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.operators.features import fill_missing
 from shelfcast.workspace import materialize
 
 
-def forecast_recursively(model: Forecaster, panel: DataFrame) -> DataFrame:
-    """Forecast the pairs of ``panel``, showing the last value and four-row mean behind each week.
+def forecast_recursively(model: Forecaster, series: DataFrame) -> DataFrame:
+    """Forecast the rows of ``pair_series``, showing the last value and four-row mean behind each week.
 
     A pair is one row that carries the end of its series, so the steps need no join or shuffle.
     """
@@ -23,7 +23,7 @@ def forecast_recursively(model: Forecaster, panel: DataFrame) -> DataFrame:
     history = {name: F.try_element_at("series", F.lit(-rows)) for rows, name in LAGS.items()}
     history |= {name: tail_mean("series", rows) for rows, name in MOVING_AVERAGES.items()}
 
-    ends = panel.groupBy(*PAIR).agg(tail(weekly_points()[LABEL], memory).alias("series"))
+    ends = series.select(*PAIR, tail("units", memory).alias("series"))
     pairs = model.space.describe(ends)
     forecast = None
     for week in range(1, model.season.horizon + 1):

@@ -9,7 +9,7 @@ import pytest
 from shelfcast.config import ADVANCED, QUICK, SIMPLE, ForestSettings, Season
 from shelfcast.models import dataset
 from shelfcast.models.dataset import History, SeriesHistory
-from shelfcast.plans import forecast, serving, staged, steps, validation
+from shelfcast.plans import alternatives, forecast, serving, staged, steps, validation
 from shelfcast.streaming import monitoring
 from tests.support import assert_same, final_plan
 
@@ -106,3 +106,9 @@ def test_ranking_features_stores_the_training_weeks_only(spark, planted, stored)
 def test_the_model_of_a_stream_learns_from_a_row_per_pair(spark, planted, stored, pair_count):
     monitoring.stream_model_scoring(spark, planted, preset=TINY)
     assert_stored_by_pair(stored, pair_count)
+
+
+def test_a_recursive_forecast_learns_from_a_row_per_pair(spark, planted, stored, pair_count):
+    rows = alternatives.recursive_forest_forecast(spark, planted, Season(horizon=2), STUMP)
+    assert rows.count() == 2 * pair_count
+    assert_stored_by_pair(stored, pair_count)
