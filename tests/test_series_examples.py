@@ -112,3 +112,7 @@ def test_a_recursive_forecast_learns_from_a_row_per_pair(spark, planted, stored,
     rows = alternatives.recursive_forest_forecast(spark, planted, Season(horizon=2), STUMP)
     assert rows.count() == 2 * pair_count
     assert_stored_by_pair(stored, pair_count)
+
+
+def test_a_model_that_was_saved_scores_without_grouping_the_panel_again(spark, planted):
+    assert "Aggregate" not in final_plan(serving.saved_model_scoring(spark, planted, preset=TINY))
