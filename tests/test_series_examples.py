@@ -116,3 +116,9 @@ def test_a_recursive_forecast_learns_from_a_row_per_pair(spark, planted, stored,
 
 def test_a_model_that_was_saved_scores_without_grouping_the_panel_again(spark, planted):
     assert "Aggregate" not in final_plan(serving.saved_model_scoring(spark, planted, preset=TINY))
+
+
+def test_the_quick_forecast_stores_a_row_per_pair(spark, planted, stored, pair_count, monkeypatch):
+    monkeypatch.setattr(forecast, "QUICK", TINY)
+    assert forecast.quick_forecast(spark, planted).count() == 5 * pair_count
+    assert_stored_by_pair(stored, pair_count)
