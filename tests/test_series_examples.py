@@ -122,3 +122,8 @@ def test_the_quick_forecast_stores_a_row_per_pair(spark, planted, stored, pair_c
     monkeypatch.setattr(forecast, "QUICK", TINY)
     assert forecast.quick_forecast(spark, planted).count() == 5 * pair_count
     assert_stored_by_pair(stored, pair_count)
+
+
+def test_raw_predictions_come_from_the_stored_pairs(spark, planted, stored, pair_count):
+    assert "Aggregate" not in final_plan(steps.horizon_predictions(spark, planted, preset=TINY))
+    assert_stored_by_pair(stored, pair_count)
