@@ -127,3 +127,9 @@ def test_the_quick_forecast_stores_a_row_per_pair(spark, planted, stored, pair_c
 def test_raw_predictions_come_from_the_stored_pairs(spark, planted, stored, pair_count):
     assert "Aggregate" not in final_plan(steps.horizon_predictions(spark, planted, preset=TINY))
     assert_stored_by_pair(stored, pair_count)
+
+
+def test_a_model_learns_from_every_week_of_the_stored_pairs(spark, planted, stored, pair_count):
+    train = History.read(spark, planted, Season()).training_set(TINY).where("split = 'train'")
+    assert serving.train_model(spark, planted, preset=TINY).first().train_rows == train.count()
+    assert_stored_by_pair(stored, pair_count)
